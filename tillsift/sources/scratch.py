@@ -1,0 +1,67 @@
+"""Intermediate tables in the cluster's shared folder, ``spark.checkpoint.dir``.
+
+A result that several steps read is written there as Parquet rather than cached. It then survives
+the loss of any executor, cuts the lineage, and tells the planner its true size.
+"""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_run_folders: dict[str, str] = {}
+_run_folders_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints; a temporary one only in local mode."""
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def _make_run_folder(spark: SparkSession) -> str:
+    """Make a folder of this application's own, which goes away when the application exits."""
+    folder = f"{shared_folder(spark)}/tillsift-{uuid.uuid4().hex}"
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path on shared storage that lasts as long as the application."""
+    application = spark.sparkContext.applicationId
+    with _run_folders_lock:
+        if application not in _run_folders:
+            _run_folders[application] = _make_run_folder(spark)
+    return f"{_run_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once, and return them as a scan of a scratch table."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether every table behind the rows is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    This runs no job. A source of unknown size is not small.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(sources.apply(i).stats().sizeInBytes() <= limit for i in range(sources.size()))
+
+
+def reusable(rows: DataFrame, label: str) -> DataFrame:
+    """The rows in a form that is cheap to read several times: stored, unless they are small."""
+    return rows if is_small(rows) else materialize(rows, label)
