@@ -1,5 +1,6 @@
+-- DuckDB's upper() does not turn ß into SS, as Unicode does.
 WITH priced AS (
-    SELECT id_pedido, upper(trim(produto, ' ')) AS product_key, valor_unitario
+    SELECT id_pedido, upper(replace(trim(produto, ' '), 'ß', 'SS')) AS product_key, valor_unitario
     FROM pedidos
     WHERE product_key <> '' AND isfinite(valor_unitario) AND valor_unitario > 0
 ), medians AS (
