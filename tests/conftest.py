@@ -73,3 +73,13 @@ def odd_data(tmp_path_factory) -> str:
 def empty_data(tmp_path_factory) -> str:
     """A folder in which every table but that of the states has no rows."""
     return write_odd_tables(tmp_path_factory.mktemp("empty"), n_orders=0)
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def any_data(request) -> str:
+    """In turn the largest sample tables, the odd ones planned as if large, and the empty ones."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample_data")(0.1)
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_data")

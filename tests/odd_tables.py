@@ -10,11 +10,8 @@ from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
 from tests.rows import (
     HEADER,
-    arrow_table,
     at,
     correction,
     csv_line,
@@ -22,8 +19,8 @@ from tests.rows import (
     json_line,
     order,
     payment,
+    write_tables,
 )
-from tillsift.sources.tables import TABLE_SCHEMAS
 
 REGIONS = {"SP": "Sudeste", "RJ": "Sudeste", "BA": "Nordeste", "AC": "Norte"}
 STATES = [*["SP"] * 6, "RJ", "RJ", "BA", "sp", "SP ", "", "XX", None]
@@ -155,21 +152,16 @@ class _Shop:
 
 
 def write_odd_tables(folder: Path, n_orders: int, seed: int = 1) -> str:
-    """Write every table into a folder, as three files each, and return the folder."""
+    """Write every table into a data folder, and return that."""
     shop = _Shop(n_orders // 2, seed)
-    tables = {
-        "pedidos": shop.with_repeats([shop.order(AMOUNTS) for _ in range(n_orders)]),
-        "pagamentos": shop.with_repeats([shop.payment(AMOUNTS) for _ in range(2 * n_orders)]),
-        "pedidos_correcoes": shop.with_repeats([shop.correction(n) for n in range(n_orders // 3)]),
-        "estados": [{"uf": uf, "regiao": region} for uf, region in REGIONS.items()],
-        "pedidos_csv": shop.order_feed([]),
-        "pagamentos_json": shop.payment_feed([]),
-        "pedidos_csv_triagem": shop.order_feed(BAD_ORDER_LINES),
-        "pagamentos_json_triagem": shop.payment_feed(BAD_PAYMENT_LINES),
-    }
-    for name, rows in tables.items():
-        path = folder / f"{name}.parquet"
-        path.mkdir()
-        for part in range(3):
-            pq.write_table(arrow_table(rows[part::3], TABLE_SCHEMAS[name]), path / f"{part}.parquet")
-    return str(folder)
+    return write_tables(
+        folder,
+        pedidos=shop.with_repeats([shop.order(AMOUNTS) for _ in range(n_orders)]),
+        pagamentos=shop.with_repeats([shop.payment(AMOUNTS) for _ in range(2 * n_orders)]),
+        pedidos_correcoes=shop.with_repeats([shop.correction(n) for n in range(n_orders // 3)]),
+        estados=[{"uf": uf, "regiao": region} for uf, region in REGIONS.items()],
+        pedidos_csv=shop.order_feed([]),
+        pagamentos_json=shop.payment_feed([]),
+        pedidos_csv_triagem=shop.order_feed(BAD_ORDER_LINES),
+        pagamentos_json_triagem=shop.payment_feed(BAD_PAYMENT_LINES),
+    )

@@ -7,13 +7,16 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsift import schemas
+from tillsift.sources.tables import TABLE_SCHEMAS, table_path
 
 HEADER = ";".join(schemas.ORDERS.names)
+FILES_PER_TABLE = 3
 
 
 def at(text: str | None) -> datetime | None:
@@ -94,8 +97,19 @@ def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """Deal the rows of each named table out to its files in a data folder, and return that."""
+    for name, rows in tables.items():
+        path, rows = Path(table_path(folder, name)), list(rows)
+        path.mkdir(parents=True)
+        for part in range(FILES_PER_TABLE):
+            table = arrow_table(rows[part::FILES_PER_TABLE], TABLE_SCHEMAS[name])
+            pq.write_table(table, path / f"{part}.parquet")
+    return str(folder)
+
+
 def values_of(rows: DataFrame, *columns: str) -> list[tuple]:
-    """The rows in their order as tuples, with instants in UTC; all columns unless some are named."""
+    """The rows in their order as tuples of the named columns, or of all. Instants are in UTC."""
     table = rows.select(*columns or ["*"]).toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

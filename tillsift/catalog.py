@@ -20,8 +20,8 @@ def named_queries() -> dict[str, Query]:
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(listed.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_tables and function.__module__ == listed.name:
+                parameters = list(inspect.signature(function).parameters)
+                if parameters[:2] == ["spark", "data_dir"] and function.__module__ == listed.name:
                     found[name] = function
     return dict(sorted(found.items()))
 

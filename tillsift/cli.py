@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.catalog import named_queries
-from tillsift.jobs.discovery import list_fields, load_untyped
+from tillsift.jobs.discovery import MAX_TYPED_FIELDS, load_inferred
 from tillsift.jobs.guards import guarded
 from tillsift.jobs.loads import load_orders, load_payments
 from tillsift.jobs.quarantine import run_tolerant_report_job
@@ -19,7 +19,7 @@ from tillsift.jobs.refresh import refresh_report
 from tillsift.jobs.report_job import run_report_job
 from tillsift.jobs.settings import ReportSettings
 from tillsift.sources.lines import read_lines
-from tillsift.sources.tables import TABLE_SCHEMAS, replace_table
+from tillsift.sources.tables import TABLE_SCHEMAS, replace_table, table_path
 
 QUERY_PARAMETERS = ("year", "zone", "store", "strict")
 
@@ -156,16 +156,16 @@ def _load_lines(spark: SparkSession, feed: str, table: str) -> None:
         replace_table(read_lines(spark, feed), table)
 
 
-def _load_untyped(spark: SparkSession, feed: str, table: str) -> None:
-    for field in list_fields(load_untyped(spark, feed, table)).orderBy("field_path").toLocalIterator():
-        print(*field, sep="\t")
+def _load_inferred(spark: SparkSession, feed: str, table: str) -> None:
+    fields = load_inferred(spark, feed, table).fields
+    fields.orderBy("field_path").show(MAX_TYPED_FIELDS, truncate=False)
 
 
 LOADERS = {
     "orders": load_orders,
     "payments": load_payments,
     "lines": _load_lines,
-    "untyped": _load_untyped,
+    "inferred": _load_inferred,
 }
 
 
@@ -181,7 +181,7 @@ def _prepare_query(args: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    tables = [f"{args.data}/{name}.parquet" for name in TABLE_SCHEMAS]
+    tables = [table_path(args.data, name) for name in TABLE_SCHEMAS]
     outputs = [path for path in (args.output, args.store) if path]
     with guarded(spark, f"Query {args.name}", reads=tables, writes=outputs):
         result: DataFrame = args.query(spark, args.data, **args.parameters)

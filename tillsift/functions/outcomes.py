@@ -43,11 +43,6 @@ def outcome_name() -> Column:
     return F.coalesce(F.concat(approval, F.lit("_"), judgement), F.lit("unknown"))
 
 
-def ever(condition: Column) -> Column:
-    """Aggregate: whether the condition is true for some row. Never null, unlike ``bool_or``."""
-    return F.count_if(condition) > 0
-
-
 def decline_counts() -> tuple[Column, Column]:
     """Aggregates: ``n_payments`` and, among them, ``n_false_declines``."""
     return (

@@ -1,6 +1,6 @@
 """Text rules. Everywhere else text compares exactly: case, spaces and accents matter."""
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,4 +18,6 @@ def name_key(text: str) -> Column:
 
 def id_key(text: str) -> Column:
     """An identifier without padding and with A to Z in lower case."""
-    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+    # ``lower`` is far quicker, and does the same as long as the text is ASCII.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text))
+    return F.trim(lowered.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)))

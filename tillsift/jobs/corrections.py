@@ -100,7 +100,10 @@ def restate_report(
         before.withColumn("is_after", F.lit(False))
         .unionByName(after.withColumn("is_after", F.lit(True)))
         .groupBy(*before.columns)
-        .agg(F.count_if(~F.col("is_after")).alias("n_before"), F.count_if("is_after").alias("n_after"))
+        .agg(
+            F.count_if(~F.col("is_after")).alias("n_before"),
+            F.count_if("is_after").alias("n_after"),
+        )
         .where(F.col("n_before") != F.col("n_after"))
     )
     return count_pairs(reusable(changed, "changes"), payments).select(
@@ -122,7 +125,9 @@ def orders_upsert(
     return table.read()
 
 
-def order_version_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def order_version_history(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store every version of each order with its period of validity, to explain past reports."""
     history = build_history(
         read_table(spark, data_dir, "pedidos"), read_table(spark, data_dir, "pedidos_correcoes")
@@ -130,7 +135,9 @@ def order_version_history(spark: SparkSession, data_dir: str, store: str | None
     return replace_table(history, store or scratch_path(spark, "history"))
 
 
-def report_restatement_diff(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def report_restatement_diff(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """The rows of the published report that appear or vanish once corrections are applied."""
     corrections = read_table(spark, data_dir, "pedidos_correcoes")
     return restate_report(*read_sales(spark, data_dir), corrections, year)

@@ -1,27 +1,68 @@
-"""Load the payment feed without a declared schema, to notice new keys and changed types."""
+"""Load the payment feed without a declared schema, to notice new keys and changed types.
+
+``infer_payments`` is the quick way to such a table. This one is exact where Spark's inference is
+not: it keeps keys that differ only in case or hold empty objects, and skips every line that is not
+exactly one object.
+"""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillsift.jobs.guards import guarded
-from tillsift.operators.filters import having
 from tillsift.operators.skew import join_lookup
 from tillsift.schemas import PAYMENTS, leaf_paths
+from tillsift.session import preferring
+from tillsift.sources.lines import read_text
 from tillsift.sources.records import json_kind, json_objects
 from tillsift.sources.scratch import materialize
 from tillsift.sources.tables import replace_table
 
+KIND_TYPES = {
+    "boolean": T.BooleanType(),
+    "integer": T.LongType(),
+    "decimal": T.DoubleType(),
+    "string": T.StringType(),
+    "array": T.ArrayType(T.VariantType()),
+}
+# A feed that uses ids as keys has no end of fields. The rarer ones are read from ``record``.
+MAX_TYPED_FIELDS = 1_000
+
+# Splitting variants into Parquet columns doubles the cost, and turns some integers into decimals.
+WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
 
-def load_untyped(spark: SparkSession, feed_path: str, table_path: str) -> DataFrame:
-    """Replace a table with the feed's JSON objects, all keys kept, in the variant ``record``.
 
-    Lines that are not one complete object are skipped. Any key, declared or not, can then be
-    read with ``variant_get`` or as ``record:key`` in SQL.
+class InferredFeed(NamedTuple):
+    """The result of :func:`list_fields`, and the records under the schema that it describes.
+
+    ``records`` has the typed struct ``payment`` and the same object as the variant ``record``.
     """
-    with guarded(spark, "The untyped load", reads=[feed_path], writes=[table_path]):
-        return replace_table(json_objects(spark.read.text(str(feed_path)).toDF("texto")), table_path)
+
+    fields: DataFrame
+    records: DataFrame
+
+
+def load_inferred(spark: SparkSession, feed_path: str, table_path: str) -> InferredFeed:
+    """Replace a table with the feed's JSON objects, all keys kept, and find their schema."""
+    with guarded(spark, "The inferred load", reads=[feed_path], writes=[table_path]):
+        with preferring(spark, WHOLE_VARIANTS):
+            stored = replace_table(json_objects(read_text(spark, feed_path)), table_path)
+    fields = list_fields(stored)
+    commonest = fields.orderBy(F.desc("n_values"), "field_path").take(MAX_TYPED_FIELDS)
+    schema = _schema_of({field.field_path: field.kind for field in commonest})
+    return InferredFeed(fields, stored.withColumn("payment", F.col("record").try_cast(schema)))
+
+
+def _schema_of(kinds: dict[str, str], parent: str | None = None) -> T.StructType:
+    schema = T.StructType()
+    for path, kind in sorted(kinds.items()):
+        outer, dot, name = path.rpartition(".")
+        if parent == (outer if dot else None):
+            schema.add(name, _schema_of(kinds, path) if kind == "object" else KIND_TYPES[kind])
+    return schema
 
 
 def list_fields(records: DataFrame) -> DataFrame:
@@ -32,17 +73,18 @@ def list_fields(records: DataFrame) -> DataFrame:
     ``string``. ``declared`` tells whether the payment schema has the field.
     """
     # Records of one shape have the same fields, so one example with a count stands for them all.
-    objects = materialize(
+    shapes = (
         records.groupBy(F.schema_of_variant("record"))
         .agg(F.any_value("record").alias("value"), F.count("*").alias("n"))
-        .select(F.lit(None).cast("string").alias("field_path"), "value", "n"),
-        "shapes",
+        .select(F.lit(None).cast("string").alias("field_path"), "value", "n")
     )
-    levels = [_fields_of(objects)]
-    while not (objects := _only_objects(levels[-1])).isEmpty():
-        levels.append(_fields_of(objects))
+    with preferring(records.sparkSession, WHOLE_VARIANTS):
+        levels = [_fields_of(materialize(shapes, "shapes"))]
+        while not levels[-1].where(F.col("kind") == "object").isEmpty():
+            levels.append(_fields_of(_only_objects(levels[-1])))
     fields = _describe(reduce(DataFrame.unionByName, levels))
-    return fields.withColumn("declared", F.col("field_path").isin(PAYMENTS.names + leaf_paths(PAYMENTS)))
+    declared = PAYMENTS.names + leaf_paths(PAYMENTS)
+    return fields.withColumn("declared", F.col("field_path").isin(declared))
 
 
 def _fields_of(objects: DataFrame) -> DataFrame:
@@ -56,6 +98,7 @@ def _fields_of(objects: DataFrame) -> DataFrame:
 
 
 def _only_objects(fields: DataFrame) -> DataFrame:
+    """The values of those fields that hold nothing but objects."""
     object_paths = _describe(fields).where(F.col("kind") == "object")
     objects = fields.where(F.col("kind") == "object")
     return materialize(join_lookup(objects, object_paths, "field_path", "left_semi"), "objects")

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from tillsift.sources import paths
+from tillsift.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -15,13 +16,17 @@ log = logging.getLogger(__name__)
 def guarded(
     spark: SparkSession, job: str, reads: Sequence[str], writes: Sequence[str]
 ) -> Iterator[None]:
-    """Refuse outputs that would replace an input or each other; log the job's end or failure."""
+    """Run a job: log its end or its failure, and clear its scratch tables afterwards.
+
+    Outputs that would replace an input, or each other, are refused before anything runs.
+    """
     try:
         for n, output in enumerate(writes):
             for other in (*reads, *writes[:n]):
                 if paths.overlap(spark, output, other):
                     raise ValueError(f"Output {output} overlaps {other}.")
-        yield
+        with scratch_scope(spark):
+            yield
     except Exception as error:
         log.error("%s failed: %s", job, error)
         raise

@@ -1 +1 @@
-"""Fitted models. Spark first reduces the rows to weighted cells, so fitting does not rescan them."""
+"""Fitted models. Spark first reduces the rows to weighted cells, so fitting never rescans them."""

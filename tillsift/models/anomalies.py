@@ -13,16 +13,15 @@ from tillsift.functions.outcomes import verdict
 from tillsift.functions.periods import SECOND, elapsed, local_hour
 from tillsift.functions.text import name_key
 from tillsift.operators.filters import having
-from tillsift.operators.numbering import pin_positions, with_row_number
-from tillsift.operators.skew import join_lookup, sort_spread
-from tillsift.sources.scratch import materialize, reusable
+from tillsift.operators.skew import join_lookup
+from tillsift.sources.scratch import materialize
 from tillsift.sources.tables import read_sales
 
 TRAITS = ("amount", "amount_vs_order", "delay", "time_of_day", "retries")
 MISSING_BIN = -(2**31)
 
-PAYMENT_COLUMNS = ["id_pedido", "data_processamento", "forma_pagamento", "valor_pagamento", "status"]
-CONTEXT_COLUMNS = ["order_total", "delay_seconds", "n_attempts"]
+PAYMENT_COLUMNS = ["id_pedido", "data_processamento", "forma_pagamento", "valor_pagamento"]
+CONTEXT_COLUMNS = ["status", "order_total", "delay_seconds", "n_attempts"]
 
 
 def _log_bin(value: Column, per_doubling: float) -> Column:
@@ -42,7 +41,7 @@ def describe_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
             F.count("attempt").alias("n_attempts"),
         )
     )
-    judged = payments.select(*PAYMENT_COLUMNS, verdict().alias("fraude"))
+    judged = payments.select(*PAYMENT_COLUMNS, "status", verdict().alias("fraude"))
     amount, delay = F.col("valor_pagamento"), F.col("delay_seconds")
     bins = {
         "amount": _log_bin(amount, 0.5),
@@ -65,20 +64,29 @@ def describe_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def learn_rarities(described: DataFrame) -> DataFrame:
-    """One row per method, with a map from bin to rarity for each trait.
+def count_cells(described: DataFrame) -> DataFrame:
+    """The number and the weight of the payments with each method and combination of bins.
 
     The payments of an order share one unit of weight, so a stuck order cannot make itself normal.
+    """
+    return described.groupBy("method", *TRAITS).agg(
+        F.count("*").alias("n_payments"), F.sum(1 / F.col("n_attempts")).alias("weight")
+    )
+
+
+def learn_rarities(cells: DataFrame) -> DataFrame:
+    """One row per method, with a map from bin to rarity for each trait.
+
     Bins are logarithmic, so the range of the number types bounds a map to a few hundred entries.
     """
     bins = (
-        described.unpivot(["method", "n_attempts"], list(TRAITS), "trait", "bin")
+        cells.unpivot(["method", "weight"], list(TRAITS), "trait", "bin")
         .groupBy("method", "trait", "bin")
-        .agg(F.sum(1 / F.col("n_attempts")).alias("weight"))
+        .agg(F.sum("weight").alias("weight"))
     )
     commonest = F.max("weight").over(Window.partitionBy("method", "trait"))
     # Rounding hides the order in which the weights were added, which keeps the ranks repeatable.
-    rarities = bins.withColumn("rarity", F.round(F.log(commonest / F.col("weight")), 4))
+    rarities = bins.withColumn("rarity", F.round(F.log(commonest / F.col("weight")), 2))
 
     def rarity_map(trait: str) -> Column:
         entries = F.collect_list(F.when(F.col("trait") == trait, F.struct("bin", "rarity")))
@@ -91,23 +99,34 @@ def score_anomalies(described: DataFrame, rarities: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, and ``main_reason``: the trait that adds most to it, if any does."""
     parts = {trait: F.try_element_at(f"rarities.{trait}", F.col(trait)) for trait in TRAITS}
     rarest = F.greatest(
-        *(F.struct(part.alias("rarity"), F.lit(trait).alias("trait")) for trait, part in parts.items())
+        *(F.struct(parts[trait].alias("rarity"), F.lit(trait).alias("trait")) for trait in TRAITS)
     )
     return join_lookup(described, rarities, "method", "left").select(
         *described.columns,
-        sum(parts.values()).alias("anomaly_score"),
+        F.round(sum(parts.values()), 2).alias("anomaly_score"),
         F.when(rarest.rarity > 0, rarest.trait).alias("main_reason"),
     )
 
 
 def rank_anomalies(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every payment row judged legitimate, with ``rank_no`` from 1 for the most unusual."""
+    """Every payment row judged legitimate, with ``rank_no`` from 1 for the most unusual.
+
+    Equal scores share a rank, so ranks follow from counts and the payments are never sorted.
+    """
     legitimate = materialize(describe_payments(orders, payments).where(~F.col("fraude")), "traits")
-    scored = score_anomalies(legitimate, reusable(learn_rarities(legitimate), "rarities")).select(
-        *PAYMENT_COLUMNS, *CONTEXT_COLUMNS, "anomaly_score", "main_reason"
+    cells = materialize(count_cells(legitimate), "cells")
+    scored = score_anomalies(cells, learn_rarities(cells))
+    # A score is a sum of five logarithms in hundredths, so this window has a few thousand rows.
+    n_at_or_above = F.sum("n").over(Window.orderBy(F.desc("anomaly_score")))
+    ranks = (
+        scored.groupBy("anomaly_score")
+        .agg(F.sum("n_payments").alias("n"))
+        .select("anomaly_score", (n_at_or_above - F.col("n") + 1).alias("rank_no"))
+    )
+    ranked = join_lookup(scored, ranks, "anomaly_score")
+    return join_lookup(legitimate, ranked, ["method", *TRAITS]).select(
+        "rank_no", *PAYMENT_COLUMNS, *CONTEXT_COLUMNS, "anomaly_score", "main_reason"
     )
-    ranked = pin_positions(sort_spread(scored, F.desc("anomaly_score"), *PAYMENT_COLUMNS))
-    return with_row_number(ranked, rank_no=[]).select("rank_no", *scored.columns)
 
 
 def payment_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

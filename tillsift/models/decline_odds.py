@@ -29,7 +29,7 @@ MAX_LOCAL_CELLS = 2_500
 def fit_decline_odds(
     orders: DataFrame, payments: DataFrame, year: int, max_local_cells: int = MAX_LOCAL_CELLS
 ) -> DataFrame:
-    """One row per weight, with the cases it applies to. No rows unless hits and misses both occur."""
+    """One row per weight, with the cases it applies to. No rows unless both labels occur."""
     terms = [F.lit(INTERCEPT), *(F.concat(F.lit(f"{factor}="), factor) for factor in FACTORS)]
     cells = decline_cases(created_in(orders, year), payments, "uf")
     cells = materialize(cells.select(F.array(terms).alias("terms"), "n_cases", "n_hit"), "cells")

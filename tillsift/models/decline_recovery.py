@@ -5,7 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.functions.outcomes import ever, is_false_decline
+from tillsift.functions.aggregates import ever
+from tillsift.functions.outcomes import is_false_decline
 from tillsift.functions.periods import DAY, elapsed, shifted
 from tillsift.functions.text import name_key
 from tillsift.models.classifier import log_amount, part_of_day, train_classifier, with_probability
@@ -25,7 +26,9 @@ def describe_declines(orders: DataFrame, payments: DataFrame) -> DataFrame:
     The features use no later payment. Only the label, ``recovered``, looks at the week after.
     """
     dated = having(payments, "id_pedido", "data_processamento")
-    decline = F.struct(F.col("data_processamento").alias("at"), "forma_pagamento", "valor_pagamento")
+    decline = F.struct(
+        F.col("data_processamento").alias("at"), "forma_pagamento", "valor_pagamento"
+    )
     firsts = (
         dated.where(is_false_decline())
         .groupBy("id_pedido")
@@ -68,7 +71,10 @@ def score_declines(orders: DataFrame, payments: DataFrame, model_path: str) -> D
 
 
 def decline_recovery_model(
-    spark: SparkSession, data_dir: str, store: str | None = None, scored_from: datetime = SCORED_FROM
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    scored_from: datetime = SCORED_FROM,
 ) -> DataFrame:
     """Learn recovery from earlier false declines, save the model, and score the later ones."""
     cases = materialize(describe_declines(*read_sales(spark, data_dir)), "decline-cases")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsift.functions.outcomes import ever
+from tillsift.functions.aggregates import ever
 from tillsift.functions.periods import DAY, REPORT_YEAR, shifted, utc_date, year_start
 from tillsift.operators.filters import having
 from tillsift.operators.skew import join_lookup
@@ -74,7 +74,11 @@ def _weekday_trends(history: DataFrame) -> DataFrame:
 
 
 def forecast_declines(
-    orders: DataFrame, payments: DataFrame, states: DataFrame, year: int, horizon: int = HORIZON_DAYS
+    orders: DataFrame,
+    payments: DataFrame,
+    states: DataFrame,
+    year: int,
+    horizon: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Forecast the days after a year from what was known at its end, next to the actual counts.
 
@@ -105,7 +109,9 @@ def forecast_declines(
     )
 
 
-def false_decline_forecast(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def false_decline_forecast(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """Each state's expected wrongly declined orders per day, for the four weeks after a year."""
     states = read_table(spark, data_dir, "estados")
     return forecast_declines(*read_sales(spark, data_dir), states, year)

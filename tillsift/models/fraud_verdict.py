@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tillsift.functions.money import order_total
 from tillsift.functions.outcomes import verdict
 from tillsift.functions.periods import HOUR, period_no
-from tillsift.functions.text import name_key
 from tillsift.models.classifier import log_amount, part_of_day, train_classifier, with_probability
 from tillsift.operators.filters import having
 from tillsift.operators.skew import find_hot_keys, join_lookup
-from tillsift.sources.scratch import materialize, scratch_path
+from tillsift.sources.scratch import materialize, reusable, scratch_path
 from tillsift.sources.tables import read_sales
 
 SCORED_FROM = datetime(2025, 10, 1, tzinfo=timezone.utc)
@@ -25,19 +24,21 @@ def describe_orders(orders: DataFrame) -> DataFrame:
     ``kind`` is the first word of the product. ``crowd`` grows with the customers who ordered the
     same product in the same state and hour, as the members of a fraud ring do.
     """
-    slot = F.struct("produto", "uf", period_no("data_criacao", HOUR).alias("hour"))
+    slot = F.xxhash64("produto", "uf", period_no("data_criacao", HOUR))
     dated = having(orders, "id_pedido", "data_criacao").withColumn("slot", slot)
     crowds = (
         dated.groupBy("slot")
         .agg(F.count_distinct("id_cliente").alias("n_customers"))
         .where(F.col("n_customers") > 1)
     )
-    earliest = F.min(F.struct("data_criacao", "slot", "valor_unitario", "quantidade"))
+    kind = F.upper(F.substring_index(F.ltrim("produto"), " ", 1)).alias("kind")
+    earliest = F.min(F.struct("data_criacao", "slot", kind, "valor_unitario", "quantidade"))
     firsts = dated.groupBy("id_pedido").agg(earliest.alias("row")).select("id_pedido", "row.*")
-    return join_lookup(firsts, crowds, "slot", "left", find_hot_keys(dated, "slot")).select(
+    hot = find_hot_keys(dated, "slot")
+    return join_lookup(firsts, reusable(crowds, "crowds"), "slot", "left", hot).select(
         "id_pedido",
         F.col("data_criacao").alias("ordered_at"),
-        F.substring_index(name_key("slot.produto"), " ", 1).alias("kind"),
+        "kind",
         log_amount(order_total()).alias("log_total"),
         log_amount(order_total()).isNotNull().alias("has_total"),
         F.least(F.greatest("quantidade", F.lit(1)), F.lit(3)).cast("string").alias("quantity"),
@@ -65,7 +66,10 @@ def score_orders(orders: DataFrame, model_path: str) -> DataFrame:
 
 
 def fraud_verdict_model(
-    spark: SparkSession, data_dir: str, store: str | None = None, scored_from: datetime = SCORED_FROM
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    scored_from: datetime = SCORED_FROM,
 ) -> DataFrame:
     """Learn the verdict from earlier orders, save the model, and score all the later ones."""
     orders, payments = read_sales(spark, data_dir)

@@ -21,11 +21,11 @@ MAX_STARTS = 4
 
 def profile_customers(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each customer's order rows, positive spend, and share of rows with a false decline."""
-    declined = false_declines(payments).select("id_pedido", F.lit(True).alias("declined")).distinct()
+    declined = false_declines(payments).select("id_pedido", F.lit(True).alias("declined"))
     spend = F.when(is_positive(order_total()), order_total()).otherwise(0.0)
     placed = having(orders, "id_cliente").select("id_pedido", "id_cliente", spend.alias("spend"))
     return (
-        join_lookup(placed, declined, "id_pedido", "left")
+        join_lookup(placed, declined.distinct(), "id_pedido", "left")
         .groupBy("id_cliente")
         .agg(
             F.count("*").alias("n_orders"),
@@ -46,23 +46,26 @@ def segment_customers(profiles: DataFrame, n_segments: int = N_SEGMENTS) -> Data
     n_customers, *spreads = profiles.agg(
         F.count("*"), *(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures)
     ).first()
-    if not n_customers:
-        return profiles.withColumn("segment", F.lit(0))
     point = [
         (measure - mean) / deviation if deviation else F.lit(0.0)
         for measure, (mean, deviation) in zip(measures, spreads)
     ]
-    model = _fit_centres(profiles, point, n_segments, variance=len(point) * n_customers)
+    cells = materialize(_grid_cells(profiles, point), "cells")
+    if cells.count() < 2:
+        return profiles.withColumn("segment", F.lit(0))
+    model = _fit_centres(cells, n_segments, variance=len(point) * n_customers)
     placed = model.transform(profiles.withColumn("features", array_to_vector(F.array(point))))
     return placed.drop("features")
 
 
-def _fit_centres(profiles: DataFrame, point: list[Column], k: int, variance: float) -> KMeansModel:
+def _grid_cells(profiles: DataFrame, point: list[Column]) -> DataFrame:
     cell = [F.floor(axis * CELLS_PER_DEVIATION).alias(f"cell_{i}") for i, axis in enumerate(point)]
-    cells = profiles.groupBy(cell).agg(
+    return profiles.groupBy(cell).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
     )
-    cells = materialize(cells, "cells")
+
+
+def _fit_centres(cells: DataFrame, k: int, variance: float) -> KMeansModel:
     fits = []
     for seed in range(MAX_STARTS):
         kmeans = KMeans(

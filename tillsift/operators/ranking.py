@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsift.operators.running import sum_after, sum_before, with_running
+from tillsift.operators.running import sum_before, sum_of_group, with_running
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -27,12 +27,14 @@ def top_per_key(
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per key and distinct value, with the rows ``n_below``, ``n_at`` and ``n_above`` it."""
+    """One row per key and value, with the rows ``n_below`` it, ``n_at`` it and ``n_in_all``."""
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n_at"))
-    return with_running(counts, keys, [value], n_below=sum_before("n_at"), n_above=sum_after("n_at"))
+    return with_running(
+        counts, keys, [value], n_below=sum_before("n_at"), n_in_all=sum_of_group("n_at")
+    )
 
 
 def exact_percentile(value: str, percent: int) -> Column:
-    """Aggregate over :func:`value_ranks`: the least value with ``percent``% of rows at or below."""
+    """Aggregate over :func:`value_ranks`: the least value that ``percent``% do not exceed."""
     reached = F.col("n_below") + F.col("n_at")
-    return F.min(F.when(reached * 100 >= (reached + F.col("n_above")) * percent, F.col(value)))
+    return F.min(F.when(reached * 100 >= F.col("n_in_all") * percent, F.col(value)))

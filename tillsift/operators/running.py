@@ -9,11 +9,12 @@ matches can all be written as such aggregates.
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsift.operators.skew import HotKeys, Keys, find_hot_keys, key_list
+from tillsift.operators.skew import HotKeys, Keys, find_hot_keys, key_list, shuffle_partitions
 from tillsift.sources.scratch import materialize, reusable
 
 Order = Sequence[Column | str]
@@ -21,12 +22,15 @@ Order = Sequence[Column | str]
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate of ``value`` over the rows before, or after, the current one in its group."""
+    """An aggregate of ``value`` over a group's rows before or after the current one, or over all.
+
+    ``combine`` joins the result inside a block to the same measure of the blocks' totals.
+    """
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
-    after: bool = False
+    over: Literal["before", "after", "all"] = "before"
     if_empty: int | None = None
 
 
@@ -35,9 +39,9 @@ def sum_before(value: Column | str) -> Measure:
     return Measure(value, F.sum, operator.add, if_empty=0)
 
 
-def sum_after(value: Column | str) -> Measure:
-    """The sum over later rows; 0 if there are none."""
-    return Measure(value, F.sum, operator.add, after=True, if_empty=0)
+def sum_of_group(value: Column | str) -> Measure:
+    """The sum over all rows of the group."""
+    return Measure(value, F.sum, lambda of_block, of_all_blocks: of_all_blocks, over="all")
 
 
 def min_before(value: Column | str) -> Measure:
@@ -52,7 +56,7 @@ def max_before(value: Column | str) -> Measure:
 
 def min_after(value: Column | str) -> Measure:
     """The least value of later rows. Such a struct gives the next row that has one."""
-    return Measure(value, F.min, F.least, after=True)
+    return Measure(value, F.min, F.least, over="after")
 
 
 def with_running(
@@ -60,24 +64,33 @@ def with_running(
     keys: Keys,
     order: Order,
     hot: HotKeys | None = None,
+    distinct: bool = False,
     **measures: Measure,
 ) -> DataFrame:
     """Add a column for each named measure, taken within ``keys`` in ascending ``order``.
 
     Nulls form groups and sort first; ties fall in any order. Without keys the whole table is one
     group. Passing the ``hot`` keys of the table that ``rows`` comes from spares storing ``rows``
-    to look for them.
+    to look for them. With ``distinct``, repeated rows count and appear once.
     """
     keys = key_list(keys)
+
+    def in_windows(part: DataFrame) -> DataFrame:
+        # Rows that are already together by key lose their repeats without a shuffle of their own.
+        part = part.repartition(*keys).distinct() if distinct else part
+        return _in_windows(part, keys, order, measures)
+
+    def in_blocks(part: DataFrame) -> DataFrame:
+        return _in_blocks(part.distinct() if distinct else part, keys, order, measures)
+
     if not keys:
-        return _in_blocks(rows, keys, order, measures)
+        return in_blocks(rows)
     if hot is None:
         rows = reusable(rows, "ordered")
         hot = find_hot_keys(rows, keys)
     if not hot:
-        return _in_windows(rows, keys, order, measures)
-    ordinary = _in_windows(rows.where(~hot.holds()), keys, order, measures)
-    return ordinary.unionByName(_in_blocks(rows.where(hot.holds()), keys, order, measures))
+        return in_windows(rows)
+    return in_windows(rows.where(~hot.holds())).unionByName(in_blocks(rows.where(hot.holds())))
 
 
 def _in_windows(
@@ -85,9 +98,10 @@ def _in_windows(
 ) -> DataFrame:
     def running(measure: Measure) -> Column:
         # Spark recomputes a shrinking frame for every row, so "after" is "before", reversed.
-        direction = F.desc if measure.after else F.asc
+        direction = F.desc if measure.over == "after" else F.asc
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        frame = window.rowsBetween(Window.unboundedPreceding, -1)
+        end = Window.unboundedFollowing if measure.over == "all" else -1
+        frame = window.rowsBetween(Window.unboundedPreceding, end)
         return F.coalesce(measure.aggregate(measure.value).over(frame), F.lit(measure.if_empty))
 
     return rows.withColumns({name: running(measure) for name, measure in measures.items()})
@@ -111,8 +125,10 @@ def _in_blocks(
         piece, F.struct(*measures).alias("carried")
     )
 
+    # A hot key's rows compress so well that adaptive execution would merge its blocks again.
+    apart = blocks.repartitionById(shuffle_partitions(rows), "block")
+    within = _in_windows(apart, [*keys, "block"], order, measures)
     # Groups lie in consecutive blocks: at most one carried row per partition plus one per hot key.
-    within = _in_windows(blocks, [*keys, "block"], order, measures)
     joined = within.select("*", piece).join(F.broadcast(carried), "piece")
     return joined.select(
         *rows.columns,

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.sources.scratch import is_small
+from tillsift.sources.sizes import is_small
 
 HOT_KEY_ROWS = "spark.tillsift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -33,6 +33,11 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the rows' session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of some key columns, as a map from their hash to a number of slices."""
@@ -58,10 +63,9 @@ def find_hot_keys(rows: DataFrame, keys: Keys) -> HotKeys:
     keys = key_list(keys)
     if is_small(rows):
         return HotKeys(keys, {})
-    conf = rows.sparkSession.conf
-    hot_rows = int(conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     hot_sampled = min(hot_rows, SAMPLED_ROWS_PER_HOT_KEY)
-    max_slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    max_slices = SLICES_PER_PARTITION * shuffle_partitions(rows)
     hottest = (
         rows.sample(hot_sampled / hot_rows, seed=0)
         .groupBy(F.xxhash64(*keys))
@@ -138,4 +142,5 @@ def join_many(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
 
 def sort_spread(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort globally, letting a long run of equal rows span several partitions."""
-    return rows.withColumn("origin", F.spark_partition_id()).orderBy(*order, "origin").drop("origin")
+    traced = rows.withColumn("origin", F.spark_partition_id())
+    return traced.orderBy(*order, "origin").drop("origin")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.functions.outcomes import ever, is_false_decline
+from tillsift.functions.aggregates import ever
+from tillsift.functions.outcomes import is_false_decline
 from tillsift.functions.periods import DAY, HOUR, elapsed, month_label, month_no
 from tillsift.operators.filters import having
 from tillsift.operators.running import max_before, with_running

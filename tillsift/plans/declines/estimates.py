@@ -71,7 +71,7 @@ def estimate_value_quantiles(
 def approx_affected_customers(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, store: str | None = None
 ) -> DataFrame:
-    """Estimate the wrongly declined customers by state and month, from stored, mergeable sketches."""
+    """Estimate the wrongly declined customers by state and month, from stored sketches."""
     sketches = sketch_customers(*read_sales(spark, data_dir), year)
     return count_customers(replace_table(sketches, store or scratch_path(spark, "sketches")))
 

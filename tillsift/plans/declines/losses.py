@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsift.functions.aggregates import ever
 from tillsift.functions.money import cents, order_total
-from tillsift.functions.outcomes import ever, is_false_decline
+from tillsift.functions.outcomes import is_false_decline
 from tillsift.functions.periods import REPORT_YEAR
 from tillsift.operators.filters import having
 from tillsift.operators.ranking import top_per_key
-from tillsift.operators.running import sum_after, sum_before, with_running
+from tillsift.operators.running import sum_before, sum_of_group, with_running
 from tillsift.operators.skew import join_lookup
 from tillsift.plans.reporting.report import created_in, wrongly_declined_orders
 from tillsift.sources.tables import read_sales
@@ -54,13 +55,13 @@ def rank_customers(orders: DataFrame, payments: DataFrame, year: int) -> DataFra
         order=["largest_first", "id_cliente"],
         n_above=sum_before(F.lit(1)),
         cents_above=sum_before("declined_cents"),
-        cents_below=sum_after("declined_cents"),
+        all_cents=sum_of_group("declined_cents"),
     )
     reached = F.col("cents_above") + F.col("declined_cents")
     return ranked.select(
         *customers.columns,
         (F.col("n_above") + 1).alias("rank_no"),
-        (reached / (reached + F.col("cents_below"))).alias("cumulative_share"),
+        (reached / F.col("all_cents")).alias("cumulative_share"),
     )
 
 

@@ -5,7 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsift.functions.outcomes import decline_counts, ever, is_false_decline, verdict
+from tillsift.functions.aggregates import ever, sums
+from tillsift.functions.outcomes import decline_counts, is_false_decline, verdict
 from tillsift.functions.periods import REPORT_YEAR, month_label, month_no, utc_date
 from tillsift.functions.text import name_key
 from tillsift.operators.filters import having
@@ -48,14 +49,14 @@ def monthly_rates(orders: DataFrame, payments: DataFrame) -> DataFrame:
     months = (
         join_lookup(dated, attempts, "id_pedido")
         .groupBy("month", "uf", "forma_pagamento")
-        .agg(*(F.sum(name).alias(name) for name in ("n_payments", "n_false_declines")))
+        .agg(*sums("n_payments", "n_false_declines"))
         .withColumn("rate", F.col("n_false_declines") / F.col("n_payments"))
     )
-    year_before = Window.partitionBy("uf", "forma_pagamento").orderBy("month").rangeBetween(-12, -12)
+    by_month = Window.partitionBy("uf", "forma_pagamento").orderBy("month")
     return months.select(
         month_label(F.col("month")).alias("order_month"),
         *months.drop("month").columns,
-        F.max("rate").over(year_before).alias("rate_year_before"),
+        F.max("rate").over(by_month.rangeBetween(-12, -12)).alias("rate_year_before"),
     )
 
 
@@ -91,7 +92,7 @@ def find_hotspots(
     A segment fixes one, two or all of state, product and method; null stands for any.
     """
     cells = materialize(decline_cases(created_in(orders, year), payments, "uf", "produto"), "cases")
-    counts = [F.sum(name).alias(name) for name in ("n_cases", "n_hit")]
+    counts = sums("n_cases", "n_hit")
     overall = cells.agg(F.struct(*counts)).scalar()
     # The rates are compared cross-multiplied, in decimals that neither round nor overflow.
     observed = F.col("n_hit").cast("decimal(19)") * F.col("overall.n_cases")
@@ -108,7 +109,7 @@ def find_hotspots(
 
 
 def find_daily_spikes(payments: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
-    """Each method's days, against a binomial control limit from its pooled rate in the days before."""
+    """Each method's days, against a binomial control limit from its rate in the days before."""
     days = (
         having(payments, "data_processamento")
         .groupBy("forma_pagamento", utc_date("data_processamento").alias("pay_date"))
@@ -127,6 +128,27 @@ def find_daily_spikes(payments: DataFrame, baseline_days: int = BASELINE_DAYS) -
     )
 
 
+def merge_incidents(days: DataFrame) -> DataFrame:
+    """One row per run of consecutive spike days of a method, from :func:`find_daily_spikes`.
+
+    ``n_excess`` is the number of false declines beyond what the baseline rate would have given.
+    """
+    by_date = Window.partitionBy("forma_pagamento").orderBy("pay_date")
+    excess = F.col("n_false_declines") - F.col("n_payments") * F.col("baseline_rate")
+    return (
+        days.where("is_spike")
+        .withColumn("run", F.unix_date("pay_date") - F.row_number().over(by_date))
+        .groupBy("forma_pagamento", "run")
+        .agg(
+            F.min("pay_date").alias("first_date"),
+            F.max("pay_date").alias("last_date"),
+            *sums("n_payments", "n_false_declines"),
+            F.sum(excess).alias("n_excess"),
+        )
+        .drop("run")
+    )
+
+
 def payment_outcome_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval against the fraud verdict for each payment method, unknown outcomes included."""
     return cross_outcomes(read_table(spark, data_dir, "pagamentos"))
@@ -137,11 +159,18 @@ def false_decline_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_rates(*read_sales(spark, data_dir))
 
 
-def false_decline_hotspots(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def false_decline_hotspots(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """Combinations of state, product and method where legitimate buyers are often declined."""
     return find_hotspots(*read_sales(spark, data_dir), year)
 
 
 def daily_decline_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days on which a method declines far more legitimate payments than in the weeks before."""
+    """Flag days when a method declines far more legitimate payments than in the weeks before."""
     return find_daily_spikes(read_table(spark, data_dir, "pagamentos"))
+
+
+def decline_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each method's outages, with their length and extra declines, to raise with its provider."""
+    return merge_incidents(daily_decline_spikes(spark, data_dir))

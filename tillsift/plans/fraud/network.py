@@ -7,7 +7,8 @@ paired with each other, so a crowded slot costs no more than its size.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.functions.outcomes import ever, verdict
+from tillsift.functions.aggregates import ever
+from tillsift.functions.outcomes import verdict
 from tillsift.functions.periods import HOUR, period_no
 from tillsift.operators.components import connected_components
 from tillsift.operators.filters import having

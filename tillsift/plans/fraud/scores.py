@@ -6,6 +6,7 @@ Scores outside 0 to 1 are left out everywhere; repeated payments count each time
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillsift.functions.money import cents, is_positive
 from tillsift.functions.outcomes import (
     POINTS_PER_SCORE,
     has_valid_score,
@@ -15,10 +16,13 @@ from tillsift.functions.outcomes import (
 )
 from tillsift.functions.periods import REPORT_YEAR, month_label, month_no, year_start
 from tillsift.operators.filters import having
+from tillsift.operators.ranking import top_per_key
 from tillsift.operators.running import sum_before, with_running
 from tillsift.sources.tables import read_table
 
 DRIFT_BINS = 10
+# The part of a sale that the shop is assumed to earn.
+MARGIN_PCT = 20
 
 
 def count_verdicts(payments: DataFrame, *groups: Column | str) -> DataFrame:
@@ -30,11 +34,21 @@ def count_verdicts(payments: DataFrame, *groups: Column | str) -> DataFrame:
     )
 
 
+def _score_pct() -> Column:
+    return F.floor(score_points() * 100 / POINTS_PER_SCORE).alias("score_pct")
+
+
+def _at_each_threshold(percents: DataFrame) -> DataFrame:
+    """Repeat totals by ``score_pct`` for every cut-off, saying whether it blocks them."""
+    repeated = percents.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(101))))
+    return repeated.withColumn("is_blocked", F.col("score_pct") >= F.col("threshold_pct"))
+
+
 def sweep_thresholds(payments: DataFrame) -> DataFrame:
     """For each cut-off from 0 to 100 percent, the payments that reach it and those that pass."""
-    percents = count_verdicts(payments, F.floor(score_points() / 100).alias("score_pct"))
+    percents = count_verdicts(payments, _score_pct())
     nothing = payments.sparkSession.sql("SELECT 0L AS score_pct, 0L AS n_fraud, 0L AS n_legit")
-    blocked = F.col("score_pct") >= F.col("threshold_pct")
+    blocked = F.col("is_blocked")
     outcomes = [
         F.sum(F.when(applies, F.col(count)).otherwise(0)).alias(f"{count}_{name}")
         for count in ("n_fraud", "n_legit")
@@ -42,8 +56,8 @@ def sweep_thresholds(payments: DataFrame) -> DataFrame:
     ]
     caught = F.col("n_fraud_blocked")
     return (
-        percents.unionByName(nothing)
-        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
+        _at_each_threshold(percents.unionByName(nothing))
+        .where(F.col("threshold_pct") <= 100)
         .groupBy("threshold_pct")
         .agg(*outcomes)
         .withColumn("block_precision", F.try_divide(caught, caught + F.col("n_legit_blocked")))
@@ -51,6 +65,37 @@ def sweep_thresholds(payments: DataFrame) -> DataFrame:
     )
 
 
+def choose_thresholds(payments: DataFrame, margin_pct: int = MARGIN_PCT) -> DataFrame:
+    """Each method's cheapest cut-off, the lowest of equally cheap ones; 101 blocks nothing.
+
+    Fraud that passes costs its whole amount, and a legitimate payment that is blocked costs the
+    margin on it. Payments without a positive amount are left out.
+    """
+    amount = F.col("valor_pagamento")
+    percents = (
+        payments.where(verdict().isNotNull() & has_valid_score() & is_positive(amount))
+        .groupBy("forma_pagamento", _score_pct(), verdict().alias("is_fraud"))
+        .agg(F.sum(cents(amount)).alias("cents"))
+    )
+
+    def cents_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("cents"))), F.lit(0))
+
+    fraud, blocked = F.col("is_fraud"), F.col("is_blocked")
+    cost = F.col("fraud_cents_passed") + F.col("legit_cents_blocked") / 100 * margin_pct
+    costs = (
+        _at_each_threshold(percents)
+        .groupBy("forma_pagamento", "threshold_pct")
+        .agg(
+            cents_where(fraud & ~blocked).alias("fraud_cents_passed"),
+            cents_where(~fraud & blocked).alias("legit_cents_blocked"),
+        )
+        .withColumn("cost_cents", cost)
+    )
+    cheapest = top_per_key(costs, ["forma_pagamento"], ["cost_cents", "threshold_pct"], 1, "place")
+    return cheapest.drop("place")
+
+
 def measure_auc(payments: DataFrame) -> DataFrame:
     """Each method's exact chance that a fraud outscores a legitimate payment; ties count half.
 
@@ -91,7 +136,8 @@ def measure_drift(payments: DataFrame, baseline_year: int) -> DataFrame:
         .withColumn("shares", F.transform("counts", lambda n: (n + 1) / (F.col("n") + DRIFT_BINS)))
     )
     baseline = F.max(F.when(F.col("month").isNull(), F.struct("n", "shares")))
-    compared = histograms.withColumn("baseline", baseline.over(Window.partitionBy("forma_pagamento")))
+    of_method = Window.partitionBy("forma_pagamento")
+    compared = histograms.withColumn("baseline", baseline.over(of_method))
     terms = F.zip_with("shares", "baseline.shares", lambda now, was: (now - was) * F.log(now / was))
     return having(compared, "month").select(
         "forma_pagamento",
@@ -107,6 +153,11 @@ def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_thresholds(read_table(spark, data_dir, "pagamentos"))
 
 
+def cheapest_score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut-off at which each method loses the least money to fraud and lost sales together."""
+    return choose_thresholds(read_table(spark, data_dir, "pagamentos"))
+
+
 def fraud_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the fraud score separates the verdicts, for each payment method."""
     return measure_auc(read_table(spark, data_dir, "pagamentos"))

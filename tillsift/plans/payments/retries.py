@@ -1,8 +1,9 @@
 """The sequence of payment attempts on an order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillsift.functions.aggregates import sums
 from tillsift.functions.money import is_positive
 from tillsift.functions.outcomes import is_false_decline
 from tillsift.functions.periods import MINUTE, SECOND, elapsed
@@ -12,7 +13,6 @@ from tillsift.operators.running import (
     max_before,
     min_after,
     min_before,
-    sum_after,
     sum_before,
     with_running,
 )
@@ -28,9 +28,9 @@ DOUBLE_CHARGE_GAP = 10 * MINUTE
 def _sequenced_attempts(payments: DataFrame, **measures: Measure) -> DataFrame:
     """Each order's distinct attempts of known time and status, with running measures."""
     known = having(payments, "id_pedido", "data_processamento", "status")
-    attempts = known.select("id_pedido", *ATTEMPT_ORDER).distinct()
-    hot = find_hot_keys(known, "id_pedido")
-    return with_running(attempts, "id_pedido", ATTEMPT_ORDER, hot, **measures)
+    attempts = known.select("id_pedido", *ATTEMPT_ORDER)
+    hot = find_hot_keys(attempts, "id_pedido")
+    return with_running(attempts, "id_pedido", ATTEMPT_ORDER, hot, distinct=True, **measures)
 
 
 def match_next_approval(payments: DataFrame) -> DataFrame:
@@ -81,19 +81,21 @@ def count_by_attempt(payments: DataFrame, last_no: int = LAST_ATTEMPT_NO) -> Dat
         first=min_before(F.struct(*ATTEMPT_ORDER)),
         n_earlier=sum_before(F.lit(1)),
         n_earlier_approved=sum_before(F.col("status").cast("int")),
-        n_later=sum_after(F.lit(1)),
     )
-    return (
+    places = (
         attempts.where(F.col("n_earlier_approved") == 0)
         .groupBy(
             F.nvl2("first", "first.forma_pagamento", "forma_pagamento").alias("first_method"),
-            F.least(F.col("n_earlier") + 1, F.lit(last_no)).cast("int").alias("attempt_no"),
-        )
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.count_if("status").alias("n_approved"),
-            F.count_if(~F.col("status") & (F.col("n_later") == 0)).alias("n_gave_up"),
+            F.least(F.col("n_earlier") + 1, F.lit(last_no + 1)).cast("int").alias("place"),
         )
+        .agg(F.count("*").alias("n_attempts"), F.count_if("status").alias("n_approved"))
+    )
+    # Each attempt in the next place follows one of this place's declines. The others gave up.
+    n_retried = F.lead("n_attempts", 1, 0).over(Window.partitionBy("first_method").orderBy("place"))
+    return (
+        places.withColumn("n_gave_up", F.col("n_attempts") - F.col("n_approved") - n_retried)
+        .groupBy("first_method", F.least("place", F.lit(last_no)).alias("attempt_no"))
+        .agg(*sums("n_attempts", "n_approved", "n_gave_up"))
         .withColumn("approval_rate", F.col("n_approved") / F.col("n_attempts"))
     )
 
@@ -111,7 +113,7 @@ def find_double_charges(payments: DataFrame, max_gap: int = DOUBLE_CHARGE_GAP) -
     )
     hot = find_hot_keys(approved, keys)
     charges = with_running(
-        approved.distinct(), keys, ["charged_at"], hot, previous_at=max_before("charged_at")
+        approved, keys, ["charged_at"], hot, distinct=True, previous_at=max_before("charged_at")
     )
     return charges.where(elapsed("previous_at", "charged_at") <= max_gap)
 

@@ -18,8 +18,9 @@ DELAY_PERCENTS = (50, 90, 99)
 
 
 def reconcile(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Compare what each id owes, the greatest of its totals, with its distinct approved payments."""
-    dues = orders.select("id_pedido", F.lit(True).alias("ordered"), cents(order_total()).alias("due"))
+    """Compare what each id owes, its greatest total, with its distinct approved payments."""
+    due = cents(order_total()).alias("due")
+    dues = orders.select("id_pedido", F.lit(True).alias("ordered"), due)
     approval = F.struct("forma_pagamento", "valor_pagamento", "data_processamento")
     receipts = (
         payments.select("id_pedido", F.when(F.col("status"), approval).alias("approval"))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillsift.functions.outcomes import is_false_decline
 from tillsift.functions.text import id_key
 from tillsift.operators.filters import having
+from tillsift.operators.skew import join_lookup
+from tillsift.sources.scratch import reusable
 from tillsift.sources.tables import read_sales
 
 # A sketch that tracks this many values errs by less than 0.05% of the rows. Cutting at 0.45% then
@@ -16,7 +18,7 @@ MERGE_GROUPS = 256
 
 
 def audit_join_keys(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Group the ids by their numbers of order and of payment rows, with the pairs that these make."""
+    """Group the ids by their numbers of order and payment rows, with the pairs that these make."""
     mentions = orders.select("id_pedido", F.lit(True).alias("is_order")).union(
         payments.select("id_pedido", F.lit(False))
     )
@@ -51,16 +53,16 @@ def find_orphan_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
             F.coalesce(approved_amount, F.lit(0.0)).alias("approved_amount"),
         )
     )
-    order_ids = having(orders, "id_pedido").select("id_pedido").distinct()
-    spellings = order_ids.groupBy(id_key("id_pedido").alias("id_key")).agg(
-        F.min("id_pedido").alias("likely_order_id")
-    )
-    return (
-        paid_ids.join(order_ids, "id_pedido", "left_anti")
-        .withColumn("id_key", id_key("id_pedido"))
-        .join(spellings, "id_key", "left")
-        .drop("id_key")
+    order_ids = having(orders, "id_pedido").select("id_pedido")
+    key = id_key("id_pedido").alias("id_key")
+    orphans = paid_ids.join(order_ids.distinct(), "id_pedido", "left_anti")
+    orphans = reusable(orphans.select("*", key), "orphans")
+    spellings = (
+        join_lookup(order_ids.select("*", key), orphans.select("id_key").distinct(), "id_key")
+        .groupBy("id_key")
+        .agg(F.min("id_pedido").alias("likely_order_id"))
     )
+    return join_lookup(orphans, spellings, "id_key", "left").drop("id_key")
 
 
 def find_heavy_values(rows: DataFrame, column: str, share: float = HEAVY_SHARE) -> DataFrame:

@@ -115,7 +115,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.unionByName(payments)
 
 
-def value_rule_violations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def value_rule_violations(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Count and store the rows whose values would silently drop or distort report rows."""
     states = read_table(spark, data_dir, "estados")
     store = store or scratch_path(spark, "violations")

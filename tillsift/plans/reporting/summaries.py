@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsift.functions.aggregates import ever, sums
 from tillsift.functions.money import order_total
-from tillsift.functions.outcomes import ever, has_outcome, is_false_decline, verdict
+from tillsift.functions.outcomes import has_outcome, is_false_decline, verdict
 from tillsift.functions.periods import REPORT_YEAR, in_year
 from tillsift.operators.ranking import top_per_key
 from tillsift.operators.skew import join_lookup
@@ -37,7 +38,7 @@ def roll_up(orders: DataFrame, payments: DataFrame, states: DataFrame, year: int
     return (
         totals.unionByName(nothing, allowMissingColumns=True)
         .groupBy("depth", *levels)
-        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_orders", "total_value")))
+        .agg(*sums("n_rows", "n_orders", "total_value"))
     )
 
 
@@ -97,7 +98,8 @@ def draw_audit_sample(
     number of the stratum's ids that a drawn one stands for.
     """
     pairs = count_pairs(created_in(orders, year).select("id_pedido", "uf"), payments)
-    members = pairs.select(F.struct("uf", "forma_pagamento").alias("stratum"), "id_pedido").distinct()
+    stratum = F.struct("uf", "forma_pagamento").alias("stratum")
+    members = pairs.select(stratum, "id_pedido").distinct()
     lot = F.sha2(F.concat(F.lit(seed), "id_pedido"), 256)
     drawn = top_per_key(members, ["stratum"], [lot], size, "draw_no")
     sizes = members.groupBy("stratum").agg(F.count("*").alias("n_members"))

@@ -1,0 +1,19 @@
+"""Session settings that a single step prefers. The caller's own settings always win."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings inside the block, wherever the session has not made its own choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -44,6 +44,13 @@ class BatchTable:
             writer.parquet(self._folder(batch_id))
         return self._scan([batch_id]).drop(BATCH)
 
+    def write_stateful(self, rows: DataFrame, batch_id: int) -> None:
+        """:meth:`write` for a stream with state, which must compute a replayed batch again."""
+        if self._is_complete(batch_id):
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.write(rows, batch_id)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch."""
         return self._scan(self.batch_ids(before)).drop(BATCH)

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` that holds a path, and the qualified ``Path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return system, system.makeQualified(location)
@@ -11,24 +12,24 @@ def _resolve(spark: SparkSession, path: str):
 
 def uri_path(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded path, as it appears inside ``_metadata.file_path``."""
-    return _resolve(spark, path)[1].toUri().getRawPath()
+    return resolve(spark, path)[1].toUri().getRawPath()
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same, or one lies inside the other."""
-    one, other = (_resolve(spark, path)[1].toString().rstrip("/") + "/" for path in (first, second))
+    one, other = (resolve(spark, path)[1].toString().rstrip("/") + "/" for path in (first, second))
     return one.startswith(other) or other.startswith(one)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return [entry.getPath().getName() for entry in system.listStatus(location)]

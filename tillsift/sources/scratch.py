@@ -7,11 +7,21 @@ the loss of any executor, cuts the lineage, and tells the planner its true size.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-_run_folders: dict[str, str] = {}
-_run_folders_lock = threading.Lock()
+from tillsift.sources import paths
+from tillsift.sources.sizes import is_small
+
+# Small row groups let many tasks read what one task wrote, such as the lines of a gzip file.
+ROW_GROUP_BYTES = 4 << 20
+
+_application_folders: dict[str, str] = {}
+_application_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,43 +35,46 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def _make_run_folder(spark: SparkSession) -> str:
-    """Make a folder of this application's own, which goes away when the application exits."""
-    folder = f"{shared_folder(spark)}/tillsift-{uuid.uuid4().hex}"
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+def _application_folder(spark: SparkSession) -> str:
+    """A folder of this application's own making, which goes away when the application exits."""
+    application = spark.sparkContext.applicationId
+    with _application_folders_lock:
+        if application not in _application_folders:
+            folder = f"{shared_folder(spark)}/tillsift-{uuid.uuid4().hex}"
+            system, location = paths.resolve(spark, folder)
+            system.mkdirs(location)
+            system.deleteOnExit(location)
+            _application_folders[application] = folder
+        return _application_folders[application]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path on shared storage that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
-    with _run_folders_lock:
-        if application not in _run_folders:
-            _run_folders[application] = _make_run_folder(spark)
-    return f"{_run_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh path that lasts as long as the enclosing :func:`scratch_scope` or the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so that none pile up."""
+    folder = scratch_path(spark, "scope")
+    system, location = paths.resolve(spark, folder)
+    system.mkdirs(location)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        system.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, and return them as a scan of a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind the rows is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    This runs no job. A source of unknown size is not small.
-    """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(sources.apply(i).stats().sizeInBytes() <= limit for i in range(sources.size()))
-
-
 def reusable(rows: DataFrame, label: str) -> DataFrame:
     """The rows in a form that is cheap to read several times: stored, unless they are small."""
     return rows if is_small(rows) else materialize(rows, label)

@@ -1,0 +1,14 @@
+"""How large the files behind a DataFrame are, as known from their listing. No job is run."""
+
+from pyspark.sql import DataFrame
+
+
+def source_bytes(rows: DataFrame) -> list[int]:
+    """The size of each table that the rows are computed from; huge for one of unknown size."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [sources.apply(i).stats().sizeInBytes() for i in range(sources.size())]
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether every table behind the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return max(source_bytes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

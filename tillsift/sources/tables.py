@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsift import schemas
+from tillsift.sources import paths
 
 TABLE_SCHEMAS = {
     "pedidos": schemas.ORDERS,
@@ -22,9 +23,14 @@ TABLE_SCHEMAS = {
 STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+    """Scan a table under its declared schema."""
+    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -34,6 +40,8 @@ def read_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
     """Read a table as a stream of its files. Options such as ``maxBytesPerTrigger`` pace it."""
+    if not paths.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"There is no table at {table_path(data_dir, name)}.")
     # A stream must start from a folder or a pattern; a pattern serves one-file tables too.
     folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(data_dir))
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**STREAM_OPTIONS | options)

@@ -41,8 +41,10 @@ class RetryBursts:
 
     def start(self, payments: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of payments."""
-        declines = having(payments.where(~F.col("status")), "id_pedido", "data_processamento").select(
-            "id_pedido", "data_processamento", (~verdict()).alias("legitimate")
+        declines = (
+            having(payments, "id_pedido", "data_processamento")
+            .where(~F.col("status"))
+            .select("id_pedido", "data_processamento", (~verdict()).alias("legitimate"))
         )
         writer = declines.writeStream.foreachBatch(self._add_batch)
         return launch(self._spark, writer, self._store, trigger)
@@ -64,7 +66,7 @@ class RetryBursts:
 
 
 def _merge_runs(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The runs that the pieces make or change, and a row of nulls for each stored run they absorb."""
+    """The runs that the pieces make or change, and a row of nulls for each run they absorb."""
     spans = stored.withColumn("is_stored", F.lit(True)).unionByName(
         pieces.withColumn("is_stored", F.lit(False))
     )

@@ -13,7 +13,7 @@ from tillsift.sources.batches import BatchTable
 from tillsift.sources.lines import payment_feed
 from tillsift.sources.scratch import scratch_path
 from tillsift.sources.tables import read_parquet, stream_table
-from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch
+from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch, launch_updates
 
 LATE_AFTER = 45 * DAY
 
@@ -73,15 +73,16 @@ class UniquePayments:
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
             .where("is_new")
         )
-        writer = first_seen.writeStream.outputMode("update").foreachBatch(self._payments.write)
-        return launch(self._spark, writer, self._store, trigger)
+        return launch_updates(first_seen, self._payments, self._store, trigger)
 
     def read(self) -> DataFrame:
         """The distinct payments so far, with the assessment as ``fraude`` and ``score``."""
         return self._payments.read()
 
 
-def stream_payments_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_payments_ingest(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Ingest the payment feed as a stream, and total the stored and the late payments by day."""
     ingest = PaymentIngest(spark, store or scratch_path(spark, "ingest"))
     ingest.start(stream_table(spark, data_dir, "pagamentos_json")).awaitTermination()

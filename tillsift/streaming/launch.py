@@ -4,9 +4,12 @@ from collections.abc import Mapping
 from types import MappingProxyType
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillsift.session import preferring
+from tillsift.sources.batches import BatchTable
+
 # The arguments of ``DataStreamWriter.trigger``. ``{"processingTime": "1 minute"}`` keeps running.
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
@@ -17,19 +20,21 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def launch(
     spark: SparkSession, writer: DataStreamWriter, store: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Start a stream, with ``STATE_SETTINGS`` wherever the session has not made its own choice."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        # A stream copies the session's settings as it starts.
+    """Start or resume a stream. It keeps the settings that hold as it starts."""
+    with preferring(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{store}/checkpoint").trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+
+
+def launch_updates(
+    aggregate: DataFrame, table: BatchTable, store: str, trigger: Trigger
+) -> StreamingQuery:
+    """Start or resume a streaming aggregate, storing the rows that each batch changes."""
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.write_stateful)
+    return launch(aggregate.sparkSession, writer, store, trigger)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsift.functions.aggregates import sums
 from tillsift.functions.money import order_total
 from tillsift.functions.outcomes import decline_counts
 from tillsift.functions.periods import REPORT_YEAR
@@ -17,7 +18,7 @@ from tillsift.schemas import layout
 from tillsift.sources.batches import BatchTable, KeyedTable
 from tillsift.sources.scratch import scratch_path
 from tillsift.sources.tables import read_table, stream_table
-from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch
+from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch, launch_updates
 
 WINDOWS = layout(
     window_start=T.TimestampType(),
@@ -42,14 +43,14 @@ class DeclineWindows:
 
     def start(self, payments: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of payments, rewriting the windows that each batch falls into."""
+        moving_hour = F.window("data_processamento", "1 hour", "15 minutes")
         windows = (
-            payments.groupBy(F.window("data_processamento", "1 hour", "15 minutes"), "forma_pagamento")
+            payments.groupBy(moving_hour, "forma_pagamento")
             .agg(*decline_counts())
             .withColumn("window_start", F.col("window.start"))
             .withColumn("rate", F.col("n_false_declines") / F.col("n_payments"))
         )
-        writer = windows.writeStream.outputMode("update").foreachBatch(self._windows.write)
-        return launch(self._spark, writer, self._store, trigger)
+        return launch_updates(windows, self._windows, self._store, trigger)
 
     def read(self) -> DataFrame:
         """Every window that has payments so far."""
@@ -97,12 +98,14 @@ class DeclinedValue:
         totals = (
             added.unionByName(self._totals.read(before=batch_id))
             .groupBy("uf")
-            .agg(*(F.sum(name).alias(name) for name in STATE_TOTALS.names[1:]))
+            .agg(*sums("n_orders", "n_report_rows", "total_value"))
         )
         self._totals.write(totals, batch_id)
 
 
-def stream_decline_windows(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_decline_windows(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Watch each method's rate of declined but legitimate payments over a moving hour."""
     windows = DeclineWindows(spark, store or scratch_path(spark, "decline-windows"))
     windows.start(stream_table(spark, data_dir, "pagamentos")).awaitTermination()

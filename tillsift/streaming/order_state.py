@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsift.functions.outcomes import decline_counts, ever
+from tillsift.functions.aggregates import ever
+from tillsift.functions.outcomes import decline_counts
 from tillsift.operators.filters import having
 from tillsift.schemas import layout
 from tillsift.sources.batches import KeyedTable
 from tillsift.sources.scratch import scratch_path
 from tillsift.sources.tables import stream_table
-from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch
+from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch_updates
 
 ORDER_STATES = layout(
     id_pedido=T.StringType(),
@@ -52,8 +53,7 @@ class OrderStates:
             )
             .select("*", "latest.*")
         )
-        writer = states.writeStream.outputMode("update").foreachBatch(self._states.write)
-        return launch(self._spark, writer, self._store, trigger)
+        return launch_updates(states, self._states, self._store, trigger)
 
     def read(self) -> DataFrame:
         """The state of every order that has a payment so far."""

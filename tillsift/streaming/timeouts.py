@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsift.functions.aggregates import sums
 from tillsift.functions.outcomes import is_false_decline
 from tillsift.functions.periods import HOUR, shifted
 from tillsift.operators.filters import having
 from tillsift.operators.running import sum_before, with_running
-from tillsift.operators.skew import join_lookup
+from tillsift.operators.skew import HotKeys, find_hot_keys, join_lookup
 from tillsift.schemas import layout
 from tillsift.sources.batches import BatchTable, KeyedTable
-from tillsift.sources.scratch import scratch_path
+from tillsift.sources.scratch import reusable, scratch_path, scratch_scope
 from tillsift.sources.tables import stream_table
 from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch
 
@@ -23,11 +24,9 @@ PAYMENT_PERIOD = 72 * HOUR
 ORDER_KEY = ["id_pedido", "data_criacao"]
 COUNTS = dict.fromkeys(["n_payments", "n_false_declines", "n_approved"], T.LongType())
 
-# What happened on an id at an instant. An event without payments is the creation of an order.
+# What happened on an id at an instant: an order was created, or a payment adds to the counts.
 EVENTS = layout(id_pedido=T.StringType(), at=T.TimestampType(), is_order=T.BooleanType(), **COUNTS)
-TALLIES = layout(
-    id_pedido=T.StringType(), data_criacao=T.TimestampType(), deadline=T.TimestampType(), **COUNTS
-)
+TALLIES = layout(id_pedido=T.StringType(), data_criacao=T.TimestampType(), **COUNTS)
 
 
 class UnpaidAlerts:
@@ -49,12 +48,12 @@ class UnpaidAlerts:
         created = orders.select(
             "id_pedido", F.col("data_criacao").alias("at"), F.lit(True).alias("is_order")
         )
+        adds = (F.lit(True), is_false_decline(), F.col("status"))
         processed = payments.select(
             "id_pedido",
             F.col("data_processamento").alias("at"),
             F.lit(False).alias("is_order"),
-            is_false_decline().alias("false_decline"),
-            "status",
+            *(flag.cast("bigint").alias(name) for name, flag in zip(COUNTS, adds)),
         )
         events = having(created.unionByName(processed, allowMissingColumns=True), "id_pedido", "at")
         writer = events.writeStream.foreachBatch(self._add_batch)
@@ -62,64 +61,65 @@ class UnpaidAlerts:
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """The standing alerts whose deadline is before ``as_of``; by default all of them."""
-        alerts = self._tallies.read().where(F.col("n_approved") == 0).drop("n_approved")
+        deadline = shifted("data_criacao", PAYMENT_PERIOD).alias("deadline")
+        unpaid = self._tallies.read().where(F.col("n_approved") == 0)
+        alerts = unpaid.select(*ORDER_KEY, deadline, "n_payments", "n_false_declines")
         return alerts if as_of is None else alerts.where(F.col("deadline") < as_of)
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._events.write(
-            batch.groupBy("id_pedido", "at", "is_order").agg(
-                F.count_if(~F.col("is_order")).alias("n_payments"),
-                F.count_if("false_decline").alias("n_false_declines"),
-                F.count_if("status").alias("n_approved"),
-            ),
-            batch_id,
-        )
+        arrived = self._events.write(batch, batch_id)
         orders = arrived.where("is_order").select("id_pedido", F.col("at").alias("data_criacao"))
         payments = arrived.where(~F.col("is_order"))
-        if self._tallies.batch_ids(before=batch_id):
-            parts = self._revise(orders, payments, batch_id)
-        else:
-            parts = _timely_counts(orders, payments)
-        tallies = parts.groupBy(ORDER_KEY).agg(*(F.sum(name).alias(name) for name in COUNTS))
-        deadline = shifted("data_criacao", PAYMENT_PERIOD)
-        self._tallies.write(tallies.withColumn("deadline", deadline), batch_id)
+        with scratch_scope(self._spark):
+            if self._tallies.batch_ids(before=batch_id):
+                tallies = self._revise(orders, payments, batch_id)
+            else:
+                tallies = _tally(orders, payments, find_hot_keys(arrived, "id_pedido"))
+            self._tallies.write(tallies, batch_id)
 
     def _revise(self, orders: DataFrame, payments: DataFrame, batch_id: int) -> DataFrame:
-        """The parts of the changed tallies. Only new orders look back at earlier payments."""
+        """The tallies of the ids in a batch. Only new orders look back at earlier payments."""
         touched_ids = orders.select("id_pedido").union(payments.select("id_pedido")).distinct()
-        known = self._tallies.read(before=batch_id, among=touched_ids).drop("deadline")
-        new = orders.join(known, ORDER_KEY, "left_anti")
+        known = reusable(self._tallies.read(before=batch_id, among=touched_ids), "known")
+        new = orders.distinct().join(known, ORDER_KEY, "left_anti")
         earlier_payments = join_lookup(
             self._events.read(before=batch_id).where(~F.col("is_order")),
             new.select("id_pedido").distinct(),
             "id_pedido",
             "left_semi",
         )
-        return known.unionByName(_timely_counts(new, earlier_payments)).unionByName(
-            _timely_counts(new.unionByName(known.select(ORDER_KEY)), payments)
+        return (
+            known.unionByName(_tally(new, earlier_payments))
+            .unionByName(_tally(orders.unionByName(known.select(ORDER_KEY)), payments))
+            .groupBy(ORDER_KEY)
+            .agg(*sums(*COUNTS))
         )
 
 
-def _timely_counts(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Two rows per order that add up to its timely payments.
+def _tally(orders: DataFrame, payments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """One row per distinct order, with the counts of its timely payments.
 
-    They are the id's running counts just after the deadline and, negated, just before the order.
+    These are the id's running counts just after the deadline, less those just before the order.
     So an id with many orders and many payments never pairs them.
     """
-    edges = F.stack(
-        F.lit(2), "data_criacao", F.lit(-1), shifted("data_criacao", PAYMENT_PERIOD), F.lit(1)
-    )
-    timeline = orders.select(*ORDER_KEY, edges.alias("at", "sign")).unionByName(
-        payments.select("id_pedido", "at", F.lit(0).alias("sign"), *COUNTS), allowMissingColumns=True
+    before, during, after = F.lit(-1), F.lit(0), F.lit(1)
+    deadline = shifted("data_criacao", PAYMENT_PERIOD)
+    edges = F.stack(F.lit(2), "data_criacao", before, deadline, after).alias("at", "side")
+    timeline = orders.select(*ORDER_KEY, edges).unionByName(
+        payments.select("id_pedido", "at", during.alias("side"), *COUNTS), allowMissingColumns=True
     )
     so_far = {f"{name}_so_far": sum_before(name) for name in COUNTS}
-    readings = with_running(timeline, "id_pedido", ["at", "sign"], **so_far)
-    return readings.where(F.col("sign") != 0).select(
-        *ORDER_KEY, *((F.col("sign") * F.col(f"{name}_so_far")).alias(name) for name in COUNTS)
+    return (
+        with_running(timeline, "id_pedido", ["at", "side"], hot, **so_far)
+        .where(F.col("side") != during)
+        .groupBy(ORDER_KEY)
+        .agg(*((F.max(read) - F.min(read)).alias(name) for name, read in zip(COUNTS, so_far)))
     )
 
 
-def stream_unpaid_timeouts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_unpaid_timeouts(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Raise an alert for each streamed order that gets no approved payment within 72 hours."""
     alerts = UnpaidAlerts(spark, store or scratch_path(spark, "unpaid-alerts"))
     orders = stream_table(spark, data_dir, "pedidos")
