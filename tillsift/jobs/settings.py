@@ -14,6 +14,7 @@ FILE_KEYS = {
     "order_options": ("file_options", "pedidos_csv"),
     "payment_options": ("file_options", "pagamentos_json"),
     "year": ("regras_negocio", "ano_referencia"),
+    "zone": ("regras_negocio", "fuso_horario"),
 }
 
 

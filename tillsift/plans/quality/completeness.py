@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.periods import REPORT_YEAR, month_label, month_no, utc_date
-from tillsift.operators.skew import join_lookup
 from tillsift.plans.reporting.report import created_in, false_declines
 from tillsift.sources.lines import FeedFormat, order_feed, payment_feed
 from tillsift.sources.scratch import materialize
@@ -33,8 +32,9 @@ def trace_completeness(order_lines: DataFrame, payment_lines: DataFrame, year: i
         .groupBy("id_pedido", arrived_on.alias("decline_on"))
         .agg(F.count("*").alias("n_declines"))
     )
+    # The calendar bounds an id's rows on both sides, however often it was tried.
     days = (
-        join_lookup(orders, declines, "id_pedido")
+        orders.join(declines, "id_pedido")
         .groupBy("month", F.greatest("order_on", "decline_on").alias("arrival_date"))
         .agg(F.sum(F.col("n_orders") * F.col("n_declines")).alias("n_rows"))
     )
