@@ -32,6 +32,7 @@ SCORES = [0.0, 0.1, 0.1, 0.29995, 0.3, 0.5, 0.75, 0.99, 1.0, -0.2, 1.5, None]
 ODD_IDS = [None, "", " ", "ID-1", "id-1 ", " id-2", "ïd-3"]
 
 MOMENTS = [
+    "1969-12-31T23:59:59.500000",
     "2024-03-01T00:00:00",
     "2024-12-31T23:59:59.999999",
     "2025-01-01T00:00:00",

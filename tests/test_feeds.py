@@ -28,7 +28,7 @@ GOOD_ORDERS = {
         "b", "2025-03-01T12:00:00.000001", " sp ", -0.5, -3, 'TV 32"; LED', 2**63 - 1
     ),
     f'"c ";{"é" * 5000};"10.0";1;2025-03-01T12:00:00Z;SP;1': order("c ", product="é" * 5000),
-    "#d;A\\B;10;1;2025-03-01T12:00:00;SP;1": order("#d", product="A\\B"),
+    "#d;A\\B\uffff;10;1;2025-03-01T12:00:00;SP;1": order("#d", product="A\\B\uffff"),
     ';"";;;;;': dict.fromkeys(schemas.ORDERS.names),
 }
 NO_PAYMENT = dict.fromkeys(schemas.PAYMENTS.names)

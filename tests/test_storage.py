@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import types as T
 
 from tests.rows import bag
+from tillsift.runtime import paths
+from tillsift.runtime.scratch import materialize, scratch_scope, shared_folder
+from tillsift.runtime.session import preferring
 from tillsift.schemas import layout
-from tillsift.session import preferring
-from tillsift.sources import paths
 from tillsift.sources.batches import SNAPSHOT_INTERVAL, BatchTable, KeyedTable
-from tillsift.sources.scratch import materialize, scratch_scope, shared_folder
 
 PAIRS = layout(key=T.StringType(), value=T.LongType())
 

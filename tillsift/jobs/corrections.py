@@ -13,9 +13,9 @@ from tillsift.operators.ranking import latest_per_key
 from tillsift.operators.running import min_after, sum_before, with_running
 from tillsift.operators.skew import find_hot_keys, join_lookup
 from tillsift.plans.reporting.report import count_pairs, created_in, order_side
+from tillsift.runtime.scratch import reusable, scratch_path
 from tillsift.schemas import CORRECTIONS, ORDERS, REPORT
 from tillsift.sources.batches import BatchTable, KeyedTable
-from tillsift.sources.scratch import reusable, scratch_path
 from tillsift.sources.tables import read_sales, read_table, replace_table
 
 CORRECTION_ORDER = ("registrado_em", "id_correcao")
@@ -64,10 +64,11 @@ def build_history(orders: DataFrame, corrections: DataFrame) -> DataFrame:
     """
     corrections = having(corrections, "id_pedido")
     corrected = with_running(
-        corrections.distinct(),
+        corrections,
         "id_pedido",
         CORRECTION_ORDER,
         find_hot_keys(corrections, "id_pedido"),
+        distinct=True,
         n_earlier=sum_before(F.lit(1)),
         valid_to=min_after("registrado_em"),
     ).select(
@@ -78,10 +79,11 @@ def build_history(orders: DataFrame, corrections: DataFrame) -> DataFrame:
         "valid_to",
     )
     first_change = corrections.groupBy("id_pedido").agg(F.min("registrado_em").alias("valid_to"))
-    orders = having(orders, "id_pedido")
-    original = join_lookup(
-        orders.distinct(), first_change, "id_pedido", "left", find_hot_keys(orders, "id_pedido")
-    ).withColumns({"version_no": F.lit(0), "cancelado": F.lit(False)})
+    original = (
+        join_lookup(having(orders, "id_pedido"), first_change, "id_pedido", "left")
+        .distinct()
+        .withColumns({"version_no": F.lit(0), "cancelado": F.lit(False)})
+    )
     versions = corrected.unionByName(original, allowMissingColumns=True)
     return versions.withColumn("is_current", F.col("valid_to").isNull() & ~F.col("cancelado"))
 

@@ -14,11 +14,11 @@ from pyspark.sql import types as T
 
 from tillsift.jobs.guards import guarded
 from tillsift.operators.skew import join_lookup
+from tillsift.runtime.scratch import materialize
+from tillsift.runtime.session import preferring
 from tillsift.schemas import PAYMENTS, leaf_paths
-from tillsift.session import preferring
 from tillsift.sources.lines import read_text
 from tillsift.sources.records import json_kind, json_objects
-from tillsift.sources.scratch import materialize
 from tillsift.sources.tables import replace_table
 
 KIND_TYPES = {

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tillsift.sources import paths
-from tillsift.sources.scratch import scratch_scope
+from tillsift.runtime import paths
+from tillsift.runtime.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.jobs.guards import guarded
-from tillsift.sources import paths
+from tillsift.runtime import paths
+from tillsift.runtime.scratch import materialize
 from tillsift.sources.feeds import read_orders, read_payments, warn_if_empty
-from tillsift.sources.scratch import materialize
 from tillsift.sources.tables import replace_table
 
 

@@ -6,8 +6,8 @@ from tillsift.jobs.guards import guarded
 from tillsift.jobs.settings import ReportSettings
 from tillsift.plans.reporting.report import PREVIEW_ROWS, first_rows, sort_report
 from tillsift.plans.reporting.sides import ORDER_FIELDS, PAYMENT_FIELDS, pair_sides, report_sides
+from tillsift.runtime.scratch import materialize
 from tillsift.sources.feeds import read_orders, read_payments, validated, warn_if_empty
-from tillsift.sources.scratch import materialize
 from tillsift.sources.tables import replace_table
 
 

@@ -14,7 +14,7 @@ from tillsift.functions.periods import SECOND, elapsed, local_hour
 from tillsift.functions.text import name_key
 from tillsift.operators.filters import having
 from tillsift.operators.skew import join_lookup
-from tillsift.sources.scratch import materialize
+from tillsift.runtime.scratch import materialize
 from tillsift.sources.tables import read_sales
 
 TRAITS = ("amount", "amount_vs_order", "delay", "time_of_day", "retries")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillsift.functions.money import is_positive
 from tillsift.functions.periods import local_hour
-from tillsift.sources.scratch import materialize
+from tillsift.runtime.scratch import materialize
 
 HASHED_FEATURES = 1 << 12
 PENALTY = 0.005
@@ -31,8 +31,8 @@ def part_of_day(instant: Column | str) -> Column:
 
 def train_classifier(
     examples: DataFrame, features: Sequence[str], label: str, model_path: str
-) -> None:
-    """Learn a boolean label, and save the model, replacing any at that path.
+) -> PipelineModel:
+    """Learn a boolean label, save the model in place of any at that path, and return it.
 
     Text and boolean features are categories, and nulls are left out. Examples with equal features
     are merged into one weighted row, so the cost of an iteration follows the variety of the
@@ -46,10 +46,12 @@ def train_classifier(
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(weightCol="count", regParam=PENALTY, tol=TOLERANCE),
     ]
-    Pipeline(stages=stages).fit(training).write().overwrite().save(str(model_path))
+    model = Pipeline(stages=stages).fit(training)
+    model.write().overwrite().save(str(model_path))
+    return model
 
 
-def with_probability(rows: DataFrame, model_path: str, name: str) -> DataFrame:
-    """Add the probability that a saved model gives to the label being true."""
-    scored = PipelineModel.load(str(model_path)).transform(rows)
+def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    """Add the probability that a model gives to the label being true."""
+    scored = model.transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))

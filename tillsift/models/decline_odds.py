@@ -15,7 +15,7 @@ from tillsift.functions.periods import REPORT_YEAR
 from tillsift.operators.filters import count_where
 from tillsift.plans.declines.rates import decline_cases
 from tillsift.plans.reporting.report import created_in
-from tillsift.sources.scratch import materialize
+from tillsift.runtime.scratch import materialize
 from tillsift.sources.tables import read_sales
 
 FACTORS = ("uf", "forma_pagamento")

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tillsift.functions.text import name_key
 from tillsift.models.classifier import log_amount, part_of_day, train_classifier, with_probability
 from tillsift.operators.filters import having
 from tillsift.operators.skew import join_lookup
-from tillsift.sources.scratch import materialize, scratch_path
+from tillsift.runtime.scratch import materialize, scratch_path
 from tillsift.sources.tables import read_sales
 
 SCORED_FROM = datetime(2025, 10, 1, tzinfo=timezone.utc)
@@ -57,16 +58,16 @@ def describe_declines(orders: DataFrame, payments: DataFrame) -> DataFrame:
     ).drop("decline")
 
 
-def train_recovery_model(cases: DataFrame, before: datetime, model_path: str) -> None:
+def train_recovery_model(cases: DataFrame, before: datetime, model_path: str) -> PipelineModel:
     """Learn from the cases whose whole week had passed before an instant, and save the model."""
     settled = cases.where(shifted("declined_at", RECOVERY_PERIOD) < before)
-    train_classifier(settled, FEATURES, "recovered", model_path)
+    return train_classifier(settled, FEATURES, "recovered", model_path)
 
 
 def score_declines(orders: DataFrame, payments: DataFrame, model_path: str) -> DataFrame:
     """Each wrongly declined order's ``recovery_probability`` under a saved model."""
     cases = describe_declines(orders, payments)
-    scored = with_probability(cases, model_path, "recovery_probability")
+    scored = with_probability(cases, PipelineModel.load(model_path), "recovery_probability")
     return scored.select("id_pedido", "declined_at", "recovery_probability")
 
 
@@ -79,7 +80,7 @@ def decline_recovery_model(
     """Learn recovery from earlier false declines, save the model, and score the later ones."""
     cases = materialize(describe_declines(*read_sales(spark, data_dir)), "decline-cases")
     store = store or scratch_path(spark, "recovery-model")
-    train_recovery_model(cases, scored_from, store)
+    model = train_recovery_model(cases, scored_from, store)
     later = cases.where(F.col("declined_at") >= scored_from)
-    scored = with_probability(later, store, "recovery_probability")
+    scored = with_probability(later, model, "recovery_probability")
     return scored.select("id_pedido", "declined_at", "recovered", "recovery_probability")

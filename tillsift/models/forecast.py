@@ -10,7 +10,7 @@ from tillsift.functions.periods import DAY, REPORT_YEAR, shifted, utc_date, year
 from tillsift.operators.filters import having
 from tillsift.operators.skew import join_lookup
 from tillsift.plans.reporting.report import false_declines
-from tillsift.sources.scratch import materialize
+from tillsift.runtime.scratch import materialize
 from tillsift.sources.tables import read_sales, read_table
 
 HISTORY_DAYS = 364
@@ -86,7 +86,7 @@ def forecast_declines(
     declines, times the country's trend for the weekday.
     """
     counts = materialize(_daily_counts(orders, payments, year, horizon), "daily-counts")
-    history = counts.where(F.col("day") < 0)
+    history = counts.where((F.col("day") < 0) & (F.col("n_known") > 0))
     everywhere = history.agg(F.sum("n_known")).scalar()
     shares = (
         history.groupBy("uf")

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tillsift.functions.periods import HOUR, period_no
 from tillsift.models.classifier import log_amount, part_of_day, train_classifier, with_probability
 from tillsift.operators.filters import having
 from tillsift.operators.skew import find_hot_keys, join_lookup
-from tillsift.sources.scratch import materialize, reusable, scratch_path
+from tillsift.runtime.scratch import materialize, reusable, scratch_path
 from tillsift.sources.tables import read_sales
 
 SCORED_FROM = datetime(2025, 10, 1, tzinfo=timezone.utc)
@@ -53,15 +54,16 @@ def label_orders(described: DataFrame, payments: DataFrame) -> DataFrame:
     return described.join(verdicts, "id_pedido", "left")
 
 
-def train_verdict_model(labelled: DataFrame, before: datetime, model_path: str) -> None:
+def train_verdict_model(labelled: DataFrame, before: datetime, model_path: str) -> PipelineModel:
     """Learn from the labelled orders dated before an instant, and save the model."""
     examples = having(labelled, "is_fraud").where(F.col("ordered_at") < before)
-    train_classifier(examples, FEATURES, "is_fraud", model_path)
+    return train_classifier(examples, FEATURES, "is_fraud", model_path)
 
 
 def score_orders(orders: DataFrame, model_path: str) -> DataFrame:
     """Each dated id's ``fraud_probability`` under a saved model. No payment is needed."""
-    scored = with_probability(describe_orders(orders), model_path, "fraud_probability")
+    model = PipelineModel.load(model_path)
+    scored = with_probability(describe_orders(orders), model, "fraud_probability")
     return scored.select("id_pedido", "fraud_probability")
 
 
@@ -75,7 +77,7 @@ def fraud_verdict_model(
     orders, payments = read_sales(spark, data_dir)
     labelled = materialize(label_orders(describe_orders(orders), payments), "labelled-orders")
     store = store or scratch_path(spark, "verdict-model")
-    train_verdict_model(labelled, scored_from, store)
+    model = train_verdict_model(labelled, scored_from, store)
     later = labelled.where(F.col("ordered_at") >= scored_from)
-    scored = with_probability(later, store, "fraud_probability")
+    scored = with_probability(later, model, "fraud_probability")
     return scored.select("id_pedido", "is_fraud", "fraud_probability")

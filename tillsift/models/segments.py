@@ -9,7 +9,7 @@ from tillsift.functions.money import is_positive, order_total
 from tillsift.operators.filters import having
 from tillsift.operators.skew import join_lookup
 from tillsift.plans.reporting.report import false_declines
-from tillsift.sources.scratch import materialize
+from tillsift.runtime.scratch import materialize
 from tillsift.sources.tables import read_sales
 
 N_SEGMENTS = 5

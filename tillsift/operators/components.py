@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.operators.skew import join_lookup
-from tillsift.sources.scratch import materialize, reusable
+from tillsift.runtime.scratch import materialize, reusable
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:

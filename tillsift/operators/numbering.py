@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.operators.skew import join_lookup
-from tillsift.sources.scratch import materialize, reusable
+from tillsift.runtime.scratch import materialize, reusable
 
 
 def pin_positions(rows: DataFrame, block: Column | None = None) -> DataFrame:

@@ -14,8 +14,15 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsift.operators.skew import HotKeys, Keys, find_hot_keys, key_list, shuffle_partitions
-from tillsift.sources.scratch import materialize, reusable
+from tillsift.operators.skew import (
+    HotKeys,
+    Keys,
+    find_hot_keys,
+    key_list,
+    shuffle_partitions,
+    sort_spread,
+)
+from tillsift.runtime.scratch import materialize, reusable
 
 Order = Sequence[Column | str]
 
@@ -110,9 +117,7 @@ def _in_windows(
 def _in_blocks(
     rows: DataFrame, keys: list[str], order: Order, measures: dict[str, Measure]
 ) -> DataFrame:
-    ranged = rows.withColumn("block", F.spark_partition_id()).repartitionByRange(
-        *keys, *order, "block"
-    )
+    ranged = sort_spread(rows, *keys, *order)
     # Range bounds come from a sample, so the blocks are stored to be the same for both readers.
     blocks = materialize(ranged.withColumn("block", F.spark_partition_id()), "blocks")
     piece = F.struct(*keys, "block").alias("piece")

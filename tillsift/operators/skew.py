@@ -15,12 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.sources.sizes import is_small
+from tillsift.runtime.sizes import is_small, source_bytes
 
 HOT_KEY_ROWS = "spark.tillsift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 SLICES_PER_PARTITION = 4
+SOURCE_BYTES_PER_RANGE = 32 << 20
 
 # A key beyond the hottest thousand holds under 0.1% of the rows, and is joined without salt.
 MAX_HOT_KEYS = 1_000
@@ -141,6 +142,11 @@ def join_many(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
 
 
 def sort_spread(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort globally, letting a long run of equal rows span several partitions."""
-    traced = rows.withColumn("origin", F.spark_partition_id())
-    return traced.orderBy(*order, "origin").drop("origin")
+    """Sort globally into partitions of about equal row counts, cutting even a run of equal rows."""
+    traced, order = rows.withColumn("origin", F.spark_partition_id()), (*order, "origin")
+    if not is_small(rows):
+        # A fixed number keeps adaptive execution from merging the partitions of copies again.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        wanted = max(cores, sum(source_bytes(rows)) // SOURCE_BYTES_PER_RANGE)
+        traced = traced.repartitionByRange(min(wanted, shuffle_partitions(rows)), *order)
+    return traced.orderBy(*order).drop("origin")

@@ -15,7 +15,7 @@ REORDER_GAP = 48 * HOUR
 RETURN_PERIOD = 90 * DAY
 
 
-def _with_experience(rows: DataFrame, payments: DataFrame, hot: HotKeys) -> DataFrame:
+def _with_experience(rows: DataFrame, payments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add how each id's payments went: ``approved``, ``lost``, ``recovered`` or ``other``."""
     experiences = (
         payments.where(is_false_decline() | F.col("status"))
@@ -40,8 +40,12 @@ def find_reorder_chains(
     """
     keys, order = ["id_cliente", "produto"], ["ordered_at", "id_pedido"]
     known = having(orders, *keys, "id_pedido", "data_criacao")
-    placed = known.groupBy(*keys, "id_pedido").agg(F.min("data_criacao").alias("ordered_at"))
-    placed = _with_experience(placed, payments, find_hot_keys(known, "id_pedido"))
+    # Grouping after the join finds the rows already together by id.
+    placed = (
+        _with_experience(known.select(*keys, "id_pedido", "data_criacao"), payments)
+        .groupBy(*keys, "id_pedido", "experience")
+        .agg(F.min("data_criacao").alias("ordered_at"))
+    )
 
     this = F.struct(*order, "experience")
     follows_lost = (F.col("previous.experience") == "lost") & (

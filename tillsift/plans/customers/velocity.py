@@ -8,7 +8,7 @@ from tillsift.functions.periods import DAY, SECOND, elapsed, shifted
 from tillsift.operators.filters import having
 from tillsift.operators.running import max_before, sum_before, with_running
 from tillsift.operators.skew import find_hot_keys, join_lookup
-from tillsift.sources.scratch import reusable
+from tillsift.runtime.scratch import reusable
 from tillsift.sources.tables import read_sales
 
 LOOKBACKS = {"n_orders_24h": DAY, "n_orders_30d": 30 * DAY}

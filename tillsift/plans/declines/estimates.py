@@ -9,7 +9,7 @@ from tillsift.functions.money import is_finite, order_total
 from tillsift.functions.periods import REPORT_YEAR, month_label, month_no
 from tillsift.operators.filters import having
 from tillsift.plans.reporting.report import created_in, wrongly_declined_orders
-from tillsift.sources.scratch import scratch_path
+from tillsift.runtime.scratch import scratch_path
 from tillsift.sources.tables import read_sales, replace_table
 
 # 2^14 HyperLogLog registers take at most 16 kB, and have a standard error of 0.8%.

@@ -12,7 +12,7 @@ from tillsift.functions.text import name_key
 from tillsift.operators.filters import having
 from tillsift.operators.skew import join_lookup
 from tillsift.plans.reporting.report import created_in
-from tillsift.sources.scratch import materialize
+from tillsift.runtime.scratch import materialize
 from tillsift.sources.tables import read_sales, read_table
 
 HOTSPOT_MIN_CASES = 20

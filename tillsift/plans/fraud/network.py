@@ -13,7 +13,7 @@ from tillsift.functions.periods import HOUR, period_no
 from tillsift.operators.components import connected_components
 from tillsift.operators.filters import having
 from tillsift.operators.skew import find_hot_keys, join_lookup
-from tillsift.sources.scratch import materialize, reusable
+from tillsift.runtime.scratch import materialize, reusable
 from tillsift.sources.tables import read_sales
 
 SLOT = ("produto", "uf", "hour")
@@ -47,6 +47,30 @@ def find_rings(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_ties(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per customer and numbered ``slot``, which stands for ``weight`` slots.
+
+    A slot with one customer only hands that customer's risk back, so all such slots of a customer
+    become one, with a negative number.
+    """
+    members = materialize(
+        join_lookup(_slotted(orders), _flagged_ids(payments), "id_pedido", "left")
+        .groupBy("id_cliente", *SLOT)
+        .agg(ever(F.col("flagged")).alias("flagged")),
+        "members",
+    )
+    number = F.monotonically_increasing_id()
+    shared = members.groupBy(*SLOT).count().where(F.col("count") > 1)
+    shared = materialize(shared.select(*SLOT, number.alias("slot")), "slots")
+    return materialize(
+        join_lookup(members, shared, SLOT, "left")
+        .groupBy("id_cliente", "slot")
+        .agg(F.count("*").alias("weight"), F.bool_or("flagged").alias("flagged"))
+        .withColumns({"is_shared": F.isnotnull("slot"), "slot": F.coalesce("slot", -1 - number)}),
+        "ties",
+    )
+
+
 def _spread_risk(ties: DataFrame, steps: int) -> DataFrame:
     """Iterate over ``(id_cliente, slot, weight, start)``; a slot counts ``weight`` times."""
     mean_of_slots = F.sum(F.col("weight") * F.col("mean")) / F.sum("weight")
@@ -76,48 +100,22 @@ def propagate_risk(
     Risk starts at 1 for a customer with a flagged order and at 0 otherwise. In each step a slot
     takes the mean of its customers; a customer takes half their start and half their slots' mean.
     """
-    members = materialize(
-        join_lookup(_slotted(orders), _flagged_ids(payments), "id_pedido", "left")
-        .groupBy("id_cliente", *SLOT)
-        .agg(ever(F.col("flagged")).alias("flagged")),
-        "members",
-    )
-    shared_slots = materialize(
-        members.groupBy(*SLOT)
-        .count()
-        .where(F.col("count") > 1)
-        .select(*SLOT, F.monotonically_increasing_id().alias("slot_no")),
-        "slots",
-    )
-    members = join_lookup(members, shared_slots, SLOT, "left")
+    ties = _weighted_ties(orders, payments)
     customers = materialize(
-        members.groupBy("id_cliente").agg(
+        ties.groupBy("id_cliente").agg(
             F.bool_or("flagged").alias("flagged"),
-            F.count("*").alias("n_slots"),
-            F.count("slot_no").alias("n_shared"),
+            F.sum("weight").alias("n_slots"),
+            F.bool_or("is_shared").alias("has_company"),
         ),
         "customers",
     )
-    # A slot with one customer only hands that customer's risk back. All such slots of a customer
-    # become one private slot, and a customer who has no others keeps their start throughout.
-    is_private = F.col("slot_no").isNull()
-    n_merged = F.when(is_private, F.col("n_slots") - F.col("n_shared")).otherwise(1)
-    ties = join_lookup(
-        members.select("id_cliente", "slot_no").distinct(),
-        customers.where(F.col("n_shared") > 0),
-        "id_cliente",
-    ).select(
-        "id_cliente",
-        F.struct(is_private.alias("private"), F.coalesce("slot_no", "id_cliente")).alias("slot"),
-        n_merged.alias("weight"),
-        F.col("flagged").cast("double").alias("start"),
-    )
+    # A customer who shares no slot keeps their start throughout.
+    start = F.col("flagged").cast("double").alias("start")
+    linked = customers.where("has_company").select("id_cliente", start)
+    ties = join_lookup(ties.select("id_cliente", "slot", "weight"), linked, "id_cliente")
     risks = _spread_risk(materialize(ties, "ties"), steps)
     return customers.join(risks, "id_cliente", "left").select(
-        "id_cliente",
-        "flagged",
-        "n_slots",
-        F.coalesce("risk", F.col("flagged").cast("double")).alias("risk"),
+        "id_cliente", "flagged", "n_slots", F.coalesce("risk", start).alias("risk")
     )
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillsift.functions.periods import REPORT_YEAR, month_label, month_no, utc_date
 from tillsift.plans.reporting.report import created_in, false_declines
+from tillsift.runtime.scratch import materialize
 from tillsift.sources.lines import FeedFormat, order_feed, payment_feed
-from tillsift.sources.scratch import materialize
 from tillsift.sources.tables import read_table
 
 

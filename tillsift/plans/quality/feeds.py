@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillsift.functions.text import is_filled
 from tillsift.operators.skew import join_lookup
+from tillsift.runtime.scratch import materialize, reusable
 from tillsift.sources.lines import FeedFormat, order_feed, payment_feed
-from tillsift.sources.scratch import materialize, reusable
 from tillsift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -62,15 +62,17 @@ def check_emptiness(order_lines: DataFrame, payment_lines: DataFrame) -> DataFra
 
 
 def _count_malformed(feed: FeedFormat, lines: DataFrame) -> DataFrame:
-    bad_line = F.when(F.col("reason").isNotNull(), F.col("num_linha")).alias("bad_line")
-    faults = (
-        feed.parse(feed.records(lines))
-        .select("arquivo", bad_line)
+    bad_line = F.when(F.col("is_record") & F.isnotnull("reason"), F.col("num_linha"))
+    return (
+        feed.parse(feed.mark_records(lines))
+        .select("arquivo", "is_record", bad_line.alias("bad_line"))
         .groupBy("arquivo")
-        .agg(F.count("bad_line").alias("n_malformed"), F.min("bad_line").alias("first_bad_line"))
+        .agg(
+            F.count_if("is_record").alias("n_records"),
+            F.count("bad_line").alias("n_malformed"),
+            F.min("bad_line").alias("first_bad_line"),
+        )
     )
-    files = _files(feed, lines).drop("arrived_at")
-    return files.join(faults, "arquivo", "left").fillna({"n_malformed": 0})
 
 
 def gate_files(order_lines: DataFrame, payment_lines: DataFrame, strict: bool = False) -> DataFrame:

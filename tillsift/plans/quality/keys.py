@@ -7,7 +7,7 @@ from tillsift.functions.outcomes import is_false_decline
 from tillsift.functions.text import id_key
 from tillsift.operators.filters import having
 from tillsift.operators.skew import join_lookup
-from tillsift.sources.scratch import reusable
+from tillsift.runtime.scratch import reusable
 from tillsift.sources.tables import read_sales
 
 # A sketch that tracks this many values errs by less than 0.05% of the rows. Cutting at 0.45% then

@@ -8,8 +8,8 @@ from tillsift.functions.outcomes import has_valid_score, verdict
 from tillsift.functions.text import is_filled, name_key
 from tillsift.operators.ranking import exact_percentile, value_ranks
 from tillsift.operators.skew import join_lookup
+from tillsift.runtime.scratch import reusable, scratch_path
 from tillsift.schemas import leaf_paths
-from tillsift.sources.scratch import reusable, scratch_path
 from tillsift.sources.tables import read_sales, read_table, replace_table
 
 OUTLIER_FACTOR = 5
@@ -23,6 +23,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     paths = leaf_paths(table.schema)
     fields = [f"field_{i}" for i in range(len(paths))]
     name = F.coalesce(*(F.when(F.grouping(field) == 0, path) for field, path in zip(fields, paths)))
+    # The fields outside a row's grouping set are null, so its value is null if all of them are.
     is_null = F.least(F.lit(True), *(F.isnull(field) for field in fields))
     values = (
         table.select(paths)

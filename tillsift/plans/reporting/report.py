@@ -15,8 +15,8 @@ from tillsift.functions.money import order_total
 from tillsift.functions.outcomes import has_outcome
 from tillsift.functions.periods import BUSINESS_ZONE, REPORT_YEAR, in_year, local_date
 from tillsift.operators.skew import join_lookup, join_many, sort_spread
+from tillsift.runtime.scratch import materialize
 from tillsift.schemas import REPORT
-from tillsift.sources.scratch import materialize
 from tillsift.sources.tables import read_sales, read_table
 
 log = logging.getLogger(__name__)

@@ -13,8 +13,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsift.sources import paths
-from tillsift.sources.sizes import is_small
+from tillsift.runtime import paths
+from tillsift.runtime.session import PLAIN_TIMESTAMPS, preferring
+from tillsift.runtime.sizes import is_small
 
 # Small row groups let many tasks read what one task wrote, such as the lines of a gzip file.
 ROW_GROUP_BYTES = 4 << 20
@@ -71,7 +72,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, and return them as a scan of a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    with preferring(spark, PLAIN_TIMESTAMPS):
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

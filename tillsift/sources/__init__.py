@@ -1 +1 @@
-"""Reading and writing: feed files, Parquet tables and the shared scratch folder."""
+"""Reading and writing: feed files, their lines and records, and Parquet tables."""

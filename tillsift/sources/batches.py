@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from tillsift.operators.ranking import latest_per_key
 from tillsift.operators.skew import join_lookup
-from tillsift.sources import paths
+from tillsift.runtime import paths
+from tillsift.sources.tables import replace_table
 
 BATCH = "batch_id"
 SNAPSHOT_INTERVAL = 32
@@ -39,9 +40,7 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is complete already, and return a scan of it."""
         if not self._is_complete(batch_id):
-            writer = rows.select(self.schema.names).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._folder(batch_id))
+            replace_table(rows.select(self.schema.names), self._folder(batch_id))
         return self._scan([batch_id]).drop(BATCH)
 
     def write_stateful(self, rows: DataFrame, batch_id: int) -> None:

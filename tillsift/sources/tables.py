@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsift import schemas
-from tillsift.sources import paths
+from tillsift.runtime import paths
+from tillsift.runtime.session import PLAIN_TIMESTAMPS, preferring
 
 TABLE_SCHEMAS = {
     "pedidos": schemas.ORDERS,
@@ -60,6 +61,8 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     ``_SUCCESS`` file marks it complete.
     """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(str(path), partitionBy=partition_by)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    with preferring(rows.sparkSession, PLAIN_TIMESTAMPS):
+        writer.parquet(str(path), partitionBy=partition_by)
     stored = read_parquet(rows.sparkSession, path, rows.schema)
     return stored.select(rows.columns) if partition_by else stored

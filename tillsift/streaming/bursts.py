@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsift.functions.outcomes import verdict
 from tillsift.functions.periods import MINUTE, elapsed, period_no
 from tillsift.operators.filters import having
+from tillsift.runtime.scratch import scratch_path
 from tillsift.schemas import layout
 from tillsift.sources.batches import BatchTable, KeyedTable
-from tillsift.sources.scratch import scratch_path
 from tillsift.sources.tables import stream_table
 from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch
 

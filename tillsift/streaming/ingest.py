@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsift.functions.outcomes import is_false_decline
 from tillsift.functions.periods import DAY, elapsed, utc_date
 from tillsift.plans.reporting.steps import flatten_assessment
+from tillsift.runtime.scratch import scratch_path
 from tillsift.schemas import PAYMENTS
 from tillsift.sources.batches import BatchTable
 from tillsift.sources.lines import payment_feed
-from tillsift.sources.scratch import scratch_path
 from tillsift.sources.tables import read_parquet, stream_table
 from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch, launch_updates
 

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillsift.session import preferring
+from tillsift.runtime.session import preferring
 from tillsift.sources.batches import BatchTable
 
 # The arguments of ``DataStreamWriter.trigger``. ``{"processingTime": "1 minute"}`` keeps running.

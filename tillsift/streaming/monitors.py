@@ -14,9 +14,9 @@ from tillsift.functions.periods import REPORT_YEAR
 from tillsift.operators.filters import having
 from tillsift.operators.skew import join_lookup
 from tillsift.plans.reporting.report import created_in, false_declines
+from tillsift.runtime.scratch import reusable, scratch_path, scratch_scope
 from tillsift.schemas import layout
 from tillsift.sources.batches import BatchTable, KeyedTable
-from tillsift.sources.scratch import scratch_path
 from tillsift.sources.tables import read_table, stream_table
 from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch, launch_updates
 
@@ -27,7 +27,7 @@ WINDOWS = layout(
     n_false_declines=T.LongType(),
     rate=T.DoubleType(),
 )
-DECLINED_IDS = layout(id_pedido=T.StringType(), n_declines=T.LongType(), is_new=T.BooleanType())
+DECLINED_IDS = layout(id_pedido=T.StringType(), n_declines=T.LongType())
 STATE_TOTALS = layout(
     uf=T.StringType(), n_orders=T.LongType(), n_report_rows=T.LongType(), total_value=T.DoubleType()
 )
@@ -82,25 +82,30 @@ class DeclinedValue:
         return self._totals.read()
 
     def _add_batch(self, orders: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        known = self._declined.read(before=batch_id).where("is_new")
-        counted = (
-            batch.groupBy("id_pedido")
-            .agg(F.count("*").alias("n_declines"))
-            .join(known.select("id_pedido", F.lit(False).alias("is_new")), "id_pedido", "left")
-            .fillna({"is_new": True})
-        )
-        added = join_lookup(orders, self._declined.write(counted, batch_id), "id_pedido").select(
-            "uf",
-            F.col("is_new").cast("bigint").alias("n_orders"),
-            F.col("n_declines").alias("n_report_rows"),
-            F.when(F.col("is_new"), F.col("total")).alias("total_value"),
-        )
-        totals = (
-            added.unionByName(self._totals.read(before=batch_id))
-            .groupBy("uf")
-            .agg(*sums("n_orders", "n_report_rows", "total_value"))
-        )
-        self._totals.write(totals, batch_id)
+        counted = batch.groupBy("id_pedido").agg(F.count("*").alias("n_declines"))
+        with scratch_scope(self._spark):
+            declined = self._mark_new(self._declined.write(counted, batch_id), batch_id)
+            added = join_lookup(orders, declined, "id_pedido").select(
+                "uf",
+                F.col("is_new").cast("bigint").alias("n_orders"),
+                F.col("n_declines").alias("n_report_rows"),
+                F.when(F.col("is_new"), F.col("total")).alias("total_value"),
+            )
+            totals = (
+                added.unionByName(self._totals.read(before=batch_id))
+                .groupBy("uf")
+                .agg(*sums("n_orders", "n_report_rows", "total_value"))
+            )
+            self._totals.write(totals, batch_id)
+
+    def _mark_new(self, declined: DataFrame, batch_id: int) -> DataFrame:
+        """Add ``is_new``: whether no earlier batch had a false decline of the id."""
+        if not self._declined.batch_ids(before=batch_id):
+            return declined.withColumn("is_new", F.lit(True))
+        earlier = self._declined.read(before=batch_id)
+        known = join_lookup(earlier.select("id_pedido"), declined, "id_pedido", "left_semi")
+        known = known.distinct().withColumn("is_new", F.lit(False))
+        return reusable(declined.join(known, "id_pedido", "left").fillna({"is_new": True}), "ids")
 
 
 def stream_decline_windows(

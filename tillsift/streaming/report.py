@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsift.functions.periods import REPORT_YEAR
 from tillsift.plans.reporting.sides import SIDES, pair_sides, report_sides
+from tillsift.runtime.scratch import scratch_path
 from tillsift.schemas import REPORT
 from tillsift.sources.batches import BatchTable
-from tillsift.sources.scratch import scratch_path
 from tillsift.sources.tables import stream_table
 from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch
 

@@ -1,4 +1,4 @@
-SELECT to_timestamp((epoch_us(data_processamento) // 900000000 - range) * 900) AS window_start,
+SELECT time_bucket(INTERVAL 15 MINUTE, data_processamento) - to_minutes(15 * range) AS window_start,
     forma_pagamento, count(*) AS n_payments,
     count(*) FILTER (NOT status AND NOT avaliacao_fraude.fraude) AS n_false_declines,
     n_false_declines / n_payments AS rate

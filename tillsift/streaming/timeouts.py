@@ -13,9 +13,9 @@ from tillsift.functions.periods import HOUR, shifted
 from tillsift.operators.filters import having
 from tillsift.operators.running import sum_before, with_running
 from tillsift.operators.skew import HotKeys, find_hot_keys, join_lookup
+from tillsift.runtime.scratch import reusable, scratch_path, scratch_scope
 from tillsift.schemas import layout
 from tillsift.sources.batches import BatchTable, KeyedTable
-from tillsift.sources.scratch import reusable, scratch_path, scratch_scope
 from tillsift.sources.tables import stream_table
 from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch
 
