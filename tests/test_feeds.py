@@ -20,7 +20,7 @@ from tests.rows import (
 )
 from tillsift import read_orders, read_payments, schemas
 from tillsift.sources.feeds import infer_payments
-from tillsift.sources.lines import order_feed, payment_feed, read_lines, read_text
+from tillsift.sources.lines import order_feed, payment_feed, read_lines, scan_lines
 
 GOOD_ORDERS = {
     "a;LAMP;10;1;2025-03-01T12:00:00;SP;1": order(),
@@ -170,7 +170,8 @@ def test_an_outsized_gzip_file_is_dealt_out_to_all_cores(spark, tmp_path):
         pytest.skip("No file can be over twice a core's share.")
     write_file(tmp_path / "large.gz", [f"large {n}" for n in range(5000)])
     write_file(tmp_path / "small.gz", ["small"])
-    sizes = read_text(spark, tmp_path).groupBy(F.spark_partition_id()).count()
+    sizes = scan_lines(spark, tmp_path).groupBy(F.spark_partition_id()).count()
     sizes = [size for (size,) in values_of(sizes, "count")]
-    assert sum(sizes) == 5001
     assert max(sizes) < 2 * 5000 / cores
+    expected = [(1, "small"), *((n + 1, f"large {n}") for n in range(5000))]
+    assert bag(read_lines(spark, tmp_path), "num_linha", "texto") == bag(expected)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import bag, values_of
 from tillsift.operators.components import connected_components
-from tillsift.operators.numbering import pin_positions, with_row_number
+from tillsift.operators.numbering import with_position, with_row_number
 from tillsift.operators.running import (
     max_before,
     min_after,
@@ -70,6 +70,14 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_whole_and_spread(spark, skewe
     assert largest_share(joined) < 0.25
 
 
+@pytest.mark.usefixtures("unmerged")
+def test_a_key_is_spread_if_only_its_pairs_are_many(spark):
+    left, right = (spark.range(25).selectExpr("id % 1 AS key", f"id AS {side}") for side in "ab")
+    joined = join_many(left, right, "key")
+    assert bag(joined) == [(0, a, b) for a in range(25) for b in range(25)]
+    assert largest_share(joined) < 0.25
+
+
 def test_keys_of_different_types_are_refused(spark, skewed):
     with pytest.raises(TypeError, match="bigint and int"):
         join_many(skewed, spark.sql("SELECT 0 AS key"), "key")
@@ -108,12 +116,12 @@ def test_running_measures_equal_a_loop_over_each_group(skewed, keys, distinct):
 
 @pytest.mark.usefixtures("unmerged")
 def test_sorted_rows_are_numbered_overall_and_by_key(skewed):
-    pinned = pin_positions(skewed.orderBy("key", "place"))
+    placed = with_position(skewed.orderBy("key", "place"))
     seen, expected = Counter(), []
     for number, row in enumerate(bag(skewed), start=1):
         seen[row[0]] += 1
         expected.append((*row, number, seen[row[0]]))
-    assert bag(with_row_number(pinned, overall=[], in_key=["key"])) == expected
+    assert bag(with_row_number(placed, overall=[], in_key=["key"])) == expected
 
 
 def components_by_flooding(links: list[tuple[int, int]]) -> dict[int, int]:

@@ -5,18 +5,21 @@ from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.rows import at, bag, order, payment, values_of, write_tables
 from tillsift import build_report
 from tillsift.plans.reporting.report import (
     created_in,
     declined_legitimate_count,
+    declined_legitimate_report,
     report_business_zone,
     report_preview,
     with_order_total,
     with_outcome,
 )
 from tillsift.schemas import REPORT
+from tillsift.sources.tables import table_path
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -99,14 +102,16 @@ def test_rows_sort_by_state_method_and_time_with_nulls_first(tables):
     assert found == [(uf, method, at(time)) for uf, method, time in expected]
 
 
-@pytest.mark.parametrize("missing", ["id_pedido", "quantidade", "data_criacao", "avaliacao_fraude"])
-def test_a_missing_column_is_logged_and_raised(spark, tables, caplog, missing):
-    orders, payments = (
-        spark.createDataFrame(table.drop(missing).toArrow())
-        for table in (tables.orders(order()), tables.payments(payment()))
-    )
+@pytest.mark.parametrize(
+    "missing", ["id_pedido", "quantidade", "data_criacao", "avaliacao_fraude", "fraude"]
+)
+def test_a_missing_column_is_logged_and_raised(spark, tables, tmp_path, caplog, missing):
+    assessment = F.col("avaliacao_fraude").dropFields(missing)
+    payments = tables.payments(payment()).withColumn("avaliacao_fraude", assessment)
+    for name, table in (("pedidos", tables.orders(order())), ("pagamentos", payments)):
+        table.drop(missing).write.parquet(table_path(tmp_path, name))
     with pytest.raises(AnalysisException, match=missing):
-        build_report(orders, payments, 2025)
+        declined_legitimate_report(spark, str(tmp_path))
     assert "Cannot build the report for 2025" in caplog.text
 
 

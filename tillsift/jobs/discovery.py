@@ -17,7 +17,7 @@ from tillsift.operators.skew import join_lookup
 from tillsift.runtime.scratch import materialize
 from tillsift.runtime.session import preferring
 from tillsift.schemas import PAYMENTS, leaf_paths
-from tillsift.sources.lines import read_text
+from tillsift.sources.lines import scan_lines
 from tillsift.sources.records import json_kind, json_objects
 from tillsift.sources.tables import replace_table
 
@@ -49,7 +49,7 @@ def load_inferred(spark: SparkSession, feed_path: str, table_path: str) -> Infer
     """Replace a table with the feed's JSON objects, all keys kept, and find their schema."""
     with guarded(spark, "The inferred load", reads=[feed_path], writes=[table_path]):
         with preferring(spark, WHOLE_VARIANTS):
-            stored = replace_table(json_objects(read_text(spark, feed_path)), table_path)
+            stored = replace_table(json_objects(scan_lines(spark, feed_path)), table_path)
     fields = list_fields(stored)
     commonest = fields.orderBy(F.desc("n_values"), "field_path").take(MAX_TYPED_FIELDS)
     schema = _schema_of({field.field_path: field.kind for field in commonest})

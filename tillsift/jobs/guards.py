@@ -16,10 +16,11 @@ log = logging.getLogger(__name__)
 def guarded(
     spark: SparkSession, job: str, reads: Sequence[str], writes: Sequence[str]
 ) -> Iterator[None]:
-    """Run a job: log its end or its failure, and clear its scratch tables afterwards.
+    """Run a job: log its start and its end or failure, and clear its scratch tables afterwards.
 
     Outputs that would replace an input, or each other, are refused before anything runs.
     """
+    log.info("%s has started.", job)
     try:
         for n, output in enumerate(writes):
             for other in (*reads, *writes[:n]):

@@ -6,27 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.operators.skew import join_lookup
-from tillsift.runtime.scratch import materialize, reusable
+from tillsift.runtime.scratch import materialize
 
 
-def pin_positions(rows: DataFrame, block: Column | None = None) -> DataFrame:
-    """Store rows with their present place, which a second evaluation might not repeat.
+def with_position(rows: DataFrame, block: Column | None = None) -> DataFrame:
+    """Add each row's present place, as its ``block`` and its ``position``.
 
     A block is a run of rows inside one partition, by default the whole partition. Its value must
     rise with the order of the rows.
     """
     block = F.spark_partition_id() if block is None else block
-    placed = rows.withColumns({"block": block, "position": F.monotonically_increasing_id()})
-    return materialize(placed, "positions")
+    return rows.withColumns({"block": block, "position": F.monotonically_increasing_id()})
 
 
-def with_row_number(pinned: DataFrame, **numberings: Sequence[str]) -> DataFrame:
-    """Add numbers from 1 to the result of :func:`pin_positions`.
+def with_row_number(placed: DataFrame, **numberings: Sequence[str]) -> DataFrame:
+    """Turn the places from :func:`with_position` into numbers from 1. No row may be missing.
 
     Each keyword names a new column and lists the keys at which it restarts, none for a global
     number. The rows of a key must stand together within each block.
     """
-    numbered = pinned
+    # A second evaluation might not repeat the places, so they are stored.
+    numbered = pinned = materialize(placed, "positions")
     for name, keys in numberings.items():
         piece = F.struct(*keys, "block").alias("piece")
         sizes = pinned.groupBy(*keys, "block").agg(
@@ -36,7 +36,7 @@ def with_row_number(pinned: DataFrame, **numberings: Sequence[str]) -> DataFrame
         last_number = F.sum("size").over(Window.partitionBy(*keys).orderBy("block"))
         shifts = sizes.select(piece, (last_number - F.col("last")).alias("shift"))
         numbered = (
-            join_lookup(numbered.select("*", piece), reusable(shifts, "shifts"), "piece")
+            join_lookup(numbered.select("*", piece), materialize(shifts, "shifts"), "piece")
             .withColumn(name, F.col("position") + F.col("shift"))
             .drop("piece", "shift")
         )

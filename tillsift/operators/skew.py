@@ -9,12 +9,15 @@ these joins sample their keys first and salt the hot ones.
 between tasks and never changes a result.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.operators.filters import having
 from tillsift.runtime.sizes import is_small, source_bytes
 
 HOT_KEY_ROWS = "spark.tillsift.hotKeyRows"
@@ -62,20 +65,32 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Keys) -> HotKeys:
     """Count a thin sample of the keys: one scan of those columns, or none for a small input."""
     keys = key_list(keys)
-    if is_small(rows):
-        return HotKeys(keys, {})
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    return HotKeys(keys, {}) if is_small(rows) else _sample_hot_keys([rows], keys)[0]
+
+
+def _sample_hot_keys(sides: Sequence[DataFrame], keys: list[str]) -> list[HotKeys]:
+    """For each side of a join, its slices of the keys that have many rows or make many pairs."""
+    hot_rows = int(sides[0].sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     hot_sampled = min(hot_rows, SAMPLED_ROWS_PER_HOT_KEY)
-    max_slices = SLICES_PER_PARTITION * shuffle_partitions(rows)
+    samples = (
+        rows.sample(hot_sampled / hot_rows, seed=side).select(F.xxhash64(*keys), F.lit(side))
+        for side, rows in enumerate(sides)
+    )
+    counts = [F.greatest(F.count_if(F.col("side") == side), F.lit(1)) for side in range(len(sides))]
     hottest = (
-        rows.sample(hot_sampled / hot_rows, seed=0)
-        .groupBy(F.xxhash64(*keys))
-        .count()
-        .where(F.col("count") >= hot_sampled)
-        .orderBy(F.desc("count"))
+        reduce(DataFrame.union, samples)
+        .toDF("digest", "side")
+        .groupBy("digest")
+        .agg(F.array(counts).alias("n"), math.prod(counts, start=F.lit(1.0)).alias("pairs"))
+        .where(F.col("pairs") >= hot_sampled)
+        .orderBy(F.desc("pairs"))
         .take(MAX_HOT_KEYS)
     )
-    return HotKeys(keys, {digest: min(count, max_slices) for digest, count in hottest})
+    most = SLICES_PER_PARTITION * shuffle_partitions(sides[0])
+    return [
+        HotKeys(keys, {key.digest: min(key.n[side], most) for key in hottest if key.n[side] > 1})
+        for side in range(len(sides))
+    ]
 
 
 def _split(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
@@ -129,7 +144,8 @@ def join_many(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
     _require_same_types(left, right, keys)
     if is_small(left) or is_small(right):
         return left.join(right, keys)
-    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    left, right = having(left, *keys), having(right, *keys)
+    hot_left, hot_right = _sample_hot_keys([left, right], keys)
     salts = []
     if hot_left:
         left, right = _split(left, hot_left, "left_salt"), _replicate(right, hot_left, "left_salt")

@@ -66,6 +66,17 @@ QUARANTINE = layout(
 )
 
 
+def present_fields(declared: T.StructType, stored: T.StructType) -> T.StructType:
+    """The declared schema without the fields, nested ones too, that a stored one lacks."""
+    present = {}
+    for field in declared:
+        if field.name in stored.names:
+            kinds = field.dataType, stored[field.name].dataType
+            is_nested = all(isinstance(kind, T.StructType) for kind in kinds)
+            present[field.name] = present_fields(*kinds) if is_nested else field.dataType
+    return layout(**present)
+
+
 def leaf_paths(schema: T.StructType) -> list[str]:
     """The dotted paths of a schema's plain fields, those inside structs included."""
     paths = []

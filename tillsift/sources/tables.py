@@ -30,8 +30,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table under its declared schema."""
-    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+    """Scan a table under its declared schema.
+
+    A column that the files lack is left out, so a query that needs it fails and never sees nulls.
+    """
+    path, declared = table_path(data_dir, name), TABLE_SCHEMAS[name]
+    stored = spark.read.parquet(path)
+    if stored.schema == declared:
+        return stored
+    return read_parquet(spark, path, schemas.present_fields(declared, stored.schema))
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
