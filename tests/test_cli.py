@@ -1,4 +1,7 @@
-"""The command line and its settings."""
+"""The command line and its settings.
+
+All damaged input here is made up for the tests.
+"""
 
 import json
 

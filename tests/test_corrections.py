@@ -1,4 +1,7 @@
-"""Merging corrections into stored orders."""
+"""Merging corrections into stored orders.
+
+All damaged input here is made up for the tests.
+"""
 
 from itertools import permutations
 

@@ -1,4 +1,7 @@
-"""Loading a feed into a table: strictly, with a quarantine, or without a declared schema."""
+"""Loading a feed into a table: strictly, with a quarantine, or without a declared schema.
+
+All damaged input here is made up for the tests.
+"""
 
 import json
 from collections import defaultdict

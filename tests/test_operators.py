@@ -19,6 +19,7 @@ from tillsift.operators.running import (
     with_running,
 )
 from tillsift.operators.skew import find_hot_keys, join_lookup, join_many, sort_spread
+from tillsift.runtime.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -116,12 +117,14 @@ def test_running_measures_equal_a_loop_over_each_group(skewed, keys, distinct):
 
 @pytest.mark.usefixtures("unmerged")
 def test_sorted_rows_are_numbered_overall_and_by_key(skewed):
-    placed = with_position(skewed.orderBy("key", "place"))
+    placed = materialize(with_position(skewed.orderBy("key", "place")), "placed")
     seen, expected = Counter(), []
     for number, row in enumerate(bag(skewed), start=1):
         seen[row[0]] += 1
         expected.append((*row, number, seen[row[0]]))
-    assert bag(with_row_number(placed, overall=[], in_key=["key"])) == expected
+    assert bag(with_row_number(placed, among=placed, overall=[], in_key=["key"])) == expected
+    some = with_row_number(placed.where("value = 1"), among=placed, overall=[], in_key=["key"])
+    assert bag(some) == [row for row in expected if row[2] == 1]
 
 
 def components_by_flooding(links: list[tuple[int, int]]) -> dict[int, int]:

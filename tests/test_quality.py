@@ -1,4 +1,7 @@
-"""What the quality checks do besides returning their counts."""
+"""What the quality checks do besides returning their counts.
+
+All damaged input here is made up for the tests.
+"""
 
 import math
 

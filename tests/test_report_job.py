@@ -1,4 +1,7 @@
-"""The jobs that go from feed folders to a stored report."""
+"""The jobs that go from feed folders to a stored report.
+
+All damaged input here is made up for the tests.
+"""
 
 import logging
 from dataclasses import replace

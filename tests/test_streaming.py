@@ -1,4 +1,7 @@
-"""Streams give the batch answer whatever the batching, the arrival order and the stops."""
+"""Streams give the batch answer whatever the batching, the arrival order and the stops.
+
+All damaged input here is made up for the tests.
+"""
 
 import os
 import shutil

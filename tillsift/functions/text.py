@@ -11,11 +11,6 @@ def is_filled(text: str) -> Column:
     return F.ltrim(text) != ""
 
 
-def is_blank(text: str) -> Column:
-    """Whether text is empty or only spaces. Null is not blank."""
-    return F.ltrim(text).eqNullSafe("")
-
-
 def name_key(text: str) -> Column:
     """A name without padding and in upper case, null if nothing is left. Accents stay."""
     return F.when(is_filled(text), F.upper(F.trim(text)))

@@ -11,8 +11,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillsift.functions.aggregates import sums
 from tillsift.functions.periods import REPORT_YEAR
-from tillsift.operators.filters import count_where
 from tillsift.plans.declines.rates import decline_cases
 from tillsift.plans.reporting.report import created_in
 from tillsift.runtime.scratch import materialize
@@ -33,10 +33,8 @@ def fit_decline_odds(
     terms = [F.lit(INTERCEPT), *(F.concat(F.lit(f"{factor}="), factor) for factor in FACTORS)]
     cells = decline_cases(created_in(orders, year), payments, "uf")
     cells = materialize(cells.select(F.array(terms).alias("terms"), "n_cases", "n_hit"), "cells")
-    n_cells, n_with_hits, n_with_misses = count_where(
-        cells, F.lit(True), F.col("n_hit") > 0, F.col("n_hit") < F.col("n_cases")
-    )
-    if not (n_with_hits and n_with_misses):
+    n_cells, n_cases, n_hit = cells.agg(F.count("*"), *sums("n_cases", "n_hit")).first()
+    if not n_hit or n_hit == n_cases:
         weights = {}
     elif n_cells <= max_local_cells:
         weights = _fit_by_newton(cells.collect())

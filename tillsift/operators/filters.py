@@ -1,9 +1,9 @@
-"""Select and count rows by conditions."""
+"""Filters that reach the scan."""
 
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,8 +13,3 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     Unlike ``dropna``, this is pushed down to Parquet, and it keeps NaN.
     """
     return rows.where(reduce(operator.and_, map(F.isnotnull, columns)))
-
-
-def count_where(rows: DataFrame, *conditions: Column) -> tuple[int, ...]:
-    """The number of rows that meet each condition, from one pass."""
-    return tuple(rows.agg(*map(F.count_if, conditions)).first())

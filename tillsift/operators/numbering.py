@@ -1,4 +1,8 @@
-"""Number rows in the order in which they already stand, without shuffling them again."""
+"""Number rows in the order in which they already stand, without sorting them again.
+
+Mark the rows with :func:`with_position`, store them, since a second evaluation might place them
+differently, and then number all or some of them with :func:`with_row_number`.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.operators.skew import join_lookup
-from tillsift.runtime.scratch import materialize
+from tillsift.runtime.scratch import reusable
+
+PLACE = ("block", "position")
 
 
 def with_position(rows: DataFrame, block: Column | None = None) -> DataFrame:
@@ -19,25 +25,23 @@ def with_position(rows: DataFrame, block: Column | None = None) -> DataFrame:
     return rows.withColumns({"block": block, "position": F.monotonically_increasing_id()})
 
 
-def with_row_number(placed: DataFrame, **numberings: Sequence[str]) -> DataFrame:
-    """Turn the places from :func:`with_position` into numbers from 1. No row may be missing.
+def with_row_number(rows: DataFrame, among: DataFrame, **numberings: Sequence[str]) -> DataFrame:
+    """Replace the places of ``rows`` by their numbers, from 1, ``among`` all the stored rows.
 
     Each keyword names a new column and lists the keys at which it restarts, none for a global
     number. The rows of a key must stand together within each block.
     """
-    # A second evaluation might not repeat the places, so they are stored.
-    numbered = pinned = materialize(placed, "positions")
     for name, keys in numberings.items():
         piece = F.struct(*keys, "block").alias("piece")
-        sizes = pinned.groupBy(*keys, "block").agg(
+        sizes = among.groupBy(*keys, "block").agg(
             F.count("*").alias("size"), F.max("position").alias("last")
         )
         # This window sees one row per block, not the rows themselves.
         last_number = F.sum("size").over(Window.partitionBy(*keys).orderBy("block"))
         shifts = sizes.select(piece, (last_number - F.col("last")).alias("shift"))
-        numbered = (
-            join_lookup(numbered.select("*", piece), materialize(shifts, "shifts"), "piece")
+        rows = (
+            join_lookup(rows.select("*", piece), reusable(shifts, "shifts"), "piece")
             .withColumn(name, F.col("position") + F.col("shift"))
             .drop("piece", "shift")
         )
-    return numbered.drop("block", "position")
+    return rows.drop(*PLACE)

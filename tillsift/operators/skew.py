@@ -22,8 +22,10 @@ from tillsift.runtime.sizes import is_small, source_bytes
 
 HOT_KEY_ROWS = "spark.tillsift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+# A hot key gets one slice per sampled row, but at most a few per shuffle partition.
 SAMPLED_ROWS_PER_HOT_KEY = 100
 SLICES_PER_PARTITION = 4
+# A large sort has one partition for this much input.
 SOURCE_BYTES_PER_RANGE = 32 << 20
 
 # A key beyond the hottest thousand holds under 0.1% of the rows, and is joined without salt.

@@ -1,4 +1,4 @@
-"""How the report fills up as late files arrive, to judge when a month can be closed."""
+"""How the report fills up as late files arrive, to decide when a month can be closed."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

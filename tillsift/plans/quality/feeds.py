@@ -95,9 +95,10 @@ def gate_files(order_lines: DataFrame, payment_lines: DataFrame, strict: bool =
 def _count_seen_before(feed: FeedFormat, lines: DataFrame) -> DataFrame:
     files = reusable(_files(feed, lines), "files")
     # The SHA-256 of the whole line travels in its place, and is a fraction of its size.
+    digest = F.unhex(F.sha2("texto", 256)).alias("digest")
     copies = (
-        join_lookup(feed.records(lines).select("arquivo", "texto"), files, "arquivo")
-        .groupBy(F.unhex(F.sha2("texto", 256)).alias("digest"), "arrived_at", "arquivo")
+        join_lookup(feed.records(lines).select("arquivo", digest), files, "arquivo")
+        .groupBy("digest", "arrived_at", "arquivo")
         .agg(F.count("*").alias("n_copies"))
     )
     # A text is new only in the first file that has it, so counting those needs no join on texts.

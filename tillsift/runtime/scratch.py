@@ -17,7 +17,7 @@ from tillsift.runtime import paths
 from tillsift.runtime.session import PLAIN_TIMESTAMPS, preferring
 from tillsift.runtime.sizes import is_small
 
-# Small row groups let many tasks read what one task wrote, such as the lines of a gzip file.
+# Small row groups let the reading tasks share a table evenly, however unevenly it was written.
 ROW_GROUP_BYTES = 4 << 20
 
 _application_folders: dict[str, str] = {}

@@ -2,7 +2,8 @@
 
 Each is a class over one ``store`` folder, which holds its tables and its checkpoint. ``start``
 begins or resumes the stream, and ``read`` returns the result so far. A stream can be stopped at any
-moment and started again without losing or repeating rows.
+moment and started again without losing or repeating rows. The tables and the checkpoint belong
+together: to start afresh, or with another year, take a new store.
 
 Rows come up to months late and must still count, so no stream has a watermark.
 """
