@@ -8,9 +8,14 @@ from pyspark.sql import SparkSession
 
 from tillsift.runtime import paths
 from tillsift.runtime.scratch import scratch_scope
+from tillsift.runtime.session import preferring
 
 log = logging.getLogger(__name__)
 
+# Spark fills tasks with files from the largest down, adding 4 MB for each. That dwarfs the sizes of
+# packed feed files, and would hand all the largest ones to a single task.
+FEED_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 @contextmanager
 def guarded(
@@ -26,7 +31,7 @@ def guarded(
             for other in (*reads, *writes[:n]):
                 if paths.overlap(spark, output, other):
                     raise ValueError(f"Output {output} overlaps {other}.")
-        with scratch_scope(spark):
+        with scratch_scope(spark), preferring(spark, FEED_SETTINGS):
             yield
     except Exception as error:
         log.error("%s failed: %s", job, error)
