@@ -1,6 +1,6 @@
 """Checks of the keys on which orders and payments meet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.functions.outcomes import is_false_decline
@@ -17,14 +17,18 @@ HEAVY_SHARE = 0.0045
 MERGE_GROUPS = 256
 
 
+def _by_id(orders: DataFrame, payments: DataFrame) -> GroupedData:
+    """The rows of both tables, told apart by ``is_order``, grouped by their non-null id."""
+    mentions = orders.select("id_pedido", F.lit(True).alias("is_order")).unionByName(
+        payments.withColumn("is_order", F.lit(False)), allowMissingColumns=True
+    )
+    return having(mentions, "id_pedido").groupBy("id_pedido")
+
+
 def audit_join_keys(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Group the ids by their numbers of order and payment rows, with the pairs that these make."""
-    mentions = orders.select("id_pedido", F.lit(True).alias("is_order")).union(
-        payments.select("id_pedido", F.lit(False))
-    )
     return (
-        having(mentions, "id_pedido")
-        .groupBy("id_pedido")
+        _by_id(orders, payments)
         .agg(
             F.count_if("is_order").alias("n_order_rows"),
             F.count_if(~F.col("is_order")).alias("n_payment_rows"),
@@ -44,18 +48,19 @@ def find_orphan_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     ``likely_order_id`` is the smallest order id that differs from it only in case or padding.
     """
     approved_amount = F.sum(F.when(F.col("status"), F.col("valor_pagamento").cast("double")))
-    paid_ids = (
-        having(payments, "id_pedido")
-        .groupBy("id_pedido")
+    orphans = (
+        _by_id(orders, payments)
         .agg(
+            F.bool_or("is_order").alias("has_order"),
             F.count("*").alias("n_payments"),
             F.count_if(is_false_decline()).alias("n_false_declines"),
             F.coalesce(approved_amount, F.lit(0.0)).alias("approved_amount"),
         )
+        .where(~F.col("has_order"))
+        .drop("has_order")
     )
     order_ids = having(orders, "id_pedido").select("id_pedido")
     key = id_key("id_pedido").alias("id_key")
-    orphans = paid_ids.join(order_ids.distinct(), "id_pedido", "left_anti")
     orphans = reusable(orphans.select("*", key), "orphans")
     spellings = (
         join_lookup(order_ids.select("*", key), orphans.select("id_key").distinct(), "id_key")
