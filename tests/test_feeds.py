@@ -40,7 +40,7 @@ GOOD_PAYMENTS = {
     '{"Status": true, "origin": {"status": "x"}, "status": null}': NO_PAYMENT,
     '{"avaliacao_fraude": {}}': NO_PAYMENT | {"avaliacao_fraude": {"fraude": None, "score": None}},
     '{"data_processamento": "2025-03-01T12:05:00.25"}': NO_PAYMENT
-    | {"data_processamento": at("2025-03-01T12:05:00.25")},
+    | {"data_processamento": at("2025-03-01T12:05:00.250")},
 }
 
 # Deliberately damaged lines, made up for the tests, with the fault to be found in each.

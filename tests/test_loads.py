@@ -42,6 +42,7 @@ UNDECLARED_LINES = [
     '{"count": 123456789012345678901, "amount": 1.0, "mixed": {"inner": 1}, "power": 1e3}',
     '{"origin": {"device": {"mobile": true}}, "tags": [{"inner": 1}], "empty": {}, "blank": ""}',
     '{"origin": {"device": null, "count": 2}, "tags": [], "dotted.key": 1}',
+    '{"repeated": "first", "repeated": true}',
     '{"cut": ',
     '{"trailing": 1} text',
     '[{"listed": 1}]',

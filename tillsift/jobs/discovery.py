@@ -31,8 +31,12 @@ KIND_TYPES = {
 # A feed that uses ids as keys has no end of fields. The rarer ones are read from ``record``.
 MAX_TYPED_FIELDS = 1_000
 
-# Splitting variants into Parquet columns doubles the cost, and turns some integers into decimals.
-WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
+VARIANT_SETTINGS = {
+    # Of a repeated key the last value counts, as in the typed readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Splitting variants into Parquet columns doubles the cost, and can turn integers into decimals.
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
 
 
 class InferredFeed(NamedTuple):
@@ -48,7 +52,7 @@ class InferredFeed(NamedTuple):
 def load_inferred(spark: SparkSession, feed_path: str, table_path: str) -> InferredFeed:
     """Replace a table with the feed's JSON objects, all keys kept, and find their schema."""
     with guarded(spark, "The inferred load", reads=[feed_path], writes=[table_path]):
-        with preferring(spark, WHOLE_VARIANTS):
+        with preferring(spark, VARIANT_SETTINGS):
             stored = replace_table(json_objects(scan_lines(spark, feed_path)), table_path)
     fields = list_fields(stored)
     commonest = fields.orderBy(F.desc("n_values"), "field_path").take(MAX_TYPED_FIELDS)
@@ -78,7 +82,7 @@ def list_fields(records: DataFrame) -> DataFrame:
         .agg(F.any_value("record").alias("value"), F.count("*").alias("n"))
         .select(F.lit(None).cast("string").alias("field_path"), "value", "n")
     )
-    with preferring(records.sparkSession, WHOLE_VARIANTS):
+    with preferring(records.sparkSession, VARIANT_SETTINGS):
         levels = [_fields_of(materialize(shapes, "shapes"))]
         while not levels[-1].where(F.col("kind") == "object").isEmpty():
             levels.append(_fields_of(_only_objects(levels[-1])))

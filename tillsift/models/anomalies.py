@@ -14,7 +14,7 @@ from tillsift.functions.periods import SECOND, elapsed, local_hour
 from tillsift.functions.text import name_key
 from tillsift.operators.filters import having
 from tillsift.operators.skew import join_lookup
-from tillsift.runtime.scratch import materialize
+from tillsift.runtime.scratch import materialize, reusable
 from tillsift.sources.tables import read_sales
 
 TRAITS = ("amount", "amount_vs_order", "delay", "time_of_day", "retries")
@@ -75,7 +75,7 @@ def count_cells(described: DataFrame) -> DataFrame:
 
 
 def learn_rarities(cells: DataFrame) -> DataFrame:
-    """One row per method, with a map from bin to rarity for each trait.
+    """One row per method, with a map from bin to rarity, in hundredths, for each trait.
 
     Bins are logarithmic, so the range of the number types bounds a map to a few hundred entries.
     """
@@ -86,7 +86,8 @@ def learn_rarities(cells: DataFrame) -> DataFrame:
     )
     commonest = F.max("weight").over(Window.partitionBy("method", "trait"))
     # Rounding hides the order in which the weights were added, which keeps the ranks repeatable.
-    rarities = bins.withColumn("rarity", F.round(F.log(commonest / F.col("weight")), 2))
+    hundredths = F.rint(F.log(commonest / F.col("weight")) * 100).cast("int")
+    rarities = bins.withColumn("rarity", hundredths)
 
     def rarity_map(trait: str) -> Column:
         entries = F.collect_list(F.when(F.col("trait") == trait, F.struct("bin", "rarity")))
@@ -103,7 +104,7 @@ def score_anomalies(described: DataFrame, rarities: DataFrame) -> DataFrame:
     )
     return join_lookup(described, rarities, "method", "left").select(
         *described.columns,
-        F.round(sum(parts.values()), 2).alias("anomaly_score"),
+        (sum(parts.values()) / 100).alias("anomaly_score"),
         F.when(rarest.rarity > 0, rarest.trait).alias("main_reason"),
     )
 
@@ -115,16 +116,17 @@ def rank_anomalies(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """
     legitimate = materialize(describe_payments(orders, payments).where(~F.col("fraude")), "traits")
     cells = materialize(count_cells(legitimate), "cells")
-    scored = score_anomalies(cells, learn_rarities(cells))
+    rarities = materialize(learn_rarities(cells), "rarities")
     # A score is a sum of five logarithms in hundredths, so this window has a few thousand rows.
     n_at_or_above = F.sum("n").over(Window.orderBy(F.desc("anomaly_score")))
     ranks = (
-        scored.groupBy("anomaly_score")
+        score_anomalies(cells, rarities)
+        .groupBy("anomaly_score")
         .agg(F.sum("n_payments").alias("n"))
         .select("anomaly_score", (n_at_or_above - F.col("n") + 1).alias("rank_no"))
     )
-    ranked = join_lookup(scored, ranks, "anomaly_score")
-    return join_lookup(legitimate, ranked, ["method", *TRAITS]).select(
+    scored = score_anomalies(legitimate, rarities)
+    return join_lookup(scored, reusable(ranks, "ranks"), "anomaly_score", "left").select(
         "rank_no", *PAYMENT_COLUMNS, *CONTEXT_COLUMNS, "anomaly_score", "main_reason"
     )
 

@@ -114,6 +114,7 @@ def report_preview(
 ) -> DataFrame:
     """Print the first rows of the sorted report untruncated, and return them numbered."""
     first = first_rows(report_rows(*read_sales(spark, data_dir), year), n)
+    # This window sees only those n rows.
     row_no = F.row_number().over(Window.orderBy(*REPORT_ORDER))
     preview = materialize(first.select(row_no.alias("row_no"), "*"), "preview")
     preview.show(n, truncate=False)
