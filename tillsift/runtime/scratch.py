@@ -18,7 +18,10 @@ from tillsift.runtime.session import PLAIN_TIMESTAMPS, preferring
 from tillsift.runtime.sizes import is_small
 
 # Small row groups let the reading tasks share a table evenly, however unevenly it was written.
-ROW_GROUP_BYTES = 4 << 20
+# Their size is checked from the first row on, since one row can be large.
+ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+# Nothing reads the shuffles behind a stored table again.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[str, str] = {}
 _application_folders_lock = threading.Lock()
@@ -36,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
     """A folder of this application's own making, which goes away when the application exits."""
     application = spark.sparkContext.applicationId
     with _application_folders_lock:
@@ -51,7 +54,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path that lasts as long as the enclosing :func:`scratch_scope` or the application."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -72,8 +75,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, and return them as a scan of a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    with preferring(spark, PLAIN_TIMESTAMPS):
-        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    with preferring(spark, PLAIN_TIMESTAMPS | FREE_SHUFFLES):
+        rows.write.options(**ROW_GROUPS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -48,12 +48,18 @@ def read_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
     """Read a table as a stream of its files. Options such as ``maxBytesPerTrigger`` pace it."""
-    if not paths.exists(spark, table_path(data_dir, name)):
-        raise FileNotFoundError(f"There is no table at {table_path(data_dir, name)}.")
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], **options)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+    """Read one Parquet file, or the files of a folder as they arrive, as a stream."""
+    if not paths.exists(spark, path):
+        raise FileNotFoundError(f"There is no table at {path}.")
     # A stream must start from a folder or a pattern; a pattern serves one-file tables too.
-    folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(data_dir))
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**STREAM_OPTIONS | options)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    literal = re.sub(r"[*?\[\]{},\\]", r"\\\g<0>", str(path).rstrip("/"))
+    folder, slash, name = literal.rpartition("/")
+    reader = spark.readStream.schema(schema).options(**STREAM_OPTIONS | options)
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
