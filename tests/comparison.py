@@ -8,18 +8,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillsift.sources.tables import TABLE_SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
-    """Run SQL in DuckDB over those tables that the data folder has."""
+    """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
