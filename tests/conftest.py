@@ -61,7 +61,10 @@ def tables(spark) -> Tables:
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder of the sample tables at a scale: 0.001, 0.01 or 0.1."""
-    return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], f"sf{scale}"))
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return lambda scale: str(Path(folder, f"sf{scale}"))
 
 
 @pytest.fixture(scope="session")
@@ -72,7 +75,7 @@ def odd_data(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
-    """A folder in which every table but that of the states has no rows."""
+    """A folder in which every table but those of the states and margins has no rows."""
     return write_odd_tables(tmp_path_factory.mktemp("empty"), n_orders=0)
 
 

@@ -25,6 +25,7 @@ from tests.rows import (
 REGIONS = {"SP": "Sudeste", "RJ": "Sudeste", "BA": "Nordeste", "AC": "Norte"}
 STATES = [*["SP"] * 6, "RJ", "RJ", "BA", "sp", "SP ", "", "XX", None]
 PRODUCTS = [*["LAMP"] * 5, "FOGÃO", "FOGÃO", " lamp", "fogão", 'TV 32"; LED', "ß", "", None]
+MARGINS = {"LAMP": 35, "FOGÃO": None, "ß": -5, "": 0, "NEVER ORDERED": 50}
 METHODS = [*["PIX"] * 4, "BOLETO", "BOLETO", "pix", "PIX ", "CARTÃO", "", None]
 FINITE_AMOUNTS = [*[19.99] * 4, 20.0, 20.0, 39.98, 0.125, 100.0, 1999.0, 0.0, -5.5, None]
 AMOUNTS = [*FINITE_AMOUNTS * 4, math.nan, math.inf]
@@ -161,6 +162,7 @@ def write_odd_tables(folder: Path, n_orders: int, seed: int = 1) -> str:
         pagamentos=shop.with_repeats([shop.payment(AMOUNTS) for _ in range(2 * n_orders)]),
         pedidos_correcoes=shop.with_repeats([shop.correction(n) for n in range(n_orders // 3)]),
         estados=[{"uf": uf, "regiao": region} for uf, region in REGIONS.items()],
+        margens=[{"produto": name, "margem_pct": pct} for name, pct in MARGINS.items()],
         pedidos_csv=shop.order_feed([]),
         pagamentos_json=shop.payment_feed([]),
         pedidos_csv_triagem=shop.order_feed(BAD_ORDER_LINES),

@@ -1,9 +1,7 @@
 """Reading feed files: the fail-fast readers, the line parsers, and the agreement of the two."""
 
-import json
-
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.rows import (
@@ -19,7 +17,6 @@ from tests.rows import (
     write_file,
 )
 from tillsift import read_orders, read_payments, schemas
-from tillsift.sources.feeds import infer_payments
 from tillsift.sources.lines import order_feed, payment_feed, read_lines, scan_lines
 
 GOOD_ORDERS = {
@@ -71,7 +68,7 @@ BAD_PAYMENTS = {
     '{"avaliacao_fraude": {"score": "low", "fraude": 0}}': "fraude",
     '{"avaliacao_fraude": {"fraude": false, "score": "0.5"}}': "score",
 }
-# Spark's own reader lets these pass; the line parser is stricter.
+# Spark's own reader would let these pass.
 SUBTLY_BAD_PAYMENTS = {
     '{"id_pedido": "a"} and more': "not_object",
     '{"id_pedido": "a"}{"id_pedido": "b"}': "not_object",
@@ -102,13 +99,36 @@ def test_the_line_parsers_give_the_same_values(tables, feed, cases):
 
 
 @pytest.mark.parametrize(
-    ("read", "line"),
-    [*((read_orders, bad) for bad in BAD_ORDERS), *((read_payments, bad) for bad in BAD_PAYMENTS)],
+    ("read", "line", "reason"),
+    [
+        *((read_orders, *case) for case in BAD_ORDERS.items()),
+        *((read_payments, *case) for case in (BAD_PAYMENTS | SUBTLY_BAD_PAYMENTS).items()),
+    ],
 )
-def test_the_readers_abort_on_a_malformed_record(spark, tmp_path, read, line):
-    write_file(tmp_path / "file", [line])
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        read(spark, tmp_path, header=False).collect()
+def test_the_readers_abort_on_a_malformed_record(spark, tmp_path, read, line, reason):
+    write_file(tmp_path / "march", [line])
+    with pytest.raises(SparkRuntimeException, match=rf"Malformed \w+ \({reason}\) in march"):
+        read(spark, tmp_path, header=False).where("id_pedido = 'another'").count()
+
+
+def test_records_may_span_lines_but_still_need_all_fields(spark, tmp_path):
+    whole = 'a;"TWO\nLINES";10;1;2025-03-01T12:00:00;SP;1'
+    write_file(tmp_path / "1.csv", [HEADER, whole])
+    found = read_orders(spark, tmp_path, multiLine=True).toArrow().to_pylist()
+    assert found == [order(product="TWO\nLINES")]
+    write_file(tmp_path / "2.csv", [HEADER, whole.removesuffix(";1")])
+    with pytest.raises(SparkRuntimeException, match="field_count"):
+        read_orders(spark, tmp_path, ["id_pedido"], multiLine=True).collect()
+
+
+def test_other_encodings_and_time_formats_can_be_named(spark, tmp_path):
+    options = {"encoding": "ISO-8859-1", "timestampFormat": "dd/MM/yyyy HH:mm", "header": False}
+    (tmp_path / "o").write_text("a;FOGÃO;10;1;01/03/2025 12:00;SP;1\n;;;;;;\n", "latin-1")
+    (tmp_path / "p").write_text('{"id_pedido": "é", "data_processamento": "01/03/2025 12:00"}', "l1")
+    orders = read_orders(spark, tmp_path / "o", **options).toArrow().to_pylist()
+    assert orders == [order(product="FOGÃO"), dict.fromkeys(schemas.ORDERS.names)]
+    payments = read_payments(spark, tmp_path / "p", ["id_pedido", "data_processamento"], **options)
+    assert values_of(payments) == [("é", at("2025-03-01T12:00:00"))]
 
 
 @pytest.mark.parametrize(
@@ -140,14 +160,6 @@ def test_times_without_an_offset_can_be_read_in_another_zone(spark, tables, tmp_
         assert values_of(orders, "data_criacao") == [(at("2025-03-01T12:00:00"),)]
 
 
-def test_an_inferred_scan_finds_undeclared_keys_in_any_record(spark, tmp_path):
-    write_file(tmp_path / "1.json.gz", [json_line(payment())] * 50)
-    write_file(tmp_path / "2.json.gz", ["not json", json.dumps({"instalments": 3})])
-    inferred = infer_payments(spark, tmp_path)
-    assert dict(inferred.dtypes)["instalments"] == "bigint"
-    assert len(inferred.collect()) == 51
-
-
 def test_lines_keep_their_numbers_when_a_file_is_read_in_parts(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     configure("spark.sql.files.openCostInBytes", 0)
@@ -175,3 +187,19 @@ def test_an_outsized_gzip_file_is_dealt_out_to_all_cores(spark, tmp_path):
     assert max(sizes) < 2 * 5000 / cores
     expected = [(1, "small"), *((n + 1, f"large {n}") for n in range(5000))]
     assert bag(read_lines(spark, tmp_path), "num_linha", "texto") == bag(expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("read", "lines"),
+    [
+        (read_orders, [HEADER, *[csv_line(order())] * 5000]),
+        (read_payments, [json_line(payment())] * 5000),
+    ],
+    ids=["orders", "payments"],
+)
+def test_the_readers_parse_one_gzip_file_on_all_cores(spark, tmp_path, read, lines):
+    cores = spark.sparkContext.defaultParallelism
+    write_file(tmp_path / "large.gz", lines)
+    sizes = [n for _, n in values_of(read(spark, tmp_path).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 5000 and max(sizes) <= 2 * 5000 / cores

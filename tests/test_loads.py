@@ -7,7 +7,8 @@ import json
 from collections import defaultdict
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from tests.rows import (
     HEADER,
@@ -43,6 +44,7 @@ UNDECLARED_LINES = [
     '{"origin": {"device": {"mobile": true}}, "tags": [{"inner": 1}], "empty": {}, "blank": ""}',
     '{"origin": {"device": null, "count": 2}, "tags": [], "dotted.key": 1}',
     '{"repeated": "first", "repeated": true}',
+    f'{{"long_decimal": {10**19}.0, "long_integer": -{10**39}, "digits {10**19}": "\\"{10**19}"}}',
     '{"cut": ',
     '{"trailing": 1} text',
     '[{"listed": 1}]',
@@ -59,12 +61,35 @@ def test_a_load_replaces_the_table_unless_a_record_is_malformed(
     for _ in range(2):
         load(spark, str(feed), table)
     write_file(feed / "2.gz", [*good, bad])
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises(SparkRuntimeException, match="Malformed"):
         load(spark, str(feed), table)
     stored = spark.read.parquet(table)
     assert (stored.schema, stored.toArrow().to_pylist()) == (schema, [row])
 
 
+@strict_loads
+def test_a_failed_first_load_leaves_nothing_behind(spark, tmp_path, load, schema, row, good, bad):
+    write_file(tmp_path / "feed" / "1.gz", [*good, bad])
+    with pytest.raises(SparkRuntimeException, match="Malformed"):
+        load(spark, str(tmp_path / "feed"), str(tmp_path / "table"))
+    assert [path.name for path in tmp_path.iterdir()] == ["feed"]
+
+
+def test_a_reload_writes_its_rows_once(spark, tmp_path, monkeypatch):
+    write_file(tmp_path / "feed" / "1.gz", [json_line(payment())] * 3)
+    load_payments(spark, str(tmp_path / "feed"), str(tmp_path / "table"))
+    written, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path, **options):
+        write(writer, path, **options)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    assert load_payments(spark, str(tmp_path / "feed"), str(tmp_path / "table")).count() == 3
+    assert sum(written) == 3 and (tmp_path / "table" / "_SUCCESS").exists()
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["feed", "table"]
+
+
 @pytest.mark.parametrize("load", [load_orders, load_payments])
 def test_loading_an_empty_feed_warns(spark, tmp_path, caplog, load):
     write_file(tmp_path / "feed" / "blank.gz", ["", "  "])
@@ -116,15 +141,34 @@ def objects_in(lines: list[str]) -> list[dict]:
 @pytest.mark.parametrize("lines", [UNDECLARED_LINES * 2, [""]], ids=["odd lines", "no record"])
 def test_an_inferred_load_lists_every_field(spark, tmp_path, lines):
     write_file(tmp_path / "feed" / "1.json.gz", lines)
-    fields, records = load_inferred(spark, str(tmp_path / "feed"), str(tmp_path / "table"))
-    assert bag(fields) == bag(fields_by_brute_force(objects_in(lines)))
-    assert records.count() == len(objects_in(lines))
+    feed = load_inferred(spark, str(tmp_path / "feed"), str(tmp_path / "table"))
+    assert bag(feed.fields) == bag(fields_by_brute_force(objects_in(lines)))
+    assert feed.records.count() == len(objects_in(lines))
 
 
 def test_an_inferred_load_types_the_undeclared_keys(spark, tmp_path):
     write_file(tmp_path / "feed" / "1.json.gz", UNDECLARED_LINES[1:4])
-    records = load_inferred(spark, str(tmp_path / "feed"), str(tmp_path / "table")).records
+    records = load_inferred(spark, str(tmp_path / "feed"), str(tmp_path / "table")).typed()
     found = records.selectExpr(
         "payment.amount", "payment.origin.device.mobile", "record:Status::string AS status"
     )
     assert values_of(found) == [(1.0, None, "ok"), (1.0, None, None), (None, True, None)]
+
+
+def test_long_integers_and_dotted_keys_keep_their_values(spark, tmp_path):
+    record = {"a.b": 1, "a": {"b.c": True}, "wide": 2**70, "wider": 2**130}
+    write_file(tmp_path / "feed" / "1.json.gz", [json.dumps(record)])
+    feed = load_inferred(spark, str(tmp_path / "feed"), str(tmp_path / "table"))
+    assert values_of(feed.typed(), "payment") == [(record,)]
+    assert values_of(feed.typed("a.b"), "payment") == [({"a.b": 1},)]
+
+
+def test_a_rare_key_among_very_many_is_listed_and_typed(spark, tmp_path):
+    common = {f"key{n}": n for n in range(1100)}
+    write_file(tmp_path / "feed" / "1.json.gz", [json.dumps(common)] * 2)
+    write_file(tmp_path / "feed" / "2.json.gz", ["not json", json.dumps({"status": True})])
+    feed = load_inferred(spark, str(tmp_path / "feed"), str(tmp_path / "table"))
+    assert feed.fields.count() == 1101
+    typed = feed.typed()
+    assert set(typed.schema["payment"].dataType.names) == {*common, "status"}
+    assert bag(typed, "payment.status", "payment.key1099") == [(None, 1099)] * 2 + [(True, None)]

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.rows import bag, values_of
+from tillsift.operators import skew
 from tillsift.operators.components import connected_components
-from tillsift.operators.numbering import with_position, with_row_number
+from tillsift.operators.copies import counted, expand, expand_sorted, join_counted
+from tillsift.operators.numbering import position_columns, with_row_number
 from tillsift.operators.running import (
     max_before,
     min_after,
@@ -18,7 +20,7 @@ from tillsift.operators.running import (
     sum_of_group,
     with_running,
 )
-from tillsift.operators.skew import find_hot_keys, join_lookup, join_many, sort_spread
+from tillsift.operators.skew import find_hot_keys, join_lookup, sort_spread
 from tillsift.runtime.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -47,10 +49,30 @@ def largest_share(rows: DataFrame) -> float:
 
 
 def test_hot_keys_are_found_null_included(skewed):
-    hot = skewed.where(find_hot_keys(skewed, "key").holds())
+    _, hot = find_hot_keys(skewed, "key").part(skewed)
     assert bag(hot.select("key").distinct()) == [(None,), (0,)]
 
 
+@pytest.mark.usefixtures("unmerged")
+@pytest.mark.parametrize("broadcast_keys", [skew.BROADCAST_HOT_KEYS, 10])
+def test_any_number_of_hot_keys_is_split(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_HOT_KEYS", broadcast_keys)
+    rows = spark.range(1500 * 40).selectExpr("id % 1500 AS key", "id")
+    joined = join_lookup(rows, spark.range(1500).toDF("key"), "key")
+    placed = values_of(joined.select("key", F.spark_partition_id()))
+    n_partitions = Counter(key for key, _ in set(placed))
+    assert len(placed) == 1500 * 40 and len(n_partitions) == 1500
+    assert min(n_partitions.values()) > 2
+
+
+def test_a_lookup_that_only_packs_well_is_not_forced_to_be_broadcast(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", 100_000)
+    for width, is_forced in ((1, True), (10_000, False)):
+        lookup = spark.range(100).withColumn("text", F.repeat(F.lit("x"), width))
+        join_lookup(spark.range(100_000), materialize(lookup, "lookup"), "id").explain("extended")
+        assert ("strategy=broadcast" in capsys.readouterr().out) == is_forced
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how):
     lookup = spark.range(80).selectExpr("nullif(id % 50, 7) AS key", "id AS found")
@@ -66,22 +88,37 @@ def test_a_lookup_spreads_even_exact_copies(spark):
 @pytest.mark.usefixtures("unmerged")
 def test_a_key_that_is_hot_on_both_sides_is_joined_whole_and_spread(spark, skewed):
     other = spark.range(120).selectExpr("greatest(id - 60, 0) AS key", "id % 7 AS other")
-    joined = join_many(skewed, other, "key")
-    assert bag(joined) == bag(skewed.join(other, "key"))
+    joined = join_counted(skewed, other, "key")
+    assert bag(expand(joined)) == bag(skewed.join(other, "key"))
     assert largest_share(joined) < 0.25
 
 
 @pytest.mark.usefixtures("unmerged")
 def test_a_key_is_spread_if_only_its_pairs_are_many(spark):
     left, right = (spark.range(25).selectExpr("id % 1 AS key", f"id AS {side}") for side in "ab")
-    joined = join_many(left, right, "key")
-    assert bag(joined) == [(0, a, b) for a in range(25) for b in range(25)]
+    joined = join_counted(left, right, "key")
+    assert bag(joined) == [(0, a, b, 1) for a in range(25) for b in range(25)]
     assert largest_share(joined) < 0.25
 
 
 def test_keys_of_different_types_are_refused(spark, skewed):
     with pytest.raises(TypeError, match="bigint and int"):
-        join_many(skewed, spark.sql("SELECT 0 AS key"), "key")
+        join_counted(skewed, spark.sql("SELECT 0 AS key"), "key")
+
+
+def test_counting_keeps_the_sign_of_zero_and_nan(spark):
+    values = [0.0, -0.0, -0.0, -1.5, float("nan"), None]
+    rows = spark.createDataFrame([(value,) for value in values], "value double")
+    found = [value for (value,) in values_of(expand(counted(rows)))]
+    assert sorted(map(repr, found)) == sorted(map(repr, values))
+
+
+@pytest.mark.parametrize("heavy", [0, 7_000, 19_999])
+def test_a_counted_sort_balances_one_heavy_row_among_many_light_ones(spark, heavy):
+    rows = spark.range(20_000).selectExpr("id", f"if(id = {heavy}, 60001L, 1L) AS n_copies")
+    found = expand_sorted(rows, ["id"])
+    assert [n for (n,) in values_of(found)] == sorted([*range(20_000), *[heavy] * 60_000])
+    assert largest_share(found) < 1.5 / min(8, spark.sparkContext.defaultParallelism)
 
 
 @pytest.mark.usefixtures("unmerged")
@@ -117,7 +154,7 @@ def test_running_measures_equal_a_loop_over_each_group(skewed, keys, distinct):
 
 @pytest.mark.usefixtures("unmerged")
 def test_sorted_rows_are_numbered_overall_and_by_key(skewed):
-    placed = materialize(with_position(skewed.orderBy("key", "place")), "placed")
+    placed = materialize(skewed.orderBy("key", "place").select("*", *position_columns()), "placed")
     seen, expected = Counter(), []
     for number, row in enumerate(bag(skewed), start=1):
         seen[row[0]] += 1

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tillsift.plans.payments.retries import method_switch_matrix
-from tillsift.plans.reporting.report import declined_legitimate_report, first_rows, report_rows
+from tillsift.plans.reporting.report import counted_report, declined_legitimate_report, first_rows
 from tillsift.plans.reporting.summaries import report_audit_sample
 from tillsift.sources.tables import read_sales
 
@@ -23,7 +23,7 @@ def plan_of(capsys, configure):
 
 
 def test_the_reports_filters_and_columns_reach_the_scans(spark, odd_data, plan_of):
-    plan = plan_of(declined_legitimate_report(spark, odd_data))
+    plan = plan_of(counted_report(*read_sales(spark, odd_data), 2025))
     pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\]", plan))
     for condition in (
         "GreaterThanOrEqual(data_criacao",
@@ -37,15 +37,23 @@ def test_the_reports_filters_and_columns_reach_the_scans(spark, odd_data, plan_o
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_the_report_salts_its_join_at_no_extra_shuffle(spark, odd_data, plan_of):
-    plan = plan_of(declined_legitimate_report(spark, odd_data))
+def test_the_report_counts_both_sides_before_their_salted_join(spark, odd_data, plan_of):
+    plan = plan_of(counted_report(*read_sales(spark, odd_data), 2025))
+    assert plan.count("partial_count") == 2
     assert len(re.findall(r"Exchange hashpartitioning\(id_pedido.*salt", plan)) == 2
-    assert plan.count("Exchange") == 3
-    assert not re.search("Broadcast|Cartesian|Python", plan)
+    assert plan.count(" Exchange") == 4
+    assert not re.search(r"BroadcastHashJoin \[id_pedido|Cartesian|Python", plan)
+
+
+def test_the_report_makes_its_copies_after_its_one_sorting_shuffle(spark, odd_data, plan_of):
+    plan = plan_of(declined_legitimate_report(spark, odd_data))
+    steps = re.findall(r"Generate|Sort|Exchange|Subquery", plan)
+    assert steps[:4] == ["Generate", "Generate", "Sort", "Exchange"]
+    assert len(re.findall("Exchange (?!SinglePartition)", plan)) == 1
 
 
 def test_the_preview_is_a_top_n_and_not_a_sort(spark, odd_data, plan_of):
-    plan = plan_of(first_rows(report_rows(*read_sales(spark, odd_data), 2025)))
+    plan = plan_of(first_rows(counted_report(*read_sales(spark, odd_data), 2025)))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 

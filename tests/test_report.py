@@ -15,9 +15,11 @@ from tillsift.plans.reporting.report import (
     declined_legitimate_report,
     report_business_zone,
     report_preview,
+    report_rows,
     with_order_total,
     with_outcome,
 )
+from tillsift.runtime.scratch import materialize
 from tillsift.schemas import REPORT
 from tillsift.sources.tables import table_path
 
@@ -86,6 +88,22 @@ def test_repeated_ids_multiply_and_a_later_approval_changes_nothing(tables):
     assert build_report(orders, payments, 2025).count() == 6
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["default", "no broadcasts"])
+@pytest.mark.parametrize("build", [build_report, report_rows])
+def test_the_copies_of_one_pair_are_shared_evenly(spark, tables, configure, build, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+    def in_one_file(row, n):
+        copies = row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n)))).drop("copy")
+        return materialize(copies.coalesce(1), "copies")
+
+    orders = in_one_file(tables.orders(order()), 200)
+    report = build(orders, in_one_file(tables.payments(payment()), 100_000), 2025)
+    sizes = [n for _, n in values_of(report.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 20_000_000
+    assert max(sizes) <= 1.01 * 20_000_000 / min(8, spark.sparkContext.defaultParallelism)
+
+
 def test_ids_match_exactly_and_null_matches_nothing(tables):
     orders = tables.orders(order("a"), order(None), order(""))
     payments = tables.payments(payment("A"), payment("a "), payment(None), payment(""))

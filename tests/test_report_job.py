@@ -9,11 +9,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import AnalysisException, SparkRuntimeException, StreamingQueryException
 
 from tests.rows import HEADER, at, bag, csv_line, json_line, order, payment, values_of, write_file
+from tests.test_feeds import SUBTLY_BAD_PAYMENTS
 from tillsift import ReportSettings, run_report_job
+from tillsift.jobs.loads import load_orders, load_payments
 from tillsift.jobs.publishing import read_report
 from tillsift.jobs.quarantine import run_tolerant_report_job
 from tillsift.jobs.refresh import refresh_report
@@ -97,12 +98,39 @@ def test_a_malformed_value_aborts_and_keeps_the_report(spark, settings, caplog,
     deliver(settings, "good", [order()], [payment()])
     run_report_job(spark, settings)
     deliver(settings, "bad", orders, payments)
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises(SparkRuntimeException, match="Malformed"):
         run_report_job(spark, settings)
     assert "The report job failed" in caplog.text
     assert stored_ids(spark, settings) == ["a"]
 
 
+@pytest.mark.parametrize(
+    ("feed", "line"),
+    [
+        ("orders", "a;LAMP;10;1;2025-03-01T12:00:00"),
+        *(("payments", line) for line, why in SUBTLY_BAD_PAYMENTS.items() if why == "not_object"),
+    ],
+)
+def test_a_broken_record_aborts_every_job_and_keeps_its_output(
+    spark, settings, tmp_path, feed, line
+):
+    load = load_orders if feed == "orders" else load_payments
+    live = replace(settings, output_path=str(tmp_path / "live"))
+    jobs = {
+        "report": lambda: run_report_job(spark, settings),
+        "table": lambda: load(spark, str(tmp_path / feed), str(tmp_path / "table")),
+        "live/report": lambda: refresh_report(spark, live, 1),
+    }
+    deliver(settings, "good", [order()], [payment()])
+    for job in jobs.values():
+        job()
+    write_file(tmp_path / feed / "bad.gz", [HEADER, line] if feed == "orders" else [line])
+    for output, job in jobs.items():
+        with pytest.raises((SparkRuntimeException, StreamingQueryException), match="in bad.gz"):
+            job()
+        assert bag(spark.read.parquet(str(tmp_path / output)), "id_pedido") == [("a",)]
+
+
 def test_a_malformed_value_in_an_unused_field_does_not_abort(spark, settings):
     deliver(settings, "all", [order(customer="someone")], [payment(amount="ten")])
     run_report_job(spark, settings)
@@ -150,9 +178,17 @@ def test_a_refresh_reads_only_new_files_and_adds_nothing_twice(spark, settings):
         assert bag(refresh_report(spark, settings, 2), "id_pedido", "run_no") == expected
 
 
+@pytest.mark.parametrize("change", [{"year": 2024}, {"zone": "America/Sao_Paulo"}])
+def test_a_refresh_refuses_another_year_or_zone(spark, settings, change):
+    deliver(settings, "1", [order()], [payment()])
+    refresh_report(spark, settings, 1)
+    with pytest.raises(ValueError, match="was started with"):
+        refresh_report(spark, replace(settings, **change), 2)
+
+
 def test_a_refresh_that_a_bad_file_stopped_resumes_once_it_is_mended(spark, settings):
     deliver(settings, "1", [order(), order("b", "2020-01-01T00:00:00", price="?")], [payment()])
-    with pytest.raises(StreamingQueryException, match="MALFORMED_RECORD"):
+    with pytest.raises(StreamingQueryException, match="Malformed order"):
         refresh_report(spark, settings, 1)
     deliver(settings, "1", [order()], [payment()])
     assert bag(refresh_report(spark, settings, 1), "id_pedido", "run_no") == [("a", 1)]

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.catalog import named_queries
-from tillsift.jobs.discovery import MAX_TYPED_FIELDS, load_inferred
+from tillsift.jobs.discovery import load_inferred
 from tillsift.jobs.guards import guarded
 from tillsift.jobs.loads import load_orders, load_payments
 from tillsift.jobs.quarantine import run_tolerant_report_job
@@ -158,7 +158,9 @@ def _load_lines(spark: SparkSession, feed: str, table: str) -> None:
 
 def _load_inferred(spark: SparkSession, feed: str, table: str) -> None:
     fields = load_inferred(spark, feed, table).fields
-    fields.orderBy("field_path").show(MAX_TYPED_FIELDS, truncate=False)
+    print(*fields.columns, sep="\t")
+    for field in fields.orderBy("field_path").toLocalIterator():
+        print(*field, sep="\t")
 
 
 LOADERS = {

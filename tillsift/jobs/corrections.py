@@ -12,7 +12,7 @@ from tillsift.operators.filters import having
 from tillsift.operators.ranking import latest_per_key
 from tillsift.operators.running import min_after, sum_before, with_running
 from tillsift.operators.skew import find_hot_keys, join_lookup
-from tillsift.plans.reporting.report import count_pairs, created_in, order_side
+from tillsift.plans.reporting.report import created_in, declines_per_order, order_side
 from tillsift.runtime.scratch import reusable, scratch_path
 from tillsift.schemas import CORRECTIONS, ORDERS, REPORT
 from tillsift.sources.batches import BatchTable, KeyedTable
@@ -108,7 +108,7 @@ def restate_report(
         )
         .where(F.col("n_before") != F.col("n_after"))
     )
-    return count_pairs(reusable(changed, "changes"), payments).select(
+    return declines_per_order(reusable(changed, "changes"), payments).select(
         *REPORT.names,
         *((F.col(name) * F.col("n_rows")).alias(name) for name in ("n_before", "n_after")),
     )

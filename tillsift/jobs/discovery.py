@@ -1,14 +1,14 @@
 """Load the payment feed without a declared schema, to notice new keys and changed types.
 
-``infer_payments`` is the quick way to such a table. This one is exact where Spark's inference is
-not: it keeps keys that differ only in case or hold empty objects, and skips every line that is not
-exactly one object.
+Records are stored as variants, so every key is kept however many there are. This is exact where
+Spark's inference is not: it keeps keys that differ only in case or hold empty objects, and skips
+every line that is not exactly one object.
 """
 
+from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,13 +23,17 @@ from tillsift.sources.tables import replace_table
 
 KIND_TYPES = {
     "boolean": T.BooleanType(),
-    "integer": T.LongType(),
     "decimal": T.DoubleType(),
     "string": T.StringType(),
     "array": T.ArrayType(T.VariantType()),
 }
-# A feed that uses ids as keys has no end of fields. The rarer ones are read from ``record``.
-MAX_TYPED_FIELDS = 1_000
+# An integer field gets the type of its widest value, by how Spark's description of that begins.
+INTEGER_TYPES = {"BI": T.LongType(), "DE": T.DecimalType(38), "DO": T.DoubleType()}
+
+# A variant forgets whether a number of this many digits was written with a fraction.
+LONG_NUMBER = r"\d{19}"
+# A JSON string, or a run of digits of which the first is captured.
+STRING_OR_DIGITS = r'("(?:[^"\\]++|\\.)*+")|(\d)\d++'
 
 VARIANT_SETTINGS = {
     # Of a repeated key the last value counts, as in the typed readers.
@@ -39,80 +43,105 @@ VARIANT_SETTINGS = {
 }
 
 
-class InferredFeed(NamedTuple):
-    """The result of :func:`list_fields`, and the records under the schema that it describes.
+@dataclass(frozen=True)
+class InferredFeed:
+    """A stored feed and the schema that all its records have together.
 
-    ``records`` has the typed struct ``payment`` and the same object as the variant ``record``.
+    ``records`` has each object as the variant ``record``, and, where a very long number might have
+    been rounded, its line as ``verbatim``. ``examples`` has a value for every path of every shape.
     """
 
-    fields: DataFrame
     records: DataFrame
+    examples: DataFrame
+
+    @property
+    def fields(self) -> DataFrame:
+        """One row per key, with its kind and its number of values.
+
+        Keys inside a field that always holds an object are listed with dotted paths; arrays are not
+        entered. A number is an ``integer`` if it is written as one. Integers mixed with decimals
+        are ``decimal``; any other mix, or only nulls, is ``string``. ``declared`` tells whether the
+        payment schema has the field.
+        """
+        n_values = F.sum(F.nvl2("kind", "n", F.lit(0))).alias("n_values")
+        declared = F.col("field_path").isin(PAYMENTS.names + leaf_paths(PAYMENTS))
+        described = self.examples.groupBy("field_path").agg(_common_kind(), n_values)
+        return described.withColumn("declared", declared)
+
+    def typed(self, *keys: str) -> DataFrame:
+        """The records with the struct ``payment``: all fields, or those under some top-level keys."""
+        examples = self.examples.where(F.col("path")[0].isin(*keys)) if keys else self.examples
+        widest = F.max(F.nvl2("kind", F.schema_of_variant("value"), F.lit(None)))
+        fields = examples.groupBy("path").agg(_common_kind(), widest).orderBy("path")
+        objects = {(): T.StructType()}
+        for path, kind, description in fields.toLocalIterator():
+            if kind == "object":
+                objects[tuple(path)] = own = T.StructType()
+            else:
+                own = INTEGER_TYPES[description[:2]] if kind == "integer" else KIND_TYPES[kind]
+            objects[tuple(path[:-1])].add(path[-1], own)
+        return self.records.withColumn("payment", F.col("record").try_cast(objects[()]))
 
 
 def load_inferred(spark: SparkSession, feed_path: str, table_path: str) -> InferredFeed:
     """Replace a table with the feed's JSON objects, all keys kept, and find their schema."""
-    with guarded(spark, "The inferred load", reads=[feed_path], writes=[table_path]):
-        with preferring(spark, VARIANT_SETTINGS):
-            stored = replace_table(json_objects(scan_lines(spark, feed_path)), table_path)
-    fields = list_fields(stored)
-    commonest = fields.orderBy(F.desc("n_values"), "field_path").take(MAX_TYPED_FIELDS)
-    schema = _schema_of({field.field_path: field.kind for field in commonest})
-    return InferredFeed(fields, stored.withColumn("payment", F.col("record").try_cast(schema)))
-
-
-def _schema_of(kinds: dict[str, str], parent: str | None = None) -> T.StructType:
-    schema = T.StructType()
-    for path, kind in sorted(kinds.items()):
-        outer, dot, name = path.rpartition(".")
-        if parent == (outer if dot else None):
-            schema.add(name, _schema_of(kinds, path) if kind == "object" else KIND_TYPES[kind])
-    return schema
-
-
-def list_fields(records: DataFrame) -> DataFrame:
-    """The schema that all records together have: one row per key, with its kind and its values.
-
-    Keys inside a field that always holds an object are listed with dotted paths; arrays are not
-    entered. Integers mixed with decimals are ``decimal``; any other mix, or only nulls, is
-    ``string``. ``declared`` tells whether the payment schema has the field.
+    verbatim = F.when(F.col("texto").rlike(LONG_NUMBER), F.col("texto")).alias("verbatim")
+    with preferring(spark, VARIANT_SETTINGS):
+        with guarded(spark, "The inferred load", reads=[feed_path], writes=[table_path]):
+            objects = json_objects(scan_lines(spark, feed_path))
+            records = replace_table(objects.select("record", verbatim), table_path)
+        levels = [_members(materialize(_shapes(records), "shapes"))]
+        while not levels[-1].where(F.col("kind") == "object").isEmpty():
+            levels.append(_members(_only_objects(levels[-1])))
+    return InferredFeed(records, reduce(DataFrame.unionByName, levels))
+
+
+def _shapes(records: DataFrame) -> DataFrame:
+    """One ``value`` with a count for all records of a shape, and its ``spelling``.
+
+    That is the same object with long numbers cut short, which then show how they were written.
     """
-    # Records of one shape have the same fields, so one example with a count stands for them all.
-    shapes = (
-        records.groupBy(F.schema_of_variant("record"))
-        .agg(F.any_value("record").alias("value"), F.count("*").alias("n"))
-        .select(F.lit(None).cast("string").alias("field_path"), "value", "n")
+    shortened = F.parse_json(F.regexp_replace("verbatim", STRING_OR_DIGITS, "$1$2"))
+    example = F.struct("record", F.coalesce("shortened", "record").alias("spelling"))
+    return (
+        records.withColumn("shortened", shortened)
+        .groupBy(F.schema_of_variant("record"), F.schema_of_variant("shortened"))
+        .agg(F.any_value(example).alias("example"), F.count("*").alias("n"))
+        .select(
+            F.array().cast("array<string>").alias("path"),
+            F.col("example.record").alias("value"),
+            "example.spelling",
+            "n",
+        )
     )
-    with preferring(records.sparkSession, VARIANT_SETTINGS):
-        levels = [_fields_of(materialize(shapes, "shapes"))]
-        while not levels[-1].where(F.col("kind") == "object").isEmpty():
-            levels.append(_fields_of(_only_objects(levels[-1])))
-    fields = _describe(reduce(DataFrame.unionByName, levels))
-    declared = PAYMENTS.names + leaf_paths(PAYMENTS)
-    return fields.withColumn("declared", F.col("field_path").isin(declared))
 
 
-def _fields_of(objects: DataFrame) -> DataFrame:
-    members = F.explode(F.col("value").cast("map<string, variant>")).alias("key", "value")
-    return objects.select("field_path", "n", members).select(
-        F.concat_ws(".", "field_path", "key").alias("field_path"),
+def _members(objects: DataFrame) -> DataFrame:
+    values, spellings = (F.col(name).cast("map<string, variant>") for name in ("value", "spelling"))
+    members = F.arrays_zip(F.map_keys(values), F.map_values(values), F.map_values(spellings))
+    path = F.array_append("path", F.col("key"))
+    return objects.select("path", "n", F.inline(members).alias("key", "value", "spelling")).select(
+        path.alias("path"),
+        F.array_join(path, ".").alias("field_path"),
         "value",
+        "spelling",
         "n",
-        json_kind(F.col("value")).alias("kind"),
+        json_kind(F.col("spelling")).alias("kind"),
     )
 
 
-def _only_objects(fields: DataFrame) -> DataFrame:
+def _only_objects(members: DataFrame) -> DataFrame:
     """The values of those fields that hold nothing but objects."""
-    object_paths = _describe(fields).where(F.col("kind") == "object")
-    objects = fields.where(F.col("kind") == "object")
-    return materialize(join_lookup(objects, object_paths, "field_path", "left_semi"), "objects")
+    is_object = F.col("kind") == "object"
+    fields = members.groupBy("field_path").agg(_common_kind()).where(is_object)
+    objects = join_lookup(members.where(is_object), fields, "field_path", "left_semi")
+    return materialize(objects, "objects")
 
 
-def _describe(fields: DataFrame) -> DataFrame:
-    kind = (
+def _common_kind() -> Column:
+    return (
         F.when(F.min("kind") == F.max("kind"), F.min("kind"))
         .when(F.bool_and(F.col("kind").isin("integer", "decimal")), "decimal")
         .otherwise("string")
+        .alias("kind")
     )
-    n_values = F.sum(F.nvl2("kind", "n", F.lit(0)))
-    return fields.groupBy("field_path").agg(kind.alias("kind"), n_values.alias("n_values"))

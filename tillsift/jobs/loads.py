@@ -3,33 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.jobs.guards import guarded
-from tillsift.runtime import paths
-from tillsift.runtime.scratch import materialize
-from tillsift.sources.feeds import read_orders, read_payments, warn_if_empty
-from tillsift.sources.tables import replace_table
+from tillsift.sources.feeds import read_orders, read_payments, warning_if_empty
+from tillsift.sources.tables import replace_when_complete
 
 
 def load_orders(spark: SparkSession, feed_path: str, table_path: str, **options) -> DataFrame:
     """Replace a table with the orders of a CSV feed, and return a scan of it.
 
-    A wrong field count or a bad value aborts the load and leaves an existing table as it was.
+    A wrong field count or a bad value aborts the load and leaves the table as it was, or absent.
     """
     with guarded(spark, "The order load", reads=[feed_path], writes=[table_path]):
-        return _store(read_orders(spark, feed_path, **options), feed_path, table_path)
+        with warning_if_empty(read_orders(spark, feed_path, **options), feed_path) as orders:
+            return replace_when_complete(orders, table_path)
 
 
 def load_payments(spark: SparkSession, feed_path: str, table_path: str, **options) -> DataFrame:
     """Replace a table with the payments of a JSON Lines feed, and return a scan of it.
 
-    A broken line or a bad value aborts the load and leaves an existing table as it was.
+    A broken line or a bad value aborts the load and leaves the table as it was, or absent.
     """
     with guarded(spark, "The payment load", reads=[feed_path], writes=[table_path]):
-        return _store(read_payments(spark, feed_path, **options), feed_path, table_path)
-
-
-def _store(records: DataFrame, feed_path: str, table_path: str) -> DataFrame:
-    warn_if_empty(records, feed_path)
-    if paths.exists(records.sparkSession, table_path):
-        # Spark empties the folder before it reads anything, so the feed must prove sound first.
-        records = materialize(records, "validated")
-    return replace_table(records, table_path)
+        with warning_if_empty(read_payments(spark, feed_path, **options), feed_path) as payments:
+            return replace_when_complete(payments, table_path)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsift.jobs.guards import guarded
 from tillsift.jobs.settings import ReportSettings
 from tillsift.plans.reporting.sides import ORDER_FIELDS, PAYMENT_FIELDS
-from tillsift.sources.feeds import stream_orders, stream_payments, validated
+from tillsift.sources.feeds import stream_orders, stream_payments
 from tillsift.streaming.report import LiveReport
 
 
@@ -15,16 +15,10 @@ def refresh_report(spark: SparkSession, settings: ReportSettings, run_no: int) -
     The new rows carry ``run_no``. ``settings.output_path`` holds the report together with what
     later runs need. Repeating a run, or resuming a stopped one, adds nothing twice.
     """
-    feeds = [settings.orders_path, settings.payments_path]
+    orders_path, payments_path = feeds = settings.orders_path, settings.payments_path
     with guarded(spark, f"Refresh {run_no}", reads=feeds, writes=[settings.output_path]):
-        orders = stream_orders(spark, settings.orders_path, **settings.order_options)
-        payments = stream_payments(spark, settings.payments_path, **settings.payment_options)
+        orders = stream_orders(spark, orders_path, ORDER_FIELDS, **settings.order_options)
+        payments = stream_payments(spark, payments_path, PAYMENT_FIELDS, **settings.payment_options)
         report = LiveReport(spark, settings.output_path)
-        report.start(
-            validated(orders, "pedidos", ORDER_FIELDS),
-            validated(payments, "pagamentos", PAYMENT_FIELDS),
-            settings.year,
-            settings.zone,
-            run_no,
-        ).awaitTermination()
+        report.start(orders, payments, settings.year, settings.zone, run_no).awaitTermination()
     return report.read()

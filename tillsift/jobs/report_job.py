@@ -7,16 +7,16 @@ from tillsift.jobs.settings import ReportSettings
 from tillsift.plans.reporting.report import PREVIEW_ROWS, first_rows, sort_report
 from tillsift.plans.reporting.sides import ORDER_FIELDS, PAYMENT_FIELDS, pair_sides, report_sides
 from tillsift.runtime.scratch import materialize
-from tillsift.sources.feeds import read_orders, read_payments, validated, warn_if_empty
+from tillsift.sources.feeds import read_orders, read_payments, warning_if_empty
 from tillsift.sources.tables import replace_table
 
 
 def run_report_job(spark: SparkSession, settings: ReportSettings) -> DataFrame:
     """Replace the output folder with the report, print its first rows, and return a scan of it.
 
-    Each feed is parsed once. A malformed value in a field that the report reads aborts the job,
-    in a record of any year or outcome, before the stored report is touched. An empty feed is
-    logged as a warning and gives an empty report. The session is left running.
+    Each feed is parsed once. A broken record, or a malformed value in a field that the report
+    reads, aborts the job whatever its year or outcome, before the stored report is touched. An
+    empty feed is logged as a warning and gives an empty report. The session is left running.
     """
     feeds = [settings.orders_path, settings.payments_path]
     with guarded(spark, "The report job", reads=feeds, writes=[settings.output_path]):
@@ -27,14 +27,11 @@ def run_report_job(spark: SparkSession, settings: ReportSettings) -> DataFrame:
 
 
 def _parse_feeds(spark: SparkSession, settings: ReportSettings) -> DataFrame:
-    orders = read_orders(spark, settings.orders_path, **settings.order_options)
-    payments = read_payments(spark, settings.payments_path, **settings.payment_options)
-    warn_if_empty(orders, settings.orders_path)
-    warn_if_empty(payments, settings.payments_path)
-    sides = report_sides(
-        validated(orders, "pedidos", ORDER_FIELDS),
-        validated(payments, "pagamentos", PAYMENT_FIELDS),
-        settings.year,
-        settings.zone,
-    )
-    return materialize(sides, "report-sides")
+    orders_path, payments_path = settings.orders_path, settings.payments_path
+    orders = read_orders(spark, orders_path, ORDER_FIELDS, **settings.order_options)
+    payments = read_payments(spark, payments_path, PAYMENT_FIELDS, **settings.payment_options)
+    with (
+        warning_if_empty(orders, orders_path) as orders,
+        warning_if_empty(payments, payments_path) as payments,
+    ):
+        return materialize(report_sides(orders, payments, settings.year, settings.zone), "sides")

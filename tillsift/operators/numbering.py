@@ -1,6 +1,6 @@
 """Number rows in the order in which they already stand, without sorting them again.
 
-Mark the rows with :func:`with_position`, store them, since a second evaluation might place them
+Mark the rows with :func:`position_columns`, store them, since a second evaluation might place them
 differently, and then number all or some of them with :func:`with_row_number`.
 """
 
@@ -15,14 +15,14 @@ from tillsift.runtime.scratch import reusable
 PLACE = ("block", "position")
 
 
-def with_position(rows: DataFrame, block: Column | None = None) -> DataFrame:
-    """Add each row's present place, as its ``block`` and its ``position``.
+def position_columns(block: Column | None = None) -> list[Column]:
+    """Each row's present place, as its ``block`` and its ``position``.
 
     A block is a run of rows inside one partition, by default the whole partition. Its value must
     rise with the order of the rows.
     """
     block = F.spark_partition_id() if block is None else block
-    return rows.withColumns({"block": block, "position": F.monotonically_increasing_id()})
+    return [block.alias("block"), F.monotonically_increasing_id().alias("position")]
 
 
 def with_row_number(rows: DataFrame, among: DataFrame, **numberings: Sequence[str]) -> DataFrame:

@@ -97,7 +97,8 @@ def with_running(
         hot = find_hot_keys(rows, keys)
     if not hot:
         return in_windows(rows)
-    return in_windows(rows.where(~hot.holds())).unionByName(in_blocks(rows.where(hot.holds())))
+    ordinary_rows, hot_rows = hot.part(rows)
+    return in_windows(ordinary_rows).unionByName(in_blocks(hot_rows))
 
 
 def _in_windows(

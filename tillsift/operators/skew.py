@@ -10,27 +10,26 @@ between tasks and never changes a result.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.operators.filters import having
-from tillsift.runtime.sizes import is_small, source_bytes
+from tillsift.runtime.scratch import materialize
+from tillsift.runtime.sizes import fits_broadcast, is_small, source_bytes
 
 HOT_KEY_ROWS = "spark.tillsift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 # A hot key gets one slice per sampled row, but at most a few per shuffle partition.
 SAMPLED_ROWS_PER_HOT_KEY = 100
 SLICES_PER_PARTITION = 4
+# A table of hot keys has two numbers a row. A longer one than this is joined without a broadcast.
+BROADCAST_HOT_KEYS = 1_000_000
 # A large sort has one partition for this much input.
 SOURCE_BYTES_PER_RANGE = 32 << 20
 
-# A key beyond the hottest thousand holds under 0.1% of the rows, and is joined without salt.
-MAX_HOT_KEYS = 1_000
-
 Keys = str | Sequence[str]
 
 
@@ -46,70 +45,93 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns, as a map from their hash to a number of slices."""
+    """The hot values of some key columns, if any: a table of their hashes and their slices."""
 
     keys: Sequence[str]
-    slices: Mapping[int, int]
+    table: DataFrame | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
+        return self.table is not None
 
-    def holds(self) -> Column:
-        """Whether a row's key is hot. Null is a key like any other."""
-        return F.xxhash64(*self.keys).isin(list(self.slices))
+    def with_slices(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of slices of each row's key: 1 unless it is hot. Null is a key too."""
+        hashed = rows.withColumn("key_hash", F.xxhash64(*self.keys))
+        marked = hashed.join(self.table.toDF("key_hash", name), "key_hash", "left")
+        return marked.drop("key_hash").fillna({name: 1})
 
-    def slice_count(self) -> Column:
-        """The number of slices of a row's key, if that key is hot."""
-        pairs = ", ".join(f"{digest}L, {count}" for digest, count in self.slices.items())
-        return F.element_at(F.expr(f"map({pairs})"), F.xxhash64(*self.keys))
+    def part(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        marked, is_hot = self.with_slices(rows, "n_slices"), F.col("n_slices") > 1
+        return marked.where(~is_hot).drop("n_slices"), marked.where(is_hot).drop("n_slices")
 
 
 def find_hot_keys(rows: DataFrame, keys: Keys) -> HotKeys:
     """Count a thin sample of the keys: one scan of those columns, or none for a small input."""
     keys = key_list(keys)
-    return HotKeys(keys, {}) if is_small(rows) else _sample_hot_keys([rows], keys)[0]
+    if is_small(rows):
+        return HotKeys(keys)
+    return _hot_in_samples([rows], keys, lambda side, share: side.sample(share, seed=0))[0]
+
+
+def find_hot_pairs(left: DataFrame, right: DataFrame, keys: Keys) -> list[HotKeys]:
+    """For both sides of a join, the keys whose different rows are many or make many pairs."""
+
+    def sample(side: DataFrame, share: float) -> DataFrame:
+        return side.where(uniform_hash(*side.columns) < share).distinct()
+
+    keys = key_list(keys)
+    if is_small(left) and is_small(right):
+        return [HotKeys(keys)] * 2
+    return _hot_in_samples([left, right], keys, sample)
+
+
+def uniform_hash(*columns: Column | str) -> Column:
+    """A number from 0 to below 1 that looks random but follows from the values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
 
 
-def _sample_hot_keys(sides: Sequence[DataFrame], keys: list[str]) -> list[HotKeys]:
-    """For each side of a join, its slices of the keys that have many rows or make many pairs."""
+def _hot_in_samples(
+    sides: Sequence[DataFrame], keys: list[str], sample: Callable[[DataFrame, float], DataFrame]
+) -> list[HotKeys]:
     hot_rows = int(sides[0].sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     hot_sampled = min(hot_rows, SAMPLED_ROWS_PER_HOT_KEY)
     samples = (
-        rows.sample(hot_sampled / hot_rows, seed=side).select(F.xxhash64(*keys), F.lit(side))
+        sample(rows, hot_sampled / hot_rows).select(F.xxhash64(*keys), F.lit(side))
         for side, rows in enumerate(sides)
     )
     counts = [F.greatest(F.count_if(F.col("side") == side), F.lit(1)) for side in range(len(sides))]
-    hottest = (
+    found = materialize(
         reduce(DataFrame.union, samples)
-        .toDF("digest", "side")
-        .groupBy("digest")
+        .toDF("key_hash", "side")
+        .groupBy("key_hash")
         .agg(F.array(counts).alias("n"), math.prod(counts, start=F.lit(1.0)).alias("pairs"))
-        .where(F.col("pairs") >= hot_sampled)
-        .orderBy(F.desc("pairs"))
-        .take(MAX_HOT_KEYS)
+        .where(F.col("pairs") >= hot_sampled),
+        "hot-keys",
     )
-    most = SLICES_PER_PARTITION * shuffle_partitions(sides[0])
-    return [
-        HotKeys(keys, {key.digest: min(key.n[side], most) for key in hottest if key.n[side] > 1})
-        for side in range(len(sides))
-    ]
+    most = F.lit(SLICES_PER_PARTITION * shuffle_partitions(sides[0]))
+    slices = [F.least(F.col("n")[side], most).cast("int") for side in range(len(sides))]
+    hot = []
+    for own, n_keys in zip(slices, found.agg(*(F.count_if(own > 1) for own in slices)).first()):
+        table = found.where(own > 1).select("key_hash", own)
+        table = F.broadcast(table) if n_keys <= BROADCAST_HOT_KEYS else table
+        hot.append(HotKeys(keys, table if n_keys else None))
+    return hot
 
 
-def _split(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
+def _split(rows: DataFrame, hot: HotKeys, salt: str, *also: Column) -> DataFrame:
     """Give each row of a hot key one of its slices.
 
-    The slice follows from the row's values and its input partition, which parts exact copies. It
-    does not depend on row order, so a task that is run again sends every row to the same place.
+    The slice follows from the row's values and from ``also``, not from row order, so a task that is
+    run again sends every row to the same place.
     """
     values = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    chosen = F.pmod(F.hash(*values, F.spark_partition_id()), hot.slice_count())
-    return rows.withColumn(salt, F.when(hot.holds(), chosen).otherwise(0))
+    return hot.with_slices(rows, salt).withColumn(salt, F.pmod(F.hash(*values, *also), salt))
 
 
 def _replicate(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     """Give each slice of a hot key a copy of that key's rows."""
-    last = F.when(hot.holds(), hot.slice_count() - 1).otherwise(0)
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
+    return hot.with_slices(rows, salt).withColumn(salt, every_slice)
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: list[str]) -> None:
@@ -126,29 +148,27 @@ def join_lookup(
     """Join rows whose keys may be hot to a lookup that has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is broadcast if its
-    size allows; otherwise hot keys are salted. Where ``rows`` is costly to compute, pass the
-    ``hot`` keys of the table that it comes from.
+    measured size allows; otherwise hot keys are salted. Where ``rows`` is costly to compute, pass
+    the ``hot`` keys of the table that it comes from.
     """
     keys = key_list(keys)
     _require_same_types(rows, lookup, keys)
-    if is_small(lookup):
+    if not is_small(rows) and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, keys, how)
-    salted = _split(rows, hot, "salt").join(_replicate(lookup, hot, "salt"), [*keys, "salt"], how)
-    return salted.drop("salt")
+    # The input partition parts exact copies, down to as many as one task has read anyway.
+    salted = _split(rows, hot, "salt", F.spark_partition_id())
+    return salted.join(_replicate(lookup, hot, "salt"), [*keys, "salt"], how).drop("salt")
 
 
-def join_many(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
-    """Inner join in which a key may be hot on either side, or on both."""
-    keys = key_list(keys)
+def join_distinct(
+    left: DataFrame, right: DataFrame, hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
+    """Inner join of sides without repeated rows, around the keys of :func:`find_hot_pairs`."""
+    keys, salts = list(hot_left.keys), []
     _require_same_types(left, right, keys)
-    if is_small(left) or is_small(right):
-        return left.join(right, keys)
-    left, right = having(left, *keys), having(right, *keys)
-    hot_left, hot_right = _sample_hot_keys([left, right], keys)
-    salts = []
     if hot_left:
         left, right = _split(left, hot_left, "left_salt"), _replicate(right, hot_left, "left_salt")
         salts.append("left_salt")
@@ -160,7 +180,7 @@ def join_many(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
 
 
 def sort_spread(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort globally into partitions of about equal row counts, cutting even a run of equal rows."""
+    """Sort globally into even partitions, cutting a run of equal rows where its inputs are cut."""
     traced, order = rows.withColumn("origin", F.spark_partition_id()), (*order, "origin")
     if not is_small(rows):
         # A fixed number keeps adaptive execution from merging the partitions of copies again.

@@ -2,7 +2,8 @@
 
 A report row is a pair of an order row and such a payment with exactly the same id. Nothing is
 deduplicated, so m orders and n payments give m times n rows, and every attempt is judged alone:
-an order that was approved on another attempt still appears.
+an order that was approved on another attempt still appears. Equal rows are joined and sorted as one
+row with a count.
 """
 
 import logging
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from tillsift.functions.money import order_total
 from tillsift.functions.outcomes import has_outcome
 from tillsift.functions.periods import BUSINESS_ZONE, REPORT_YEAR, in_year, local_date
-from tillsift.operators.skew import join_lookup, join_many, sort_spread
+from tillsift.operators.copies import COPIES, expand, expand_sorted, join_counted
+from tillsift.operators.skew import join_lookup
 from tillsift.runtime.scratch import materialize
 from tillsift.schemas import REPORT
 from tillsift.sources.tables import read_sales, read_table
@@ -58,31 +60,44 @@ def payment_side(payments: DataFrame) -> DataFrame:
     return payments.select("id_pedido", "forma_pagamento")
 
 
+def counted_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The distinct rows of :func:`pair_up`, each with its ``n_copies``."""
+    pairs = join_counted(order_side(orders), payment_side(payments), "id_pedido")
+    return pairs.select(*REPORT.names, COPIES)
+
+
+def counted_report(
+    orders: DataFrame, payments: DataFrame, year: int, zone: str = "UTC"
+) -> DataFrame:
+    """The distinct rows of a year's report, each with its ``n_copies``."""
+    return counted_pairs(created_in(orders, year, zone), false_declines(payments))
+
+
 def pair_up(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The report columns of every pair of an order and a payment with the same non-null id."""
-    return join_many(order_side(orders), payment_side(payments), "id_pedido").select(REPORT.names)
+    return expand(counted_pairs(orders, payments))
 
 
 def report_rows(orders: DataFrame, payments: DataFrame, year: int, zone: str = "UTC") -> DataFrame:
     """A year's report, in no particular order."""
-    return pair_up(created_in(orders, year, zone), false_declines(payments))
+    return expand(counted_report(orders, payments, year, zone))
 
 
-def sort_report(rows: DataFrame) -> DataFrame:
-    """Sort by state, payment method and order time: ascending, nulls first, text by code point."""
-    return sort_spread(rows, *REPORT_ORDER)
+def sort_report(pairs: DataFrame) -> DataFrame:
+    """All copies of counted pairs by state, method and order time: ascending, nulls first."""
+    return expand_sorted(pairs, REPORT_ORDER)
 
 
 def build_report(orders: DataFrame, payments: DataFrame, year: int, zone: str = "UTC") -> DataFrame:
     """A year's sorted report. Logs and raises if an input lacks a column that it needs."""
     try:
-        return sort_report(report_rows(orders, payments, year, zone))
+        return sort_report(counted_report(orders, payments, year, zone))
     except AnalysisException as error:
         log.error("Cannot build the report for %d: %s", year, error)
         raise
 
 
-def count_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def declines_per_order(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order row once per method that wrongly declined it, with ``n_rows``, the declines.
 
     Summaries start here rather than from the report, whose copies they would only count again.
@@ -113,7 +128,9 @@ def report_preview(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, n: int = PREVIEW_ROWS
 ) -> DataFrame:
     """Print the first rows of the sorted report untruncated, and return them numbered."""
-    first = first_rows(report_rows(*read_sales(spark, data_dir), year), n)
+    leading = first_rows(counted_report(*read_sales(spark, data_dir), year), n)
+    copy = F.explode(F.sequence(F.lit(1), F.least(COPIES, F.lit(n))))
+    first = first_rows(leading.withColumn(COPIES, copy), n).drop(COPIES)
     # This window sees only those n rows.
     row_no = F.row_number().over(Window.orderBy(*REPORT_ORDER))
     preview = materialize(first.select(row_no.alias("row_no"), "*"), "preview")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillsift.operators.copies import COPIES, join_counted
 from tillsift.operators.filters import having
-from tillsift.operators.skew import join_many
 from tillsift.plans.reporting.report import created_in, false_declines, order_side, payment_side
 from tillsift.schemas import REPORT
 
@@ -29,7 +29,7 @@ def report_sides(orders: DataFrame, payments: DataFrame, year: int, zone: str =
 
 
 def pair_sides(with_orders: DataFrame, with_payments: DataFrame) -> DataFrame:
-    """The report rows that the orders of one such table make with the payments of another."""
+    """The counted pairs of one such table's orders and another's payments, counted or not."""
     orders = with_orders.where(F.col("is_order")).drop("is_order", "forma_pagamento")
-    payments = payment_side(with_payments.where(~F.col("is_order")))
-    return join_many(orders, payments, "id_pedido").select(REPORT.names)
+    payments = with_payments.where(~F.col("is_order")).drop("uf", "valor_total", "data_pedido")
+    return join_counted(orders, payments, "id_pedido").select(*REPORT.names, COPIES)

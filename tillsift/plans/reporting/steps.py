@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.functions.periods import REPORT_YEAR
 from tillsift.plans.reporting.report import (
+    counted_pairs,
     created_in,
     false_declines,
     pair_up,
@@ -40,4 +41,4 @@ def order_payment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of an order and a payment, sorted as the report is."""
-    return sort_report(order_payment_join(spark, data_dir))
+    return sort_report(counted_pairs(*read_sales(spark, data_dir)))

@@ -9,7 +9,7 @@ from tillsift.functions.outcomes import has_outcome, is_false_decline, verdict
 from tillsift.functions.periods import REPORT_YEAR, in_year
 from tillsift.operators.ranking import top_per_key
 from tillsift.operators.skew import join_lookup
-from tillsift.plans.reporting.report import count_pairs, created_in, order_side
+from tillsift.plans.reporting.report import created_in, declines_per_order, order_side
 from tillsift.sources.tables import read_sales, read_table
 
 SAMPLE_SIZE = 5
@@ -23,7 +23,7 @@ def roll_up(orders: DataFrame, payments: DataFrame, states: DataFrame, year: int
     a group of nulls. The grand total, at depth 0, is there even if the report is empty.
     """
     levels = ["regiao", "uf", "forma_pagamento"]
-    pairs = count_pairs(order_side(created_in(orders, year)).drop("data_pedido"), payments)
+    pairs = declines_per_order(order_side(created_in(orders, year)).drop("data_pedido"), payments)
     totals = (
         join_lookup(pairs, states, "uf", "left")
         .rollup(*levels)
@@ -97,7 +97,7 @@ def draw_audit_sample(
     The draw goes by the SHA-256 of the seed and the id, so anyone can repeat it. ``weight`` is the
     number of the stratum's ids that a drawn one stands for.
     """
-    pairs = count_pairs(created_in(orders, year).select("id_pedido", "uf"), payments)
+    pairs = declines_per_order(created_in(orders, year).select("id_pedido", "uf"), payments)
     stratum = F.struct("uf", "forma_pagamento").alias("stratum")
     members = pairs.select(stratum, "id_pedido").distinct()
     lot = F.sha2(F.concat(F.lit(seed), "id_pedido"), 256)

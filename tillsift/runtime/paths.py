@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach, resolved as Spark resolves them."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,3 +35,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     return [entry.getPath().getName() for entry in system.listStatus(location)]
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small new file, which appears only once it is complete."""
+    system, location = resolve(spark, path)
+    draft = location.suffix(".draft")
+    with closing(system.create(draft)) as stream:
+        stream.write(content)
+    if not system.rename(draft, location):
+        raise OSError(f"Cannot write {path}.")
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())

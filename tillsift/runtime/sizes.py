@@ -1,6 +1,7 @@
-"""How large the files behind a DataFrame are, as known from their listing. No job is run."""
+"""How large a DataFrame is: by the listing of its files, or by measuring its rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def source_bytes(rows: DataFrame) -> list[int]:
@@ -12,3 +13,11 @@ def source_bytes(rows: DataFrame) -> list[int]:
 def is_small(rows: DataFrame) -> bool:
     """Whether every table behind the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return max(source_bytes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within that threshold once unpacked. Only small ones are measured."""
+    if not is_small(rows):
+        return False
+    (n_bytes,) = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return (n_bytes or 0) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -50,6 +50,9 @@ CORRECTIONS = layout(
 
 STATES = layout(uf=T.StringType(), regiao=T.StringType())
 
+# What the shop earns on a product, in percent of the amount.
+MARGINS = layout(produto=T.StringType(), margem_pct=T.LongType())
+
 # A feed as raw text: file name, line number, the file's arrival time and the line.
 FEED_LINES = layout(
     arquivo=T.StringType(),

@@ -1,69 +1,107 @@
 """Fail-fast readers of the two feeds: orders as CSV and payments as JSON Lines.
 
 A feed is a file, a folder or a pattern. Each file's extension decides its compression, so plain
-and gzip files can be mixed. Any option of Spark's readers can be given to override the defaults.
-Spark parses only the columns that a query uses, so only those can abort it.
+and gzip files can be mixed. The readers take raw lines and use the same parsers as the feed checks
+and the quarantine, since Spark's own would drop a second object on a line and pad a cut-off order.
+
+A record aborts the query, with its file and its fault, if it is not one whole record or if one of
+the wanted ``fields`` has a bad value. Options are those of Spark's readers.
 """
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillsift import schemas
+from tillsift.functions.text import is_filled
+from tillsift.schemas import ORDERS, PAYMENTS
+from tillsift.sources import records
+from tillsift.sources.dialects import ORDER_OPTIONS, is_on
+from tillsift.sources.lines import dealt_out
 from tillsift.sources.tables import STREAM_OPTIONS
 
 log = logging.getLogger(__name__)
 
-CSV_DIALECT = {"sep": ";", "quote": '"', "escape": "\\"}
-JSON_DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's CSV reader skips blank lines and headers. Under these options it does nothing else.
+WHOLE_LINES = {"sep": "\x00\x01\x02", "quote": "", "mode": "FAILFAST"}
+SHOWN_CHARACTERS = 500
 
-# ``timeZone`` is the zone of times written without an offset.
-ORDER_OPTIONS = CSV_DIALECT | {"header": "true", "mode": "FAILFAST", "timeZone": "UTC"}
-PAYMENT_OPTIONS = JSON_DIALECT | {"mode": "FAILFAST", "timeZone": "UTC"}
+Reader = DataFrameReader | DataStreamReader
 
 
-def read_orders(spark: SparkSession, path: str, **options) -> DataFrame:
+def read_orders(
+    spark: SparkSession, path: str, fields: Sequence[str] = ORDERS.names, **options
+) -> DataFrame:
     """Scan an order feed. Fields bind by position, whatever the header calls them."""
-    return spark.read.schema(schemas.ORDERS).options(**ORDER_OPTIONS | options).csv(str(path))
+    return _orders(spark.read, path, fields, ORDER_OPTIONS | options)
 
 
-def read_payments(spark: SparkSession, path: str, **options) -> DataFrame:
+def read_payments(
+    spark: SparkSession, path: str, fields: Sequence[str] = PAYMENTS.names, **options
+) -> DataFrame:
     """Scan a payment feed. Keys bind by exact name; missing ones are null, extra ones ignored."""
-    return spark.read.schema(schemas.PAYMENTS).options(**PAYMENT_OPTIONS | options).json(str(path))
-
-
-def infer_payments(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Scan a payment feed under a schema found from all its records, undeclared keys included.
+    return _payments(spark.read, path, fields, options)
 
-    Finding it costs a pass over the feed. Lines that are not JSON are skipped.
-    """
-    reader = spark.read.options(**JSON_DIALECT | {"mode": "DROPMALFORMED"} | options)
-    return reader.json(str(path))
 
-
-def stream_orders(spark: SparkSession, folder: str, **options) -> DataFrame:
+def stream_orders(
+    spark: SparkSession, folder: str, fields: Sequence[str] = ORDERS.names, **options
+) -> DataFrame:
     """:func:`read_orders` as a stream that takes each file of a folder once."""
-    reader = spark.readStream.schema(schemas.ORDERS)
-    return reader.options(**STREAM_OPTIONS | ORDER_OPTIONS | options).csv(str(folder))
+    reader = spark.readStream.options(**STREAM_OPTIONS)
+    return _orders(reader, folder, fields, ORDER_OPTIONS | options)
 
 
-def stream_payments(spark: SparkSession, folder: str, **options) -> DataFrame:
+def stream_payments(
+    spark: SparkSession, folder: str, fields: Sequence[str] = PAYMENTS.names, **options
+) -> DataFrame:
     """:func:`read_payments` as a stream that takes each file of a folder once."""
-    reader = spark.readStream.schema(schemas.PAYMENTS)
-    return reader.options(**STREAM_OPTIONS | PAYMENT_OPTIONS | options).json(str(folder))
+    return _payments(spark.readStream.options(**STREAM_OPTIONS), folder, fields, options)
 
 
-def warn_if_empty(records: DataFrame, feed: str) -> None:
-    """Log a warning if a feed holds no record. Reading stops at the first one."""
-    if records.isEmpty():
+@contextmanager
+def warning_if_empty(rows: DataFrame, feed: str) -> Iterator[DataFrame]:
+    """The rows, for a block that computes them once. If there were none, it ends in a warning."""
+    seen = Observation()
+    yield rows.observe(seen, F.count("*").alias("n_records"))
+    if not seen.get.get("n_records"):
         log.warning("Feed %s is empty.", feed)
 
 
-def validated(records: DataFrame, feed: str, fields: list[str]) -> DataFrame:
-    """Keep some fields of a scan or a stream, and have them parsed in every record.
+def _orders(reader: Reader, path: str, fields: Sequence[str], options: dict) -> DataFrame:
+    if is_on(options, "multiLine"):
+        # Only a parser can tell where such a record ends, so the reader splits its fields too.
+        scan = reader.schema(records.ORDER_TEXTS).options(**options | records.KEEP_MISCOUNTED)
+        lines = dealt_out(scan.csv(str(path)), _file(), F.struct("*").alias("raw"))
+        parsed = records.type_orders(lines.withColumn("texto", F.to_json("raw")), fields, **options)
+    else:
+        lines = _filled_lines(reader, path, options)
+        parsed = records.parse_orders(lines, fields, **options)
+    return _or_abort(parsed, "order", fields)
+
+
+def _payments(reader: Reader, path: str, fields: Sequence[str], options: dict) -> DataFrame:
+    lines = _filled_lines(reader, path, options | {"header": False})
+    return _or_abort(records.parse_payments(lines, fields, **options), "payment", fields)
+
+
+def _filled_lines(reader: Reader, path: str, options: dict) -> DataFrame:
+    if is_on(options, "header") or options.keys() & {"encoding", "charset", "comment"}:
+        scan = reader.schema("value string").options(**options | WHOLE_LINES).csv(str(path))
+    else:
+        scan = reader.options(**options).text(str(path))
+    return dealt_out(scan, _file(), F.col("value").alias("texto")).where(is_filled("texto"))
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_name").alias("arquivo")
+
 
-    Spark hands filters to the parser, which then skips a record's remaining fields, malformed or
-    not. Counting the records, as the metric named ``feed``, keeps later filters out of the scan.
-    """
-    return records.select(fields).observe(feed, F.count("*").alias("n_records"))
+def _or_abort(parsed: DataFrame, kind: str, fields: Sequence[str]) -> DataFrame:
+    """The fields, through a generator, which no later filter or projection can reach behind."""
+    message = f"Malformed {kind} (%s) in %s: %.{SHOWN_CHARACTERS}s"
+    abort = F.raise_error(F.format_string(message, "reason", "arquivo", "texto"))
+    record = F.when(F.isnull("reason"), F.struct(*fields)).otherwise(abort)
+    return parsed.select(F.inline(F.array(record)))

@@ -1,6 +1,7 @@
 """The shop's Parquet tables, as they lie side by side in one data folder."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ TABLE_SCHEMAS = {
     "pagamentos": schemas.PAYMENTS,
     "pedidos_correcoes": schemas.CORRECTIONS,
     "estados": schemas.STATES,
+    "margens": schemas.MARGINS,
     "pedidos_csv": schemas.FEED_LINES,
     "pagamentos_json": schemas.FEED_LINES,
     "pedidos_csv_triagem": schemas.FEED_LINES,
@@ -22,6 +24,7 @@ TABLE_SCHEMAS = {
 
 # By default a file stream ignores files dated a week before the newest; ours come months late.
 STREAM_OPTIONS = {"maxFileAge": "36500d"}
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -67,15 +70,37 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(str(path))
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, **options
+) -> DataFrame:
     """Make the rows the whole content of a Parquet folder, and return a scan of that folder.
 
     Leftovers of a stopped write go too. The folder is incomplete while the write runs; Spark's
     ``_SUCCESS`` file marks it complete.
     """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = writer.options(**{MARK_SUCCESS: "true"} | options)
     with preferring(rows.sparkSession, PLAIN_TIMESTAMPS):
         writer.parquet(str(path), partitionBy=partition_by)
     stored = read_parquet(rows.sparkSession, path, rows.schema)
     return stored.select(rows.columns) if partition_by else stored
+
+
+def replace_when_complete(rows: DataFrame, path: str) -> DataFrame:
+    """:func:`replace_table` for rows that may fail: until all are written, the path is untouched.
+
+    They are written once, into a new folder beside it. Spark then empties the table, and their
+    files move in, the ``_SUCCESS`` mark last.
+    """
+    spark = rows.sparkSession
+    system, target = paths.resolve(spark, path)
+    draft = target.suffix(f"-draft-{uuid.uuid4().hex}")
+    try:
+        written = replace_table(rows, draft.toString())
+        replace_table(written.limit(0), path, **{MARK_SUCCESS: "false"})
+        for name in sorted(paths.child_names(spark, draft.toString()), key="_SUCCESS".__eq__):
+            if not system.rename(draft.suffix(f"/{name}"), target.suffix(f"/{name}")):
+                raise OSError(f"Cannot move {name} into {path}.")
+    finally:
+        system.delete(draft, True)
+    return read_parquet(spark, path, rows.schema)
