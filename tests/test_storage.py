@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.rows import bag
@@ -12,6 +13,7 @@ from tillsift.runtime.scratch import materialize, scratch_scope, shared_folder
 from tillsift.runtime.session import preferring
 from tillsift.schemas import layout
 from tillsift.sources.batches import SNAPSHOT_INTERVAL, BatchTable, KeyedTable
+from tillsift.sources.history import History
 
 PAIRS = layout(key=T.StringType(), value=T.LongType())
 
@@ -72,3 +74,16 @@ def test_a_keyed_table_keeps_the_newest_rows_across_a_snapshot(spark, pairs, tmp
     assert bag(table.read(before=1, among=pairs(("a", 0)).select("key"))) == [("a", 1)]
     opened = {Path(file).parent.name for file in table.read().inputFiles()}
     assert opened == {f"batch_id={SNAPSHOT_INTERVAL}", f"batch_id={SNAPSHOT_INTERVAL + 1}"}
+
+
+def test_a_history_of_many_batches_is_read_from_few_files(spark, pairs, tmp_path, capsys):
+    history = History(spark, str(tmp_path), PAIRS, F.col("value") % 2, lambda rows: rows.distinct())
+    for batch_id in range(35):
+        history.add(pairs(("own", batch_id), ("shared", 1)), batch_id)
+    for before, n_files in ((3, 3), (4, 1), (32, 2), (35, 5)):
+        odd = history.look_back(before, spark.range(1, 2))
+        assert len(odd.inputFiles()) == n_files
+        assert bag(odd) == [*(("own", n) for n in range(1, before, 2)), *[("shared", 1)] * n_files]
+    odd.explain()
+    assert "EqualTo(shelf,1)" in capsys.readouterr().out
+    assert history.look_back(35, spark.range(0)).isEmpty()

@@ -14,11 +14,13 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_table, run_sql
 from tests.rows import FILES_PER_TABLE, arrow_table, at, bag, file_lines, json_line, order, payment
 from tillsift.catalog import equivalent_sql, named_queries
-from tillsift.sources.tables import TABLE_SCHEMAS, stream_table, table_path
+from tillsift.sources.history import History
+from tillsift.sources.tables import STREAM_OPTIONS, TABLE_SCHEMAS, stream_table, table_path
 from tillsift.streaming.bursts import stream_retry_bursts
 from tillsift.streaming.ingest import stream_payments_ingest
 from tillsift.streaming.monitors import stream_declined_value_by_state
 from tillsift.streaming.order_state import OrderStates
+from tillsift.streaming.report import stream_report
 from tillsift.streaming.timeouts import UnpaidAlerts, stream_unpaid_timeouts
 
 STREAMS = [query for name, query in named_queries().items() if name.startswith("stream_")]
@@ -70,6 +72,28 @@ def test_late_files_and_a_replayed_batch_change_nothing(spark, odd_data, arrival
     assert_same_table(result, run_sql(equivalent_sql(query), odd_data))
 
 
+@pytest.mark.parametrize(
+    "query", [stream_report, stream_unpaid_timeouts, stream_declined_value_by_state]
+)
+def test_a_batch_opens_few_files_of_a_long_history(spark, arrivals, monkeypatch, query):
+    n_files, look_back = [], History.look_back
+
+    def look_back_and_count(*arguments):
+        rows = look_back(*arguments)
+        n_files.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(History, "look_back", look_back_and_count)
+    monkeypatch.setitem(STREAM_OPTIONS, "maxFilesPerTrigger", 1)
+    days = [f"2025-03-{day:02}T12:00:00" for day in range(1, 11)]
+    arrivals.add("pedidos", *(order(name, day) for day in days for name in (day, "stuck")))
+    for day in days[::2] + days[1::2]:
+        arrivals.add("pagamentos", payment(day, day), payment("stuck", day))
+    result = query(spark, arrivals.data, store=arrivals.store)
+    assert n_files == [1, 2, 3, 1, 2, 3, 4, 2, 3]
+    assert_same_table(result, run_sql(equivalent_sql(query), arrivals.data))
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="pagamentos"):
         stream_table(spark, str(tmp_path), "pagamentos")

@@ -1,5 +1,6 @@
 """Start a stream with its checkpoint inside its store."""
 
+import json
 from collections.abc import Mapping
 from types import MappingProxyType
 from typing import Any
@@ -7,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillsift.runtime import paths
 from tillsift.runtime.session import preferring
 from tillsift.sources.batches import BatchTable
 
@@ -24,6 +26,15 @@ STATE_SETTINGS = {
 }
 
 
+def require_settings(spark: SparkSession, store: str, **settings: int | str) -> None:
+    """Record the settings that a store's rows depend on, and refuse to resume it with others."""
+    path, wanted = f"{store}/settings.json", json.dumps(settings, sort_keys=True)
+    if not paths.exists(spark, path):
+        paths.write_file(spark, path, wanted.encode())
+    elif (recorded := paths.read_file(spark, path).decode()) != wanted:
+        raise ValueError(f"The store {store} was started with {recorded}, not with {wanted}.")
+
+
 def launch(
     spark: SparkSession, writer: DataStreamWriter, store: str, trigger: Trigger
 ) -> StreamingQuery:

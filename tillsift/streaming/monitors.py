@@ -11,14 +11,22 @@ from tillsift.functions.aggregates import sums
 from tillsift.functions.money import order_total
 from tillsift.functions.outcomes import decline_counts
 from tillsift.functions.periods import REPORT_YEAR
+from tillsift.operators.copies import COPIES, counted
 from tillsift.operators.filters import having
 from tillsift.operators.skew import join_lookup
 from tillsift.plans.reporting.report import created_in, false_declines
 from tillsift.runtime.scratch import reusable, scratch_path, scratch_scope
 from tillsift.schemas import layout
-from tillsift.sources.batches import BatchTable, KeyedTable
+from tillsift.sources.batches import KeyedTable
+from tillsift.sources.history import History, by_order_id
 from tillsift.sources.tables import read_table, stream_table
-from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch, launch_updates
+from tillsift.streaming.launch import (
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    launch,
+    launch_updates,
+    require_settings,
+)
 
 WINDOWS = layout(
     window_start=T.TimestampType(),
@@ -27,7 +35,7 @@ WINDOWS = layout(
     n_false_declines=T.LongType(),
     rate=T.DoubleType(),
 )
-DECLINED_IDS = layout(id_pedido=T.StringType(), n_declines=T.LongType())
+DECLINED_IDS = layout(id_pedido=T.StringType(), **{COPIES: T.LongType()})
 STATE_TOTALS = layout(
     uf=T.StringType(), n_orders=T.LongType(), n_report_rows=T.LongType(), total_value=T.DoubleType()
 )
@@ -65,13 +73,17 @@ class DeclinedValue:
 
     def __init__(self, spark: SparkSession, store: str):
         self._spark, self._store = spark, store
-        self._declined = BatchTable(spark, f"{store}/declined", DECLINED_IDS)
+        self._declined = History(spark, f"{store}/declined", DECLINED_IDS, by_order_id(), counted)
         self._totals = KeyedTable(spark, f"{store}/totals", STATE_TOTALS, ["uf"])
 
     def start(
         self, orders: DataFrame, payments: DataFrame, year: int, trigger: Trigger = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
-        """Follow a stream of payments, matching it to a year of a fixed orders table."""
+        """Follow a stream of payments, matching it to a year of a fixed orders table.
+
+        Raises if the store was started with another year.
+        """
+        require_settings(self._spark, self._store, year=year)
         valued = created_in(orders, year).select("id_pedido", "uf", order_total().alias("total"))
         declines = having(false_declines(payments), "id_pedido").select("id_pedido")
         writer = declines.writeStream.foreachBatch(partial(self._add_batch, valued))
@@ -82,13 +94,12 @@ class DeclinedValue:
         return self._totals.read()
 
     def _add_batch(self, orders: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy("id_pedido").agg(F.count("*").alias("n_declines"))
         with scratch_scope(self._spark):
-            declined = self._mark_new(self._declined.write(counted, batch_id), batch_id)
+            declined = self._mark_new(self._declined.add(batch, batch_id), batch_id)
             added = join_lookup(orders, declined, "id_pedido").select(
                 "uf",
                 F.col("is_new").cast("bigint").alias("n_orders"),
-                F.col("n_declines").alias("n_report_rows"),
+                F.col(COPIES).alias("n_report_rows"),
                 F.when(F.col("is_new"), F.col("total")).alias("total_value"),
             )
             totals = (
@@ -100,9 +111,9 @@ class DeclinedValue:
 
     def _mark_new(self, declined: DataFrame, batch_id: int) -> DataFrame:
         """Add ``is_new``: whether no earlier batch had a false decline of the id."""
-        if not self._declined.batch_ids(before=batch_id):
+        if not batch_id:
             return declined.withColumn("is_new", F.lit(True))
-        earlier = self._declined.read(before=batch_id)
+        earlier = self._declined.look_back(batch_id, declined.select(by_order_id()))
         known = join_lookup(earlier.select("id_pedido"), declined, "id_pedido", "left_semi")
         known = known.distinct().withColumn("is_new", F.lit(False))
         return reusable(declined.join(known, "id_pedido", "left").fillna({"is_new": True}), "ids")

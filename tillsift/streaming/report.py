@@ -8,13 +8,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsift.functions.periods import REPORT_YEAR
+from tillsift.operators.copies import COPIES, counted, expand
+from tillsift.operators.skew import join_lookup
 from tillsift.plans.reporting.sides import SIDES, pair_sides, report_sides
-from tillsift.runtime.scratch import scratch_path
+from tillsift.runtime.scratch import materialize, scratch_path, scratch_scope
 from tillsift.schemas import REPORT
 from tillsift.sources.batches import BatchTable
+from tillsift.sources.history import History, by_order_id
 from tillsift.sources.tables import stream_table
-from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch
+from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch, require_settings
 
+COUNTED_SIDES = T.StructType([*SIDES, T.StructField(COPIES, T.LongType())])
 STAMPED_REPORT = T.StructType([*REPORT, T.StructField("run_no", T.IntegerType())])
 
 
@@ -22,12 +26,12 @@ class LiveReport:
     """Adds each report row once both of its sides have arrived, however far apart.
 
     Spark's stream-stream join would keep all payments of a stuck order in one task's state. The
-    sides are kept in Parquet instead, and each batch is joined to them with hot ids salted.
+    sides are kept as counts in a compacted table instead, in which each batch looks up its ids.
     """
 
     def __init__(self, spark: SparkSession, store: str):
         self._spark, self._store = spark, store
-        self._sides = BatchTable(spark, f"{store}/sides", SIDES)
+        self._sides = History(spark, f"{store}/sides", COUNTED_SIDES, by_order_id(), counted)
         self._report = BatchTable(spark, f"{store}/report", STAMPED_REPORT)
 
     def start(
@@ -39,7 +43,11 @@ class LiveReport:
         run_no: int = 1,
         trigger: Trigger = UNTIL_CAUGHT_UP,
     ) -> StreamingQuery:
-        """Follow the two streams, stamping the rows added from now on with ``run_no``."""
+        """Follow the two streams, stamping the rows added from now on with ``run_no``.
+
+        Raises if the store was started with another year or zone.
+        """
+        require_settings(self._spark, self._store, year=year, zone=zone)
         sides = report_sides(orders, payments, year, zone)
         writer = sides.writeStream.foreachBatch(partial(self._add_batch, run_no))
         return launch(self._spark, writer, self._store, trigger)
@@ -49,10 +57,16 @@ class LiveReport:
         return self._report.read()
 
     def _add_batch(self, run_no: int, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._sides.write(batch, batch_id)
-        earlier, so_far = self._sides.read(before=batch_id), self._sides.read(before=batch_id + 1)
-        completed = pair_sides(arrived, so_far).unionByName(pair_sides(earlier, arrived))
-        self._report.write(completed.withColumn("run_no", F.lit(run_no)), batch_id)
+        arrived = self._sides.add(batch, batch_id)
+        with scratch_scope(self._spark):
+            pairs = self._new_pairs(arrived, batch_id) if batch_id else pair_sides(arrived, arrived)
+            self._report.write(expand(pairs).withColumn("run_no", F.lit(run_no)), batch_id)
+
+    def _new_pairs(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        nearby = self._sides.look_back(batch_id, arrived.select(by_order_id()))
+        ids = arrived.select("id_pedido").distinct()
+        earlier = materialize(join_lookup(nearby, ids, "id_pedido", "left_semi"), "earlier")
+        return pair_sides(arrived, arrived.union(earlier)).union(pair_sides(earlier, arrived))
 
 
 def stream_report(

@@ -9,17 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsift.functions.aggregates import sums
 from tillsift.functions.outcomes import is_false_decline
-from tillsift.functions.periods import HOUR, shifted
+from tillsift.functions.periods import DAY, HOUR, period_no, shifted
 from tillsift.operators.filters import having
 from tillsift.operators.running import sum_before, with_running
-from tillsift.operators.skew import HotKeys, find_hot_keys, join_lookup
-from tillsift.runtime.scratch import reusable, scratch_path, scratch_scope
+from tillsift.operators.skew import find_hot_keys, join_lookup
+from tillsift.runtime.scratch import materialize, scratch_path, scratch_scope
 from tillsift.schemas import layout
-from tillsift.sources.batches import BatchTable, KeyedTable
+from tillsift.sources.batches import KeyedTable
+from tillsift.sources.history import History
 from tillsift.sources.tables import stream_table
 from tillsift.streaming.launch import UNTIL_CAUGHT_UP, Trigger, launch
 
 PAYMENT_PERIOD = 72 * HOUR
+PERIOD_DAYS = -(-PAYMENT_PERIOD // DAY)
 
 ORDER_KEY = ["id_pedido", "data_criacao"]
 COUNTS = dict.fromkeys(["n_payments", "n_false_declines", "n_approved"], T.LongType())
@@ -33,12 +35,13 @@ class UnpaidAlerts:
     """Keeps, for every order, a tally of the payments made from its creation to its deadline.
 
     An order stands as an alert while its tally has no approval. A timely approval that arrives
-    late rewrites the tally and so withdraws the alert.
+    late rewrites the tally and so withdraws the alert. Events are stored by day, and a batch reads
+    only the days within 72 hours of its own.
     """
 
     def __init__(self, spark: SparkSession, store: str):
         self._spark, self._store = spark, store
-        self._events = BatchTable(spark, f"{store}/events", EVENTS)
+        self._events = History(spark, f"{store}/events", EVENTS, period_no("at", DAY), _add_up)
         self._tallies = KeyedTable(spark, f"{store}/tallies", TALLIES, ORDER_KEY)
 
     def start(
@@ -67,41 +70,36 @@ class UnpaidAlerts:
         return alerts if as_of is None else alerts.where(F.col("deadline") < as_of)
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._events.write(batch, batch_id)
-        orders = arrived.where("is_order").select("id_pedido", F.col("at").alias("data_criacao"))
-        payments = arrived.where(~F.col("is_order"))
+        arrived = self._events.add(batch, batch_id)
         with scratch_scope(self._spark):
-            if self._tallies.batch_ids(before=batch_id):
-                tallies = self._revise(orders, payments, batch_id)
-            else:
-                tallies = _tally(orders, payments, find_hot_keys(arrived, "id_pedido"))
-            self._tallies.write(tallies, batch_id)
-
-    def _revise(self, orders: DataFrame, payments: DataFrame, batch_id: int) -> DataFrame:
-        """The tallies of the ids in a batch. Only new orders look back at earlier payments."""
-        touched_ids = orders.select("id_pedido").union(payments.select("id_pedido")).distinct()
-        known = reusable(self._tallies.read(before=batch_id, among=touched_ids), "known")
-        new = orders.distinct().join(known, ORDER_KEY, "left_anti")
-        earlier_payments = join_lookup(
-            self._events.read(before=batch_id).where(~F.col("is_order")),
-            new.select("id_pedido").distinct(),
-            "id_pedido",
-            "left_semi",
-        )
-        return (
-            known.unionByName(_tally(new, earlier_payments))
-            .unionByName(_tally(orders.unionByName(known.select(ORDER_KEY)), payments))
-            .groupBy(ORDER_KEY)
-            .agg(*sums(*COUNTS))
-        )
+            events = self._affected_by(arrived, batch_id) if batch_id else arrived
+            self._tallies.write(_tally(events), batch_id)
+
+    def _affected_by(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The orders whose tally a batch may change, and all payments that count for them."""
+        day = period_no("at", DAY)
+        days = F.explode(F.sequence(day - PERIOD_DAYS, day + PERIOD_DAYS)).alias("day")
+        around = arrived.select("id_pedido", "at", days)
+        revises_orders = F.bool_or(F.col("day") <= day).alias("revises_orders")
+        touched = around.groupBy("id_pedido", "day").agg(revises_orders)
+        nearby = arrived.union(self._events.look_back(batch_id, around.select("day")))
+        found = join_lookup(nearby.withColumn("day", day), touched, ["id_pedido", "day"])
+        needed = found.where(F.col("revises_orders") | ~F.col("is_order"))
+        return materialize(needed.select(EVENTS.names), "events")
+
+
+def _add_up(events: DataFrame) -> DataFrame:
+    return events.groupBy("id_pedido", "at", "is_order").agg(*sums(*COUNTS))
 
 
-def _tally(orders: DataFrame, payments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def _tally(events: DataFrame) -> DataFrame:
     """One row per distinct order, with the counts of its timely payments.
 
     These are the id's running counts just after the deadline, less those just before the order.
     So an id with many orders and many payments never pairs them.
     """
+    orders = events.where("is_order").select("id_pedido", F.col("at").alias("data_criacao"))
+    payments, hot = events.where(~F.col("is_order")), find_hot_keys(events, "id_pedido")
     before, during, after = F.lit(-1), F.lit(0), F.lit(1)
     deadline = shifted("data_criacao", PAYMENT_PERIOD)
     edges = F.stack(F.lit(2), "data_criacao", before, deadline, after).alias("at", "side")
