@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, run_sql, sorted_rows
-from tests.rows import at, bag, order, payment, values_of
+from tests.rows import at, bag, order, payment, values_of, write_tables
 from tillsift.models.anomalies import payment_anomaly_ranking, rank_anomalies
 from tillsift.models.calibration import fraud_score_calibration
-from tillsift.models.decline_odds import MAX_LOCAL_CELLS, fit_decline_odds
+from tillsift.models.decline_odds import fit_decline_odds
 from tillsift.models.decline_recovery import FEATURES as DECLINE_FEATURES
 from tillsift.models.decline_recovery import (
     decline_recovery_model,
@@ -115,12 +115,25 @@ def test_the_features_of_a_decline_ignore_later_payments(tables):
     assert (lost[0], paid[0]) == (False, True) and lost[1:] == paid[1:]
 
 
-@pytest.mark.parametrize("max_local_cells", [MAX_LOCAL_CELLS, 0], ids=["newton", "mllib"])
-def test_the_odds_minimise_the_penalised_log_loss(spark, odd_data, max_local_cells):
-    fitted = values_of(fit_decline_odds(*read_sales(spark, odd_data), 2025, max_local_cells))
+@pytest.fixture
+def entangled_data(tmp_path) -> str:
+    """Over 3,000 cells, in which each of many states has nearly its own payment methods."""
+    cases = [(str(n), n % 400, n % 400 // 4 + n // 400 % 8) for n in range(6400)]
+    payments = [
+        payment(name, approved=(int(name) * 7 + uf) % 11 > uf % 9, method=f"m{method}")
+        for name, uf, method in cases
+    ]
+    orders = [order(name, uf=f"s{uf}") for name, uf, _ in cases]
+    return write_tables(tmp_path, pedidos=orders, pagamentos=payments)
+
+
+@pytest.mark.parametrize("folder", ["odd_data", "entangled_data"])
+def test_the_odds_minimise_the_penalised_log_loss(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    fitted = values_of(fit_decline_odds(*read_sales(spark, data), 2025))
     weights = {(factor, value): math.log(odds) for factor, value, _, odds in fitted}
     gradient = {term: 0.001 * weight * (term[0] != "intercept") for term, weight in weights.items()}
-    cases, n_cases = sorted_rows(run_sql(ODDS_CASES, odd_data)), Counter()
+    cases, n_cases = sorted_rows(run_sql(ODDS_CASES, data)), Counter()
     for uf, method, hit in cases:
         terms = [("intercept", None), ("uf", uf), ("forma_pagamento", method)]
         n_cases.update(terms)
@@ -128,7 +141,7 @@ def test_the_odds_minimise_the_penalised_log_loss(spark, odd_data, max_local_cel
         for term in terms:
             gradient[term] += error / len(cases)
     assert {row[:2]: row[2] for row in fitted} == n_cases
-    assert max(map(abs, gradient.values())) < 1e-6
+    assert max(map(abs, gradient.values())) < 1e-10
 
 
 def test_there_are_no_odds_unless_both_labels_occur(tables):
@@ -199,8 +212,13 @@ def test_every_legitimate_payment_is_ranked_by_its_score(spark, any_data):
     columns = ["id_pedido", "data_processamento", "forma_pagamento", "valor_pagamento", "status"]
     legitimate = f"SELECT {', '.join(columns)} FROM pagamentos WHERE NOT avaliacao_fraude.fraude"
     assert_same_table(ranked.select(columns), run_sql(legitimate, any_data))
-    rows = ranked.select("rank_no", "anomaly_score").toArrow().to_pandas()
-    assert rows.rank_no.tolist() == rows.anomaly_score.rank(method="min", ascending=False).tolist()
+    rows = ranked.drop("data_processamento").toArrow().to_pandas()
+    priority = rows.anomaly_score - 1000 * rows.is_further_attempt
+    assert rows.rank_no.tolist() == priority.rank(method="min", ascending=False).tolist()
+    leading = rows[~rows.is_further_attempt].dropna(subset="id_pedido")
+    most_unusual = rows.groupby("id_pedido").anomaly_score.max()
+    assert sorted(zip(leading.id_pedido, leading.anomaly_score)) == sorted(most_unusual.items())
+    assert rows[rows.rank_no <= 100].id_pedido.dropna().is_unique
 
 
 def test_planted_anomalies_come_first_with_their_reason(tables):
@@ -210,7 +228,7 @@ def test_planted_anomalies_come_first_with_their_reason(tables):
         payment("amount_vs_order"),
         payment("delay", "2025-06-01T12:05:00"),
         payment("time_of_day", "2025-03-01T06:05:00"),
-        *[payment("retries")] * 300,
+        payment("retries"),
     ]
     orders = tables.orders(
         *(order(row["id_pedido"]) for row in usual),
@@ -218,6 +236,6 @@ def test_planted_anomalies_come_first_with_their_reason(tables):
         *map(order, ["delay", "retries"]),
         order("time_of_day", "2025-03-01T06:00:00"),
     )
-    ranked = rank_anomalies(orders, tables.payments(*usual, *planted))
+    ranked = rank_anomalies(orders, tables.payments(*usual, *planted, *planted[-1:] * 9_999))
     first = ranked.where(F.col("rank_no") <= len(planted))
     assert bag(first, "id_pedido", "main_reason") == bag((row["id_pedido"],) * 2 for row in planted)

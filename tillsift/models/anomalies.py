@@ -65,13 +65,11 @@ def describe_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def count_cells(described: DataFrame) -> DataFrame:
-    """The number and the weight of the payments with each method and combination of bins.
+    """The weight of the payments with each method and combination of bins.
 
     The payments of an order share one unit of weight, so a stuck order cannot make itself normal.
     """
-    return described.groupBy("method", *TRAITS).agg(
-        F.count("*").alias("n_payments"), F.sum(1 / F.col("n_attempts")).alias("weight")
-    )
+    return described.groupBy("method", *TRAITS).agg(F.sum(1 / F.col("n_attempts")).alias("weight"))
 
 
 def learn_rarities(cells: DataFrame) -> DataFrame:
@@ -109,26 +107,40 @@ def score_anomalies(described: DataFrame, rarities: DataFrame) -> DataFrame:
     )
 
 
+def mark_further_attempts(scored: DataFrame) -> DataFrame:
+    """Add ``is_further_attempt``: true for all of an order's payments but its most unusual one.
+
+    Ties go to the earliest. A payment without an order id stands for itself.
+    """
+    payment = F.struct(-F.col("anomaly_score"), *PAYMENT_COLUMNS[1:], "status", "payment_no")
+    retried = having(scored, "id_pedido").where(F.col("n_attempts") > 1)
+    leading = retried.groupBy("id_pedido").agg(F.min(payment).payment_no.alias("leading_no"))
+    is_further = (F.col("payment_no") != F.col("leading_no")).eqNullSafe(True)
+    marked = join_lookup(scored, leading, "id_pedido", "left")
+    return marked.select(*scored.columns, is_further.alias("is_further_attempt"))
+
+
 def rank_anomalies(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every payment row judged legitimate, with ``rank_no`` from 1 for the most unusual.
+    """Every payment row judged legitimate, with ``rank_no`` from 1 for the first to review.
 
-    Equal scores share a rank, so ranks follow from counts and the payments are never sorted.
+    Each order's most unusual payment comes ahead of any order's further attempts, so that one stuck
+    order cannot fill the list. Equal scores share a rank, so ranks follow from counts and the
+    payments are never sorted.
     """
-    legitimate = materialize(describe_payments(orders, payments).where(~F.col("fraude")), "traits")
-    cells = materialize(count_cells(legitimate), "cells")
-    rarities = materialize(learn_rarities(cells), "rarities")
+    described = describe_payments(orders, payments).where(~F.col("fraude"))
+    numbered = described.withColumn("payment_no", F.monotonically_increasing_id())
+    legitimate = materialize(numbered, "traits")
+    rarities = materialize(learn_rarities(count_cells(legitimate)), "rarities")
+    scored = mark_further_attempts(score_anomalies(legitimate, rarities))
+    shown = [*PAYMENT_COLUMNS, *CONTEXT_COLUMNS, "anomaly_score", "main_reason"]
+    scored = materialize(scored.select(*shown, "is_further_attempt"), "scores")
+
     # A score is a sum of five logarithms in hundredths, so this window has a few thousand rows.
-    n_at_or_above = F.sum("n").over(Window.orderBy(F.desc("anomaly_score")))
-    ranks = (
-        score_anomalies(cells, rarities)
-        .groupBy("anomaly_score")
-        .agg(F.sum("n_payments").alias("n"))
-        .select("anomaly_score", (n_at_or_above - F.col("n") + 1).alias("rank_no"))
-    )
-    scored = score_anomalies(legitimate, rarities)
-    return join_lookup(scored, reusable(ranks, "ranks"), "anomaly_score", "left").select(
-        "rank_no", *PAYMENT_COLUMNS, *CONTEXT_COLUMNS, "anomaly_score", "main_reason"
-    )
+    place = ["is_further_attempt", "anomaly_score"]
+    n_at_or_above = F.sum("count").over(Window.orderBy(place[0], F.desc(place[1])))
+    rank_no = (n_at_or_above - F.col("count") + 1).alias("rank_no")
+    ranks = reusable(scored.groupBy(place).count().select(*place, rank_no), "ranks")
+    return join_lookup(scored, ranks, place, "left").select("rank_no", *scored.columns)
 
 
 def payment_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """Separate the effects of state and payment method on the odds of a false decline.
 
 The model is a logistic regression with an intercept and one indicator per state and per method. It
-depends on the cases only through their counts by state and method, which Spark computes.
+depends on the cases only through their counts by state and method. Those cells stay in Spark: each
+step of the fit sums them to a few numbers per weight, and takes a quasi-Newton step on the sums.
 """
 
+import json
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.functions.aggregates import sums
@@ -22,75 +26,106 @@ FACTORS = ("uf", "forma_pagamento")
 INTERCEPT = "intercept"
 # The objective is the mean log loss plus half of this times the squared indicator weights.
 PENALTY = 0.001
-# Up to this many cells, Newton's method is exact within milliseconds. MLlib takes larger tables.
-MAX_LOCAL_CELLS = 2_500
+GRADIENT_TOLERANCE = 1e-13
+MAX_STEPS = 500
+
+
+class _Sums(NamedTuple):
+    """The objective at some weights, its gradient, and the log loss's curvature in each weight."""
 
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
 
-def fit_decline_odds(
-    orders: DataFrame, payments: DataFrame, year: int, max_local_cells: int = MAX_LOCAL_CELLS
-) -> DataFrame:
+
+def fit_decline_odds(orders: DataFrame, payments: DataFrame, year: int) -> DataFrame:
     """One row per weight, with the cases it applies to. No rows unless both labels occur."""
-    terms = [F.lit(INTERCEPT), *(F.concat(F.lit(f"{factor}="), factor) for factor in FACTORS)]
-    cells = decline_cases(created_in(orders, year), payments, "uf")
-    cells = materialize(cells.select(F.array(terms).alias("terms"), "n_cases", "n_hit"), "cells")
-    n_cells, n_cases, n_hit = cells.agg(F.count("*"), *sums("n_cases", "n_hit")).first()
-    if not n_hit or n_hit == n_cases:
-        weights = {}
-    elif n_cells <= max_local_cells:
-        weights = _fit_by_newton(cells.collect())
+    spark = orders.sparkSession
+    cells = materialize(decline_cases(created_in(orders, year), payments, "uf"), "cells")
+    terms = (
+        cells.withColumn(INTERCEPT, F.lit(None).cast("string"))
+        .unpivot(["n_cases", "n_hit"], [INTERCEPT, *FACTORS], "factor", "factor_value")
+        .groupBy("factor", "factor_value")
+        .agg(*sums("n_cases", "n_hit"))
+        .orderBy("factor_value", "factor")
+        .toArrow()
+    )
+    overall = terms[:1].to_pylist()
+    if not overall or overall[0]["n_hit"] in (0, overall[0]["n_cases"]):
+        terms, weights = terms[:0], np.zeros(0)
     else:
-        weights = _fit_by_mllib(cells)
-
-    columns = {"term": list(weights), "weight": list(weights.values())}
-    table = pa.table(columns, pa.schema({"term": pa.string(), "weight": pa.float64()}))
-    term = F.split("term", "=", limit=2)
-    return (
-        cells.select(F.explode("terms").alias("term"), "n_cases")
-        .groupBy("term")
-        .agg(F.sum("n_cases").alias("n_cases"))
-        .join(orders.sparkSession.createDataFrame(table), "term")
-        .select(
-            F.get(term, 0).alias("factor"),
-            F.get(term, 1).alias("factor_value"),
-            "n_cases",
-            F.exp("weight").alias("odds_ratio"),
-        )
+        numbered = spark.createDataFrame(terms.append_column("term", [np.arange(len(terms))]))
+        evaluate = partial(_sums, _with_terms(cells, numbered), overall[0]["n_cases"])
+        start = np.zeros(len(terms))
+        start[0] = np.log(overall[0]["n_hit"] / (overall[0]["n_cases"] - overall[0]["n_hit"]))
+        weights = _minimise(evaluate, start, np.array(terms["factor"]))
+    fitted = terms.drop_columns("n_hit").append_column("odds_ratio", [np.exp(weights)])
+    return spark.createDataFrame(fitted)
+
+
+def _with_terms(cells: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The cells with the numbers of their weights as ``terms``. The intercept is number 0."""
+    for factor in FACTORS:
+        own = numbered.where(F.col("factor") == factor).select("factor_value", "term")
+        cells = cells.join(own.toDF(factor, f"{factor}_term"), factor)
+    terms = F.array(F.lit(0), *(f"{factor}_term" for factor in FACTORS)).cast("array<int>")
+    return materialize(cells.select(terms.alias("terms"), "n_cases", "n_hit"), "cells")
+
+
+def _sums(cells: DataFrame, n_cases: int, weights: np.ndarray) -> _Sums:
+    table = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
+    log_odds: Column = sum(table[F.col("terms")[i]] for i in range(1 + len(FACTORS)))
+    cases, hits, chance = F.col("n_cases"), F.col("n_hit"), 1 / (1 + F.exp(-log_odds))
+    parts = {
+        "loss": cases * F.log1p(F.exp(log_odds)) - hits * log_odds,
+        "gradient": cases * chance - hits,
+        "curvature": cases * chance * (1 - chance),
+    }
+    per_term = cells.withColumns(parts).select(F.explode("terms").alias("term"), *parts)
+    found = per_term.groupBy("term").agg(*sums(*parts)).collect()
+    loss, gradient, curvature = np.array(sorted(found))[:, 1:].T / n_cases
+    penalised = np.append(0, weights[1:])
+    return _Sums(
+        loss[0] + PENALTY / 2 * penalised @ penalised, gradient + PENALTY * penalised, curvature
     )
 
 
-def _fit_by_newton(cells: list[Row]) -> dict[str, float]:
-    terms = sorted({term for cell in cells for term in cell.terms})
-    design = np.array([[term in cell.terms for term in terms] for cell in cells], dtype=float)
-    cases, hits = np.array([(cell.n_cases, cell.n_hit) for cell in cells], dtype=float).T
-    cases, hits = cases / cases.sum(), hits / cases.sum()
-    penalty = np.array([0.0 if term == INTERCEPT else PENALTY for term in terms])
-
-    weights = np.zeros(len(terms))
-    for _ in range(100):
-        chance = 1 / (1 + np.exp(-design @ weights))
-        gradient = design.T @ (cases * chance - hits) + penalty * weights
-        curvature = (design.T * (cases * chance * (1 - chance))) @ design + np.diag(penalty)
-        step = np.linalg.solve(curvature, gradient)
-        # Moving no cell's log odds by more than one keeps the method from overshooting.
-        weights -= step / max(1.0, np.abs(design @ step).max())
-        if np.abs(step).max() < 1e-10:
+def _minimise(
+    evaluate: Callable[[np.ndarray], _Sums], weights: np.ndarray, factors: np.ndarray
+) -> np.ndarray:
+    """BFGS, whose memory only has to learn how the factors depend on each other."""
+    here, memory = evaluate(weights), []
+    for _ in range(MAX_STEPS):
+        if np.abs(here.gradient).max() < GRADIENT_TOLERANCE:
             break
-    return dict(zip(terms, weights.tolist()))
+        rest, shares = here.gradient, []
+        for moved, turned in reversed(memory):
+            shares.append(moved @ rest / (moved @ turned))
+            rest = rest - shares[-1] * turned
+        step = _newton_step(rest, here.curvature, factors)
+        for moved, turned in memory:
+            step += moved * (shares.pop() - turned @ step / (moved @ turned))
 
+        step /= max(1.0, np.abs(step).max())
+        while (there := evaluate(weights - step)).loss > here.loss + GRADIENT_TOLERANCE:
+            step /= 2
+        if step @ (here.gradient - there.gradient) > 0:
+            memory.append((step, here.gradient - there.gradient))
+        weights, here = weights - step, there
+    return weights
 
-def _fit_by_mllib(cells: DataFrame) -> dict[str, float]:
-    misses = F.col("n_cases") - F.col("n_hit")
-    examples = cells.select(
-        F.array_remove("terms", INTERCEPT).alias("terms"),
-        F.stack(F.lit(2), F.lit(1.0), "n_hit", F.lit(0.0), misses).alias("label", "n"),
-    )
-    indicators = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
-    indicators = indicators.fit(examples)
-    model = LogisticRegression(
-        weightCol="n", regParam=PENALTY, standardization=False, tol=1e-13, maxIter=1000
-    ).fit(indicators.transform(examples))
-    weights = dict(zip(indicators.vocabulary, model.coefficients.toArray().tolist()))
-    return weights | {INTERCEPT: model.intercept}
+
+def _newton_step(gradient: np.ndarray, curvature: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The exact Newton step if the factors were independent, which has a closed form."""
+    step = np.zeros_like(gradient)
+    for factor in FACTORS:
+        own = factors == factor
+        shared, stiffness = curvature[own], curvature[own] + PENALTY
+        alone = (gradient[own] - shared * gradient[0] / curvature[0]) / stiffness
+        together = shared / stiffness
+        step[own] = alone + together * (shared @ alone) / (PENALTY * together.sum())
+    step[0] = (gradient[0] - curvature @ step) / curvature[0]
+    return step
 
 
 def false_decline_drivers(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -24,7 +24,9 @@ def _weekday() -> Column:
     return F.pmod("day", 7).alias("weekday")
 
 
-def _daily_counts(orders: DataFrame, payments: DataFrame, year: int, horizon: int) -> DataFrame:
+def _daily_counts(
+    orders: DataFrame, payments: DataFrame, year: int, horizon: int, history_days: int
+) -> DataFrame:
     """Wrongly declined ids by state and ``day``, where day 0 is the first after the year.
 
     ``n_known`` counts only those whose decline was processed before the year ended.
@@ -35,7 +37,7 @@ def _daily_counts(orders: DataFrame, payments: DataFrame, year: int, horizon: in
         .groupBy("id_pedido")
         .agg(ever(F.col("data_processamento") < origin).alias("known"))
     )
-    in_span = (created >= shifted(origin, -HISTORY_DAYS * DAY)) & (
+    in_span = (created >= shifted(origin, -history_days * DAY)) & (
         created < shifted(origin, horizon * DAY)
     )
     day = F.date_diff(utc_date(created), utc_date(origin)).alias("day")
@@ -79,13 +81,15 @@ def forecast_declines(
     states: DataFrame,
     year: int,
     horizon: int = HORIZON_DAYS,
+    history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Forecast the days after a year from what was known at its end, next to the actual counts.
 
     A single state has too few declines for a trend of its own. It gets its share of the year's
-    declines, times the country's trend for the weekday.
+    declines, times the country's trend for the weekday. Both are learnt from the orders of the
+    last ``history_days`` before the forecast, since older ones would hold a growing trend back.
     """
-    counts = materialize(_daily_counts(orders, payments, year, horizon), "daily-counts")
+    counts = materialize(_daily_counts(orders, payments, year, horizon, history_days), "counts")
     history = counts.where((F.col("day") < 0) & (F.col("n_known") > 0))
     everywhere = history.agg(F.sum("n_known")).scalar()
     shares = (
