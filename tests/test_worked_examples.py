@@ -8,9 +8,10 @@ import pytest
 from tests.rows import HEADER, at, bag, csv_line, file_lines, json_line, order, payment
 from tillsift.plans.customers.loyalty import find_reorder_chains, measure_returns
 from tillsift.plans.customers.velocity import measure_velocity
-from tillsift.plans.declines.rates import find_daily_spikes, find_hotspots, merge_incidents
+from tillsift.plans.declines.incidents import find_incidents
+from tillsift.plans.declines.rates import find_hotspots
 from tillsift.plans.fraud.network import find_rings, propagate_risk
-from tillsift.plans.fraud.scores import choose_thresholds, measure_auc
+from tillsift.plans.fraud.scores import choose_thresholds, measure_auc, order_margins
 from tillsift.plans.payments.recovery import estimate_recovery
 from tillsift.plans.payments.retries import (
     count_by_attempt,
@@ -20,6 +21,7 @@ from tillsift.plans.payments.retries import (
 from tillsift.plans.payments.settlement import count_open_orders, measure_delays, reconcile
 from tillsift.plans.quality.completeness import trace_completeness
 from tillsift.plans.quality.values import find_price_outliers
+from tillsift.schemas import MARGINS
 
 
 def after(**duration: float) -> str:
@@ -131,15 +133,29 @@ def test_a_segment_with_exactly_the_least_lift_is_a_hotspot(tables):
     assert bag(find_hotspots(orders, payments, 2025), "uf", "lift") == [("SP", 1.25)] * 4
 
 
-def test_consecutive_spike_days_are_one_incident(tables):
+def test_consecutive_bad_days_are_one_incident_however_the_method_is_spelled(tables):
+    usual = [approval(f"usual {n}") for n in range(100)]
+    outage = [
+        payment(f"{day} {n}", after(days=day), method=["PIX", "pix", "PIX "][n % 3])
+        for day in (1, 2, 4)
+        for n in range(25)
+    ]
+    incidents = find_incidents(tables.payments(*usual, *outage, *outage))
+    assert bag(incidents, "forma_pagamento", "first_date", "last_date", "n_excess") == [
+        ("PIX", date(2025, 3, 2), date(2025, 3, 3), pytest.approx(25 + 25 * (1 - 25 / 125))),
+        ("PIX", date(2025, 3, 5), date(2025, 3, 5), pytest.approx(25 * (1 - 50 / 150))),
+    ]
+
+
+def test_one_payment_one_retrying_order_or_a_thin_history_make_no_incident(tables):
     payments = tables.payments(
-        *[approval("a")] * 100, *(payment("a", after(days=d)) for d in (1, 2, 4) for _ in range(25))
+        *(approval(f"usual {n}") for n in range(5000)),
+        payment("alone", after(days=1)),
+        *[payment("retrying", after(days=3))] * 500,
+        payment("first", approved=True, method="NEW"),
+        *(payment(str(n), after(days=1), method="NEW") for n in range(4)),
     )
-    incidents = merge_incidents(find_daily_spikes(payments))
-    assert bag(incidents, "first_date", "last_date", "n_excess") == [
-        (date(2025, 3, 2), date(2025, 3, 3), pytest.approx(25 + 25 * (1 - 25 / 125))),
-        (date(2025, 3, 5), date(2025, 3, 5), pytest.approx(25 * (1 - 50 / 150))),
-    ]
+    assert find_incidents(payments).isEmpty()
 
 
 def test_a_recent_decline_counts_only_for_the_hours_that_could_be_watched(tables):
@@ -159,12 +175,18 @@ def test_equal_scores_count_half_towards_the_area_under_the_curve(tables):
     assert bag(measure_auc(payments)) == [("PIX", 2, 2, 3.5 / 4)]
 
 
-@pytest.mark.parametrize(("margin_pct", "expected"), [(5, (11, 500.0)), (20, (61, 1000.0))])
-def test_the_cheapest_cut_off_rises_with_the_margin(tables, margin_pct, expected):
+@pytest.mark.parametrize(("margin_pct", "expected"), [(5, (11, 500.0)), (None, (61, 1000.0))])
+def test_the_cheapest_cut_off_rises_with_the_margin_and_ignores_retries(
+    tables, margin_pct, expected
+):
     payments = tables.payments(
-        payment(score=0.1), payment(fraud=True, score=0.5), payment(score=0.6, amount=100.0)
+        *(payment("passes on its second try", score=score) for score in (0.9, 0.1)),
+        payment("fraud", fraud=True, score=0.5),
+        *[payment("dear", score=0.6, amount=100.0)] * 30,
     )
-    assert bag(choose_thresholds(payments, margin_pct), "threshold_pct", "cost_cents") == [expected]
+    products = tables.of(MARGINS, [{"produto": "LAMP", "margem_pct": margin_pct}])
+    found = choose_thresholds(payments, order_margins(tables.orders(order("dear")), products))
+    assert bag(found, "threshold_pct", "cost_cents") == [expected]
 
 
 def test_rings_and_risk_follow_shared_clock_hours(tables):

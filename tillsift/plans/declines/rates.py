@@ -128,27 +128,6 @@ def find_daily_spikes(payments: DataFrame, baseline_days: int = BASELINE_DAYS) -
     )
 
 
-def merge_incidents(days: DataFrame) -> DataFrame:
-    """One row per run of consecutive spike days of a method, from :func:`find_daily_spikes`.
-
-    ``n_excess`` is the number of false declines beyond what the baseline rate would have given.
-    """
-    by_date = Window.partitionBy("forma_pagamento").orderBy("pay_date")
-    excess = F.col("n_false_declines") - F.col("n_payments") * F.col("baseline_rate")
-    return (
-        days.where("is_spike")
-        .withColumn("run", F.unix_date("pay_date") - F.row_number().over(by_date))
-        .groupBy("forma_pagamento", "run")
-        .agg(
-            F.min("pay_date").alias("first_date"),
-            F.max("pay_date").alias("last_date"),
-            *sums("n_payments", "n_false_declines"),
-            F.sum(excess).alias("n_excess"),
-        )
-        .drop("run")
-    )
-
-
 def payment_outcome_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval against the fraud verdict for each payment method, unknown outcomes included."""
     return cross_outcomes(read_table(spark, data_dir, "pagamentos"))
@@ -169,8 +148,3 @@ def false_decline_hotspots(
 def daily_decline_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days when a method declines far more legitimate payments than in the weeks before."""
     return find_daily_spikes(read_table(spark, data_dir, "pagamentos"))
-
-
-def decline_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each method's outages, with their length and extra declines, to raise with its provider."""
-    return merge_incidents(daily_decline_spikes(spark, data_dir))

@@ -18,10 +18,11 @@ from tillsift.functions.periods import REPORT_YEAR, month_label, month_no, year_
 from tillsift.operators.filters import having
 from tillsift.operators.ranking import top_per_key
 from tillsift.operators.running import sum_before, with_running
-from tillsift.sources.tables import read_table
+from tillsift.operators.skew import join_lookup
+from tillsift.sources.tables import read_sales, read_table
 
 DRIFT_BINS = 10
-# The part of a sale that the shop is assumed to earn.
+# The part of a sale that the shop is assumed to earn where its product has no known margin.
 MARGIN_PCT = 20
 
 
@@ -65,32 +66,50 @@ def sweep_thresholds(payments: DataFrame) -> DataFrame:
     )
 
 
-def choose_thresholds(payments: DataFrame, margin_pct: int = MARGIN_PCT) -> DataFrame:
+def order_margins(orders: DataFrame, margins: DataFrame) -> DataFrame:
+    """The ``margem_pct`` of each order id: the greatest among the products on its rows."""
+    known = join_lookup(orders.select("id_pedido", "produto"), margins, "produto")
+    return known.groupBy("id_pedido").agg(F.max("margem_pct").alias("margem_pct"))
+
+
+def choose_thresholds(
+    payments: DataFrame, margins: DataFrame, margin_pct: int = MARGIN_PCT
+) -> DataFrame:
     """Each method's cheapest cut-off, the lowest of equally cheap ones; 101 blocks nothing.
 
-    Fraud that passes costs its whole amount, and a legitimate payment that is blocked costs the
-    margin on it. Payments without a positive amount are left out.
+    A sale is an order's attempts with one method and verdict, at their greatest amount; it passes
+    if any of them does. Each distinct payment without an id is a sale too. Fraud that passes costs
+    its whole amount. A legitimate sale that is blocked costs its order's margin, from
+    :func:`order_margins` or else ``margin_pct``. Payments without a positive amount are left out.
     """
     amount = F.col("valor_pagamento")
-    percents = (
+    unnamed = F.when(F.isnull("id_pedido"), F.struct("data_processamento", amount, score()))
+    sales = (
         payments.where(verdict().isNotNull() & has_valid_score() & is_positive(amount))
-        .groupBy("forma_pagamento", _score_pct(), verdict().alias("is_fraud"))
-        .agg(F.sum(cents(amount)).alias("cents"))
+        .groupBy("forma_pagamento", verdict().alias("is_fraud"), "id_pedido", unnamed.alias("own"))
+        .agg(F.min(_score_pct()).alias("score_pct"), F.max(cents(amount)).alias("cents"))
+    )
+    named = having(sales, "id_pedido").join(margins, "id_pedido", "left")
+    earned = F.col("cents") * F.coalesce("margem_pct", F.lit(margin_pct))
+    percents = (
+        named.unionByName(sales.where(F.isnull("id_pedido")), allowMissingColumns=True)
+        .groupBy("forma_pagamento", "score_pct", "is_fraud")
+        .agg(F.sum("cents").alias("cents"), F.sum(earned).alias("earned"))
     )
 
-    def cents_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("cents"))), F.lit(0))
+    def sum_where(condition: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))
 
     fraud, blocked = F.col("is_fraud"), F.col("is_blocked")
-    cost = F.col("fraud_cents_passed") + F.col("legit_cents_blocked") / 100 * margin_pct
+    stolen = sum_where(fraud & ~blocked, "cents")
     costs = (
         _at_each_threshold(percents)
         .groupBy("forma_pagamento", "threshold_pct")
         .agg(
-            cents_where(fraud & ~blocked).alias("fraud_cents_passed"),
-            cents_where(~fraud & blocked).alias("legit_cents_blocked"),
+            stolen.alias("fraud_cents_passed"),
+            sum_where(~fraud & blocked, "cents").alias("legit_cents_blocked"),
+            ((stolen * 100 + sum_where(~fraud & blocked, "earned")) / 100).alias("cost_cents"),
         )
-        .withColumn("cost_cents", cost)
     )
     cheapest = top_per_key(costs, ["forma_pagamento"], ["cost_cents", "threshold_pct"], 1, "place")
     return cheapest.drop("place")
@@ -155,7 +174,9 @@ def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cheapest_score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cut-off at which each method loses the least money to fraud and lost sales together."""
-    return choose_thresholds(read_table(spark, data_dir, "pagamentos"))
+    orders, payments = read_sales(spark, data_dir)
+    margins = order_margins(orders, read_table(spark, data_dir, "margens"))
+    return choose_thresholds(payments, margins)
 
 
 def fraud_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
