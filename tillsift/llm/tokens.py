@@ -1,24 +1,34 @@
 """Turn documents into pieces of token ids that each fit one training sequence."""
 
 import os
-from functools import lru_cache
+import re
+import string
+import struct
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from pathlib import Path
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillsift.llm.corpus import text_bytes
-from tillsift.llm.workers import expand_rows
+from tillsift.llm.corpus import whole_text
+from tillsift.llm.workers import ship_package, slices
 
-TOKEN_ID = np.dtype("<u4")
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+ID_BYTES = 4
+# Words that repeat within this much text are looked up once.
+TEXT_BYTES_AT_ONCE = 16 << 20
 
 # A worker remembers the first words that it meets, among which are all common ones: about 150 MB.
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED_WORD = 24
 
+# The letters of Latin-1, none of which normalises differently for its neighbours.
+PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+PLAIN_WORD = re.compile(f"([{PLAIN_LETTERS}]+)([.,]?)")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -35,49 +45,74 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece``, the piece's ``start`` and ``length`` in tokens, and its ``ids`` as
     little-endian 32-bit numbers. ``tokenizer`` is a file of the ``tokenizers`` library, read where
-    the application starts. If it splits at white space and drops it, ``by_word`` gives the same
-    ids several times faster, as a word is then tokenized once per worker.
+    the application starts. If it drops white space and splits runs of letters from all else,
+    ``by_word`` gives the same ids many times faster, as a word is then tokenized once per worker.
 
     A null or empty text is ``end_id`` alone. Repeated rows and null ids give pieces like any
     others, an empty table gives none, and other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer.read_text(encoding="utf-8"))
-    end, step = _packed([end_id]), capacity * TOKEN_ID.itemsize
 
-    def cut(doc_id: int | None, text: bytes):
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
-        ids = (encoder.encode_by_word(text) if by_word else encoder.encode([text])[0]) + end
-        for piece, start in enumerate(range(0, len(ids), step)):
-            own = ids[start : start + step]
-            yield doc_id, piece, piece * capacity, len(own) // TOKEN_ID.itemsize, own
+        encode = encoder.encode_by_word if by_word else encoder.encode_whole
+        for batch in slices(batches, TEXT_BYTES_AT_ONCE):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encode(batch["text"])})
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    ended = texts.mapInArrow(tokenize, "doc_id long, ids binary").select(
+        "doc_id", F.concat("ids", F.lit(_packed([end_id]))).alias("whole")
+    )
+    starts = F.sequence(F.lit(0), F.floor(F.length("whole") / ID_BYTES) - 1, F.lit(capacity))
+    ids = F.substr("whole", (F.col("start") * ID_BYTES + 1).cast("int"), F.lit(capacity * ID_BYTES))
+    length = F.floor(F.length(ids) / ID_BYTES)
+    pieces = ended.select("*", F.posexplode(starts).alias("piece", "start"))
+    return pieces.select("doc_id", "piece", "start", length.alias("length"), ids.alias("ids"))
 
-    return expand_rows(docs.select(F.col("doc_id").cast("long"), text_bytes()), cut, PIECES)
 
+class _Encoder(dict[bytes, bytes]):
+    """A tokenizer, and the packed ids of the words that it remembers."""
 
-class _Encoder:
     def __init__(self, vocabulary: str):
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [_packed(encoding.ids) for encoding in encodings]
-
-    def encode_by_word(self, text: bytes) -> bytes:
-        words = text.split()
-        ids = list(map(self._known.get, words))
-        gaps = [place for place, found in enumerate(ids) if found is None]
-        new = [words[place] for place in gaps]
-        for place, word, found in zip(gaps, new, self.encode(new)):
-            ids[place] = found
-            if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
-                self._known[word] = found
-        return b"".join(ids)
+        self._model = self._tokenizer.model
+        self._marks = {mark: self._encode(mark) for mark in ("", ".", ",")}
+
+    def encode_whole(self, texts: pa.Array) -> pa.Array:
+        decoded = (text.as_py().decode(errors="replace") for text in texts.cast(pa.binary()))
+        return pa.array(map(self._encode, decoded), pa.binary())
+
+    def encode_by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.flatten().dictionary_encode()
+        different = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.__getitem__, different)), pa.binary()).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if plain := PLAIN_WORD.fullmatch(text):
+            # Normalising and splitting cost three times as much as the model, and are known here.
+            tokens = self._model.tokenize(plain[1].translate(self._spellings))
+            ids = _packed([token.id for token in tokens]) + self._marks[plain[2]]
+        else:
+            ids = self._encode(text)
+        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
+            self[word] = ids
+        return ids
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """How the tokenizer hands each plain letter to its model."""
+        normalise = self._tokenizer.normalizer.normalize_str
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): split(normalise(letter))[0][0] for letter in PLAIN_LETTERS}
+
+    def _encode(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 @lru_cache(maxsize=1)
@@ -86,4 +121,4 @@ def _encoder(vocabulary: str) -> _Encoder:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, TOKEN_ID).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -28,20 +28,24 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    system, location = paths.resolve(spark, f"{application_folder(spark)}/{package.name}-code.zip")
-    stream = system.create(location)
-    stream.write(content.getvalue())
-    stream.close()
-    context.addPyFile(location.toString())
+    path = f"{application_folder(spark)}/{package.name}-code.zip"
+    paths.write_file(spark, path, content.getvalue())
+    context.addPyFile(paths.resolve(spark, path)[1].toString())
     _supplied_applications.add(context.applicationId)
 
 
-def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
-    """The rows of Arrow batches as tuples, a small slice at a time."""
+def slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut to about a size, without copying."""
     for batch in batches:
-        step = max(1, SLICE_BYTES * batch.num_rows // max(1, batch.nbytes))
+        step = max(1, n_bytes * batch.num_rows // max(1, batch.nbytes))
         for start in range(0, batch.num_rows, step):
-            yield zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+            yield batch.slice(start, step)
+
+
+def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
+    """The rows of Arrow batches as tuples, a small slice at a time."""
+    for batch in slices(batches, SLICE_BYTES):
+        yield zip(*(column.to_pylist() for column in batch.columns))
 
 
 def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
