@@ -1,5 +1,8 @@
 """Hashed character n-grams of a text, and the arithmetic of a classifier on them."""
 
+from collections.abc import Sequence
+from itertools import cycle, islice
+
 import numpy as np
 
 SHORTEST, LONGEST = 3, 8
@@ -8,10 +11,11 @@ BUCKETS = 1 << BUCKET_BITS
 # Knuth's multiplier, near 2^32 over the golden ratio.
 MULTIPLIER = np.uint32(0x9E3779B1)
 
-# Mini-batch AdaGrad. The penalty is that of a standard normal prior on each weight, loosened.
+# A text's features are scaled to about this length. The floor keeps a lone feature from filling it.
+VECTOR_LENGTH, LENGTH_FLOOR = 8.0, 4.0
+
+# Mini-batch AdaGrad on the summed log loss plus half the penalty times the squared weights.
 STEPS, BATCH_ROWS, LEARNING_RATE, PENALTY = 2_000, 256, 0.05, 0.1
-# The intercept acts through a feature of this size, about that of a telling n-gram's ratio.
-INTERCEPT_SCALE = 8.0
 
 
 def hashes(text: bytes) -> np.ndarray:
@@ -37,27 +41,22 @@ def bucket_mask(buckets: np.ndarray) -> np.ndarray:
     return mask
 
 
-def distinct(text: bytes, mask: np.ndarray) -> np.ndarray:
-    """The text's different hashes in the flagged buckets."""
+def tally(text: bytes, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text's different hashes in the flagged buckets, and how often each occurs."""
     ngrams = hashes(text)
-    return np.unique(ngrams[mask.take(bucket(ngrams))])
-
-
-def places_among(features: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
-    """Where those of the n-grams that are features stand among the sorted features."""
-    low, high = (np.searchsorted(features, ngrams, side) for side in ("left", "right"))
-    return low[low < high]
-
+    return np.unique(ngrams[mask.take(bucket(ngrams))].astype(np.int64), return_counts=True)
 
-class Finder:
-    """Finds sorted features in texts."""
 
-    def __init__(self, features: np.ndarray):
-        self._features, self._mask = features, bucket_mask(bucket(features))
+def feature_vector(
+    features: np.ndarray, ngrams: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places among the sorted features of a text's tallied n-grams, and their values.
 
-    def places(self, text: bytes) -> np.ndarray:
-        """The place of each feature that the text has."""
-        return places_among(self._features, distinct(text, self._mask))
+    Counts are damped and normalised, so that a long text gathers no evidence by its length alone.
+    """
+    low, high = (np.searchsorted(features, ngrams, side) for side in ("left", "right"))
+    values = np.log2(1 + counts[low < high])
+    return low[low < high], values * VECTOR_LENGTH / np.sqrt(values @ values + LENGTH_FLOOR**2)
 
 
 def log_count_ratios(counts: np.ndarray, masses: np.ndarray) -> np.ndarray:
@@ -82,21 +81,27 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    presence: np.ndarray, scales: np.ndarray, targets: np.ndarray
+    vectors: Sequence[np.ndarray], scales: np.ndarray, targets: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """The weights and intercept of a logistic regression on packed bits times their scales."""
+    """The weights and intercept of a logistic regression on sparse vectors times their scales.
+
+    Each vector is an array of ``place`` and ``value``.
+    """
     if len(set(targets.tolist())) < 2:
         n_toxic = targets.sum()
         return np.zeros(len(scales)), float(np.log((n_toxic + 0.5) / (len(targets) - n_toxic + 1)))
-    scales = np.append(scales, INTERCEPT_SCALE).astype(np.float32)
+    # The intercept is the weight of one more feature, which is as long as all the others.
+    scales = np.append(scales, VECTOR_LENGTH)
     weights, energy = np.zeros_like(scales), np.full_like(scales, 1e-4)
-    batch = np.arange(min(BATCH_ROWS, len(targets)))
-    for step in range(STEPS):
-        rows = (step * len(batch) + batch) % len(targets)
-        present = np.unpackbits(presence[rows], axis=1, count=len(scales)).astype(np.float32)
-        present[:, -1] = 1
-        errors = logistic(present @ (weights * scales)) - targets[rows].astype(np.float32)
-        gradient = errors @ present * scales / len(rows) + PENALTY * weights / len(targets)
+    n_batches = -(-len(targets) // BATCH_ROWS)
+    for batch in islice(cycle(range(n_batches)), STEPS):
+        own, wanted = vectors[batch::n_batches], targets[batch::n_batches]
+        entries = np.frombuffer(b"".join(own), own[0].dtype)
+        places, values = entries["place"].astype(np.intp), entries["value"].astype(float)
+        rows, scaled = np.repeat(np.arange(len(own)), list(map(len, own))), weights * scales
+        errors = logistic(np.bincount(rows, values * scaled[places], len(own)) + scaled[-1]) - wanted
+        slopes = np.append(np.bincount(places, values * errors[rows], len(scales) - 1), errors.sum())
+        gradient = slopes * scales / len(own) + PENALTY * weights / len(targets)
         energy += gradient**2
         weights -= LEARNING_RATE * gradient / np.sqrt(energy)
-    return weights[:-1].astype(float), float(weights[-1]) * INTERCEPT_SCALE
+    return weights[:-1], float(weights[-1] * scales[-1])

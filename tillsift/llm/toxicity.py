@@ -1,6 +1,6 @@
 """Score texts for toxicity with a linear classifier on character n-grams.
 
-A feature is the presence of an n-gram, scaled by its naive Bayes log-count ratio, and a logistic
+A feature is an n-gram's damped count, scaled by its naive Bayes log-count ratio, and a logistic
 regression weighs those features (Wang and Manning, "Baselines and Bigrams", 2012). Executors count
 the n-grams of the examples, first in hash buckets to find the promising ones and then exactly. Only
 the most telling n-grams become features, so the model is small and scoring needs no shuffle.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillsift.llm import ngrams
 from tillsift.llm.corpus import read_corpus, text_bytes, with_results
-from tillsift.llm.workers import expand_rows, row_slices, ship_package
+from tillsift.llm.workers import SLICE_BYTES, expand_rows, row_slices, ship_package, slices
 from tillsift.runtime.scratch import materialize, scratch_scope
 
 MAX_EXAMPLES = 40_000
@@ -57,10 +57,12 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            finder = ngrams.Finder(self.features)
+            mask = ngrams.bucket_mask(ngrams.bucket(self.features))
             for texts in batches:
-                evidence = [self.weights[finder.places(text.as_py())].sum() for text in texts]
-                yield pa.array(ngrams.logistic(self.intercept + np.array(evidence, float)))
+                tallies = (ngrams.tally(text.as_py(), mask) for text in texts)
+                vectors = (ngrams.feature_vector(self.features, *tally) for tally in tallies)
+                evidence = np.array([self.weights[places] @ values for places, values in vectors])
+                yield pa.array(ngrams.logistic(self.intercept + evidence))
 
         return probability(text_bytes())
 
@@ -73,8 +75,8 @@ def train(
 ) -> ToxicityModel:
     """Fit a model to the texts of ``docs`` for which ``labels`` says whether they are ``toxic``.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash; the final fit holds one bit for
-    each of them and each feature. Labels other than 0 and 1 and null ids are ignored. A repeated id
+    At most ``max_examples`` labelled ids are used, chosen by hash; the final fit holds their sparse
+    feature vectors in one place. Labels other than 0 and 1 and null ids are ignored. A repeated id
     or text is one example, toxic if any of its labels says so. With no toxic example, nothing is
     predicted to be toxic.
     """
@@ -85,23 +87,13 @@ def train(
         by_bucket = _bucket_counts(examples)
         masses = by_bucket.sum(axis=1) + 1.0
         promising = ngrams.most_telling(by_bucket, masses, 2 * n_features)
-
-        def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            is_promising = ngrams.bucket_mask(promising)
-            for batch in batches:
-                found = [ngrams.distinct(text.as_py(), is_promising) for text in batch["text"]]
-                lists = pa.array(found, pa.list_(pa.uint32())).cast(pa.list_(pa.int64()))
-                yield batch.drop_columns("text").append_column("ngrams", lists)
-
-        shortlists = materialize(
-            examples.mapInArrow(candidates, "key long, toxic int, ngrams array<long>"), "ngrams"
-        )
-        hashes, counts = _exact_counts(shortlists)
+        tallies = materialize(_tallies(examples, promising), "tallies")
+        hashes, counts = _exact_counts(tallies)
         chosen = ngrams.most_telling(counts, masses, n_features)
-        presence, targets = _presence_bits(shortlists, hashes[chosen])
+        vectors, targets = _feature_vectors(tallies, hashes[chosen])
 
     ratios = ngrams.log_count_ratios(counts[:, chosen], masses)
-    weights, intercept = ngrams.fit_logistic(presence, ratios, targets)
+    weights, intercept = ngrams.fit_logistic(vectors, ratios, targets)
     return ToxicityModel(hashes[chosen], weights * ratios, intercept)
 
 
@@ -138,28 +130,40 @@ def _bucket_counts(examples: DataFrame) -> np.ndarray:
     return counts
 
 
-def _exact_counts(shortlists: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes in the promising buckets, and their clean and toxic examples."""
+def _tallies(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
+    """Each example's ``ngrams`` in some buckets, and their ``counts``."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mask = ngrams.bucket_mask(buckets)
+        for batch in slices(batches, SLICE_BYTES):
+            found, counts = zip(*(ngrams.tally(text, mask) for text in batch["text"].to_pylist()))
+            labelled = batch.drop_columns("text")
+            yield labelled.append_column("ngrams", found).append_column("counts", counts)
+
+    return examples.mapInArrow(tally, "key long, toxic int, ngrams array<long>, counts array<long>")
+
+
+def _exact_counts(tallies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes, at most 1,024 a bucket, and the clean and toxic examples that have each."""
     counted = (
-        shortlists.select(F.explode("ngrams").alias("ngram"), "toxic")
+        tallies.select(F.explode("ngrams").alias("ngram"), "toxic")
         .groupBy("ngram")
         .agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1)))
     )
     hashes, *counts = map(np.asarray, counted.toArrow().sort_by("ngram").columns)
-    return hashes.astype(np.uint32), np.stack(counts)
+    return hashes, np.stack(counts)
 
 
-def _presence_bits(shortlists: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each example, a row of packed bits that say which features it has; and the labels."""
+def _feature_vectors(tallies: DataFrame, features: np.ndarray) -> tuple[list, np.ndarray]:
+    """The examples' sparse vectors and their labels, in a fixed order."""
+    entry = np.dtype([("place", np.min_scalar_type(len(features))), ("value", np.float16)])
 
-    def pack(key: int, toxic: int, found: list[int]):
-        is_present = np.zeros(len(features), bool)
-        is_present[ngrams.places_among(features, np.array(found, np.uint32))] = True
-        yield key, toxic, np.packbits(is_present).tobytes()
+    def vector(key: int, toxic: int, *tally: list[int]) -> Iterator[tuple]:
+        places_and_values = ngrams.feature_vector(features, *map(np.array, tally))
+        yield key, toxic, np.rec.fromarrays(places_and_values, entry).tobytes()
 
-    rows = sorted(expand_rows(shortlists, pack, "key long, toxic int, bits binary").collect())
-    bits = np.frombuffer(b"".join(row.bits for row in rows), np.uint8)
-    return bits.reshape(len(rows), -(-len(features) // 8)), np.array([row.toxic for row in rows])
+    rows = sorted(expand_rows(tallies, vector, "key long, toxic int, vector binary").collect())
+    return [np.frombuffer(row.vector, entry) for row in rows], np.array([row.toxic for row in rows])
 
 
 def is_held_out() -> Column:
