@@ -130,8 +130,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         name = F.when(F.col("fingerprint").isin(own), layout.name).otherwise(name)
         read = F.concat(*(part.read(F.col("value"), layout.optional) for part in layout.parts))
         turns = F.when(F.col("layout") == layout.name, read).otherwise(turns)
+    value = F.when(F.col("record").rlike(r"^\s*\{"), F.try_parse_json("record"))
     converted = (
-        records.select(F.struct("*").alias("row"), F.try_parse_json("record").alias("value"))
+        records.select(F.struct("*").alias("row"), value.alias("value"))
         .withColumn("fingerprint", _fingerprint(F.array_intersect(F.lit(known), paths)))
         .withColumn("layout", name)
         .withColumn("turns", turns)
