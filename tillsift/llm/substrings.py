@@ -11,15 +11,18 @@ an anchor, which is at the edges of repeated passages. All joins to the text are
 in one plan, so the text is shuffled once.
 """
 
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsift.llm.corpus import read_corpus, text_bytes
 from tillsift.llm.lempel_ziv import duplicate_spans, window_signatures
-from tillsift.llm.workers import expand_rows
+from tillsift.llm.workers import expand_rows, row_slices, ship_package
 from tillsift.operators.filters import having
 from tillsift.operators.skew import shuffle_partitions
 from tillsift.runtime.scratch import materialize
@@ -27,9 +30,16 @@ from tillsift.runtime.scratch import materialize
 WINDOW_WORDS = 50
 BLOCK_WINDOWS = 128
 
-# An entry covers the windows that start at words ``first`` to ``last``.
-ENTRY_LISTS = (
-    "doc_id long, anchor array<long>, content array<long>, first array<long>, last array<long>"
+ENTRIES_AT_ONCE = 500_000
+# A window's own entry keeps these bits of its anchor, which make its hash 88 bits long in all.
+ANCHOR_BITS = (1 << 24) - 1
+
+# An entry covers the windows that start at words ``first`` to ``last``, and hashes their content.
+HOLDER = ["doc_id", "first", "last", "content"]
+ENTRY = [*HOLDER, "anchor"]
+MET_ENTRIES = (
+    "doc_id long, first long, last long, content long, anchor long, is_contested boolean,"
+    " met struct<doc_id: long, first: long, last: long, content: long>"
 )
 BLOCKS = "source long, block long, slices array<int>, words binary"
 PARSED = "doc_id long, n_words long, spans array<struct<start: long, stop: long>>, text binary"
@@ -58,8 +68,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 def _reference_blocks(texts: DataFrame, window: int) -> DataFrame:
     """The blocks (``source``, ``block``) against which each ``doc_id`` must be parsed."""
     is_later = F.col("holder.doc_id") < F.col("doc_id")
-    is_copy = (F.col("holder.content") == F.col("content")) & (F.col("holder") != _as_holder())
-    segments = _with_first_holder(_entries(texts, partial(_segments, window)), "anchor")
+    is_copy = (F.col("holder.content") == F.col("content")) & (F.col("holder") != F.struct(HOLDER))
+    segments = _index(texts, partial(_segments, window), ["anchor"])
     shared = materialize(
         segments.withColumn("is_copy", is_copy)
         .where(F.when(F.col("is_copy"), is_later).otherwise(F.col("is_contested")))
@@ -70,8 +80,8 @@ def _reference_blocks(texts: DataFrame, window: int) -> DataFrame:
 
     contested = shared.where(~F.col("is_copy")).groupBy("doc_id")
     ranges = contested.agg(F.collect_set(F.array("first", "last")))
-    windows = _entries(texts.join(ranges, "doc_id"), partial(_windows, window))
-    repeats = _with_first_holder(windows, "anchor", "content").where(is_later)
+    windows = _index(texts.join(ranges, "doc_id"), partial(_windows, window), ["anchor", "content"])
+    repeats = windows.where(is_later)
 
     ends = (F.floor(F.col("holder")[end] / BLOCK_WINDOWS) for end in ("first", "last"))
     blocks = "doc_id", F.col("holder.doc_id").alias("source"), F.explode(F.sequence(*ends))
@@ -79,29 +89,51 @@ def _reference_blocks(texts: DataFrame, window: int) -> DataFrame:
     return found.toDF("doc_id", "source", "block").distinct()
 
 
-def _with_first_holder(entries: DataFrame, *keys: str) -> DataFrame:
-    """Add as ``holder`` an earlier entry with the same keys; the first of all holds itself.
+def _index(rows: DataFrame, list_entries: Callable[..., np.ndarray], keys: list[str]) -> DataFrame:
+    """The rows' entries, with as ``holder`` an earlier one of the same keys; the first holds itself.
 
-    Entries meet first in slices, and only each slice's earliest goes on to meet the others, so a
-    passage in a third of all documents never gathers in one task. ``is_contested`` says that the
-    entry has met different contents under its keys; the first of all learns of any such case.
+    Entries meet first inside their task, and only the earliest goes on to meet those of other
+    tasks, so a passage in a third of all documents never gathers in one place. ``is_contested`` says
+    that an entry has met different contents under its keys; the first learns of any such case.
     """
-    rows = entries.withColumns(
-        {"holder": _as_holder(), "is_contested": F.lit(False), "slice": _slice_of_document(entries)}
-    )
-    meeting = Window.partitionBy(*keys, "slice")
+
+    def list_and_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[np.ndarray] = []
+        for some_rows in row_slices(batches):
+            gathered.append(np.hstack(list(starmap(list_entries, some_rows))))
+            if sum(entries.shape[1] for entries in gathered) >= ENTRIES_AT_ONCE:
+                yield _meet(np.hstack(gathered), keys)
+                gathered = []
+        if gathered:
+            yield _meet(np.hstack(gathered), keys)
+
+    ship_package(rows.sparkSession)
+    place = *keys, F.when(F.isnotnull("met"), F.col("doc_id"))
+    meeting = Window.partitionBy(*place)
     differ = F.min("content").over(meeting) != F.max("content").over(meeting)
     outcome = {
-        "holder": F.min("holder").over(meeting),
+        "holder": F.coalesce("met", F.min(F.struct(HOLDER)).over(meeting)),
         "is_contested": F.max("is_contested").over(meeting) | differ,
     }
-    stays_behind = F.when(F.col("holder") != _as_holder(), F.col("slice"))
-    return rows.withColumns(outcome).withColumn("slice", stays_behind).withColumns(outcome)
+    return rows.mapInArrow(list_and_meet, MET_ENTRIES).repartition(*place).withColumns(outcome)
+
+
+def _meet(entries: np.ndarray, keys: list[str]) -> pa.RecordBatch:
+    """Tell each of some entries, given as columns, which earlier one it has ``met`` among them."""
+    key_rows, content = [ENTRY.index(key) for key in keys], ENTRY.index("content")
+    entries = entries[:, np.lexsort(entries[[ENTRY.index("doc_id"), *key_rows]])]
+    is_first = np.ones(entries.shape[1], bool)
+    is_first[1:] = np.diff(entries[key_rows]).any(axis=0)
+    group = np.cumsum(is_first) - 1
+    holders = entries[: len(HOLDER), is_first][:, group]
+    is_contested = np.bincount(group, entries[content] != holders[content])[group] > 0
+    met = pa.StructArray.from_arrays(list(holders), HOLDER, mask=pa.array(is_first))
+    return pa.record_batch([*entries, is_contested, met], names=[*ENTRY, "is_contested", "met"])
 
 
 def _fetch_blocks(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     """The words of each document's ``blocks``. A block is sent once to each slice that wants it."""
-    wanted = wanted.withColumn("slice", _slice_of_document(wanted))
+    wanted = wanted.withColumn("slice", F.pmod(F.hash("doc_id"), shuffle_partitions(wanted)))
     orders = (
         wanted.groupBy("source", "block")
         .agg(F.collect_set("slice").alias("slices"))
@@ -114,37 +146,27 @@ def _fetch_blocks(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame
     return delivered.groupBy("doc_id").agg(F.collect_list("words").alias("blocks"))
 
 
-def _as_holder() -> Column:
-    return F.struct("doc_id", "first", "last", "content")
-
-
-def _slice_of_document(rows: DataFrame) -> Column:
-    return F.pmod(F.hash("doc_id"), shuffle_partitions(rows))
-
-
-def _entries(rows: DataFrame, list_entries) -> DataFrame:
-    lists = expand_rows(rows, list_entries, ENTRY_LISTS)
-    return lists.select("doc_id", F.inline(F.arrays_zip("anchor", "content", "first", "last")))
-
-
-def _segments(window: int, doc_id: int, text: bytes):
+def _segments(window: int, doc_id: int, text: bytes) -> np.ndarray:
     anchors, hashes = window_signatures(text.split(), window)
-    if len(anchors):
-        changes = np.flatnonzero(anchors[1:] != anchors[:-1])
-        first, last = np.append(0, changes + 1), np.append(changes, len(anchors) - 1)
-        yield doc_id, anchors[first], np.add.reduceat(hashes, first), first, last
+    if not len(anchors):
+        return np.empty((len(ENTRY), 0), np.int64)
+    changes = np.flatnonzero(anchors[1:] != anchors[:-1])
+    first, last = np.append(0, changes + 1), np.append(changes, len(anchors) - 1)
+    contents = np.add.reduceat(hashes, first)
+    return np.stack([np.full(len(first), doc_id), first, last, contents, anchors[first]])
 
 
-def _windows(window: int, doc_id: int, text: bytes, ranges: list[list[int]]):
+def _windows(window: int, doc_id: int, text: bytes, ranges: list[list[int]]) -> np.ndarray:
     anchors, hashes = window_signatures(text.split(), window)
     is_wanted = np.zeros(len(anchors), bool)
     for first, last in ranges:
         is_wanted[first : last + 1] = True
     starts = np.flatnonzero(is_wanted)
-    yield doc_id, anchors[starts], hashes[starts], starts, starts
+    ids = np.full(len(starts), doc_id)
+    return np.stack([ids, starts, starts, hashes[starts], anchors[starts] & ANCHOR_BITS])
 
 
-def _cut_blocks(window: int, doc_id: int, text: bytes, orders: list[dict]):
+def _cut_blocks(window: int, doc_id: int, text: bytes, orders: list[dict]) -> Iterator[tuple]:
     words = text.split()
     for order in orders:
         start = order["block"] * BLOCK_WINDOWS
@@ -152,7 +174,7 @@ def _cut_blocks(window: int, doc_id: int, text: bytes, orders: list[dict]):
         yield doc_id, order["block"], order["slices"], b" ".join(block)
 
 
-def _parse(window: int, doc_id: int | None, text: bytes, blocks: list[bytes] | None):
+def _parse(window: int, doc_id: int | None, text: bytes, blocks: list | None) -> Iterator[tuple]:
     words = text.split()
     spans = duplicate_spans(words, [block.split() for block in set(blocks or ())], window)
     kept, resume = [], 0
