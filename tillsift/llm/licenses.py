@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.llm.corpus import ascii_lower, read_corpus, whole_text, with_results
-from tillsift.llm.notices import NAMED_LICENSES, NOTICES, WORD, Notice
+from tillsift.llm.notices import BETWEEN_WORDS, NAMED_LICENSES, NOTICES, Notice
 
 INDEXED_WORDS_PER_PHRASE = 2
 
@@ -32,7 +32,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     returned, and an empty table gives no rows. Other columns are kept, unless a result has their
     name.
     """
-    words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0)
+    words = F.array_remove(F.split(ascii_lower(whole_text()), BETWEEN_WORDS), "")
     rows = docs.select(F.struct("*").alias("row"), words.alias("words"))
     rarity = _inverse_document_frequencies(rows, {word for n in notices for word in n.words})
     indexed = [_rarest_positions(notice, rarity) for notice in notices]

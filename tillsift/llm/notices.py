@@ -3,8 +3,8 @@
 import re
 from dataclasses import dataclass
 
-# A word is a run of digits, of a-z and of anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of digits, of a-z and of anything beyond ASCII. This is what lies between them.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Notice:
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+    return list(filter(None, re.split(BETWEEN_WORDS, text.encode().lower().decode())))
 
 
 # The commonest licences, for which the name alone is enough.
