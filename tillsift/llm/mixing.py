@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsift.llm import pfair
-from tillsift.llm.corpus import read_corpus, whole_text, with_results
+from tillsift.llm.corpus import read_corpus, whole_text
 from tillsift.operators.skew import shuffle_partitions
 from tillsift.runtime.scratch import materialize
 
@@ -55,7 +55,8 @@ def schedule_mix(
     ids are placed like any others, those with equal id and text side by side. An empty table gives
     no rows. Other columns are kept, unless a result has their name.
     """
-    return with_results(_scheduled(docs, weights, size, block_size, seed), "row", *RESULTS)
+    kept = [F.col(alias).alias(name) for name, alias in _aliases(docs) if name not in RESULTS]
+    return _scheduled(docs, weights, size, block_size, seed).select(*kept, *RESULTS)
 
 
 def mixed_documents(
@@ -67,7 +68,13 @@ def mixed_documents(
 ) -> DataFrame:
     """The documents that :func:`schedule_mix` takes, in its order, with just their own columns."""
     mix = _scheduled(docs, weights, size, block_size, seed).where("in_mix")
-    return mix.orderBy("slot", "block_offset").select("row.*")
+    kept = [F.col(alias).alias(name) for name, alias in _aliases(docs)]
+    return mix.orderBy("slot", "block_offset").select(kept)
+
+
+def _aliases(docs: DataFrame) -> list[tuple[str, str]]:
+    """Names that cannot clash for the caller's columns. Unlike a struct, they can be pruned."""
+    return [(name, f"given_{number}") for number, name in enumerate(docs.columns)]
 
 
 def _scheduled(
@@ -77,12 +84,12 @@ def _scheduled(
     block_size: int,
     seed: int,
 ) -> DataFrame:
-    """The results, beside the caller's columns in the struct ``row``."""
+    """The results, beside the caller's columns under their :func:`_aliases`."""
     size = F.length("text") if size is None else size
     order = F.xxhash64(F.lit(seed), "doc_id", whole_text())
     range_bits = (2 * shuffle_partitions(docs)).bit_length()
     rows = docs.select(
-        F.struct("*").alias("row"),
+        *(F.struct("*")[name].alias(alias) for name, alias in _aliases(docs)),
         F.struct(F.col("source").cast("string").alias("name")).alias("source"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
         order.alias("order"),
