@@ -49,13 +49,16 @@ def schedule_mix(
     ``slot`` and ``block_offset``. After any slot, each source is less than one block from its
     ``target_weight``, not counting the overhang of a document into later blocks.
 
-    Null is a source like any other. A source whose weight is missing, zero or under one part in
-    ``pfair.MAX_PERIOD`` has no slots; the weight of an absent source is shared among the rest.
-    Null and empty texts have size 1, and a long text spans several blocks. Repeated rows and null
-    ids are placed like any others, those with equal id and text side by side. An empty table gives
-    no rows. Other columns are kept, unless a result has their name.
+    Weights finer than one part in ``pfair.MAX_PERIOD`` are rounded up, so that no source is lost.
+    One that runs out early only for that reason leaves its last slots empty, and the mix goes on.
+
+    Null is a source like any other. A source whose weight is missing or zero has no slots; the
+    weight of an absent source is shared among the rest. Null and empty texts have size 1, and a
+    long text spans several blocks. Repeated rows and null ids are placed like any others, those
+    with equal id and text side by side. An empty table gives no rows. Other columns are kept,
+    unless a result has their name.
     """
-    kept = [F.col(alias).alias(name) for name, alias in _aliases(docs) if name not in RESULTS]
+    kept = [F.col(own).alias(name) for name, own in _aliases(docs) if name.lower() not in RESULTS]
     return _scheduled(docs, weights, size, block_size, seed).select(*kept, *RESULTS)
 
 
@@ -97,12 +100,8 @@ def _scheduled(
     )
     ranges = materialize(rows.groupBy("source", "range").agg(F.sum("size").alias("size")), "ranges")
     supply = _blocks_per_source(ranges, block_size)
-    slots = _period(supply, tempered_weights(supply) if weights is None else weights)
+    slots, end = _plan(supply, tempered_weights(supply) if weights is None else weights)
     period = sum(map(len, slots.values()))
-    runs_out = (
-        supply[source] // len(own) * period + own[supply[source] % len(own)]
-        for source, own in slots.items()
-    )
 
     starts = ranges.select("source", "range", _size_before(["source"], "range").alias("start"))
     start = F.col("start") + _size_before(["source", "range"], "order")
@@ -125,7 +124,7 @@ def _scheduled(
                 "release": _quotient(block * period, share),
                 "deadline": _quotient((block + 1) * period + share - 1, share),
                 "slot": slot,
-                "in_mix": F.coalesce(slot < min(runs_out, default=0), F.lit(False)),
+                "in_mix": F.coalesce(slot < end, F.lit(False)),
             }
         )
     )
@@ -138,15 +137,20 @@ def _blocks_per_source(ranges: DataFrame, block_size: int) -> dict[Source, int]:
     return {source: -(-size // block_size) for source, size in sizes}
 
 
-def _period(
+def _plan(
     supply: Mapping[Source, int], weights: Mapping[Source, float]
-) -> dict[Source, list[int]]:
-    """The slots of each source that takes part, in one period."""
+) -> tuple[dict[Source, list[int]], int]:
+    """The slots in one period of each source that takes part, and the slot where the mix ends."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")
     sources = sorted((source for source in supply if weights.get(source)), key=repr)
-    slots = pfair.period_slots(pfair.whole_shares([weights[source] for source in sources]))
-    return {source: own for source, own in zip(sources, slots) if own}
+    shares = pfair.period_shares([weights[source] for source in sources])
+    slots = pfair.period_slots([math.ceil(share) for share in shares])
+    period, ends = sum(map(len, slots)), []
+    for source, share, own in zip(sources, shares, slots):
+        n_periods, rest = divmod(math.ceil(supply[source] * len(own) / share), len(own))
+        ends.append(n_periods * period + own[rest])
+    return dict(zip(sources, slots)), min(ends, default=0)
 
 
 def _size_before(keys: list[str], order: str) -> Column:

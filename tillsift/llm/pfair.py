@@ -12,15 +12,12 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-# The longest period, and so the resolution of the weights.
+# Weights that would need a longer period are rounded to parts of this one.
 MAX_PERIOD = 126_000
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the proportions of positive weights: exact if the longest period allows.
-
-    Otherwise they are rounded down, so that no small source is used up far ahead of its time.
-    """
+def period_shares(weights: Sequence[float]) -> list[Fraction]:
+    """Positive weights as shares of a period: whole numbers, if ``MAX_PERIOD`` allows that."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     period = 1
@@ -29,7 +26,7 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
         if period > MAX_PERIOD:
             period = MAX_PERIOD
             break
-    return [math.floor(weight / total * period) for weight in exact]
+    return [weight / total * period for weight in exact]
 
 
 def period_slots(shares: Sequence[int]) -> list[list[int]]:
