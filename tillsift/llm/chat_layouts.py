@@ -115,8 +115,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     A turn has a ``role`` and a ``text``, empty where the record has null. A record that is null,
     malformed or of no known layout keeps its row, with null layout and turns; counting those by
     fingerprint shows which mappings are missing. Records of any length are read whole, repeated
-    rows are each returned, and an empty table gives no rows. Other columns are kept, unless a result
-    has their name.
+    rows are each returned, and an empty table gives no rows. Other columns are kept, unless a
+    result has their name.
     """
     shapes = [shape for layout in layouts for shape in layout.shapes()]
     if len(set(shapes)) < len(shapes):
@@ -153,7 +153,8 @@ def _field_paths(value: Column, prefix: Column, depth: int) -> Column:
         path = F.concat(prefix, entry.key)
         if not depth:
             return F.array(path)
-        return F.array_append(_field_paths(entry.value, F.concat(path, F.lit(".")), depth - 1), path)
+        inner = _field_paths(entry.value, F.concat(path, F.lit(".")), depth - 1)
+        return F.array_append(inner, path)
 
     return F.flatten(F.transform(F.flatten(F.array_compact(objects)), below))
 

@@ -74,8 +74,8 @@ class ChatTemplate:
         """The turns that a formatted text was written from."""
 
         def turn(piece: Column) -> Column:
-            role = F.substr(F.substring_index(piece, self.role_end, 1), F.lit(len(self.turn_start) + 1))
-            text = F.substring_index(piece, self.role_end, -1)
+            head, text = (F.substring_index(piece, self.role_end, side) for side in (1, -1))
+            role = F.substr(head, F.lit(len(self.turn_start) + 1))
             return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
         pieces = F.split(formatted, re.escape(self.turn_end))
@@ -114,8 +114,8 @@ def _running_totals(numbers: Column) -> Column:
     """Prefix sums by doubling, since appending to an array one by one takes quadratic time."""
 
     def add_earlier(totals: Column, doubling: Column) -> Column:
-        distance = F.pow(2, doubling).cast("int")
-        return F.transform(totals, lambda n, i: n + F.coalesce(F.get(totals, i - distance), F.lit(0)))
+        back = F.pow(2, doubling).cast("int")
+        return F.transform(totals, lambda n, i: n + F.coalesce(F.get(totals, i - back), F.lit(0)))
 
     doublings = F.sequence(F.lit(0), F.log2(F.array_size(numbers) + 1).cast("int"))
     return F.aggregate(doublings, numbers, add_earlier)

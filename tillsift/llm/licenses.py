@@ -24,9 +24,9 @@ INDEXED_WORDS_PER_PHRASE = 2
 def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
     """Add each row's ``n_words``, and its ``matches``: every place where a notice stands.
 
-    A match has the number of its ``notice``, its ``label``, the ``position`` of its first key phrase
-    in words from 0, and its ``score``: the share of the notice's words that stand in place, weighted
-    by inverse document frequency. Notices that overlap or tie are all reported.
+    A match has the number of its ``notice``, its ``label``, the ``position`` of its first key
+    phrase in words from 0, and its ``score``: the share of the notice's words that stand in place,
+    weighted by inverse document frequency. Notices that overlap or tie are all reported.
 
     A null text has no words, and a long one is read whole. Repeated rows each count and are each
     returned, and an empty table gives no rows. Other columns are kept, unless a result has their
@@ -83,8 +83,8 @@ def _votes(notices: Sequence[Notice], indexed: Sequence[Sequence[int]]) -> Colum
     index = _constant(postings, "map<string, array<long>>")
 
     def cast_votes(word: Column, place: Column) -> Column:
-        votes = F.transform(index[word], lambda posting: place.cast("long") * len(notices) + posting)
-        return F.when(word.isin(list(postings)), votes)
+        here = place.cast("long") * len(notices)
+        return F.when(word.isin(*postings), F.transform(index[word], lambda shift: here + shift))
 
     return F.sort_array(F.flatten(F.array_compact(F.transform("words", cast_votes))))
 

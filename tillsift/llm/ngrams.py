@@ -99,9 +99,10 @@ def fit_logistic(
         entries = np.frombuffer(b"".join(own), own[0].dtype)
         places, values = entries["place"].astype(np.intp), entries["value"].astype(float)
         rows, scaled = np.repeat(np.arange(len(own)), list(map(len, own))), weights * scales
-        errors = logistic(np.bincount(rows, values * scaled[places], len(own)) + scaled[-1]) - wanted
-        slopes = np.append(np.bincount(places, values * errors[rows], len(scales) - 1), errors.sum())
-        gradient = slopes * scales / len(own) + PENALTY * weights / len(targets)
+        margins = np.bincount(rows, values * scaled[places], len(own)) + scaled[-1]
+        errors = (logistic(margins) - wanted) / len(own)
+        slopes = np.bincount(places, values * errors[rows], len(scales) - 1)
+        gradient = np.append(slopes, errors.sum()) * scales + PENALTY * weights / len(targets)
         energy += gradient**2
         weights -= LEARNING_RATE * gradient / np.sqrt(energy)
     return weights[:-1], float(weights[-1] * scales[-1])

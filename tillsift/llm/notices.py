@@ -47,7 +47,7 @@ NAMED_LICENSES = (
 # The opening words of standard licence texts and headers, and the names of other licences.
 OTHER_NOTICES = (
     Notice("agpl", "under the terms of the [GNU Affero General Public License] as published"),
-    Notice("apache", "obtain a copy of the License at http://www.[apache.org/licenses]/LICENSE-2.0"),
+    Notice("apache", "a copy of the License at http://www.[apache.org/licenses]/LICENSE-2.0"),
     Notice("apache", "[SPDX-License-Identifier: Apache]-2.0"),
     Notice(
         "bsd",

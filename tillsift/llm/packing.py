@@ -50,8 +50,8 @@ class Packing:
         """For pieces with ``ids``: each sequence's ids, and the ``starts`` of its pieces."""
         parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
         ids = F.aggregate("parts.ids", F.lit(b""), lambda before, own: F.concat(before, own))
-        grouped = self.pieces.groupBy("sequence_id").agg(parts)
-        return grouped.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("starts"))
+        rows = self.pieces.groupBy("sequence_id").agg(parts)
+        return rows.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("starts"))
 
 
 def pack(

@@ -65,9 +65,10 @@ def near_copy_classes(
     nodes = materialize(rows.groupBy("fingerprint").agg(first), "nodes")
 
     labels = connected_components(near_links(nodes, max_distance), "one", "other")
-    linked = materialize(labels.toDF("fingerprint", "component").join(nodes, "fingerprint"), "linked")
-    leaders = materialize(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
-    led = join_lookup(linked, leaders, "component").select("fingerprint", "leader")
+    linked = labels.toDF("fingerprint", "component").join(nodes, "fingerprint")
+    linked = materialize(linked, "linked")
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    led = join_lookup(linked, materialize(leaders, "leaders"), "component").drop("first")
     leader = F.coalesce("leader", "first").alias("leader")
     classes = nodes.join(led, "fingerprint", "left").select("fingerprint", leader)
     placed = join_lookup(rows, materialize(classes, "classes"), "fingerprint")

@@ -90,11 +90,11 @@ def _reference_blocks(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _index(rows: DataFrame, list_entries: Callable[..., np.ndarray], keys: list[str]) -> DataFrame:
-    """The rows' entries, with as ``holder`` an earlier one of the same keys; the first holds itself.
+    """The rows' entries, with as ``holder`` an earlier one of the same keys, or else themselves.
 
     Entries meet first inside their task, and only the earliest goes on to meet those of other
-    tasks, so a passage in a third of all documents never gathers in one place. ``is_contested`` says
-    that an entry has met different contents under its keys; the first learns of any such case.
+    tasks, so a passage in a third of all documents never gathers in one place. ``is_contested``
+    says that an entry has met different contents under its keys; the first learns of any such case.
     """
 
     def list_and_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,9 +43,9 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenize every text, add ``end_id``, and cut what is longer than ``capacity`` into pieces.
 
-    Returns ``doc_id``, ``piece``, the piece's ``start`` and ``length`` in tokens, and its ``ids`` as
-    little-endian 32-bit numbers. ``tokenizer`` is a file of the ``tokenizers`` library, read where
-    the application starts. If it drops white space and splits runs of letters from all else,
+    Returns ``doc_id``, ``piece``, the piece's ``start`` and ``length`` in tokens, and its ``ids``
+    as little-endian 32-bit numbers. ``tokenizer`` is a file of the ``tokenizers`` library, read
+    where the application starts. If it drops white space and splits runs of letters from all else,
     ``by_word`` gives the same ids many times faster, as a word is then tokenized once per worker.
 
     A null or empty text is ``end_id`` alone. Repeated rows and null ids give pieces like any

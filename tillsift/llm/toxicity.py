@@ -144,7 +144,7 @@ def _tallies(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
 
 
 def _exact_counts(tallies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes, at most 1,024 a bucket, and the clean and toxic examples that have each."""
+    """The sorted hashes, at most 1,024 a bucket, and the clean and toxic examples of each."""
     counted = (
         tallies.select(F.explode("ngrams").alias("ngram"), "toxic")
         .groupBy("ngram")

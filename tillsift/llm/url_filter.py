@@ -1,10 +1,10 @@
 """Judge URLs by allow and block rules on hosts and paths, for a rule list of any length.
 
-With its labels reversed, a host is a prefix of all its subdomains, just as a rule's path is a prefix
-of the paths it covers; and the keys with a prefix are an interval in sorted order. URLs and rules
-are sorted together and swept with a stack of the intervals that are open: once by host, and then by
-path under each ruled host. The sweep runs in ranges whose stacks are carried across, so a host with
-a third of all pages is spread over many tasks, and the rules are never broadcast.
+With its labels reversed, a host is a prefix of all its subdomains, just as a rule's path is a
+prefix of the paths it covers; and the keys with a prefix are an interval in sorted order. URLs and
+rules are sorted together and swept with a stack of the intervals that are open: once by host, and
+then by path under each ruled host. The sweep runs in ranges whose stacks are carried across, so a
+host with a third of all pages is spread over many tasks, and the rules are never broadcast.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.llm.corpus import ascii_lower, read_corpus
+from tillsift.operators.copies import COPIES, expand
 from tillsift.operators.filters import having
 from tillsift.operators.running import max_before, sum_before, with_running
 from tillsift.runtime.scratch import materialize
@@ -32,16 +33,17 @@ AFTER_ALL_TEXT = b"\xff"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """For each page, its ``page_id``, ``host`` and ``path``, the ``rule`` that wins, and a ``verdict``.
+    """Each page's ``page_id``, ``host`` and ``path``, the ``rule`` that wins, and a ``verdict``.
 
     ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains, where
     the URL's path starts with the rule's. The longest rule wins, then the one with the longer host,
     then ``block``. Where none fits, the rule is null and the verdict is ``default``.
 
-    The host, with A-Z lowered, runs from ``://`` to the first ``/``, ``?`` or ``#``, and the path on
-    to ``?`` or ``#``. Both are empty for a null URL or one without ``://``, and are never cut short.
-    Repeated pages and null ids are each returned, and an empty table gives no rows. A rule with a
-    null path covers its whole host; one with a null host or verdict is ignored, as are other columns.
+    The host, with A-Z lowered, runs from ``://`` to the first ``/``, ``?`` or ``#``, and the path
+    on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``, and are never cut
+    short. Repeated pages and null ids are each returned, and an empty table gives no rows. A rule
+    with a null path covers its whole host; one with a null host or verdict is ignored, as are other
+    columns.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, n) for n in (1, 2))
     page = F.struct("page_id", ascii_lower(host).alias("host"), path.alias("path")).alias("page")
@@ -57,14 +59,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     judged = fitted.groupBy("page").agg(
         F.max(F.array_max("stack.rule")).alias("rule"),
-        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("copies"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias(COPIES),
     )
-    return judged.select(
-        "page.*",
-        F.concat("rule.host", "rule.path").alias("rule"),
-        F.coalesce("rule.verdict", F.lit(default)).alias("verdict"),
-        F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
-    ).drop("copy")
+    rule = F.concat("rule.host", "rule.path").alias("rule")
+    verdict = F.coalesce("rule.verdict", F.lit(default)).alias("verdict")
+    return expand(judged.select("page.*", rule, verdict, COPIES))
 
 
 def _ranked(rules: DataFrame) -> DataFrame:
