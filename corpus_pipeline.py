@@ -18,7 +18,7 @@ from tillsift.sources.tables import replace_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects. A null text scores as empty."""
+    """Drop what a classifier trained on the folder's labels rejects. Null counts as empty."""
     return toxicity.corpus_model(spark, sf_dir).without_toxic(docs)
 
 
