@@ -124,7 +124,8 @@ def test_records_may_span_lines_but_still_need_all_fields(spark, tmp_path):
 def test_other_encodings_and_time_formats_can_be_named(spark, tmp_path):
     options = {"encoding": "ISO-8859-1", "timestampFormat": "dd/MM/yyyy HH:mm", "header": False}
     (tmp_path / "o").write_text("a;FOGÃO;10;1;01/03/2025 12:00;SP;1\n;;;;;;\n", "latin-1")
-    (tmp_path / "p").write_text('{"id_pedido": "é", "data_processamento": "01/03/2025 12:00"}', "l1")
+    line = '{"id_pedido": "é", "data_processamento": "01/03/2025 12:00"}'
+    (tmp_path / "p").write_text(line, "latin-1")
     orders = read_orders(spark, tmp_path / "o", **options).toArrow().to_pylist()
     assert orders == [order(product="FOGÃO"), dict.fromkeys(schemas.ORDERS.names)]
     payments = read_payments(spark, tmp_path / "p", ["id_pedido", "data_processamento"], **options)

@@ -53,9 +53,11 @@ UNDECLARED_LINES = [
 
 
 @strict_loads
+@pytest.mark.parametrize("adaptive", [True, False])
 def test_a_load_replaces_the_table_unless_a_record_is_malformed(
-    spark, tmp_path, load, schema, row, good, bad
+    spark, configure, tmp_path, adaptive, load, schema, row, good, bad
 ):
+    configure("spark.sql.adaptive.enabled", adaptive)
     feed, table = tmp_path / "feed", str(tmp_path / "table")
     write_file(feed / "1.gz", good)
     for _ in range(2):

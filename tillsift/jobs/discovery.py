@@ -69,7 +69,7 @@ class InferredFeed:
         return described.withColumn("declared", declared)
 
     def typed(self, *keys: str) -> DataFrame:
-        """The records with the struct ``payment``: all fields, or those under some top-level keys."""
+        """The records with the struct ``payment``: all fields, or those under the given keys."""
         examples = self.examples.where(F.col("path")[0].isin(*keys)) if keys else self.examples
         widest = F.max(F.nvl2("kind", F.schema_of_variant("value"), F.lit(None)))
         fields = examples.groupBy("path").agg(_common_kind(), widest).orderBy("path")

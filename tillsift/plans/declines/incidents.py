@@ -22,9 +22,9 @@ def find_incidents(payments: DataFrame, baseline_days: int = BASELINE_DAYS) -> D
 
     An order counts once per method and day, however often it retries. A day is bad if it has at
     least ``MIN_DECLINED_ORDERS`` wrongly declined orders, and Fisher's test against the days before
-    gives under ``FALSE_ALARM_CHANCE``. That chance is bounded by Hoeffding's inequality, which holds
-    for counts of any size. ``n_excess`` is the declined orders beyond the earlier rate. Payments
-    without an id, a method or a time are left out.
+    gives under ``FALSE_ALARM_CHANCE``. That chance is bounded by Hoeffding's inequality, which
+    holds for counts of any size. ``n_excess`` is the declined orders beyond the earlier rate.
+    Payments without an id, a method or a time are left out.
     """
     attempts = payments.select(
         name_key("forma_pagamento").alias("forma_pagamento"),

@@ -1,7 +1,6 @@
 """The shop's Parquet tables, as they lie side by side in one data folder."""
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +23,7 @@ TABLE_SCHEMAS = {
 
 # By default a file stream ignores files dated a week before the newest; ours come months late.
 STREAM_OPTIONS = {"maxFileAge": "36500d"}
-MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -79,7 +78,7 @@ def replace_table(
     ``_SUCCESS`` file marks it complete.
     """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer = writer.options(**{MARK_SUCCESS: "true"} | options)
+    writer = writer.options(**MARK_SUCCESS | options)
     with preferring(rows.sparkSession, PLAIN_TIMESTAMPS):
         writer.parquet(str(path), partitionBy=partition_by)
     stored = read_parquet(rows.sparkSession, path, rows.schema)
@@ -87,20 +86,12 @@ def replace_table(
 
 
 def replace_when_complete(rows: DataFrame, path: str) -> DataFrame:
-    """:func:`replace_table` for rows that may fail: until all are written, the path is untouched.
+    """:func:`replace_table` for rows that may fail: until all are computed, the path is untouched.
 
-    They are written once, into a new folder beside it. Spark then empties the table, and their
-    files move in, the ``_SUCCESS`` mark last.
+    Adaptive execution finishes a shuffle before it starts the write, and this one also evens out
+    the files. Without adaptive execution the rows are computed once more, beforehand.
     """
-    spark = rows.sparkSession
-    system, target = paths.resolve(spark, path)
-    draft = target.suffix(f"-draft-{uuid.uuid4().hex}")
-    try:
-        written = replace_table(rows, draft.toString())
-        replace_table(written.limit(0), path, **{MARK_SUCCESS: "false"})
-        for name in sorted(paths.child_names(spark, draft.toString()), key="_SUCCESS".__eq__):
-            if not system.rename(draft.suffix(f"/{name}"), target.suffix(f"/{name}")):
-                raise OSError(f"Cannot move {name} into {path}.")
-    finally:
-        system.delete(draft, True)
-    return read_parquet(spark, path, rows.schema)
+    if rows.sparkSession._jconf.adaptiveExecutionEnabled():
+        return replace_table(rows.hint("rebalance"), path)
+    rows.write.format("noop").mode("append").save()
+    return replace_table(rows, path)
