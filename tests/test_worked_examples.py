@@ -19,6 +19,7 @@ from tillsift.plans.payments.retries import (
     match_next_approval,
 )
 from tillsift.plans.payments.settlement import count_open_orders, measure_delays, reconcile
+from tillsift.plans.payments.unidentified import match_unidentified
 from tillsift.plans.quality.completeness import trace_completeness
 from tillsift.plans.quality.values import find_price_outliers
 from tillsift.schemas import MARGINS
@@ -169,6 +170,20 @@ def test_a_recent_decline_counts_only_for_the_hours_that_could_be_watched(tables
     assert curve == [(1, 4, 1 / 4), (3, 2, 1 - 3 / 4 * 1 / 2)]
 
 
+def test_an_unidentified_payment_names_the_latest_unpaid_order_within_72_hours(tables):
+    placed = [("twice", 0), ("twice", 1), ("b", 2), ("a", 2), ("paid", 3)]
+    orders = tables.orders(*(order(name, after(hours=hours)) for name, hours in placed))
+    unidentified = [approval(None, after(hours=hours)) for hours in (0, 1, 73, 74, 74.001)]
+    payments = tables.payments(payment("a"), approval("paid"), *unidentified * 2)
+    columns = "data_processamento", "n_candidates", "likely_order_id", "wrongly_declined"
+    assert [row[1:] for row in bag(match_unidentified(orders, payments), *columns)] == [
+        *[(1, "twice", False)] * 2,
+        (3, "a", True),
+        (2, "a", True),
+        (0, None, False),
+    ]
+
+
 def test_equal_scores_count_half_towards_the_area_under_the_curve(tables):
     scored = [(True, 0.5), (True, 0.9), (False, 0.5), (False, 0.1), (False, 1.5), (None, 0.3)]
     payments = tables.payments(*(payment(fraud=fraud, score=score) for fraud, score in scored))
