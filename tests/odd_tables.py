@@ -65,6 +65,8 @@ BAD_ORDER_LINES = [
     "id-1;LAMP;10.0;1;2025-02-30T00:00:00;SP;1",
     "id-1;LAMP;10.0;1;09/03/2025;SP;1",
     "id-1;LAMP;10.0;1;2025-03-01T00:00:00;SP;someone",
+    'stuck;"A;B,C";"1,5";3.0;01/03/2025;SP;CLI-7',
+    "stuck;LAMP;1.234,5;1;30/02/2025;SP;1",
 ]
 BAD_PAYMENT_LINES = [
     '{"id_pedido": "id-1", "status": fal',
@@ -78,6 +80,9 @@ BAD_PAYMENT_LINES = [
     '{"id_pedido": "id-1", "status": false, "avaliacao_fraude": "none"}',
     '{"id_pedido": "id-1", "status": false, "avaliacao_fraude": {"fraude": 0}}',
     '{"id_pedido": "id-1", "status": false, "avaliacao_fraude": {"fraude": false, "score": "low"}}',
+    '{"avaliacao_fraude": {"score": "0.5", "fraude" :"false"}, "status": 0, "id_pedido": "stuck"}',
+    '{"id_pedido": "\\"status\\": 1,", "status": 1}',
+    '{"id_pedido": "stuck", "status": 10}',
 ]
 
 

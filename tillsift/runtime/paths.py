@@ -37,6 +37,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each file directly inside a folder that a scan would read."""
+    system, location = resolve(spark, folder)
+    entries = system.listStatus(location)
+    return [entry.getLen() for entry in entries if entry.getPath().getName()[0] not in "_."]
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a small new file, which appears only once it is complete."""
     system, location = resolve(spark, path)

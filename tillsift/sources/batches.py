@@ -41,6 +41,10 @@ class BatchTable:
         """Store a batch unless it is complete already, and return a scan of it."""
         if not self._is_complete(batch_id):
             replace_table(rows.select(self.schema.names), self._folder(batch_id))
+        return self.batch(batch_id)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one complete batch."""
         return self._scan([batch_id]).drop(BATCH)
 
     def write_stateful(self, rows: DataFrame, batch_id: int) -> None:
