@@ -9,8 +9,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 # An anchor is this fraction of a window: rare enough to tell passages apart, and short enough that
-# about half a window of consecutive windows share one.
-ANCHORS_PER_WINDOW = 6
+# about a third of a window of consecutive windows share one.
+ANCHORS_PER_WINDOW = 3
 # Stands between reference blocks, where no word can match it.
 BLOCK_END = b""
 

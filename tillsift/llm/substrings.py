@@ -28,7 +28,7 @@ from tillsift.operators.skew import shuffle_partitions
 from tillsift.runtime.scratch import materialize
 
 WINDOW_WORDS = 50
-BLOCK_WINDOWS = 128
+BLOCK_WINDOWS = 256
 
 ENTRIES_AT_ONCE = 500_000
 # A window's own entry keeps these bits of its anchor, which make its hash 88 bits long in all.
@@ -41,7 +41,7 @@ MET_ENTRIES = (
     "doc_id long, first long, last long, content long, anchor long, is_contested boolean,"
     " met struct<doc_id: long, first: long, last: long, content: long>"
 )
-BLOCKS = "source long, block long, slices array<int>, words binary"
+BLOCKS = "source long, block long, slice int, words binary"
 PARSED = "doc_id long, n_words long, spans array<struct<start: long, stop: long>>, text binary"
 
 
@@ -66,7 +66,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
 
 def _reference_blocks(texts: DataFrame, window: int) -> DataFrame:
-    """The blocks (``source``, ``block``) against which each ``doc_id`` must be parsed."""
+    """The blocks (``source``, ``block``) against which each ``doc_id`` must be parsed.
+
+    Only a block's windows from ``first`` to ``last`` matter to that document.
+    """
     is_later = F.col("holder.doc_id") < F.col("doc_id")
     is_copy = (F.col("holder.content") == F.col("content")) & (F.col("holder") != F.struct(HOLDER))
     segments = _index(texts, partial(_segments, window), ["anchor"])
@@ -83,10 +86,20 @@ def _reference_blocks(texts: DataFrame, window: int) -> DataFrame:
     windows = _index(texts.join(ranges, "doc_id"), partial(_windows, window), ["anchor", "content"])
     repeats = windows.where(is_later)
 
-    ends = (F.floor(F.col("holder")[end] / BLOCK_WINDOWS) for end in ("first", "last"))
-    blocks = "doc_id", F.col("holder.doc_id").alias("source"), F.explode(F.sequence(*ends))
-    found = shared.where("is_copy").select(*blocks).union(repeats.select(*blocks))
-    return found.toDF("doc_id", "source", "block").distinct()
+    held = "doc_id", F.col("holder.doc_id").alias("source"), "holder.first", "holder.last"
+    ends = (F.floor(F.col(end) / BLOCK_WINDOWS) for end in ("first", "last"))
+    block_start = F.col("block") * BLOCK_WINDOWS
+    return (
+        shared.where("is_copy")
+        .select(*held)
+        .union(repeats.select(*held))
+        .withColumn("block", F.explode(F.sequence(*ends)))
+        .groupBy("doc_id", "source", "block")
+        .agg(
+            F.greatest(F.min("first"), block_start).alias("first"),
+            F.least(F.max("last"), block_start + BLOCK_WINDOWS - 1).alias("last"),
+        )
+    )
 
 
 def _index(rows: DataFrame, list_entries: Callable[..., np.ndarray], keys: list[str]) -> DataFrame:
@@ -135,14 +148,13 @@ def _fetch_blocks(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame
     """The words of each document's ``blocks``. A block is sent once to each slice that wants it."""
     wanted = wanted.withColumn("slice", F.pmod(F.hash("doc_id"), shuffle_partitions(wanted)))
     orders = (
-        wanted.groupBy("source", "block")
-        .agg(F.collect_set("slice").alias("slices"))
+        wanted.groupBy("source", "block", "slice")
+        .agg(F.array("block", "slice", F.min("first"), F.max("last")).alias("order"))
         .groupBy(F.col("source").alias("doc_id"))
-        .agg(F.collect_list(F.struct("block", "slices")))
+        .agg(F.collect_list("order"))
     )
     blocks = expand_rows(texts.join(orders, "doc_id"), partial(_cut_blocks, window), BLOCKS)
-    copies = blocks.withColumn("slice", F.explode("slices"))
-    delivered = wanted.join(copies, ["source", "block", "slice"])
+    delivered = wanted.join(blocks, ["source", "block", "slice"])
     return delivered.groupBy("doc_id").agg(F.collect_list("words").alias("blocks"))
 
 
@@ -166,12 +178,10 @@ def _windows(window: int, doc_id: int, text: bytes, ranges: list[list[int]]) ->
     return np.stack([ids, starts, starts, hashes[starts], anchors[starts] & ANCHOR_BITS])
 
 
-def _cut_blocks(window: int, doc_id: int, text: bytes, orders: list[dict]) -> Iterator[tuple]:
+def _cut_blocks(window: int, doc_id: int, text: bytes, orders: list[list[int]]) -> Iterator[tuple]:
     words = text.split()
-    for order in orders:
-        start = order["block"] * BLOCK_WINDOWS
-        block = words[start : start + BLOCK_WINDOWS + window - 1]
-        yield doc_id, order["block"], order["slices"], b" ".join(block)
+    for block, slice_no, first, last in orders:
+        yield doc_id, block, slice_no, b" ".join(words[first : last + window])
 
 
 def _parse(window: int, doc_id: int | None, text: bytes, blocks: list | None) -> Iterator[tuple]:
