@@ -19,10 +19,10 @@ from tillsift.llm.workers import ship_package, slices
 
 ID_BYTES = 4
 # Words that repeat within this much text are looked up once.
-TEXT_BYTES_AT_ONCE = 16 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
 
-# A worker remembers the first words that it meets, among which are all common ones: about 150 MB.
-REMEMBERED_WORDS = 1_000_000
+# A worker remembers the first words that it meets, among which are all common ones: about 40 MB.
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED_WORD = 24
 
 # The letters of Latin-1, none of which normalises differently for its neighbours.
@@ -59,6 +59,8 @@ def token_pieces(
         encode = encoder.encode_by_word if by_word else encoder.encode_whole
         for batch in slices(batches, TEXT_BYTES_AT_ONCE):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encode(batch["text"])})
+        # The worker outlives this task.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     ended = texts.mapInArrow(tokenize, "doc_id long, ids binary").select(
