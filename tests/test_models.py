@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, run_sql, sorted_rows
 from tests.rows import at, bag, order, payment, values_of, write_tables
+from tillsift import build_report
 from tillsift.models.anomalies import payment_anomaly_ranking, rank_anomalies
 from tillsift.models.calibration import fraud_score_calibration
 from tillsift.models.decline_odds import fit_decline_odds
@@ -94,6 +95,11 @@ def test_a_classifier_scores_every_later_case_well(spark, any_data, query, sql,
         assert area_under_roc(scored) >= least_area
 
 
+def test_a_model_can_be_fitted_in_a_session_that_has_built_the_report(spark, odd_data):
+    assert not build_report(*read_sales(spark, odd_data), 2025).isEmpty()
+    assert values_of(fraud_verdict_model(spark, odd_data))
+
+
 def test_the_saved_verdict_model_scores_orders_without_any_payment(spark, odd_data, tmp_path):
     trained = fraud_verdict_model(spark, odd_data, store=str(tmp_path))
     rescored = score_orders(read_table(spark, odd_data, "pedidos"), str(tmp_path))

@@ -37,7 +37,7 @@ def stored_ids(spark, settings: ReportSettings) -> list[str]:
     return [order_id for (order_id,) in bag(read_report(spark, settings.output_path), "id_pedido")]
 
 
-def test_the_job_stores_and_prints_the_report(spark, settings, capsys):
+def test_the_job_stores_and_prints_the_report(spark, settings, capsys, caplog):
     long_id = "declined-" + "x" * 40
     deliver(settings, "march", [order(long_id), order("paid")], [payment("paid", approved=True)])
     deliver(settings, "april", payments=[payment(long_id)])
@@ -45,7 +45,7 @@ def test_the_job_stores_and_prints_the_report(spark, settings, capsys):
     stored = spark.read.parquet(settings.output_path)
     assert stored.schema == REPORT
     assert values_of(stored) == [(long_id, "SP", "PIX", 10.0, at("2025-03-01T12:00:00"))]
-    assert long_id in capsys.readouterr().out
+    assert long_id in capsys.readouterr().out and "is empty" not in caplog.text
 
 
 def test_the_files_in_name_order_are_sorted(spark, configure, settings):

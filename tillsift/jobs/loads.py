@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.jobs.guards import guarded
-from tillsift.sources.feeds import read_orders, read_payments, warning_if_empty
+from tillsift.sources.feeds import read_orders, read_payments, warn_if_empty
 from tillsift.sources.tables import replace_when_complete
 
 
@@ -13,8 +13,7 @@ def load_orders(spark: SparkSession, feed_path: str, table_path: str, **options)
     A wrong field count or a bad value aborts the load and leaves the table as it was, or absent.
     """
     with guarded(spark, "The order load", reads=[feed_path], writes=[table_path]):
-        with warning_if_empty(read_orders(spark, feed_path, **options), feed_path) as orders:
-            return replace_when_complete(orders, table_path)
+        return _store(read_orders(spark, feed_path, **options), feed_path, table_path)
 
 
 def load_payments(spark: SparkSession, feed_path: str, table_path: str, **options) -> DataFrame:
@@ -23,5 +22,10 @@ def load_payments(spark: SparkSession, feed_path: str, table_path: str, **option
     A broken line or a bad value aborts the load and leaves the table as it was, or absent.
     """
     with guarded(spark, "The payment load", reads=[feed_path], writes=[table_path]):
-        with warning_if_empty(read_payments(spark, feed_path, **options), feed_path) as payments:
-            return replace_when_complete(payments, table_path)
+        return _store(read_payments(spark, feed_path, **options), feed_path, table_path)
+
+
+def _store(records: DataFrame, feed_path: str, table_path: str) -> DataFrame:
+    table = replace_when_complete(records, table_path)
+    warn_if_empty(table, feed_path)
+    return table

@@ -7,7 +7,7 @@ from tillsift.jobs.settings import ReportSettings
 from tillsift.plans.reporting.report import PREVIEW_ROWS, first_rows, sort_report
 from tillsift.plans.reporting.sides import ORDER_FIELDS, PAYMENT_FIELDS, pair_sides, report_sides
 from tillsift.runtime.scratch import materialize
-from tillsift.sources.feeds import read_orders, read_payments, warning_if_empty
+from tillsift.sources.feeds import read_orders, read_payments, warn_if_empty
 from tillsift.sources.tables import replace_table
 
 
@@ -30,8 +30,10 @@ def _parse_feeds(spark: SparkSession, settings: ReportSettings) -> DataFrame:
     orders_path, payments_path = settings.orders_path, settings.payments_path
     orders = read_orders(spark, orders_path, ORDER_FIELDS, **settings.order_options)
     payments = read_payments(spark, payments_path, PAYMENT_FIELDS, **settings.payment_options)
-    with (
-        warning_if_empty(orders, orders_path) as orders,
-        warning_if_empty(payments, payments_path) as payments,
-    ):
-        return materialize(report_sides(orders, payments, settings.year, settings.zone), "sides")
+    sides = materialize(report_sides(orders, payments, settings.year, settings.zone), "sides")
+    # Only a feed that gave the report nothing needs another look.
+    present = {is_order for (is_order,) in sides.select("is_order").distinct().collect()}
+    for is_order, records, path in ((True, orders, orders_path), (False, payments, payments_path)):
+        if is_order not in present:
+            warn_if_empty(records, path)
+    return sides

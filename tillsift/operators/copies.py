@@ -6,7 +6,7 @@ row through every shuffle. Only the last step makes the copies, shared out over
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.operators.filters import having
@@ -18,7 +18,7 @@ from tillsift.operators.skew import (
     shuffle_partitions,
     uniform_hash,
 )
-from tillsift.runtime.scratch import reusable
+from tillsift.runtime.scratch import materialize
 
 COPIES = "n_copies"
 COPY_NO = "copy_no"
@@ -58,7 +58,7 @@ def expand(rows: DataFrame) -> DataFrame:
     n_partitions = shuffle_partitions(rows)
     first = F.pmod(F.hash(*rows.columns), n_partitions)
     n_parts = F.least(F.ceil(F.col(COPIES) / RUN_COPIES), F.lit(n_partitions))
-    return _spell_out(_share_out(rows, first, first + n_parts)).drop(COPY_NO)
+    return _spell_out(_share_out(rows, first, first + n_parts, n_partitions)).drop(COPY_NO)
 
 
 def expand_sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -67,83 +67,81 @@ def expand_sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Spark's own sort would balance the counted rows, and leave all copies of one in a single task.
     So the ranges come from a sample in which a row weighs as much as its copies.
     """
-    rows, row = reusable(rows, "counted"), F.struct(*order)
-    searching = rows.withColumns({"marks": _range_marks(rows, row).scalar(), "passed": F.lit(0)})
-    for bit in reversed(range(shuffle_partitions(rows).bit_length())):
-        further = F.col("passed") + (1 << bit)
-        passed = F.when(F.get("marks", further - 1).row < row, further).otherwise(F.col("passed"))
-        searching = searching.withColumn("passed", passed)
-
-    # A row that is no mark lies wholly where the next mark starts, or else where the last one ends.
-    mark = F.get("marks", F.col("passed"))
-    whole = F.coalesce(F.floor(mark.start), F.ceil(F.element_at("marks", -1).stop) - 1)
-    is_mark = mark.row == row
-    start, stop = F.when(is_mark, mark.start), F.when(is_mark, mark.stop)
-    shares = _share_out(searching, start.otherwise(whole), stop.otherwise(whole + 1))
-    return _spell_out(shares.drop("marks", "passed").sortWithinPartitions(*order)).drop(COPY_NO)
-
-
-def expand_placed(rows: DataFrame, n_before: str, n_in_all: str) -> DataFrame:
-    """All copies of counted rows whose exact places are known, in order, with their ``copy_no``."""
-    scale = _sorted_partitions(rows, F.col(n_in_all)) / F.col(n_in_all)
-    stop = F.least((F.col(n_before) + F.col(COPIES)) * scale, F.lit(shuffle_partitions(rows)))
-    shares = _share_out(rows, F.col(n_before) * scale, stop)
-    return _spell_out(shares.sortWithinPartitions(n_before))
-
-
-def _sorted_partitions(rows: DataFrame, n_copies: Column) -> Column:
-    cores = F.lit(rows.sparkSession.sparkContext.defaultParallelism)
-    wanted = F.greatest(cores, F.ceil(n_copies / PARTITION_ROWS))
-    return F.least(wanted, F.lit(shuffle_partitions(rows)))
-
-
-def _range_marks(rows: DataFrame, row: Column) -> DataFrame:
-    """One sorted list of the rows that end a partition, with their stretch of the partitions."""
-    n_sampled = SAMPLED_ROWS_PER_PARTITION * shuffle_partitions(rows)
-    unit = rows.agg(F.sum(COPIES) / n_sampled).scalar().alias("unit")
-    sample = (
-        rows.select(row.alias("row"), COPIES, unit)
-        .where(uniform_hash("row") * F.col("unit") < F.col(COPIES))
-        .select("row", F.greatest(COPIES, F.ceil("unit")).alias("weight"))
-    )
+    rows = materialize(rows, "counted")
+    n_copies = _total(rows)
+    n_partitions, row = _sorted_partitions(rows, n_copies), F.struct(*order).alias("row")
+    marks = _range_marks(rows.select(row, COPIES), n_copies, n_partitions).scalar()
+
+    searching = rows.select("*", row, marks.alias("marks"), F.lit(0).alias("passed"))
+    for bit in reversed(range(n_partitions.bit_length())):
+        further = f"if(get(marks, passed + {2**bit - 1}).row < row, passed + {2**bit}, passed)"
+        searching = searching.withColumn("passed", F.expr(further))
+    # A row that is no mark lies wholly where the next mark starts, or else in the last partition.
+    mark = "get(marks, passed)"
+    whole = f"coalesce(floor({mark}.start), {n_partitions - 1})"
+    start = F.expr(f"if({mark}.row = row, {mark}.start, {whole})")
+    stop = F.expr(f"if({mark}.row = row, {mark}.stop, {whole} + 1)")
+    shares = _share_out(searching, start, stop, n_partitions).drop("row", "marks", "passed")
+    return _spell_out(shares.sortWithinPartitions(*order)).drop(COPY_NO)
+
+
+def expand_placed(rows: DataFrame, n_before: str, among: DataFrame) -> DataFrame:
+    """The copies, numbered by ``copy_no``, of rows with known places ``among`` counted rows."""
+    n_copies = _total(among)
+    n_partitions = _sorted_partitions(rows, n_copies)
+    start, stop = ((F.col(n_before) + n) / n_copies * n_partitions for n in (0, F.col(COPIES)))
+    return _spell_out(_share_out(rows, start, stop, n_partitions).sortWithinPartitions(n_before))
+
+
+def _total(rows: DataFrame) -> int:
+    return rows.agg(F.sum(COPIES)).first()[0] or 1
+
+
+def _sorted_partitions(rows: DataFrame, n_copies: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, n_copies // PARTITION_ROWS), shuffle_partitions(rows))
+
+
+def _range_marks(rows: DataFrame, n_copies: int, n_partitions: int) -> DataFrame:
+    """One sorted list of each ``row`` that ends a partition, with its stretch of the partitions."""
+    unit = -(-n_copies // (SAMPLED_ROWS_PER_PARTITION * n_partitions))
+    weight = F.greatest(COPIES, F.lit(unit)).alias("weight")
+    sample = rows.where(uniform_hash("row") * unit < F.col(COPIES)).select("row", weight)
     # These windows see only the sample.
-    in_order = Window.orderBy("row")
-    through = F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("weight").over(
-        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    n_partitions = _sorted_partitions(rows, F.col("total"))
-    start = (F.col("through") - F.col("weight")) / F.col("total") * n_partitions
-    stop = F.col("through") / F.col("total") * n_partitions
-    mark = F.struct("row", start.alias("start"), stop.alias("stop"))
-    return (
-        sample.withColumns({"through": through, "total": total})
-        .where(F.floor(start) < F.floor(stop))
-        .agg(F.sort_array(F.collect_list(mark)))
+    through = "sum(weight) OVER (ORDER BY row ROWS UNBOUNDED PRECEDING)"
+    total = "sum(weight) OVER ()"
+    stretches = sample.selectExpr(
+        "row",
+        f"({through} - weight) / {total} * {n_partitions} AS start",
+        f"{through} / {total} * {n_partitions} AS stop",
     )
+    marks = stretches.where("floor(start) < floor(stop)")
+    return marks.selectExpr("sort_array(collect_list(struct(row, start, stop)))")
 
 
-def _share_out(rows: DataFrame, start: Column, stop: Column) -> DataFrame:
+def _share_out(rows: DataFrame, start: Column, stop: Column, n_partitions: int) -> DataFrame:
     """Lay each row's copies evenly over a stretch of partition numbers, and send each its share."""
 
-    def copies_before(edge: Column) -> Column:
-        covered = (edge - F.col("start")) / (F.col("stop") - F.col("start"))
-        return F.floor(F.col(COPIES) * F.least(F.greatest(covered, F.lit(0)), F.lit(1)))
+    def copies_before(edge: str) -> str:
+        return f"floor({COPIES} * least(greatest(({edge} - start) / (stop - start), 0), 1))"
 
-    part = F.col("part")
     return (
         rows.withColumns({"start": start, "stop": stop})
-        .withColumn("part", F.explode(F.sequence(F.floor("start"), F.ceil("stop") - 1)))
-        .withColumns({"first_copy": copies_before(part), "last_copy": copies_before(part + 1) - 1})
-        .where(F.col("first_copy") <= F.col("last_copy"))
-        .drop(COPIES, "start", "stop")
-        .repartitionById(shuffle_partitions(rows), part.cast("int"))
+        .selectExpr("*", "explode(sequence(int(start), int(ceil(stop)) - 1)) AS part")
+        .selectExpr(
+            f"* EXCEPT ({COPIES}, start, stop)",
+            f"{copies_before('part')} AS first_copy",
+            f"{copies_before('part + 1')} - 1 AS last_copy",
+        )
+        .where("first_copy <= last_copy")
+        .repartitionById(n_partitions, "part")
         .drop("part")
     )
 
 
 def _spell_out(shares: DataFrame) -> DataFrame:
-    runs = F.sequence("first_copy", "last_copy", F.lit(RUN_COPIES))
-    copies = F.sequence("run", F.least(F.col("run") + RUN_COPIES - 1, "last_copy"))
-    numbered = shares.withColumn("run", F.explode(runs)).withColumn(COPY_NO, F.explode(copies))
-    return numbered.drop("first_copy", "last_copy", "run")
+    runs = shares.selectExpr("*", f"explode(sequence(first_copy, last_copy, {RUN_COPIES})) AS run")
+    return runs.selectExpr(
+        "* EXCEPT (first_copy, last_copy, run)",
+        f"explode(sequence(run, least(run + {RUN_COPIES - 1}, last_copy))) AS {COPY_NO}",
+    )

@@ -9,10 +9,9 @@ the wanted ``fields`` has a bad value. Options are those of Spark's readers.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -61,12 +60,9 @@ def stream_payments(
     return _payments(spark.readStream.options(**STREAM_OPTIONS), folder, fields, options)
 
 
-@contextmanager
-def warning_if_empty(rows: DataFrame, feed: str) -> Iterator[DataFrame]:
-    """The rows, for a block that computes them once. If there were none, it ends in a warning."""
-    seen = Observation()
-    yield rows.observe(seen, F.count("*").alias("n_records"))
-    if not seen.get.get("n_records"):
+def warn_if_empty(rows: DataFrame, feed: str) -> None:
+    """Log a warning if a feed holds no record."""
+    if rows.isEmpty():
         log.warning("Feed %s is empty.", feed)
 
 
