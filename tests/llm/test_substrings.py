@@ -1,6 +1,7 @@
 """Substring removal against a comparison of all windows."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given
@@ -85,6 +86,15 @@ def test_odd_rows(spark):
     assert values_of(found.where("doc_id = 7"), "spans") == [([{"start": 1, "stop": 60_001}],)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_three_joins_share_one_shuffle_of_the_text(spark, capsys):
+    rows = [(n, f"{prose(n, 9)} {prose('shared')}") for n in range(3)]
+    found = remove_repeated_passages(materialize(documents(spark, rows), "documents"))
+    found.collect()
+    found.explain()
+    assert len(re.findall(r"ReusedExchange \[doc_id\S* text", capsys.readouterr().out)) == 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "too short")]], ids=["no rows", "no windows"])
 def test_nothing_to_index(spark, rows):
     assert bag(remove_repeated_passages(documents(spark, rows)), "doc_id", "text") == rows

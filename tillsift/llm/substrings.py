@@ -60,7 +60,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     texts = having(rows, "doc_id")
     references = _fetch_blocks(texts, _reference_blocks(texts, window), window)
     unnamed = rows.where(F.isnull("doc_id"))
-    cases = texts.join(references, "doc_id", "left").unionByName(unnamed, allowMissingColumns=True)
+    cases = unnamed.unionByName(texts.join(references, "doc_id", "left"), allowMissingColumns=True)
     parsed = expand_rows(cases, partial(_parse, window), PARSED)
     return parsed.withColumn("text", F.col("text").cast("string"))
 
