@@ -65,14 +65,15 @@ def log_count_ratios(counts: np.ndarray, masses: np.ndarray) -> np.ndarray:
     return np.log(toxic / clean)
 
 
+def departures(counts: np.ndarray, masses: np.ndarray) -> np.ndarray:
+    """How far each column's counts depart from the classes' masses: half the G statistic."""
+    expected = np.maximum(counts.sum(axis=0), 1) * masses[:, None] / masses.sum()
+    return (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+
+
 def most_telling(counts: np.ndarray, masses: np.ndarray, n: int) -> np.ndarray:
-    """In order, the ``n`` columns whose counts depart most from the classes' masses, by G-test."""
-    totals = counts.sum(axis=0, dtype=np.float32)
-    seen = np.flatnonzero(totals)
-    departure = np.zeros(len(seen), np.float32)
-    for own, share in zip(counts[:, seen].astype(np.float32), (masses / masses.sum()).tolist()):
-        departure += own * np.log(np.maximum(own, 1) / (totals[seen] * share))
-    return np.sort(seen[np.argsort(-departure, kind="stable")[:n]])
+    """In order, the ``n`` columns with the greatest :func:`departures`."""
+    return np.sort(np.argsort(-departures(counts, masses), kind="stable")[:n])
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:

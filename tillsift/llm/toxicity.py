@@ -84,9 +84,7 @@ def train(
     ship_package(spark)
     with scratch_scope(spark):
         examples = materialize(_examples(docs, labels, max_examples), "examples")
-        by_bucket = _bucket_counts(examples)
-        masses = by_bucket.sum(axis=1) + 1.0
-        promising = ngrams.most_telling(by_bucket, masses, 2 * n_features)
+        promising, masses = _promising_buckets(examples, 2 * n_features)
         tallies = materialize(_tallies(examples, promising), "tallies")
         hashes, counts = _exact_counts(tallies)
         chosen = ngrams.most_telling(counts, masses, n_features)
@@ -106,8 +104,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return by_id.groupBy(F.xxhash64("text").alias("key")).agg(toxic, text)
 
 
-def _bucket_counts(examples: DataFrame) -> np.ndarray:
-    """For clean and for toxic examples, how many have an n-gram in each hash bucket."""
+def _promising_buckets(examples: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` most telling hash buckets, and the clean and the toxic counts in all buckets."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, ngrams.BUCKETS), np.int32)
@@ -115,19 +113,33 @@ def _bucket_counts(examples: DataFrame) -> np.ndarray:
             for toxic, text in rows:
                 # An index that is repeated still adds only one.
                 counts[toxic][ngrams.bucket(ngrams.hashes(text))] += 1
-        for strip, own in enumerate(counts.reshape(STRIPS, -1)):
-            yield pa.record_batch({"strip": [strip], "counts": [own.tobytes()]})
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_buffer(), np.int32) for part in parts["counts"])
-        return pa.table({"strip": parts["strip"][:1], "counts": [total.tobytes()]})
-
-    schema = "strip long, counts binary"
-    parts = examples.select("toxic", "text").coalesce(COUNTING_TASKS).mapInArrow(count, schema)
-    counts = np.zeros((2, ngrams.BUCKETS), np.int32)
-    for strip, own in parts.groupBy("strip").applyInArrow(add, schema).collect():
-        counts.reshape(STRIPS, -1)[strip] = np.frombuffer(own, np.int32)
-    return counts
+        masses = counts.sum(axis=1)
+        for strip, own in enumerate(np.hsplit(counts, STRIPS)):
+            yield pa.record_batch({"strip": [strip], "counts": [own.tobytes()], "masses": [masses]})
+
+    def choose(parts: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(part.as_buffer(), np.int32) for part in parts["counts"])
+        counts, masses = counts.reshape(2, -1), np.sum(parts["masses"].to_pylist(), axis=0) + 1
+        best = ngrams.most_telling(counts, masses, n)
+        return pa.table(
+            {
+                "bucket": parts["strip"][0].as_py() * counts.shape[1] + best,
+                "departure": ngrams.departures(counts[:, best], masses),
+                "masses": [masses] * len(best),
+            }
+        )
+
+    chosen = (
+        examples.select("toxic", "text")
+        .coalesce(COUNTING_TASKS)
+        .mapInArrow(count, "strip long, counts binary, masses array<long>")
+        .groupBy("strip")
+        .applyInArrow(choose, "bucket long, departure double, masses array<long>")
+        .orderBy(F.desc("departure"), "bucket")
+        .take(n)
+    )
+    masses = chosen[0].masses if chosen else [1, 1]
+    return np.array([row.bucket for row in chosen], np.int64), np.array(masses)
 
 
 def _tallies(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
