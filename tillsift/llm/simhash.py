@@ -81,9 +81,16 @@ def without_near_copies(
     """The leader of each of :func:`near_copy_classes`, once even if repeated, with all columns."""
     classes = near_copy_classes(docs, shingle_words, max_distance)
     leaders = classes.where(F.col("doc_id").eqNullSafe(F.col("leader.doc_id")))
-    staying = materialize(leaders.select(F.col("leader").alias("identity")).distinct(), "staying")
-    rows = docs.select(_identity(), F.struct("*").alias("document")).dropDuplicates(["identity"])
-    return rows.join(staying, "identity").select("document.*")
+    staying = materialize(leaders.select(_as_keys(F.col("leader"))).distinct(), "staying")
+    rows = docs.select(*_as_keys(_identity()), F.struct("*").alias("document"))
+    return rows.dropDuplicates(staying.columns).join(staying, staying.columns).select("document.*")
+
+
+def _as_keys(identity: Column) -> list[Column]:
+    """Plain columns without nulls, on which a grouping and a join can share their shuffle."""
+    number = F.coalesce(identity.doc_id, F.lit(0))
+    keys = {"is_unnamed": identity.is_unnamed, "number": number, "text_hash": identity.text_hash}
+    return [key.alias(name) for name, key in keys.items()]
 
 
 def _identity() -> Column:
