@@ -33,7 +33,7 @@ def _smallest_around(both_ways: DataFrame) -> tuple[DataFrame, bool]:
         F.least("node", F.min("neighbour")).alias("component"), F.count("*").alias("degree")
     )
     is_inner = (F.col("component") < F.col("node")) & (F.col("degree") > 1)
-    labels = reusable(around, "labels")
+    labels = materialize(around, "labels")
     return labels.drop("degree"), labels.where(is_inner).isEmpty()
 
 
