@@ -25,6 +25,15 @@ def test_the_ratios_are_those_of_naive_bayes():
     assert ratios.tolist() == pytest.approx([np.log(20), 0])
 
 
+def test_a_text_has_the_same_ngrams_in_short_stretches(monkeypatch):
+    text, everything = prose("é", 50).encode(), np.ones(ngrams.BUCKETS, bool)
+    tally, buckets = ngrams.tally(text, everything), ngrams.buckets_of(text)
+    assert tally[1].sum() == sum(len(text) + 3 - n for n in range(3, 9))
+    monkeypatch.setattr(ngrams, "CHARACTERS_AT_ONCE", 5)
+    assert np.array_equal(ngrams.tally(text, everything), tally)
+    assert set(ngrams.buckets_of(text)) == set(buckets)
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     scored = model.score(table(spark, LABELLED, labelled_prose(600)[300:]))
     assert scored.where("predicted != toxic").count() == 0

@@ -1,11 +1,12 @@
 """Hashed character n-grams of a text, and the arithmetic of a classifier on them."""
 
-from collections.abc import Sequence
-from itertools import cycle, islice
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, cycle, islice
 
 import numpy as np
 
 SHORTEST, LONGEST = 3, 8
+CHARACTERS_AT_ONCE = 1 << 17
 BUCKET_BITS = 22
 BUCKETS = 1 << BUCKET_BITS
 # Knuth's multiplier, near 2^32 over the golden ratio.
@@ -18,15 +19,20 @@ VECTOR_LENGTH, LENGTH_FLOOR = 8.0, 4.0
 STEPS, BATCH_ROWS, LEARNING_RATE, PENALTY = 2_000, 256, 0.05, 0.1
 
 
-def hashes(text: bytes) -> np.ndarray:
-    """The 32-bit hash of every n-gram of the text, lowered and with one space around each word."""
+def hashes(text: bytes) -> Iterator[np.ndarray]:
+    """The 32-bit hash of every n-gram of the text, lowered and with one space around each word.
+
+    They come a stretch at a time, as all of a long text's would take many times its memory.
+    """
     spaced = b" ".join([b"", *text.split(), b""]).decode(errors="replace").lower()
-    characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
-    running, found = np.zeros(len(characters) + 1, np.uint32), []
-    for skipped in range(LONGEST):
-        running = (running[:-1] ^ running[:-1] >> 15 ^ characters[skipped:]) * MULTIPLIER
-        found.append(running)
-    return np.concatenate(found[SHORTEST - 1 :])
+    for start in range(0, len(spaced), CHARACTERS_AT_ONCE):
+        stretch = spaced[start : start + CHARACTERS_AT_ONCE + LONGEST - 1]
+        characters = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
+        running, found = np.zeros(len(characters) + 1, np.uint32), []
+        for skipped in range(LONGEST):
+            running = (running[:-1] ^ running[:-1] >> 15 ^ characters[skipped:]) * MULTIPLIER
+            found.append(running[:CHARACTERS_AT_ONCE])
+        yield np.concatenate(found[SHORTEST - 1 :])
 
 
 def bucket(ngrams: np.ndarray) -> np.ndarray:
@@ -34,17 +40,27 @@ def bucket(ngrams: np.ndarray) -> np.ndarray:
     return ngrams >> 32 - BUCKET_BITS
 
 
-def bucket_mask(buckets: np.ndarray) -> np.ndarray:
-    """A flag for every bucket, set for the given ones."""
+def buckets_of(text: bytes) -> np.ndarray:
+    """The buckets in which the text has an n-gram. Some may be listed more than once."""
+    stretches = map(bucket, hashes(text))
+    first, second = next(stretches), next(stretches, None)
+    if second is None:
+        return first
+    return np.flatnonzero(bucket_mask(chain([first, second], stretches)))
+
+
+def bucket_mask(lists: Iterable[np.ndarray]) -> np.ndarray:
+    """A flag for every bucket, set for the listed ones."""
     mask = np.zeros(BUCKETS, bool)
-    mask[buckets] = True
+    for buckets in lists:
+        mask[buckets] = True
     return mask
 
 
 def tally(text: bytes, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text's different hashes in the flagged buckets, and how often each occurs."""
-    ngrams = hashes(text)
-    return np.unique(ngrams[mask.take(bucket(ngrams))].astype(np.int64), return_counts=True)
+    flagged = [some[mask.take(bucket(some))] for some in hashes(text)]
+    return np.unique(np.concatenate(flagged).astype(np.int64), return_counts=True)
 
 
 def feature_vector(

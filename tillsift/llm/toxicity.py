@@ -57,7 +57,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            mask = ngrams.bucket_mask(ngrams.bucket(self.features))
+            mask = ngrams.bucket_mask([ngrams.bucket(self.features)])
             for texts in batches:
                 tallies = (ngrams.tally(text.as_py(), mask) for text in texts)
                 vectors = (ngrams.feature_vector(self.features, *tally) for tally in tallies)
@@ -112,7 +112,7 @@ def _promising_buckets(examples: DataFrame, n: int) -> tuple[np.ndarray, np.ndar
         for rows in row_slices(batches):
             for toxic, text in rows:
                 # An index that is repeated still adds only one.
-                counts[toxic][ngrams.bucket(ngrams.hashes(text))] += 1
+                counts[toxic][ngrams.buckets_of(text)] += 1
         masses = counts.sum(axis=1)
         for strip, own in enumerate(np.hsplit(counts, STRIPS)):
             yield pa.record_batch({"strip": [strip], "counts": [own.tobytes()], "masses": [masses]})
@@ -146,7 +146,7 @@ def _tallies(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
     """Each example's ``ngrams`` in some buckets, and their ``counts``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mask = ngrams.bucket_mask(buckets)
+        mask = ngrams.bucket_mask([buckets])
         for batch in slices(batches, SLICE_BYTES):
             found, counts = zip(*(ngrams.tally(text, mask) for text in batch["text"].to_pylist()))
             labelled = batch.drop_columns("text")
