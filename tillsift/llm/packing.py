@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tillsift.llm.bins import best_fit_decreasing, lower_bound
 from tillsift.llm.corpus import read_corpus, with_results
 from tillsift.llm.tokens import token_pieces, tokenizer_file
-from tillsift.llm.workers import ship_package
+from tillsift.llm.workers import SMALL_BATCHES, ship_package
 from tillsift.operators.skew import shuffle_partitions
 from tillsift.runtime.scratch import materialize
+from tillsift.runtime.session import preferring
 
 SEQUENCE_TOKENS = 4096
 TOKENIZER = "word_bpe_49k.json"
@@ -75,7 +76,8 @@ def pack(
         F.monotonically_increasing_id().alias("item"),
         F.col("length").cast("long"),
     )
-    stored = materialize(numbered, "pieces")
+    with preferring(pieces.sparkSession, SMALL_BATCHES):
+        stored = materialize(numbered, "pieces")
     loose = stored.where(F.col("length").between(1, capacity)).select(
         "item", "length", F.col("item").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )

@@ -15,6 +15,8 @@ from tillsift.runtime.scratch import application_folder
 
 # About this much of an Arrow batch is held as Python objects at a time.
 SLICE_BYTES = 1 << 20
+# A batch is held several times over on its way to a worker, all of them outside the JVM's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _supplied_applications: set[str] = set()
 
