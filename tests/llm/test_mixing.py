@@ -1,17 +1,20 @@
 """Every prefix of a mix holds each source to within one block of its target."""
 
+import math
 from collections import Counter
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import count, islice, takewhile
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, prose, with_clashes
+from tests.llm.corpora import documents, prose, table, with_clashes
 from tests.rows import bag, values_of
 from tillsift.llm import pfair
-from tillsift.llm.mixing import mixed_documents, schedule_mix, tempered_weights
+from tillsift.llm.mixing import mixed_documents, schedule_mix, tempered_shares
 
 
 def assert_proportionate(sources: list, weights: dict) -> None:
@@ -21,29 +24,61 @@ def assert_proportionate(sources: list, weights: dict) -> None:
         assert all(abs(taken[s] - Fraction(n_slots * w, total)) < 1 for s, w in weights.items())
 
 
-@given(st.lists(st.integers(0, 25), min_size=1, max_size=8))
-def test_a_period_never_strays_a_whole_block(shares):
-    slots = pfair.period_slots(shares)
-    by_slot = sorted((slot, source) for source, own in enumerate(slots) for slot in own)
-    assert [slot for slot, _ in by_slot] == list(range(sum(shares)))
-    assert_proportionate([source for _, source in by_slot], dict(enumerate(shares)))
+def one_long_run(shares: list[int]) -> Iterator[tuple[int, int]]:
+    """The source and block of each slot, by looking at every source every time."""
+    weights, taken = [Fraction(share, sum(shares)) for share in shares], Counter()
+    for slot in count():
+        released = (s for s, weight in enumerate(weights) if taken[s] // weight <= slot)
+        source = min(released, key=lambda s: math.ceil((taken[s] + 1) / weights[s]))
+        yield source, taken[source]
+        taken[source] += 1
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(1, 4) | st.integers(1, 90), min_size=1, max_size=8), st.integers(1, 40))
+def test_stretches_of_any_length_add_up_to_one_long_run(shares, length):
+    blocks, times = [], {}
+    for start in range(0, 200, length):
+        slots = range(start, start + length)
+        blocks += pfair.earliest_deadline_first(shares, slots, times)
+        times |= pfair.backlog_times(shares, slots)
+    assert [(b.source, b.number) for b in blocks] == list(islice(one_long_run(shares), len(blocks)))
+    assert all(block.release <= slot < block.deadline for slot, block in enumerate(blocks))
+    assert_proportionate([block.source for block in blocks], dict(enumerate(shares)))
+
 
+@pytest.mark.parametrize("stretch_slots", [7, 100, pfair.STRETCH_SLOTS])
+def test_tasks_fill_their_stretches_as_one_long_run_would(spark, stretch_slots):
+    shares, supply = [1_000_003, 700_001, 1_009, 2_003, 4_001, 1], [900, 800, 3, 3, 4, 1]
+    rows = zip(map(str, count()), shares, supply)
+    sources = table(spark, "source string, share long, n_blocks long", rows)
+    run = takewhile(lambda taken: taken[1] < supply[taken[0]], one_long_run(shares))
+    expected = [(slot, str(source), block) for slot, (source, block) in enumerate(run)]
+    assert bag(pfair.schedule(sources, stretch_slots), "slot", "source", "block") == expected
 
-def test_weights_are_exact_where_the_period_allows():
-    assert pfair.period_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
-    assert pfair.period_shares([1 / 3] * 3) == [1, 1, 1]
-    assert sum(pfair.period_shares([1e-9, 1])) == pfair.MAX_PERIOD
 
+def test_weights_become_shares_without_loss():
+    assert pfair.whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
+    assert pfair.whole_shares([1 / 3] * 3) == [1, 1, 1]
+    assert pfair.whole_shares([1e-9, 1]) == [1, 10**9]
+    assert pfair.whole_shares([1e-300, 1]) == [1, pfair.FINEST_PARTS]
 
-def test_a_source_too_rare_for_the_period_is_neither_lost_nor_ends_the_mix(spark, monkeypatch):
-    monkeypatch.setattr(pfair, "MAX_PERIOD", 10)
+
+def test_a_rare_source_is_neither_lost_nor_ends_the_mix(spark):
     supply = {"a": 101, "b": 97, "rare": 1}
     docs = documents(spark, [(n, "x", s) for n, s in enumerate(Counter(supply).elements())])
     assert mixed_documents(docs, supply, block_size=1).count() == 199
 
 
-def test_only_sources_above_the_mean_are_tempered():
-    assert tempered_weights({"hot": 270, "a": 29, None: 1}) == {"hot": 165, "a": 29, None: 1}
+def test_very_many_sources_all_get_their_slot(spark):
+    docs = spark.range(130_000).selectExpr("id AS doc_id", "'x' AS text", "id AS source")
+    slots = schedule_mix(docs).agg(F.count_distinct("slot"), F.max("slot"))
+    assert values_of(slots) == [(130_000, 129_999)]
+
+
+def test_only_sources_above_the_mean_are_tempered(spark):
+    supply = table(spark, "n_blocks long", [[270], [29], [1]])
+    assert bag(tempered_shares(supply)) == [(1, 1), (29, 29), (270, 165)]
 
 
 @pytest.mark.usefixtures("as_if_large")

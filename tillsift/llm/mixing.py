@@ -2,7 +2,7 @@
 
 Each source is shuffled and cut into blocks of equal size, and a Pfair schedule gives every block a
 slot. No task sees a whole source: its shuffled order is cut into ranges whose totals are carried
-across, and a block's slot follows from its number and one period of the schedule.
+across. The schedule is made from those totals alone, and meets the documents in one shuffle.
 """
 
 import math
@@ -24,13 +24,14 @@ RESULTS = ("target_weight", "block", "block_offset", "release", "deadline", "slo
 Source = str | None
 
 
-def tempered_weights(supply: Mapping[Source, int]) -> dict[Source, int]:
-    """Weights that take small sources whole, and let the others grow only as their square root.
+def tempered_shares(supply: DataFrame) -> DataFrame:
+    """Add a ``share`` that takes small sources whole, and lets others grow as their square root.
 
-    A source above the mean size weighs the geometric mean of its size and that mean.
+    A source with more ``n_blocks`` than the mean weighs the geometric mean of the two.
     """
-    mean = sum(supply.values()) / max(1, len(supply))
-    return {source: min(size, math.ceil(math.sqrt(size * mean))) for source, size in supply.items()}
+    (mean,) = supply.agg(F.avg("n_blocks")).first()
+    tempered = F.ceil(F.sqrt(F.col("n_blocks") * F.lit(mean)))
+    return supply.withColumn("share", F.least("n_blocks", tempered))
 
 
 def schedule_mix(
@@ -42,15 +43,13 @@ def schedule_mix(
 ) -> DataFrame:
     """Give every row of ``docs`` (``doc_id``, ``text``, ``source``) its place in the mix.
 
-    ``weights`` default to :func:`tempered_weights` and apply to ``size``, by default a text's
+    ``weights`` default to :func:`tempered_shares` and apply to ``size``, by default a text's
     characters. A document belongs to the ``block`` of its source in which it starts, at
     ``block_offset``; the block's ``slot`` lies in [``release``, ``deadline``). Nothing is repeated,
     so the mix ends where the first source runs out: it is the rows that are ``in_mix``, ordered by
     ``slot`` and ``block_offset``. After any slot, each source is less than one block from its
-    ``target_weight``, not counting the overhang of a document into later blocks.
-
-    Weights finer than one part in ``pfair.MAX_PERIOD`` are rounded up, so that no source is lost.
-    One that runs out early only for that reason leaves its last slots empty, and the mix goes on.
+    ``target_weight``, not counting the overhang of a document into later blocks. The rows that are
+    left over have null for slot, release and deadline.
 
     Null is a source like any other. A source whose weight is missing or zero has no slots; the
     weight of an absent source is shared among the rest. Null and empty texts have size 1, and a
@@ -93,64 +92,62 @@ def _scheduled(
     range_bits = (2 * shuffle_partitions(docs)).bit_length()
     rows = docs.select(
         *(F.struct("*")[name].alias(alias) for name, alias in _aliases(docs)),
-        F.struct(F.col("source").cast("string").alias("name")).alias("source"),
+        _source_key(),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
         order.alias("order"),
         F.shiftright(order, 64 - range_bits).alias("range"),
     )
-    ranges = materialize(rows.groupBy("source", "range").agg(F.sum("size").alias("size")), "ranges")
-    supply = _blocks_per_source(ranges, block_size)
-    slots, end = _plan(supply, tempered_weights(supply) if weights is None else weights)
-    period = sum(map(len, slots.values()))
-
-    starts = ranges.select("source", "range", _size_before(["source"], "range").alias("start"))
-    start = F.col("start") + _size_before(["source", "range"], "order")
-    patterns = docs.sparkSession.createDataFrame(
-        pa.table({"source": [{"name": name} for name in slots], "slots": list(slots.values())}),
-        "source struct<name: string>, slots array<long>",
-    )
-    block, share = F.col("block"), F.array_size("slots")
-    slot = _quotient(block, share) * period + F.get("slots", (block % share).cast("int"))
+    totals = rows.groupBy("source", "range").agg(F.sum("size").alias("size"))
+    ranges = materialize(totals.withColumn("start", _size_before(["source"], "range")), "ranges")
+    # A row for each block travels with the documents. Having no order, these lead their range.
     return (
-        rows.join(starts, ["source", "range"])
-        .withColumn("start", start)
-        .withColumn("block", _quotient(F.col("start"), F.lit(block_size)))
-        # The patterns hold one number for each slot of a period.
-        .join(F.broadcast(patterns), "source", "left")
-        .withColumns(
-            {
-                "target_weight": F.coalesce(share / max(period, 1), F.lit(0.0)),
-                "block_offset": F.col("start") % block_size,
-                "release": _quotient(block * period, share),
-                "deadline": _quotient((block + 1) * period + share - 1, share),
-                "slot": slot,
-                "in_mix": F.coalesce(slot < end, F.lit(False)),
-            }
-        )
+        rows.unionByName(_planned_blocks(ranges, weights, block_size), allowMissingColumns=True)
+        .withColumn("start", _size_before(["source", "range"], "order"))
+        .withColumn("block", F.coalesce("block", _quotient(F.col("start"), block_size)))
+        .withColumn("plan", F.max("plan").over(Window.partitionBy("source", "range", "block")))
+        .where(F.isnotnull("order"))
+        .select("*", "plan.*", (F.col("start") % block_size).alias("block_offset"))
     )
 
 
-def _blocks_per_source(ranges: DataFrame, block_size: int) -> dict[Source, int]:
-    sizes = ranges.groupBy("source.name").agg(F.sum("size")).take(pfair.MAX_PERIOD + 1)
-    if len(sizes) > pfair.MAX_PERIOD:
-        raise ValueError(f"A mix takes at most {pfair.MAX_PERIOD} sources; group them first.")
-    return {source: -(-size // block_size) for source, size in sizes}
+def _planned_blocks(
+    ranges: DataFrame, weights: Mapping[Source, float] | None, block_size: int
+) -> DataFrame:
+    """The ``plan`` of each block of each range. The first has the ``size`` of earlier ranges."""
+    last_block = _quotient(F.col("start") + F.col("size") - 1, block_size)
+    supply = ranges.groupBy("source").agg((F.max(last_block) + 1).alias("n_blocks"))
+    sources = tempered_shares(supply) if weights is None else _given_shares(supply, weights)
+    sources = materialize(sources, "sources")
+    (total,) = sources.agg(F.sum("share")).first()
+
+    numbers = F.sequence(_quotient(F.col("start"), block_size), last_block)
+    weight = F.coalesce(F.col("share") / F.lit(total), F.lit(0.0)).alias("target_weight")
+    plan = F.struct(weight, "release", "deadline", "slot", F.isnotnull("slot").alias("in_mix"))
+    size = F.when(F.col("place") == 0, F.col("start")).otherwise(0)
+    return (
+        ranges.join(sources, "source", "left")
+        # The ranges are few beside their blocks, so they are shared out before those are listed.
+        .repartition(shuffle_partitions(ranges), "source", "range")
+        .select("*", F.posexplode(numbers).alias("place", "block"))
+        .join(pfair.schedule(sources), ["source", "block"], "left")
+        .select("source", "range", "block", size.alias("size"), plan.alias("plan"))
+    )
 
 
-def _plan(
-    supply: Mapping[Source, int], weights: Mapping[Source, float]
-) -> tuple[dict[Source, list[int]], int]:
-    """The slots in one period of each source that takes part, and the slot where the mix ends."""
+def _given_shares(supply: DataFrame, weights: Mapping[Source, float]) -> DataFrame:
+    """The sources that have a positive weight, with that as a whole ``share``."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")
-    sources = sorted((source for source in supply if weights.get(source)), key=repr)
-    shares = pfair.period_shares([weights[source] for source in sources])
-    slots = pfair.period_slots([math.ceil(share) for share in shares])
-    period, ends = sum(map(len, slots)), []
-    for source, share, own in zip(sources, shares, slots):
-        n_periods, rest = divmod(math.ceil(supply[source] * len(own) / share), len(own))
-        ends.append(n_periods * period + own[rest])
-    return dict(zip(sources, slots)), min(ends, default=0)
+    wanted = {source: weight for source, weight in weights.items() if weight}
+    listed = pa.table({"source": list(wanted), "share": pfair.whole_shares(wanted.values())})
+    shares = supply.sparkSession.createDataFrame(listed, "source string, share long")
+    return supply.join(shares.select(_source_key(), "share"), "source")
+
+
+def _source_key() -> Column:
+    """A row's source in a form that joins even if it is null."""
+    marked = F.concat(F.lit("="), F.col("source").cast("string"))
+    return F.coalesce(marked, F.lit("")).alias("source")
 
 
 def _size_before(keys: list[str], order: str) -> Column:
@@ -158,8 +155,8 @@ def _size_before(keys: list[str], order: str) -> Column:
     return F.sum("size").over(so_far) - F.col("size")
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _quotient(dividend: Column, divisor: int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,46 +1,150 @@
-"""The repeating pattern in which a Pfair schedule interleaves weighted sources.
+"""The order in which a Pfair schedule interleaves the blocks of weighted sources.
 
-A source with ``share`` of every ``period`` slots has its block j, from 0, released at slot
-floor(j * period / share) and due before ceil((j + 1) * period / share). Taking the released block
-with the earliest deadline meets every deadline, so after any number of slots each source is less
-than one block from its exact share (Baruah et al., "Proportionate Progress", 1996). After a whole
-period all are exactly on target and the pattern repeats, so one period describes a mix of any size.
+A source of weight w has its block j, from 0, released at slot floor(j / w) and due before
+ceil((j + 1) / w). Taking the released block with the earliest deadline meets every deadline, so
+after any number of slots each source is less than one block from its exact share (Baruah et al.,
+"Proportionate Progress", 1996).
+
+The slots are cut into stretches that tasks fill side by side, with the result of one long run. That
+works because the backlog, the number of blocks that wait, follows from the weights alone. A first
+pass notes when the backlog last had each size. Whenever it was that low, only so many blocks with
+the latest deadlines were left, which tells each stretch just which blocks wait at its start.
 """
 
 import heapq
 import math
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
+from operator import attrgetter
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+
+from tillsift.llm.workers import ship_package
+from tillsift.operators.skew import shuffle_partitions
+from tillsift.runtime.scratch import materialize
+
+STRETCH_SLOTS = 16_384
+# Shares are 64-bit numbers. One part in this many is finer than a float can state.
+FINEST_PARTS = 10**18
+
+SLOTS = "source string, block long, release long, deadline long, slot long, is_lacking boolean"
+
 
-# Weights that would need a longer period are rounded to parts of this one.
-MAX_PERIOD = 126_000
+class Block(NamedTuple):
+    """A source's block and its window of slots. The least one is the most urgent."""
 
+    deadline: int
+    source: int
+    number: int
+    release: int
 
-def period_shares(weights: Sequence[float]) -> list[Fraction]:
-    """Positive weights as shares of a period: whole numbers, if ``MAX_PERIOD`` allows that."""
+
+def whole_shares(weights: Iterable[float]) -> list[int]:
+    """Whole numbers in the proportions of positive weights, as these are written in decimal."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
-    period = 1
-    for weight in exact:
-        period = math.lcm(period, (weight / total).denominator)
-        if period > MAX_PERIOD:
-            period = MAX_PERIOD
-            break
-    return [weight / total * period for weight in exact]
-
-
-def period_slots(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks in one period. Ties go to the earlier source."""
-    period = sum(shares)
-    slots: list[list[int]] = [[] for _ in shares]
-    waiting = [(0, source) for source, share in enumerate(shares) if share]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
-    return slots
+    parts = min(math.lcm(*((weight / total).denominator for weight in exact)), FINEST_PARTS)
+    return [math.ceil(weight / total * parts) for weight in exact]
+
+
+def schedule(sources: DataFrame, stretch_slots: int = STRETCH_SLOTS) -> DataFrame:
+    """The ``source``, ``block``, ``release`` and ``deadline`` of each ``slot``, from 0.
+
+    ``sources`` has a row for each ``source``, with its positive ``share`` and its ``n_blocks``.
+    The schedule ends where it would take a block that a source lacks. Ties go by source.
+    """
+    ship_package(sources.sparkSession)
+    lasts = F.min((F.col("n_blocks") + 1) / F.col("share")) * F.sum("share")
+    n_sources, horizon = sources.agg(F.count("*"), F.coalesce(F.ceil(lasts), F.lit(0)) + 1).first()
+    # Each stretch is told of every source, which so takes no more rows than it has slots.
+    length = max(stretch_slots, n_sources)
+    last = (horizon - 1) // length
+
+    def by_stretch(rows: DataFrame, *ends: Column) -> GroupedData:
+        spread = rows.withColumn("stretch", F.explode(F.sequence(*ends).cast("array<long>")))
+        n_tasks = min(last + 1, shuffle_partitions(rows))
+        return spread.repartition(n_tasks, "stretch").groupBy("stretch")
+
+    def slots_of(stretch: pa.Table) -> range:
+        start = stretch["stretch"][0].as_py() * length
+        return range(start, min(start + length, horizon))
+
+    def note_backlogs(stretch: pa.Table) -> pa.Table:
+        seen = backlog_times(stretch["share"].to_pylist(), slots_of(stretch))
+        return pa.table({"backlog": list(seen), "time": list(seen.values())})
+
+    def fill(stretch: pa.Table, earlier: pa.Table) -> pa.Table:
+        stretch, slots = stretch.sort_by("source"), slots_of(stretch)
+        seen = dict(zip(earlier["backlog"].to_pylist(), earlier["time"].to_pylist()))
+        taken = earliest_deadline_first(stretch["share"].to_pylist(), slots, seen)
+        deadlines, owners, numbers, releases = map(pa.array, zip(*taken))
+        return pa.table(
+            {
+                "source": stretch["source"].take(owners),
+                "block": numbers,
+                "release": releases,
+                "deadline": deadlines,
+                "slot": slots,
+                "is_lacking": numbers.to_numpy() >= stretch["n_blocks"].take(owners).to_numpy(),
+            }
+        )
+
+    stretches = by_stretch(sources.select("source", "share", "n_blocks"), F.lit(0), F.lit(last))
+    # A time is news to the stretches that follow it, up to the one that sees its backlog again.
+    following = F.ceil(F.col("time") / length)
+    again = F.lead(following - 1, default=last).over(Window.partitionBy("backlog").orderBy("time"))
+    times = stretches.applyInArrow(note_backlogs, "backlog long, time long")
+    times = materialize(times.withColumn("again", again).where(following <= last), "backlogs")
+    news = by_stretch(times, following, F.col("again"))
+    slots = materialize(stretches.cogroup(news).applyInArrow(fill, SLOTS), "slots")
+    (end,) = slots.where("is_lacking").agg(F.min("slot")).first()
+    return slots.where(F.col("slot") < F.lit(end)).drop("is_lacking")
+
+
+def backlog_times(shares: Sequence[int], slots: range) -> dict[int, int]:
+    """For each backlog that one of the slots leaves, the time at which the last such slot ends."""
+    releases = Counter(block.release for block in _open_during(shares, slots))
+    backlog, times = _backlog(shares, slots.start), {}
+    for slot in slots:
+        backlog += releases[slot] - 1
+        times[backlog] = slot + 1
+    return times
+
+
+def earliest_deadline_first(
+    shares: Sequence[int], slots: range, earlier_times: Mapping[int, int]
+) -> Iterator[Block]:
+    """The block of each slot, given the :func:`backlog_times` of all slots before them."""
+    coming = deque(sorted(_open_during(shares, slots), key=attrgetter("release")))
+    lower = (earlier_times.get(backlog, 0) for backlog in range(_backlog(shares, slots.start)))
+    above_since = list(accumulate(lower, max))
+    waiting: list[Block] = []
+    while coming and coming[0].release < slots.start:
+        least_backlog_since = bisect_right(above_since, coming[0].release)
+        heapq.heappush(waiting, coming.popleft())
+        if len(waiting) > least_backlog_since:
+            heapq.heappop(waiting)
+    for slot in slots:
+        while coming and coming[0].release == slot:
+            heapq.heappush(waiting, coming.popleft())
+        yield heapq.heappop(waiting)
+
+
+def _backlog(shares: Sequence[int], slot: int) -> int:
+    """The number of blocks released before a slot, less those taken by then."""
+    total = sum(shares)
+    return sum(-(-slot * share // total) for share in shares) - slot
+
+
+def _open_during(shares: Sequence[int], slots: range) -> Iterator[Block]:
+    """The blocks whose windows hold any of the slots."""
+    total = sum(shares)
+    for source, share in enumerate(shares):
+        for number in range(slots.start * share // total, -(-slots.stop * share // total)):
+            yield Block(-(-(number + 1) * total // share), source, number, number * total // share)
