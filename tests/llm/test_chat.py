@@ -14,6 +14,7 @@ from tests.rows import bag, values_of
 from tillsift.llm.chat_layouts import LAYOUTS, FixedTurn, Layout, canonical_turns, gather_messages
 from tillsift.llm.chat_template import ChatTemplate, format_chats
 
+TURN_ROWS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 SPOKEN = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A", "weight": 1}]
 RECORDS = [
@@ -96,12 +97,33 @@ def test_markers_that_could_be_forged_are_refused(turn_end):
 def test_rows_are_gathered_in_the_order_of_their_turns(spark):
     rows = [(1, None, "z", "last"), (1, 2, "b", None), (None, 0, None, "y")]
     rows += [(1, 2, "a", "x")] * 2
-    turns = with_clashes(table(spark, "conv_id long, turn long, role string, text string", rows))
+    turns = with_clashes(table(spark, TURN_ROWS, rows))
     assert bag(gather_messages(turns), "conv_id", "messages.role", "messages.content") == [
         (None, [""], ["y"]),
         (1, ["a", "a", "b", "z"], ["x", "x", "", "last"]),
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_id", [1, None])
+def test_a_hot_conversation_is_formatted_in_small_parts_that_add_up(spark, hot_id):
+    said = [(n // 50, ["user", "assistant"][n % 2], "</s>" * (n % 7)) for n in range(900)]
+    said += [(None, "user", "long " * 1_000), (None, "user", "the end")]
+    rows = [(hot_id, *turn) for turn in said] + [(2, 0, "user", "Q"), (2, 1, "assistant", "A")]
+    turns = table(spark, TURN_ROWS, rows).repartition(5)
+
+    def formatted(part_bytes: int, conv_id: int | None) -> list[tuple]:
+        parts = gather_messages(turns, part_bytes).where(F.col("conv_id").eqNullSafe(conv_id))
+        records = parts.withColumn("record", F.to_json(F.struct("messages")))
+        return bag(format_chats(records), "part", F.size("turns"), "formatted")
+
+    ((_, n_turns, whole),) = formatted(10**9, hot_id)
+    _, sizes, texts = zip(*formatted(1_000, hot_id))
+    assert "".join(texts) == whole and sum(sizes) == n_turns == len(said)
+    assert max(sizes) < 30 and whole.endswith("the end</s>")
+    assert formatted(1_000, 2) == [(0, 2, "<s>user<|text|>Q</s><s>assistant<|text|>A</s>")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
+    assert gather_messages(table(spark, TURN_ROWS, [])).isEmpty()
     assert format_chats(table(spark, "record string", [])).isEmpty()

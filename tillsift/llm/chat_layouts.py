@@ -12,10 +12,16 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.llm.corpus import whole_text, with_results
+from tillsift.llm.corpus import whole_text
+from tillsift.operators.running import sum_before, with_running
+from tillsift.operators.skew import find_hot_keys
 
 TURNS = "array<struct<role: string, text: string>>"
 
+# A part of a conversation holds the turns that start within this much of it. Beside its role and
+# text, a turn counts for the markers around it, so that empty turns fill a part too.
+PART_BYTES, TURN_BYTES = 1 << 17, 32
+
 
 @dataclass(frozen=True)
 class FixedTurn:
@@ -114,30 +120,32 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     A turn has a ``role`` and a ``text``, empty where the record has null. A record that is null,
     malformed or of no known layout keeps its row, with null layout and turns; counting those by
-    fingerprint shows which mappings are missing. Records of any length are read whole, repeated
-    rows are each returned, and an empty table gives no rows. Other columns are kept, unless a
-    result has their name.
+    fingerprint shows which mappings are missing. A long record is read whole, but Spark's JSON
+    parser takes one with a text of over 20 million characters for malformed. Repeated rows are each
+    returned, and an empty table gives no rows. Other columns are kept, unless a result has their
+    name.
     """
     shapes = [shape for layout in layouts for shape in layout.shapes()]
     if len(set(shapes)) < len(shapes):
         raise ValueError("Two layouts accept records with the same paths.")
     known = sorted(frozenset().union(*shapes))
-    paths = _field_paths(F.col("value"), F.lit(""), max(path.count(".") for path in known))
+    # The parsed record is kept under the name of its result, which cannot clash with any other.
+    parsed = F.col("turns")
+    paths = _field_paths(parsed, F.lit(""), max(path.count(".") for path in known))
 
     name, turns = F.lit(None), F.lit(None)
     for layout in layouts:
         own = [_fingerprint(F.lit(sorted(shape))) for shape in layout.shapes()]
         name = F.when(F.col("fingerprint").isin(own), layout.name).otherwise(name)
-        read = F.concat(*(part.read(F.col("value"), layout.optional) for part in layout.parts))
+        read = F.concat(*(part.read(parsed, layout.optional) for part in layout.parts))
         turns = F.when(F.col("layout") == layout.name, read).otherwise(turns)
     value = F.when(F.col("record").rlike(r"^\s*\{"), F.try_parse_json("record"))
-    converted = (
-        records.select(F.struct("*").alias("row"), value.alias("value"))
+    return (
+        records.withColumn("turns", value)
         .withColumn("fingerprint", _fingerprint(F.array_intersect(F.lit(known), paths)))
         .withColumn("layout", name)
         .withColumn("turns", turns)
     )
-    return with_results(converted, "row", "fingerprint", "layout", "turns")
 
 
 def _fingerprint(paths: Column) -> Column:
@@ -168,14 +176,23 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, empty).alias("role"), F.coalesce(text, empty).alias("text"))
 
 
-def gather_messages(rows: DataFrame) -> DataFrame:
-    """Turn a table with a row per turn into one with each ``conv_id`` and its ``messages``.
+def gather_messages(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Turn a table with a row per turn into the ``messages`` of each ``conv_id`` and ``part``.
+
+    A conversation is cut between turns about every ``part_bytes``, so most are just part 0, and one
+    with a third of all turns is spread over many tasks. A long text is never cut, and the numbers
+    of the parts that it spans are skipped. ``to_json(struct("messages"))`` makes a part a record.
+    Formatted and put in order of ``part``, these add up to the formatted conversation.
 
     Messages are ordered by ``turn``, null last, then by role and text; repeated rows are all kept.
-    Null roles and texts count as empty, and the rows with a null id are one conversation. Like a
-    document, a conversation must fit one row. ``to_json(struct("messages"))`` makes it a record.
+    Null roles and texts count as empty, and the rows with a null id are one conversation. An empty
+    table gives no rows, and other columns are ignored.
     """
     role = F.coalesce("role", F.lit("")).alias("role")
-    message = F.struct(role, whole_text().alias("content")).alias("message")
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", message)))
-    return rows.groupBy("conv_id").agg(ordered.message.alias("messages"))
+    turns = rows.select("conv_id", "turn", role, whole_text().alias("content"))
+    size = F.octet_length("role").cast("long") + F.octet_length("content") + TURN_BYTES
+    order, hot = [F.isnull("turn"), "turn", "role", "content"], find_hot_keys(turns, "conv_id")
+    placed = with_running(turns, "conv_id", order, hot, start=sum_before(size))
+    part = F.floor(F.col("start") / part_bytes).alias("part")
+    listed = F.collect_list(F.struct("start", F.struct("role", "content").alias("message")))
+    return placed.groupBy("conv_id", part).agg(F.sort_array(listed).message.alias("messages"))

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
-from tillsift.llm.corpus import with_results
 
 ESCAPE = "&"
 
@@ -60,15 +59,13 @@ class ChatTemplate:
             length = end - len(self.turn_end) - start
             return F.when(turn.is_trained, F.struct(start.alias("start"), length.alias("length")))
 
-        ends = _running_totals(F.transform("written.whole", lambda whole: F.length(whole)))
-        rows = conversations.select(
-            F.struct("*").alias("row"), F.transform("turns", written).alias("written")
-        ).select(
-            "row",
-            F.array_join("written.whole", "").alias("formatted"),
-            F.array_compact(F.zip_with("written", ends, span)).alias("loss_mask"),
+        ends = _running_totals(F.transform("formatted.whole", lambda whole: F.length(whole)))
+        return conversations.withColumn("formatted", F.transform("turns", written)).withColumns(
+            {
+                "loss_mask": F.array_compact(F.zip_with("formatted", ends, span)),
+                "formatted": F.array_join("formatted.whole", ""),
+            }
         )
-        return with_results(rows, "row", "formatted", "loss_mask")
 
     def read_turns(self, formatted: Column) -> Column:
         """The turns that a formatted text was written from."""
