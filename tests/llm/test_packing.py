@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import documents, prose, table, with_clashes
 from tests.rows import bag, values_of
 from tillsift.llm.bins import best_fit_decreasing, lower_bound
-from tillsift.llm.corpus import read_corpus
-from tillsift.llm.packing import TOKENIZER, document_pieces, pack, packed_pieces
+from tillsift.llm.corpus import read_corpus, row_order
+from tillsift.llm.packing import TOKENIZER, document_pieces, pack, pack_in_order, packed_pieces
 from tillsift.llm.tokens import PLAIN_LETTERS, token_pieces, tokenizer_file
 
 
@@ -110,3 +110,25 @@ def test_rows_that_fit_no_sequence_get_no_place_and_other_columns_stay(spark):
 
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack(document_pieces(documents(spark, []))).pieces.isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sequences_follow_a_given_order_run_by_run(spark):
+    rows = [(place * 7 % 300, 1 + place % 9) for place in range(300)]
+    pieces = table(spark, "rank long, length long", rows).repartition(4)
+    packed = pack(pieces, capacity=20, partition_pieces=50, exchanges=0, order=["rank"]).pieces
+    runs = [rank // 50 for *_, rank in bag(packed, "sequence_id", "offset", "rank")]
+    assert runs == [place // 50 for place in range(300)]
+
+
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_documents_keep_their_order_although_large_files_are_read_first(spark, tmp_path, is_stored):
+    docs = spark.range(60, numPartitions=6).selectExpr(
+        "-id AS doc_id", "array_join(sequence(0, id * 5), ' ') AS text", "'other' AS place"
+    )
+    if is_stored:
+        docs.write.parquet(f"{tmp_path}/docs")
+        docs = spark.read.parquet(f"{tmp_path}/docs")
+    pieces = pack_in_order(docs, row_order(docs), partition_pieces=10)
+    packed = bag(pieces, "sequence_id", "offset", "doc_id")
+    assert [-doc_id // 10 for *_, doc_id in packed] == [place // 10 for place in range(60)]

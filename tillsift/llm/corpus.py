@@ -2,6 +2,7 @@
 
 import string
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,20 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def row_order(rows: DataFrame) -> Column:
+    """A value that sorts the rows of one Parquet table as it was written, and others as they come.
+
+    A scan alone does not keep that order, because Spark reads the largest files of a folder first.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        written = F.struct(F.length(origin.file_name), origin.file_name, origin.row_index)
+        rows.select(written)
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return written.cast("struct<name_length: int, file: string, row: long>")
+
+
 def with_results(rows: DataFrame, original: str, *results: str) -> DataFrame:
     """Unwrap the caller's columns from a struct and add results, which replace their namesakes."""
     names = [name for name in rows.schema[original].dataType.names if name.lower() not in results]

@@ -7,18 +7,20 @@ part in this; token ids join their places once, at the end.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.llm.bins import best_fit_decreasing, lower_bound
 from tillsift.llm.corpus import read_corpus, with_results
 from tillsift.llm.tokens import token_pieces, tokenizer_file
 from tillsift.llm.workers import SMALL_BATCHES, ship_package
+from tillsift.operators.running import sum_before, with_running
 from tillsift.operators.skew import shuffle_partitions
 from tillsift.runtime.scratch import materialize
 from tillsift.runtime.session import preferring
@@ -31,7 +33,7 @@ PARTITION_PIECES = 25_000
 EXCHANGES = 3
 
 PLACES = (
-    "item long, length long, sequence_id long, offset long, is_full boolean,"
+    "item long, rank long, length long, sequence_id long, offset long, is_full boolean,"
     " partition int, n_sequences long, lower_bound long"
 )
 
@@ -60,12 +62,17 @@ def pack(
     capacity: int = SEQUENCE_TOKENS,
     partition_pieces: int = PARTITION_PIECES,
     exchanges: int = EXCHANGES,
+    order: Sequence[str] = (),
 ) -> Packing:
     """Give every row, by its ``length``, a ``sequence_id`` and a gapless ``offset`` there.
 
     An exchange never adds a sequence. They stop after ``exchanges``, or when fewer than two
     partitions have a gap to their bound.
 
+    The first deal is by hash, unless ``order`` names columns. Then each partition takes the next
+    run of rows in that order, and the sequences follow it, run by run, when read by ascending id.
+    Only exchanged pieces leave their run.
+
     Repeated rows each get a place, and rows of equal length are taken in the order of the input.
     A row whose length is null, not positive or over ``capacity`` is returned without a place. An
     empty table gives no rows. Other columns are kept, unless a result has their name.
@@ -78,16 +85,18 @@ def pack(
     )
     with preferring(pieces.sparkSession, SMALL_BATCHES):
         stored = materialize(numbered, "pieces")
-    loose = stored.where(F.col("length").between(1, capacity)).select(
-        "item", "length", F.col("item").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
-    )
-    n_loose = loose.count()
+    fitting = stored.where(F.col("length").between(1, capacity))
+    alone = {"sequence_id": F.col("rank"), "offset": F.lit(0).cast("long")}
+    loose, n_loose = _ranked(fitting, order).withColumns(alone), fitting.count()
 
     is_loose = (F.col("n_sequences") > F.col("lower_bound")) & ~F.col("is_full")
     deals = []
     for exchange in range(exchanges + 1):
         n_partitions = max(1, math.ceil(n_loose / partition_pieces))
-        places = materialize(_deal_and_pack(loose, n_partitions, capacity, exchange), "places")
+        lot = F.xxhash64("sequence_id", F.lit(exchange))
+        if order and not exchange:
+            lot = F.floor(F.col("rank") / max(1, math.ceil(n_loose / n_partitions)))
+        places = materialize(_deal_and_pack(loose, lot, n_partitions, capacity), "places")
         deals.append(places.withColumn("exchange", F.lit(exchange)))
         loose = places.where(is_loose)
         n_loose, n_with_gap = loose.agg(F.count("*"), F.count_distinct("partition")).first()
@@ -104,11 +113,20 @@ def pack(
     )
 
 
-def _deal_and_pack(places: DataFrame, n_partitions: int, capacity: int, seed: int) -> DataFrame:
+def _ranked(stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each ``item`` and its ``length``, with a ``rank`` of its own that counts through an order."""
+    if not order:
+        return stored.select("item", "length", F.col("item").alias("rank"))
+    key = F.struct(*(F.col("row")[name].alias(name) for name in order)).alias("key")
+    keyed = stored.select("item", "length", key)
+    return with_running(keyed, [], ["key", "item"], rank=sum_before(F.lit(1))).drop("key")
+
+
+def _deal_and_pack(places: DataFrame, lot: Column, n_partitions: int, capacity: int) -> DataFrame:
     """Deal out whole sequences, so that a partition can keep them if it finds nothing better."""
-    partition = F.pmod(F.xxhash64("sequence_id", F.lit(seed)), n_partitions).cast("int")
+    partition = F.pmod(lot, n_partitions).cast("int").alias("partition")
     return (
-        places.select("item", "length", "sequence_id", "offset", partition.alias("partition"))
+        places.select("item", "rank", "length", "sequence_id", "offset", partition)
         .repartitionById(min(n_partitions, shuffle_partitions(places)), "partition")
         .groupBy("partition")
         .applyInArrow(lambda dealt: _repack(dealt, capacity), PLACES)
@@ -116,15 +134,17 @@ def _deal_and_pack(places: DataFrame, n_partitions: int, capacity: int, seed: in
 
 
 def _repack(dealt: pa.Table, capacity: int) -> pa.Table:
-    items, lengths, sequences, offsets, partition = map(np.asarray, dealt.sort_by("item").columns)
+    columns = dealt.sort_by("rank").columns
+    items, ranks, lengths, sequences, offsets, partition = map(np.asarray, columns)
     openers, new_offsets = best_fit_decreasing(lengths, capacity)
     if np.count_nonzero(new_offsets == 0) <= np.count_nonzero(offsets == 0):
         # A sequence is named after its first piece, which needs no agreement between partitions.
-        sequences, offsets = items[openers], new_offsets
+        sequences, offsets = ranks[openers], new_offsets
     names, numbers = np.unique(sequences, return_inverse=True)
     return pa.table(
         {
             "item": items,
+            "rank": ranks,
             "length": lengths,
             "sequence_id": sequences,
             "offset": offsets,
@@ -136,13 +156,28 @@ def _repack(dealt: pa.Table, capacity: int) -> pa.Table:
     )
 
 
-def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def document_pieces(
+    docs: DataFrame, tokenizer_dir: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The documents' pieces under the production tokenizer, each with a checksum of its ids."""
     tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True, keep=keep)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def pack_in_order(
+    docs: DataFrame,
+    order: Column,
+    tokenizer_dir: str | None = None,
+    partition_pieces: int = PARTITION_PIECES,
+) -> DataFrame:
+    """The packed :func:`document_pieces`, in sequences that follow the documents' ``order``."""
+    placed = docs.select("doc_id", "text", order.alias("place"))
+    pieces = document_pieces(placed, tokenizer_dir, keep=["place"])
+    packing = pack(pieces, partition_pieces=partition_pieces, order=["place", "piece"])
+    return packing.pieces.drop("place")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document, with a checksum for its ids."""
     return pack(document_pieces(read_corpus(spark, data_dir)).drop("ids")).pieces

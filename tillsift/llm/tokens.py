@@ -4,7 +4,7 @@ import os
 import re
 import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -39,7 +39,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: Path, capacity: int, end_id: int, by_word: bool = False
+    docs: DataFrame,
+    tokenizer: Path,
+    capacity: int,
+    end_id: int,
+    by_word: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenize every text, add ``end_id``, and cut what is longer than ``capacity`` into pieces.
 
@@ -49,7 +54,7 @@ def token_pieces(
     ``by_word`` gives the same ids many times faster, as a word is then tokenized once per worker.
 
     A null or empty text is ``end_id`` alone. Repeated rows and null ids give pieces like any
-    others, an empty table gives none, and other columns are ignored.
+    others, an empty table gives none, and other columns are ignored unless named in ``keep``.
     """
     ship_package(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer.read_text(encoding="utf-8"))
@@ -58,19 +63,19 @@ def token_pieces(
         encoder = _encoder(vocabulary.value)
         encode = encoder.encode_by_word if by_word else encoder.encode_whole
         for batch in slices(batches, TEXT_BYTES_AT_ONCE):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encode(batch["text"])})
+            yield batch.drop_columns("text").append_column("ids", encode(batch["text"]))
         # The worker outlives this task.
         pa.default_memory_pool().release_unused()
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    ended = texts.mapInArrow(tokenize, "doc_id long, ids binary").select(
-        "doc_id", F.concat("ids", F.lit(_packed([end_id]))).alias("whole")
+    texts = docs.select(F.col("doc_id").cast("long"), *keep, whole_text())
+    ended = texts.mapInArrow(tokenize, texts.schema[:-1].add("ids", "binary")).select(
+        "doc_id", *keep, F.concat("ids", F.lit(_packed([end_id]))).alias("whole")
     )
     starts = F.sequence(F.lit(0), F.floor(F.length("whole") / ID_BYTES) - 1, F.lit(capacity))
     ids = F.substr("whole", (F.col("start") * ID_BYTES + 1).cast("int"), F.lit(capacity * ID_BYTES))
-    length = F.floor(F.length(ids) / ID_BYTES)
+    length = F.floor(F.length(ids) / ID_BYTES).alias("length")
     pieces = ended.select("*", F.posexplode(starts).alias("piece", "start"))
-    return pieces.select("doc_id", "piece", "start", length.alias("length"), ids.alias("ids"))
+    return pieces.select("doc_id", "piece", "start", length, ids.alias("ids"), *keep)
 
 
 class _Encoder(dict[bytes, bytes]):
