@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT
 
 Each stage is written as Parquet and read again by the next. All but the last return their input's
-columns, whatever their names. Nulls, empty and long texts, ties, repeated rows and empty tables are
-treated as each stage's operator describes.
+columns, whatever their names. In every stage a null text counts as empty, a long one is read whole,
+and an empty table gives no rows.
 """
 
 import argparse
@@ -12,34 +12,50 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.llm import exact_dedup, mixing, packing, simhash, toxicity
-from tillsift.llm.corpus import read_corpus
+from tillsift.llm.corpus import read_corpus, row_order
 from tillsift.runtime.scratch import scratch_path, scratch_scope
 from tillsift.sources.tables import replace_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects. Null counts as empty."""
+    """Drop what a classifier trained on the folder's labels rejects: scores of 0.5 or more.
+
+    Only the text counts, so repeated rows share their fate and nulls elsewhere do not matter.
+    """
     return toxicity.corpus_model(spark, sf_dir).without_toxic(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of all texts that differ only in white space: the longest, then the smallest id."""
+    """Keep one of all texts that differ only in white space: the longest, then the smallest id.
+
+    A null id comes last, one of repeated rows stays, and all blank texts are copies of each other.
+    """
     return exact_dedup.without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near SimHash fingerprints."""
+    """Keep one row, that with the smallest id, of each group of near SimHash fingerprints.
+
+    A null id comes last, one of repeated rows stays, and a blank text has fingerprint zero.
+    """
     return simhash.without_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, null among them, at tempered weights; the surplus is left out."""
+    """Interleave the sources, null among them, at tempered weights; the surplus is left out.
+
+    An empty text weighs one character. Repeated rows and null ids are placed like any others.
+    """
     return mixing.mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row, with its token ids, a sequence and an offset there."""
-    return packing.pack(packing.document_pieces(docs)).pieces
+    """Give each piece of each row, with its token ids, a sequence and an offset there.
+
+    Read by ascending id, the sequences follow the mix, a run of pieces at a time. An empty text is
+    one end token and a long one several pieces. Repeated rows and null ids each get a place.
+    """
+    return packing.pack_in_order(docs, row_order(docs))
 
 
 STAGES = [
