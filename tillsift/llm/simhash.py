@@ -13,10 +13,11 @@ from xxhash import xxh64_intdigest
 
 from tillsift.llm.corpus import read_corpus, text_bytes, whole_text
 from tillsift.llm.pivots import BITS, near_links
-from tillsift.llm.workers import expand_rows
+from tillsift.llm.workers import SMALL_BATCHES, expand_rows
 from tillsift.operators.components import connected_components
 from tillsift.operators.skew import join_lookup
 from tillsift.runtime.scratch import materialize
+from tillsift.runtime.session import preferring
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -60,7 +61,8 @@ def near_copy_classes(
         lambda *row: [(*row[:-1], fingerprint(row[-1], shingle_words))],
         "is_unnamed boolean, doc_id long, text_hash long, fingerprint long",
     )
-    rows = materialize(printed, "fingerprints")
+    with preferring(docs.sparkSession, SMALL_BATCHES):
+        rows = materialize(printed, "fingerprints")
     first = F.min(F.struct("is_unnamed", "doc_id", "text_hash")).alias("first")
     nodes = materialize(rows.groupBy("fingerprint").agg(first), "nodes")
 

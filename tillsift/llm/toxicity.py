@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 
 from tillsift.llm import ngrams
 from tillsift.llm.corpus import read_corpus, text_bytes, with_results
-from tillsift.llm.workers import SLICE_BYTES, expand_rows, row_slices, ship_package, slices
+from tillsift.llm.workers import (
+    SLICE_BYTES,
+    SMALL_BATCHES,
+    expand_rows,
+    row_slices,
+    ship_package,
+    slices,
+)
 from tillsift.runtime.scratch import materialize, scratch_scope
+from tillsift.runtime.session import preferring
 
 MAX_EXAMPLES = 40_000
 N_FEATURES = 4_096
@@ -82,7 +90,7 @@ def train(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    with scratch_scope(spark):
+    with scratch_scope(spark), preferring(spark, SMALL_BATCHES):
         examples = materialize(_examples(docs, labels, max_examples), "examples")
         promising, masses = _promising_buckets(examples, 2 * n_features)
         tallies = materialize(_tallies(examples, promising), "tallies")
