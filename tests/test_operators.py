@@ -128,6 +128,16 @@ def test_a_sort_spreads_a_long_run_of_equal_rows(spark):
     assert largest_share(sort_spread(rows, "value")) < 0.3
 
 
+@pytest.mark.parametrize("fan_out", [1, 2])
+def test_a_sort_has_more_partitions_for_rows_that_fan_out(spark, configure, monkeypatch, fan_out):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", 4 * cores)
+    # A range holds 100 ids of 8 bytes.
+    monkeypatch.setattr(skew, "SOURCE_BYTES_PER_RANGE", 800)
+    rows = spark.range(100 * cores).selectExpr("-id AS value")
+    assert sort_spread(rows, "value", fan_out=fan_out).rdd.getNumPartitions() == fan_out * cores
+
+
 @pytest.mark.usefixtures("unmerged")
 @pytest.mark.parametrize(("keys", "distinct"), [(["key"], False), (["key"], True), ([], False)])
 def test_running_measures_equal_a_loop_over_each_group(skewed, keys, distinct):

@@ -14,6 +14,8 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_table, run_sql
 from tests.rows import FILES_PER_TABLE, arrow_table, at, bag, file_lines, json_line, order, payment
 from tillsift.catalog import equivalent_sql, named_queries
+from tillsift.runtime.sizes import source_bytes
+from tillsift.sources.batches import KeyedTable
 from tillsift.sources.history import History
 from tillsift.sources.tables import STREAM_OPTIONS, TABLE_SCHEMAS, stream_table, table_path
 from tillsift.streaming.bursts import stream_retry_bursts
@@ -139,6 +141,44 @@ def test_an_alert_is_withdrawn_only_by_a_timely_approval(spark, arrivals):
     assert alerts() == [("b", 0)]
 
 
+def test_orders_and_payments_are_tallied_from_one_scan(spark, arrivals, monkeypatch):
+    n_scans, write = [], KeyedTable.write
+
+    def count_and_write(table, tallies, batch_id):
+        n_scans.append(len(source_bytes(tallies)))
+        return write(table, tallies, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "write", count_and_write)
+    for table, row in (("pedidos", order()), ("pagamentos", payment())):
+        arrivals.add(table, row)
+        alerts = stream_unpaid_timeouts(spark, arrivals.data, arrivals.store)
+    assert bag(alerts, "id_pedido", "n_payments") == [("a", 1)]
+    assert n_scans == [1, 1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("n_retries", [0, 50], ids=["ordinary id", "hot id"])
+def test_tallies_withstand_nulls_repeats_and_an_order_at_a_deadline(spark, arrivals, n_retries):
+    first, second = "2025-03-01", "2025-03-04"
+    keys = [("a", first), ("a", first), ("a", second), ("a", None), (None, first), ("", first)]
+    arrivals.add("pedidos", *(order(*key) for key in keys), order("alone", first))
+    arrivals.add(
+        "pagamentos",
+        *(payment(*key) for key in keys),
+        *(payment("a", f"2025-03-02T00:{minute:02}") for minute in range(n_retries)),
+        payment("a", "2025-02-28T23:59:59.999999", approved=True),
+        payment("a", second, fraud=None),
+        payment("", second, approved=None),
+        payment("no order", first),
+    )
+    assert bag(stream_unpaid_timeouts(spark, arrivals.data, arrivals.store)) == [
+        ("", at(first), at(second), 2, 1),
+        ("a", at(first), at(second), 4 + n_retries, 3 + n_retries),
+        ("a", at(second), at("2025-03-07"), 2, 1),
+        ("alone", at(first), at(second), 0, 0),
+    ]
+
+
 def test_ingested_payments_lie_by_month_and_are_late_after_45_days(spark, arrivals):
     times = ["2025-03-01T00:00:00", "2025-02-28T23:59:59.999999", None]
     lines = [json_line(payment(processed=time)) for time in times]

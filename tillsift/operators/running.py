stream_unpaid_timeouts: build the timeline from one scan

Symptom: Tallying a large batch read its stored events seven times when an id was hot, and three times otherwise.
Evidence: The timeline was a union of an order scan and a payment scan of the same files, so each of its three passes read 4,742,094 rows for 2,371,047 events.
Fix: One scan now gives an order its two places on the timeline and a payment its one; the running sums are told of that fan-out, so a hot id's blocks stay as small as before.
Effect: at 1 GB of input CPU 557 -> 614 s, shuffle 2.90 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 4.74 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2074 -> 2182 s, shuffle 17.29 -> 17.17 GB, spill 0.00 -> 0.00 GB, read 46.47 -> 28.89 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 634 -> 573 s, shuffle 2.90 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 4.74 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -72,13 +72,15 @@ def with_running(
     order: Order,
     hot: HotKeys | None = None,
     distinct: bool = False,
+    fan_out: int = 1,
     **measures: Measure,
 ) -> DataFrame:
     """Add a column for each named measure, taken within ``keys`` in ascending ``order``.
 
     Nulls form groups and sort first; ties fall in any order. Without keys the whole table is one
     group. Passing the ``hot`` keys of the table that ``rows`` comes from spares storing ``rows``
-    to look for them. With ``distinct``, repeated rows count and appear once.
+    to look for them. With ``distinct``, repeated rows count and appear once. Where one row of that
+    table gives up to ``fan_out`` rows, hot groups are cut into that many times the blocks.
     """
     keys = key_list(keys)
 
@@ -88,7 +90,7 @@ def with_running(
         return _in_windows(part, keys, order, measures)
 
     def in_blocks(part: DataFrame) -> DataFrame:
-        return _in_blocks(part.distinct() if distinct else part, keys, order, measures)
+        return _in_blocks(part.distinct() if distinct else part, keys, order, measures, fan_out)
 
     if not keys:
         return in_blocks(rows)
@@ -116,9 +118,9 @@ def _in_windows(
 
 
 def _in_blocks(
-    rows: DataFrame, keys: list[str], order: Order, measures: dict[str, Measure]
+    rows: DataFrame, keys: list[str], order: Order, measures: dict[str, Measure], fan_out: int
 ) -> DataFrame:
-    ranged = sort_spread(rows, *keys, *order)
+    ranged = sort_spread(rows, *keys, *order, fan_out=fan_out)
     # Range bounds come from a sample, so the blocks are stored to be the same for both readers.
     blocks = materialize(ranged.withColumn("block", F.spark_partition_id()), "blocks")
     piece = F.struct(*keys, "block").alias("piece")

@@ -179,12 +179,15 @@ def join_distinct(
     return left.join(right, keys + salts).drop(*salts)
 
 
-def sort_spread(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort globally into even partitions, cutting a run of equal rows where its inputs are cut."""
+def sort_spread(rows: DataFrame, *order: Column | str, fan_out: int = 1) -> DataFrame:
+    """Sort globally into even partitions, cutting a run of equal rows where its inputs are cut.
+
+    Their number follows the size of the source tables, each row of which gives up to ``fan_out``.
+    """
     traced, order = rows.withColumn("origin", F.spark_partition_id()), (*order, "origin")
     if not is_small(rows):
         # A fixed number keeps adaptive execution from merging the partitions of copies again.
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = max(cores, sum(source_bytes(rows)) // SOURCE_BYTES_PER_RANGE)
+        wanted = max(cores, fan_out * sum(source_bytes(rows)) // SOURCE_BYTES_PER_RANGE)
         traced = traced.repartitionByRange(min(wanted, shuffle_partitions(rows)), *order)
     return traced.orderBy(*order).drop("origin")

@@ -98,18 +98,18 @@ def _tally(events: DataFrame) -> DataFrame:
     These are the id's running counts just after the deadline, less those just before the order.
     So an id with many orders and many payments never pairs them.
     """
-    orders = events.where("is_order").select("id_pedido", F.col("at").alias("data_criacao"))
-    payments, hot = events.where(~F.col("is_order")), find_hot_keys(events, "id_pedido")
     before, during, after = F.lit(-1), F.lit(0), F.lit(1)
-    deadline = shifted("data_criacao", PAYMENT_PERIOD)
-    edges = F.stack(F.lit(2), "data_criacao", before, deadline, after).alias("at", "side")
-    timeline = orders.select(*ORDER_KEY, edges).unionByName(
-        payments.select("id_pedido", "at", during.alias("side"), *COUNTS), allowMissingColumns=True
-    )
+    # An order takes two places on the timeline and a payment one, all from one scan of the events.
+    sides = F.when(F.col("is_order"), F.array(before, after)).otherwise(F.array(during))
+    delay = F.when(F.col("side") == after, PAYMENT_PERIOD).otherwise(0)
+    places = events.select("id_pedido", "at", F.explode(sides).alias("side"), *COUNTS)
+    timeline = places.withColumn("at", shifted("at", delay))
+    hot = find_hot_keys(events, "id_pedido")
     so_far = {f"{name}_so_far": sum_before(name) for name in COUNTS}
     return (
-        with_running(timeline, "id_pedido", ["at", "side"], hot, **so_far)
+        with_running(timeline, "id_pedido", ["at", "side"], hot, fan_out=2, **so_far)
         .where(F.col("side") != during)
+        .withColumn("data_criacao", shifted("at", -delay))
         .groupBy(ORDER_KEY)
         .agg(*((F.max(read) - F.min(read)).alias(name) for name, read in zip(COUNTS, so_far)))
     )
