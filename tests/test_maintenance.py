@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.counters import rows_read
 from tests.rows import HEADER, bag, csv_line, file_lines, json_line, order, payment, write_tables
 from tillsift.jobs import compaction
 from tillsift.jobs.compaction import append_payments, compact_payments
@@ -56,6 +57,34 @@ def test_only_fragmented_months_are_rewritten(spark, fragmented):
     assert set(Path(fragmented, "pay_month=2025-01").iterdir()) == january
 
 
+def test_no_row_is_read_just_to_count_files(spark, fragmented):
+    def compact():
+        compact_payments(spark, fragmented).collect()
+
+    n_rows, n_fragmented, n_months = 7, 6, 3
+    # Fragmented rows go to the draft and back. The totals read all rows, and have one per month.
+    assert rows_read(spark, compact) == 2 * n_fragmented + n_rows + n_months
+    assert rows_read(spark, compact) == n_rows + n_months
+
+
+def test_the_totals_count_nulls_and_repeats_but_no_hidden_files(spark, tables, tmp_path):
+    dated = [payment(), payment(), payment(""), payment(None), payment("A", approved=None)]
+    payments = tables.payments(*dated, payment(None, None, fraud=None)).coalesce(1)
+    for load in (payments, tables.payments(), payments):
+        append_payments(load, str(tmp_path))
+    (tmp_path / "pay_month=2025-03/_note").touch()
+    totals = compact_payments(spark, str(tmp_path))
+    assert bag(totals, *FILE_COUNTS, "n_orders", "n_false_declines") == [
+        (None, 2, 2, 1, 0, 0),
+        ("2025-03", 10, 2, 1, 3, 8),
+    ]
+
+
+def test_a_table_without_rows_has_no_totals(spark, tables, tmp_path):
+    append_payments(tables.payments(), str(tmp_path))
+    assert compact_payments(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_large_month_is_merged_towards_the_target(spark, tables, tmp_path):
     payments = tables.payments(*(payment(f"{n * 7919 % 10007:x}" * 8) for n in range(6000)))
     append_payments(payments.repartition(40), str(tmp_path))

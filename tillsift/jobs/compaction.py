@@ -8,9 +8,9 @@ loses and repeats no row. A run removes its own draft; that of a stopped run is
 import json
 import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ TARGET_BYTES = 128 << 20
 MONTH = "pay_month"
 MONTHLY_PAYMENTS = T.StructType([*PAYMENTS, T.StructField(MONTH, T.StringType())])
 DRAFT, APPLIED = "_compaction-", "_APPLIED"
+# How Spark spells a null month in a folder's name.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def append_payments(payments: DataFrame, table_path: str) -> None:
@@ -46,19 +48,19 @@ def compact_payments(
     A month is left alone if it has at most one file more than its bytes over half the target. The
     table has one writer at a time: this function or :func:`append_payments`.
     """
-    month, n_files = F.struct(MONTH).alias("month"), F.count_distinct("_metadata.file_path")
     _apply_drafts(spark, table_path, target_bytes)
-    before = read_parquet(spark, table_path, MONTHLY_PAYMENTS).groupBy(month)
-    before = materialize(before.agg(n_files.alias("n_files_before")), "files")
+    files = _file_sizes(spark, table_path)
+    n_files_before = _of_month({folder: len(sizes) for folder, sizes in files.items()}, "bigint")
     with guarded(spark, "The compaction", reads=[], writes=[table_path]):
         # Merged files may pack so much better that they are still too many.
-        while months := _fragmented_months(spark, table_path, target_bytes):
+        while months := _fragmented_months(files, target_bytes):
             draft = f"{table_path}/{DRAFT}{uuid.uuid4().hex}"
             replace_table(_read_months(spark, table_path, months), draft, partition_by=MONTH)
             _apply_drafts(spark, table_path, target_bytes)
             system, own_draft = paths.resolve(spark, draft)
             system.delete(own_draft.suffix("/_SUCCESS"), False)
             system.delete(own_draft, True)
+            files = _file_sizes(spark, table_path)
 
     totals = {
         "n_payments": F.count("*"),
@@ -67,13 +69,14 @@ def compact_payments(
         "first_at": F.min("data_processamento"),
         "last_at": F.max("data_processamento"),
     }
-    return (
+    n_files = F.count_distinct("_metadata.file_name")
+    controls = (
         read_parquet(spark, table_path, MONTHLY_PAYMENTS)
-        .groupBy(month)
+        .groupBy(MONTH)
         .agg(*(total.alias(name) for name, total in totals.items()), n_files.alias("n_files_after"))
-        .join(before, "month")
-        .select(f"month.{MONTH}", *totals, "n_files_before", "n_files_after")
+        .select(MONTH, *totals, n_files_before.alias("n_files_before"), "n_files_after")
     )
+    return materialize(controls, "totals")
 
 
 def _file_sizes(spark: SparkSession, path: str) -> dict[str, list[int]]:
@@ -82,11 +85,18 @@ def _file_sizes(spark: SparkSession, path: str) -> dict[str, list[int]]:
     return {folder: paths.file_sizes(spark, f"{path}/{folder}") for folder in folders}
 
 
-def _fragmented_months(spark: SparkSession, table_path: str, target_bytes: int) -> list[str]:
-    months = _file_sizes(spark, table_path).items()
+def _fragmented_months(files: Mapping[str, list[int]], target_bytes: int) -> list[str]:
+    months = files.items()
     return [folder for folder, sizes in months if len(sizes) > 1 + 2 * sum(sizes) / target_bytes]
 
 
+def _of_month(by_folder: Mapping[str, object], kind: str) -> Column:
+    """The value, of the SQL type ``kind``, that belongs to the folder of a row's month."""
+    by_month = {folder.removeprefix(f"{MONTH}="): value for folder, value in by_folder.items()}
+    lookup = F.from_json(F.lit(json.dumps(by_month)), f"map<string, {kind}>")
+    return lookup[F.coalesce(MONTH, F.lit(NO_MONTH))]
+
+
 def _read_months(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
     reader = spark.read.schema(MONTHLY_PAYMENTS).option("basePath", path)
     return reader.parquet(*(f"{path}/{folder}" for folder in folders))
@@ -108,9 +118,7 @@ def _in_target_files(spark: SparkSession, draft: str, target_bytes: int) -> Data
     for folder, sizes in _file_sizes(spark, draft).items():
         shares[folder] = n_files, math.ceil(sum(sizes) / target_bytes)
         n_files = sum(shares[folder])
-    file = F.col("_metadata.file_path")
-    by_folder = F.from_json(F.lit(json.dumps(shares)), "map<string, array<int>>")
-    share = by_folder[F.element_at(F.split(file, "/"), -2)]
-    file_no = share[0] + F.pmod(F.hash(file, "_metadata.row_index"), share[1])
+    share = _of_month(shares, "array<int>")
+    file_no = share[0] + F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), share[1])
     numbered = _read_months(spark, draft, shares).withColumn("file_no", file_no)
     return numbered.repartitionById(n_files, "file_no").drop("file_no")
