@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException, StreamingQueryException
 
+from tests.counters import rows_read
 from tests.rows import HEADER, at, bag, csv_line, json_line, order, payment, values_of, write_file
 from tests.test_feeds import SUBTLY_BAD_PAYMENTS
 from tillsift import ReportSettings, run_report_job
@@ -84,6 +85,35 @@ def test_empty_feeds_are_warned_about_and_give_an_empty_report(spark, settings,
         assert f"Feed {path} is empty" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("orders", "payments", "empty", "n_rows"),
+    [
+        ([], [payment()], ["orders"], 0),
+        ([order()], [], ["payments"], 0),
+        ([order(None), order(created=None)], [payment(None), payment(approved=None)], [], 0),
+        ([order("a")], [payment("b")], [], 0),
+        ([order(uf=None)] * 2, [payment(method=None)] * 3, [], 6),
+    ],
+    ids=["no orders", "no payments", "only nulls", "no match", "repeats"],
+)
+def test_only_a_feed_without_records_is_warned_about(
+    spark, settings, tmp_path, caplog, orders, payments, empty, n_rows
+):
+    deliver(settings, "all", orders, payments)
+    assert run_report_job(spark, settings).count() == n_rows
+    warnings = [message for message in caplog.messages if "is empty" in message]
+    assert warnings == [f"Feed {tmp_path / feed} is empty." for feed in empty]
+
+
+def test_records_are_not_read_again_to_look_for_an_empty_feed(spark, settings):
+    deliver(settings, "matched", [order()], [payment()])
+    at_first = rows_read(spark, lambda: run_report_job(spark, settings))
+    deliver(settings, "unmatched", [order("b")] * 100, [payment("c")] * 100)
+    with_more = rows_read(spark, lambda: run_report_job(spark, settings))
+    # Each further record is read once to be parsed and once to be joined.
+    assert with_more - at_first == 2 * 200
+
+
 @pytest.mark.parametrize(
     ("orders", "payments"),
     [

@@ -20,20 +20,24 @@ def run_report_job(spark: SparkSession, settings: ReportSettings) -> DataFrame:
     """
     feeds = [settings.orders_path, settings.payments_path]
     with guarded(spark, "The report job", reads=feeds, writes=[settings.output_path]):
-        sides = _parse_feeds(spark, settings)
+        orders, payments, sides = _parse_feeds(spark, settings)
         report = replace_table(sort_report(pair_sides(sides, sides)), settings.output_path)
+        # A report row proves that both feeds have records, as a row of a side does for its feed.
+        if report.select("id_pedido").first() is None:
+            if sides.where(sides.is_order).isEmpty():
+                warn_if_empty(orders, settings.orders_path)
+            if sides.where(~sides.is_order).isEmpty():
+                warn_if_empty(payments, settings.payments_path)
         first_rows(report).show(PREVIEW_ROWS, truncate=False)
     return report
 
 
-def _parse_feeds(spark: SparkSession, settings: ReportSettings) -> DataFrame:
+def _parse_feeds(
+    spark: SparkSession, settings: ReportSettings
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Scans of the orders and of the payments, and the report's sides as stored from them."""
     orders_path, payments_path = settings.orders_path, settings.payments_path
     orders = read_orders(spark, orders_path, ORDER_FIELDS, **settings.order_options)
     payments = read_payments(spark, payments_path, PAYMENT_FIELDS, **settings.payment_options)
     sides = materialize(report_sides(orders, payments, settings.year, settings.zone), "sides")
-    # Only a feed that gave the report nothing needs another look.
-    present = {is_order for (is_order,) in sides.select("is_order").distinct().collect()}
-    for is_order, records, path in ((True, orders, orders_path), (False, payments, payments_path)):
-        if is_order not in present:
-            warn_if_empty(records, path)
-    return sides
+    return orders, payments, sides
